@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithlex.operators.friends.lists import as_sets, entries
+from kithlex.operators.friends.lists import as_sets, entries, listed_counts
 from kithlex.operators.friends.mutual import shared_lists
 from kithlex.operators.friends.recommend import DEFAULT_K, top_candidates
 from kithlex.operators.friends.stripes import PAIR
@@ -17,7 +17,6 @@ _SHORTLIST_FACTOR = 3
 
 def _first_strangers(long_sets: DataFrame, sets: DataFrame, k: int) -> DataFrame:
     """For each member of a long list, at least ``k`` of its other members whom they do not list, or all."""
-    listed = sets.distinct().groupBy("user_id").agg(F.sum(F.size("friends")).alias("listed"))
     seats = materialize(
         long_sets.distinct()
         .select(F.struct("user_id", F.xxhash64("friends")).alias("list_id"), "friends")
@@ -25,7 +24,7 @@ def _first_strangers(long_sets: DataFrame, sets: DataFrame, k: int) -> DataFrame
     )
     last_place = F.least(F.zeroifnull("listed") + k, F.col("size") - 1).cast("int")
     return (
-        salted_join(seats, listed, "user_id", frequent_keys(seats, "user_id"), "left")
+        salted_join(seats, listed_counts(sets), "user_id", frequent_keys(seats, "user_id"), "left")
         .select("user_id", "list_id", F.explode(F.sequence(F.lit(0), last_place)).alias("place"))
         .join(seats.withColumnRenamed("user_id", "candidate_id"), ["list_id", "place"])
         .where(F.col("user_id") != F.col("candidate_id"))

@@ -59,6 +59,11 @@ def all_users(lists: DataFrame) -> DataFrame:
     return listed.union(owners).groupBy("user_id").agg(F.sum("times_listed").alias("times_listed"))
 
 
+def listed_counts(lists: DataFrame) -> DataFrame:
+    """``(user_id, listed)``: the number of distinct ids in an owner's lists, where there are any."""
+    return entries(lists).groupBy("user_id").agg(F.count_distinct("friend_id").alias("listed"))
+
+
 def directed_edges(lists: DataFrame) -> DataFrame:
     """``(user_id, friend_id, list_count, listed_back)`` for each distinct entry.
 

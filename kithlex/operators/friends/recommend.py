@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kithlex.functions.records import join_ids
 from kithlex.operators.friends.hubs import Hubs
-from kithlex.operators.friends.lists import all_users, as_sets, entries
+from kithlex.operators.friends.lists import all_users, as_sets, entries, listed_counts
 from kithlex.operators.friends.mutual import all_candidates, explain_pairs
 from kithlex.operators.friends.stripes import (
     PAIR,
@@ -23,7 +23,7 @@ from kithlex.operators.friends.stripes import (
 )
 from kithlex.operators.ranking import number_rows, top_k
 from kithlex.operators.skew import frequent_keys, salted_join
-from kithlex.sources.scratch import materialize
+from kithlex.sources.scratch import materialize, materialize_counting
 
 DEFAULT_K = 10
 
@@ -110,31 +110,38 @@ def top_by_adamic_adar(lists: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     return top_k(scored, ["user_id"], [F.desc("level"), "candidate_id"], k).drop("level")
 
 
-def top_with_fallback(lists: DataFrame, k: int = DEFAULT_K) -> DataFrame:
-    """``k`` suggestions for every owner: their candidates, then the most listed users, told by ``basis``."""
-    owners = as_sets(lists).distinct().groupBy("user_id").agg(F.sum(F.size("friends")).alias("listed"))
-    mutual = materialize(top_candidates(lists, k).join(owners, "user_id", "left_semi"))
+def popular_fillers(ranked: DataFrame, users: DataFrame, lists: DataFrame, k: int) -> DataFrame:
+    """``(user_id, candidate_id, rank)`` for the places up to ``k`` that ``ranked`` leaves open for ``users``.
+
+    They go to the most listed ids other than the user, their friends and those ranked for them already.
+    """
     listed_users = all_users(lists).where(F.col("times_listed") > 0)
     charts = number_rows(listed_users, [], [F.desc("times_listed"), "user_id"], "place")
-
-    # A user passes over only themself, their friends and their candidates, so this many places suffice.
-    places = F.explode(F.sequence(F.lit(1), F.col("listed") + k + 1))
-    requests = materialize(
-        owners.join(mutual.groupBy("user_id").count(), "user_id", "left")
+    # Every place that a user passes over is themself, a friend or already ranked, so this many suffice.
+    places = F.explode(F.sequence(F.lit(1), F.zeroifnull("listed") + k + 1))
+    requests, request_count = materialize_counting(
+        users.join(ranked.groupBy("user_id").count(), "user_id", "left")
         .withColumn("filled", F.zeroifnull("count"))
         .where(F.col("filled") < k)
+        .join(listed_counts(lists), "user_id", "left")
         .select("user_id", "filled", places.alias("place"))
     )
     charts = charts.select("place", F.col("user_id").alias("candidate_id"))
     offers = (
-        salted_join(requests, charts, "place", frequent_keys(requests, "place"))
+        salted_join(requests, charts, "place", frequent_keys(requests, "place", request_count))
         .where(F.col("user_id") != F.col("candidate_id"))
-        .join(mutual.select(*PAIR).union(entries(lists)), PAIR, "left_anti")
-    )
-    popular = top_k(offers, ["user_id"], ["place"], k).withColumn("rank", F.col("rank") + F.col("filled"))
-    return mutual.select(*PAIR, "rank", "mutual_count", F.lit("mutual").alias("basis")).union(
-        popular.where(F.col("rank") <= k).select(*PAIR, "rank", F.lit(0), F.lit("popular"))
+        .join(ranked.select(*PAIR).union(entries(lists)).distinct(), PAIR, "left_anti")
     )
+    rank = F.col("rank") + F.col("filled")
+    return top_k(offers, ["user_id"], ["place"], k).where(rank <= k).select(*PAIR, rank.alias("rank"))
+
+
+def top_with_fallback(lists: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """``k`` suggestions for every owner: their candidates, then the most listed users, told by ``basis``."""
+    owners = lists.select("user_id").distinct()
+    mutual = materialize(top_candidates(lists, k, users=owners))
+    popular = popular_fillers(mutual, owners, lists, k).select("*", F.lit(0), F.lit("popular"))
+    return mutual.select(*PAIR, "rank", "mutual_count", F.lit("mutual").alias("basis")).union(popular)
 
 
 def joined_lists(ranked: DataFrame, users: DataFrame | None = None) -> DataFrame:

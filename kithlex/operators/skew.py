@@ -73,13 +73,15 @@ def salted_join(
     return left.join(right, [*keys, SALT], how).drop(SALT)
 
 
-def frequent_keys(rows: DataFrame, key: str) -> list:
-    """The :func:`hot_keys` of a table that is cheap to read once more."""
+def frequent_keys(rows: DataFrame, key: str, row_count: int | None = None) -> list:
+    """The :func:`hot_keys` of a table that is cheap to read once more. A small ``row_count`` spares that."""
+    if row_count is not None and row_count <= HOT_KEY_ROWS.of(rows):
+        return []
     return hot_keys(rows.groupBy(key).count(), key, "count")
 
 
 def with_group_size(rows: DataFrame, key: str, size: str, *aggregates: Column) -> DataFrame:
-    """Give every row the number of rows with its key, as ``size``, and any further aggregates of them.
+    """Give every row the number of rows with its key, as ``size``, and any further aggregates of those.
 
     Unlike a window, this never gathers a group in one task. ``rows`` is read twice.
     """

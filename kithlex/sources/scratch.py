@@ -7,11 +7,14 @@ Results are lazy and read these tables, so they are left for the folder's retent
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+Measured = tuple[DataFrame, dict[str, Any]]
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may do without the setting."""
@@ -42,14 +45,35 @@ def materialize(frame: DataFrame) -> DataFrame:
     return write_table(frame, scratch_path(frame.sparkSession, "table"))
 
 
-def materialize_measuring(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like :func:`materialize`, taking whole-table aggregates in the same pass."""
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Save the state of a loop. Quicker than :func:`materialize`, but the planner learns no size from it."""
+    scratch_root(frame.sparkSession)
+    return frame.checkpoint()
+
+
+def _measuring(save: Callable[[DataFrame], DataFrame], frame: DataFrame, aggregates: dict[str, Column]) -> Measured:
     observation = Observation()
-    observed = frame.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
-    return materialize(observed), observation.get
+    saved = save(frame.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    return saved, observation.get
+
+
+def materialize_measuring(frame: DataFrame, **aggregates: Column) -> Measured:
+    """Like :func:`materialize`, taking whole-table aggregates in the same pass."""
+    return _measuring(materialize, frame, aggregates)
+
+
+def checkpoint_measuring(frame: DataFrame, **aggregates: Column) -> Measured:
+    """Like :func:`checkpoint`, taking whole-table aggregates in the same pass."""
+    return _measuring(checkpoint, frame, aggregates)
 
 
 def materialize_counting(frame: DataFrame) -> tuple[DataFrame, int]:
     """Like :func:`materialize`, also returning the number of rows."""
     table, measures = materialize_measuring(frame, rows=F.count("*"))
     return table, measures["rows"]
+
+
+def checkpoint_counting(frame: DataFrame) -> tuple[DataFrame, int]:
+    """Like :func:`checkpoint`, also returning the number of rows."""
+    state, measures = checkpoint_measuring(frame, rows=F.count("*"))
+    return state, measures["rows"]

@@ -23,9 +23,14 @@ SCHEMAS = {
 }
 
 
+def read_files(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The Parquet file or folder at ``path``, with the schema of table ``name``."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet``, which may be a file or a folder."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """The table ``<data_dir>/<name>.parquet``."""
+    return read_files(spark, f"{data_dir}/{name}.parquet", name)
 
 
 def read_word_list(spark: SparkSession, data_dir: str, list_name: str) -> DataFrame:
