@@ -1,14 +1,12 @@
 """The text forms of ids, id lists and word counts. Nothing is quoted, escaped or trimmed."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ID = r"\A[+-]?[0-9]+\z"
 
-# The two forms of a count line: word<TAB>count and (word,count).
-TAB_COUNT = r"(?s)\A(.*)\t([0-9]+)\z"
-TUPLE_COUNT = r"(?s)\A\((.*),([0-9]+)\)\z"
-
 
 def parse_id(text: Column) -> Column:
     """A signed decimal as a bigint; null if it is padded, not a number or out of range."""
@@ -38,10 +36,14 @@ def tuple_record(key: Column, value: Column) -> Column:
 
 
 def parse_count(line: Column) -> tuple[Column, Column]:
-    """The ``word`` and ``word_count`` of a count line in either form; the count is null for other lines."""
-
-    def field(group: int) -> Column:
-        in_tuple = F.regexp_extract(line, TUPLE_COUNT, group)
-        return F.when(line.endswith(")"), in_tuple).otherwise(F.regexp_extract(line, TAB_COUNT, group))
-
-    return field(1).alias("word"), field(2).try_cast("bigint").alias("word_count")
+    """The ``word`` and ``word_count`` of ``word<TAB>count`` or ``(word,count)``, split at the last separator.
+
+    The count is null for a line in neither form.
+    """
+    is_tuple = line.startswith("(") & line.endswith(")")
+    record = F.when(is_tuple, F.substring(line, 2, F.length(line) - 2)).otherwise(line)
+    separator = F.when(is_tuple, ",").otherwise("\t")
+    count = F.call_function("substring_index", record, separator, F.lit(-1))
+    word = F.left(record, F.length(record) - F.length(count) - 1)
+    is_count = record.contains(separator) & (F.ltrim(count, F.lit(string.digits)) == "")
+    return word.alias("word"), F.when(is_count, count.try_cast("bigint")).alias("word_count")

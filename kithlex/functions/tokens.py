@@ -12,7 +12,7 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 # A word ends at a space, tab, line feed, carriage return or form feed, and nowhere else.
 WORD = r"[^ \t\n\r\f]+"
-LINE_END = r"\r\n|\r|\n"
+LINE = r"(?!\z)([^\r\n]*)(?:\r\n|\r|\n|\z)"
 _READABLE = r"[\p{L}\p{M}\p{N}]"
 
 
@@ -33,8 +33,7 @@ def space_tokens(line: Column) -> Column:
 
 def split_lines(text: Column) -> Column:
     """The lines of a text. A final terminator opens no new line, and an empty text has none."""
-    unterminated = F.regexp_replace(text, rf"(?:{LINE_END})\z", "")
-    return F.when(text == "", F.array()).otherwise(F.split(unterminated, LINE_END))
+    return F.regexp_extract_all(text, F.lit(LINE), 1)
 
 
 def decode_text(raw_bytes: Column) -> Column:

@@ -10,11 +10,18 @@ from kithlex.operators.friends.lists import accepted_lists
 from kithlex.operators.friends.recommend import DEFAULT_K, recommend
 from kithlex.sources.paths import SharedPath
 from kithlex.sources.results import read_id_lists, replacing, require_apart, write_tab_records
+from kithlex.sources.scratch import checkpoint
 from kithlex.sources.text import read_lines
 
 QUARANTINE = "_quarantine"
 
 
+def write_recommended(lists: DataFrame, path: str, k: int = DEFAULT_K) -> None:
+    """Write the recommendations for a table of friend lists to a new folder, in user order."""
+    # Sorting reads its input twice, first to sample the keys, and the counting is too costly to repeat.
+    write_tab_records(checkpoint(recommend(lists, k)), "user_id", "recommendations", path)
+
+
 def recommend_from_text(
     spark: SparkSession, input_path: str, output_path: str, k: int = DEFAULT_K, strict: bool = False
 ) -> DataFrame:
@@ -27,7 +34,7 @@ def recommend_from_text(
     quarantine = SharedPath(spark, output_path).hidden_sibling("quarantine")
     lists = accepted_lists(validate(read_lines(spark, input_path), f"{quarantine}/lines", strict))
     with replacing(spark, output_path) as staging:
-        write_tab_records(recommend(lists, k), "user_id", "recommendations", staging)
+        write_recommended(lists, staging, k)
         quarantine.rename(SharedPath(spark, staging) / QUARANTINE)
     return read_recommendations(spark, output_path)
 

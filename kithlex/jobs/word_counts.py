@@ -17,7 +17,7 @@ from kithlex.sources.results import (
     write_tab_records,
     write_tuple_records,
 )
-from kithlex.sources.scratch import materialize, write_table
+from kithlex.sources.scratch import write_table
 from kithlex.sources.text import read_lines, read_named_inputs, write_named_outputs
 
 
@@ -47,7 +47,7 @@ def count_each_corpus(spark: SparkSession, input_root: str, output_root: str) ->
     corpora = SharedPath(spark, input_root).child_names()
     pending = [name for name in corpora if not (output / name).is_complete()]
     if pending or not output.exists():
-        counts = materialize(count_words(read_named_inputs(spark, input_root, pending), ["name"]))
+        counts = count_words(read_named_inputs(spark, input_root, pending), ["name"])
         records = counts.withColumn("line", tab_record(F.col("word"), F.col("word_count")))
         write_named_outputs(records, output_root, "word", pending)
     written = read_named_inputs(spark, output_root, corpora)

@@ -9,7 +9,7 @@ from kithlex.operators.friends.recommend import DEFAULT_K, top_candidates
 from kithlex.operators.friends.stripes import PAIR
 from kithlex.operators.ranking import top_k
 from kithlex.operators.skew import frequent_keys, salted_join
-from kithlex.sources.scratch import materialize
+from kithlex.sources.scratch import materialize_counting
 
 # Candidates kept for recounting, for each place in the result.
 _SHORTLIST_FACTOR = 3
@@ -17,19 +17,21 @@ _SHORTLIST_FACTOR = 3
 
 def _first_strangers(long_sets: DataFrame, sets: DataFrame, k: int) -> DataFrame:
     """For each member of a long list, at least ``k`` of its other members whom they do not list, or all."""
-    seats = materialize(
-        long_sets.distinct()
-        .select(F.struct("user_id", F.xxhash64("friends")).alias("list_id"), "friends")
+    seats, seat_count = materialize_counting(
+        long_sets.select("friends")
+        .distinct()
+        .select(F.monotonically_increasing_id().alias("list_id"), "friends")
         .select("list_id", F.size("friends").alias("size"), F.posexplode("friends").alias("place", "user_id"))
     )
     last_place = F.least(F.zeroifnull("listed") + k, F.col("size") - 1).cast("int")
+    sized = salted_join(seats, listed_counts(sets), "user_id", frequent_keys(seats, "user_id", seat_count), "left")
+    requests = sized.select("user_id", "list_id", F.explode(F.sequence(F.lit(0), last_place)).alias("place"))
+    members = seats.select("list_id", "place", F.col("user_id").alias("candidate_id"))
     return (
-        salted_join(seats, listed_counts(sets), "user_id", frequent_keys(seats, "user_id"), "left")
-        .select("user_id", "list_id", F.explode(F.sequence(F.lit(0), last_place)).alias("place"))
-        .join(seats.withColumnRenamed("user_id", "candidate_id"), ["list_id", "place"])
+        salted_join(requests, members, ["list_id", "place"], frequent_keys(seats, "list_id", seat_count))
         .where(F.col("user_id") != F.col("candidate_id"))
         .select(*PAIR)
-        .join(entries(sets).toDF(*PAIR), PAIR, "left_anti")
+        .join(entries(sets).toDF(*PAIR).distinct(), PAIR, "left_anti")
     )
 
 
@@ -49,12 +51,12 @@ def approximate_top_candidates(lists: DataFrame, k: int = DEFAULT_K, long_size:
     leaders = top_candidates(
         sets.where(size <= long_size), _SHORTLIST_FACTOR * k, withheld=entries(long_sets).toDF(*PAIR)
     )
-    shortlist = materialize(
+    shortlist, pair_count = materialize_counting(
         leaders.drop("rank")
         .union(_first_strangers(long_sets, sets, k).withColumn("mutual_count", F.lit(0)))
         .groupBy(*PAIR)
         .agg(F.max("mutual_count").alias("copies"))
     )
-    in_long_lists = shared_lists(shortlist.select(*PAIR), long_sets).select(*PAIR, "copies")
+    in_long_lists = shared_lists(shortlist.select(*PAIR), pair_count, long_sets).select(*PAIR, "copies")
     counted = shortlist.union(in_long_lists).groupBy(*PAIR).agg(F.sum("copies").alias("count_estimate"))
     return top_k(counted, ["user_id"], [F.desc("count_estimate"), "candidate_id"], k)

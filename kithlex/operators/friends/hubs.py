@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kithlex.operators.friends.stripes import PAIR, ListWeight, Workload, stripe
+from kithlex.operators.friends.stripes import PAIR, ListWeight, Workload
 from kithlex.operators.ranking import number_rows
 from kithlex.operators.skew import salted_join
 from kithlex.settings import BLOCK_ROWS, LONG_LIST_SIZE, MAX_HOT_KEYS, SHUFFLE_PARTITIONS
@@ -67,7 +67,7 @@ class Hubs:
         return materialize(members.groupBy("user_id").agg(signature))
 
     def nominations(self, signatures: DataFrame, exclusions: DataFrame, k: int) -> DataFrame:
-        """Stripes that add no count but name every candidate who could reach the top k through hubs alone.
+        """``(user_id, candidate_id)`` for every candidate who could reach the top k through hubs alone.
 
         Ties are in order of the column ``tie_key`` of ``signatures``, if there is one, and then of id.
         """
@@ -77,7 +77,7 @@ class Hubs:
         return (
             seats.select("user_id", "hub", "profile", "block", F.explode(F.sequence(F.lit(1), "quota")).alias("turn"))
             .join(leaders, ["hub", "profile", "block", "turn"])
-            .select(*stripe("user_id", F.array("candidate_id")))
+            .select(*PAIR)
         )
 
     def add_overlaps(self, totals: DataFrame, signatures: DataFrame, hot: Sequence[int]) -> DataFrame:
@@ -133,7 +133,8 @@ class Hubs:
         )
         tasks = profiles.groupBy("hub", "task").agg(F.max("quota").alias("deepest"))
         members = (
-            seats.select("hub", "place", "tie_key", F.col("user_id").alias("candidate_id"), F.col("profile").alias("theirs"))
+            seats.select("hub", "place", "tie_key", "user_id", "profile")
+            .withColumnsRenamed({"user_id": "candidate_id", "profile": "theirs"})
             .join(tasks, "hub")
             .where(F.col("place") <= F.col("deepest"))
             .repartition(SHUFFLE_PARTITIONS.of(seats), "hub", "task")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kithlex.functions.records import parse_id, parse_ids
 from kithlex.operators.ranking import running_totals
 from kithlex.operators.skew import frequent_keys, salted_join
-from kithlex.sources.scratch import materialize, materialize_measuring
+from kithlex.sources.scratch import materialize_counting, materialize_measuring
 
 EDGE = ["user_id", "friend_id"]
 
@@ -28,12 +28,13 @@ def parse_adjacency(lines: DataFrame) -> DataFrame:
     parsed = lines.withColumns({"user_id": parse_id(F.get(fields, 0)), "friends": entries})
     parsed = parsed.withColumn("friends", parse_ids(F.col("friends")))
     sound = F.col("user_id").isNotNull() & F.col("friends").isNotNull()
-    return parsed.select(
-        *lines.columns,
+    record = F.struct(
         F.when(~sound, MALFORMED).when(F.size("friends") == 0, SKIPPED).otherwise(ACCEPTED).alias("status"),
         F.when(sound, F.col("user_id")).alias("user_id"),
         F.when(sound, F.col("friends")).alias("friends"),
     )
+    # Behind a generator, later filters use the parsed values instead of parsing the line again.
+    return parsed.select(*lines.columns, F.inline(F.array(record)))
 
 
 def accepted_lists(parsed: DataFrame) -> DataFrame:
@@ -103,10 +104,10 @@ def audit_lists(lists: DataFrame) -> DataFrame:
         F.count_if(F.array_contains("friends", F.col("user_id"))).alias("self_entry"),
     )
 
-    unreturned = materialize(directed_edges(lists).where(~F.col("listed_back")).select(*EDGE))
+    unreturned, size = materialize_counting(directed_edges(lists).where(~F.col("listed_back")).select(*EDGE))
     owners = lists.select(F.col("user_id").alias("friend_id"), F.lit(True).alias("known")).distinct()
     edge_issues = (
-        salted_join(unreturned, owners, "friend_id", frequent_keys(unreturned, "friend_id"), "left")
+        salted_join(unreturned, owners, "friend_id", frequent_keys(unreturned, "friend_id", size), "left")
         .groupBy("user_id")
         .agg(F.count_if(F.col("known").isNull()).alias("unknown_friend"), F.count("known").alias("one_way"))
     )

@@ -17,7 +17,7 @@ from kithlex.operators.friends.stripes import (
     tally,
 )
 from kithlex.operators.skew import frequent_keys, materialize_sizes, salted_join, spread
-from kithlex.sources.scratch import materialize
+from kithlex.sources.scratch import materialize, materialize_counting
 
 
 def pairs_by_list(lists: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def all_candidates(lists: DataFrame, users: DataFrame | None = None, flagged: Da
     return count_mutual_friends(lists, users, flagged).where(~F.col("already_listed")).drop("already_listed")
 
 
-def shared_lists(pairs: DataFrame, lists: DataFrame) -> DataFrame:
+def shared_lists(pairs: DataFrame, pair_count: int, lists: DataFrame) -> DataFrame:
     """Each row of ``pairs`` once for every distinct list that holds its ``user_id`` and ``candidate_id``.
 
     Adds the list's owner ``via_id``, its ``list_size`` and its number of ``copies``. Only the lists of a
@@ -65,21 +65,17 @@ def shared_lists(pairs: DataFrame, lists: DataFrame) -> DataFrame:
     ``pairs`` is read several times.
     """
     distinct_lists = as_sets(lists).where(F.size("friends") > 1).groupBy("user_id", "friends").count()
-    # The fingerprint has only to tell the lists of one owner apart.
+    # The ids need only be distinct: one task writes all rows of a list, and later steps read what it wrote.
     memberships = materialize(
-        distinct_lists.select(
-            F.col("user_id").alias("via_id"),
-            F.xxhash64("friends").alias("fingerprint"),
-            F.size("friends").alias("list_size"),
-            F.col("count").alias("copies"),
-            "friends",
-        ).select("via_id", "fingerprint", "list_size", "copies", F.explode("friends").alias("member_id"))
+        distinct_lists.toDF("via_id", "friends", "copies")
+        .withColumns({"list_id": F.monotonically_increasing_id(), "list_size": F.size("friends")})
+        .select("list_id", "via_id", "list_size", "copies", F.explode("friends").alias("member_id"))
     )
     popularity, popular = materialize_sizes(memberships.groupBy("member_id").count(), "member_id", "count")
 
     sized = pairs
     for end in PAIR:
-        sized = salted_join(sized, popularity.toDF(end, f"{end}_lists"), end, frequent_keys(pairs, end))
+        sized = salted_join(sized, popularity.toDF(end, f"{end}_lists"), end, frequent_keys(pairs, end, pair_count))
     user_is_rarer = F.col("user_id_lists") <= F.col("candidate_id_lists")
     searches = materialize(
         sized.select(
@@ -88,19 +84,18 @@ def shared_lists(pairs: DataFrame, lists: DataFrame) -> DataFrame:
             F.when(user_is_rarer, F.col("candidate_id")).otherwise(F.col("user_id")).alias("sought_id"),
         )
     )
-    visited = salted_join(
-        spread(searches), memberships, "member_id", frequent_keys(searches, "member_id"), hot_right=popular
-    )
-    holding = memberships.select("via_id", "fingerprint", F.col("member_id").alias("sought_id"))
+    much_searched = frequent_keys(searches, "member_id", pair_count)
+    visited = salted_join(spread(searches), memberships, "member_id", much_searched, hot_right=popular)
+    holding = memberships.select("list_id", F.col("member_id").alias("sought_id"))
     found = visited.join(holding, holding.columns, "left_semi")
     return found.select(*pairs.columns, "via_id", "list_size", "copies")
 
 
 def explain_pairs(pairs: DataFrame, lists: DataFrame) -> DataFrame:
     """Add ``mutual_count`` and ``via_ids``, the owners of the shared lists, to distinct pairs of users."""
-    pairs = materialize(pairs)
+    pairs, pair_count = materialize_counting(pairs)
     return (
-        shared_lists(pairs, lists)
+        shared_lists(pairs, pair_count, lists)
         .unionByName(pairs, allowMissingColumns=True)
         .groupBy(*pairs.columns)
         .agg(

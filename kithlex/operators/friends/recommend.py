@@ -48,21 +48,24 @@ def contenders(
     exclusions = marking_stripes(sets, withheld)
     hubs = Hubs.find(sets, workload, list_weight)
 
-    def unmarked_totals(counted: DataFrame, *others: DataFrame) -> DataFrame:
-        stripes = members_with_list(counted, workload).select(*stripe("member_id", "friends", F.col("copies")))
-        for other in others:
-            stripes = stripes.union(other)
-        return tally(stripes, busiest, users, list_weight).where(F.col("marks") == 0).drop("marks")
+    def shared(counted: DataFrame, copies: Column | int) -> DataFrame:
+        return members_with_list(counted, workload).select(*stripe("member_id", "friends", copies))
+
+    def unmarked_totals(stripes: DataFrame, top: int | None = None) -> DataFrame:
+        totals = tally(stripes.union(exclusions), busiest, users, list_weight=list_weight, top=top)
+        return totals.where(F.col("marks") == 0).drop("marks")
 
     if hubs is None:
-        return unmarked_totals(sets.withColumn("copies", F.lit(1)), exclusions), busiest
+        by_count_and_id = list_weight is None and tie_keys is None
+        return unmarked_totals(shared(sets, 1), k if by_count_and_id else None), busiest
 
     signatures = hubs.signatures()
     ordered = signatures if tie_keys is None else signatures.join(tie_keys, "user_id")
-    nominations = materialize(hubs.nominations(ordered, exclusions, k))
-    nominees = nominations.select(F.explode("friends").alias("candidate_id"))
-    hot = sorted({*busiest, *frequent_keys(nominees, "candidate_id")})
-    return hubs.add_overlaps(unmarked_totals(hubs.others, exclusions, nominations), signatures, hot), hot
+    nominations, size = materialize_counting(hubs.nominations(ordered, exclusions, k))
+    hot = sorted({*busiest, *frequent_keys(nominations, "candidate_id", size)})
+    nominated = nominations.select(*stripe("user_id", F.array("candidate_id")))
+    totals = unmarked_totals(shared(hubs.others, F.col("copies")).union(nominated))
+    return hubs.add_overlaps(totals, signatures, hot), hot
 
 
 def _most_mutual_first() -> list[Column]:

@@ -2,79 +2,93 @@
 
 Put every set in one order, rarest ids first. Two sets that overlap enough must share an id near the
 start of both, so only those first ids are joined on. Popular ids stand last and bring no pairs together.
-The filter loses nothing: the result is exact.
+The filter loses nothing: the result is exact. Sets stay rows throughout, so they may be of any size.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithlex.operators.friends.lists import entries
-from kithlex.operators.skew import frequent_keys, materialize_sizes, salted_join, spread, with_group_size
-from kithlex.sources.scratch import materialize
+from kithlex.operators.ranking import number_rows
+from kithlex.operators.skew import frequent_keys, materialize_sizes, salted_join
+from kithlex.sources.scratch import materialize, materialize_counting
 
 
-def _at_least(bound: Column) -> Column:
-    """The least whole number that reaches a bound, allowing for floating-point error in it."""
-    return F.ceil(bound - 1e-9).cast("int")
+def _reaches(count: Column, bound: Column) -> Column:
+    """Whether a whole number reaches a bound, allowing for floating-point error in the bound."""
+    return count >= bound * (1 - 1e-12)
 
 
-def _similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
-    """``(left_set, right_set, shared_friends, jaccard)`` among distinct ``(set_id, friends)``."""
-    size = F.size("friends")
+def _candidate_pairs(members: DataFrame, popular: list[int], threshold: float) -> DataFrame:
+    """``(left_set, right_set, both_sizes)`` for the pairs of sets that the filter cannot rule out.
+
+    A row of ``members`` has the ``size`` of its set and the ``rest``: its ids from this one on.
+    """
     needed_share = threshold / (1 + threshold)
 
-    def prefixes(side: str, least_overlap: Column) -> DataFrame:
-        prefix = F.slice("friends", 1, size - _at_least(least_overlap) + 1)
-        rows = sets.select("set_id", size.alias("size"), F.posexplode(prefix).alias("index", "friend_id"))
-        rest = F.col("size") - F.col("index")
-        return rows.select("friend_id", "set_id", "size", rest).toDF(
-            "friend_id", f"{side}_set", f"{side}_size", f"{side}_rest"
-        )
+    def prefixes(side: str, least_overlap: float) -> DataFrame:
+        early = members.where(_reaches(F.col("rest"), least_overlap * F.col("size")))
+        return early.select("friend_id", *(F.col(name).alias(f"{side}_{name}") for name in ("set", "size", "rest")))
 
-    smaller, larger = prefixes("left", 2 * needed_share * size), prefixes("right", threshold * size)
     both_sizes = F.col("left_size") + F.col("right_size")
-    in_order = F.struct("left_size", "left_set") < F.struct("right_size", "right_set")
-    candidates = materialize(
-        salted_join(spread(larger), smaller, "friend_id", frequent_keys(larger, "friend_id"))
-        .where(in_order & (F.least("left_rest", "right_rest") >= _at_least(needed_share * both_sizes)))
+    smaller_first = F.struct("left_size", "left_set") < F.struct("right_size", "right_set")
+    return (
+        salted_join(prefixes("right", threshold), prefixes("left", 2 * needed_share), "friend_id", popular)
+        .where(smaller_first & _reaches(F.least("left_rest", "right_rest"), needed_share * both_sizes))
         .select("left_set", "right_set", both_sizes.alias("both_sizes"))
         .distinct()
     )
-    compared = candidates
-    for side in ("left_set", "right_set"):
-        compared = salted_join(compared, sets.toDF(side, f"{side}_ids"), side, frequent_keys(candidates, side))
-    shared = F.col("shared_friends")
+
+
+def _similar_sets(members: DataFrame, large: list[int], threshold: float) -> DataFrame:
+    """``(left_set, right_set, shared_friends, jaccard)`` among distinct sets ``(set, size, friend_id)``."""
+    rarity, popular = materialize_sizes(members.groupBy("friend_id").count(), "friend_id", "count")
+    commonest_first = [F.desc("count"), "friend_id"]
+    ordered = number_rows(salted_join(members, rarity, "friend_id", popular), ["set"], commonest_first, "rest")
+    pairs, pair_count = materialize_counting(_candidate_pairs(materialize(ordered), popular, threshold))
+
+    left, right = (members.select("set", "friend_id").toDF(side, "friend_id") for side in ("left_set", "right_set"))
+    shared = F.count("*")
     return (
-        compared.withColumn("shared_friends", F.size(F.array_intersect("left_set_ids", "right_set_ids")))
-        .select("left_set", "right_set", shared, (shared / (F.col("both_sizes") - shared)).alias("jaccard"))
+        salted_join(pairs, left, "left_set", frequent_keys(pairs, "left_set", pair_count), hot_right=large)
+        .join(right, right.columns, "left_semi")
+        .groupBy(*pairs.columns)
+        .agg(shared.alias("shared_friends"), (shared / (F.col("both_sizes") - shared)).alias("jaccard"))
         .where(F.col("jaccard") >= threshold)
+        .drop("both_sizes")
     )
 
 
 def similar_owners(lists: DataFrame, threshold: float = 0.5, min_friends: int = 5) -> DataFrame:
     """``(user_a, user_b, shared_friends, jaccard)`` for owners whose merged lists reach ``threshold``.
 
-    Only owners of at least ``min_friends`` ids take part. Equal sets are compared once for all their owners.
+    Only owners of at least ``min_friends`` ids take part. Equal sets are recognized by a 128-bit fingerprint,
+    named after their least owner and compared once for all of them.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
-    rarest_first = F.sort_array(F.collect_list(F.struct("owners", "friend_id"))).getField("friend_id")
-    owned = materialize(
-        with_group_size(materialize(entries(lists).distinct()), "friend_id", "owners")
-        .groupBy("user_id")
-        .agg(rarest_first.alias("friends"))
-        .where(F.size("friends") >= min_friends)
-        .withColumn("set_id", F.md5(F.col("friends").cast("string")))
+    edges = materialize(entries(lists).distinct())
+    halves = (F.hex(F.bit_xor(F.xxhash64(F.lit(seed), "friend_id"))) for seed in range(2))
+    owners, large = materialize_sizes(
+        edges.groupBy("user_id")
+        .agg(F.count("*").alias("size"), F.concat_ws("-", *halves).alias("fingerprint"))
+        .where(F.col("size") >= min_friends),
+        "user_id",
+        "size",
     )
-    sets, crowded = materialize_sizes(owned.groupBy("set_id", "friends").count(), "set_id", "count")
-    equal = sets.where(F.col("count") > 1).select("set_id", "set_id", F.size("friends"), F.lit(1.0))
-    matches = _similar_sets(sets.drop("count"), threshold).union(equal)
+    distinct = owners.groupBy("fingerprint", "size").agg(F.min("user_id").alias("set"), F.count("*").alias("owners"))
+    sets, crowded = materialize_sizes(distinct, "fingerprint", "owners")
+    members = salted_join(edges.toDF("set", "friend_id"), sets.select("set", "size"), "set", large)
+
+    equal = sets.where(F.col("owners") > 1).select("set", "set", "size", F.lit(1.0))
+    matches = _similar_sets(materialize(members), large, threshold).union(equal)
     for side in ("left", "right"):
-        owners = owned.select("set_id", "user_id").toDF(f"{side}_set", side)
-        matches = salted_join(owners, matches, f"{side}_set", crowded)
+        named = matches.join(sets.select(F.col("set").alias(f"{side}_set"), "fingerprint"), f"{side}_set")
+        holders = owners.select("fingerprint", F.col("user_id").alias(side))
+        matches = salted_join(holders, named, "fingerprint", crowded).drop("fingerprint")
     return matches.where((F.col("left_set") != F.col("right_set")) | (F.col("left") < F.col("right"))).select(
         F.least("left", "right").alias("user_a"),
         F.greatest("left", "right").alias("user_b"),
-        F.col("shared_friends").cast("bigint"),
+        "shared_friends",
         "jaccard",
     )

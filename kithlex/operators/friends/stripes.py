@@ -8,12 +8,13 @@ is how exclusions reach the counts without a join.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithlex.operators.skew import hot_keys, spread
-from kithlex.settings import HOT_KEY_ROWS, LONG_LIST_SIZE, SHUFFLE_PARTITIONS
+from kithlex.settings import HOT_KEY_ROWS, LONG_LIST_SIZE, MAX_HOT_KEYS, SHUFFLE_PARTITIONS
 
 PAIR = ["user_id", "candidate_id"]
 
@@ -74,7 +75,8 @@ def marking_stripes(sets: DataFrame, flagged: DataFrame | None) -> DataFrame:
     listed = sets.select(*stripe("user_id", "friends", marks=LISTED))
     if flagged is None:
         return listed
-    return listed.union(flagged.select(*PAIR).distinct().select(*stripe("user_id", F.array("candidate_id"), marks=FLAGGED)))
+    pairs = flagged.select(*PAIR).distinct()
+    return listed.union(pairs.select(*stripe("user_id", F.array("candidate_id"), marks=FLAGGED)))
 
 
 def busiest_users(sets: DataFrame, workload: Workload, flagged: DataFrame | None = None) -> list[int]:
@@ -88,39 +90,77 @@ def busiest_users(sets: DataFrame, workload: Workload, flagged: DataFrame | None
     return hot_keys(loads.groupBy("user_id").agg(F.sum("load").alias("load")), "user_id", "load")
 
 
+def _opened(stripes: DataFrame) -> DataFrame:
+    """A row for each id of each stripe, as ``candidate_id``."""
+    return stripes.withColumn("candidate_id", F.explode("friends")).drop("friends")
+
+
+def _opened_for_top(stripes: DataFrame, k: int) -> DataFrame:
+    """Like :func:`_opened` for stripes of one copy each, without the ids that cannot be among the top ``k``.
+
+    Most ids reach a user only once, and such an id loses to any ``k`` smaller ones that are not marked. In
+    the user's sorted ids that shows at a glance, before anything is aggregated or ranked. The caller sees to
+    it that no user has more than ``HOT_KEY_ROWS`` ids.
+    """
+    is_marking = F.col("marks") != 0
+    position, candidate = F.col("position"), F.col("candidate_id")
+    is_marked = position >= F.size("pool")
+    repeats = (F.get("pool", position - 1) == candidate) | (F.get("pool", position + 1) == candidate)
+    return (
+        stripes.groupBy("user_id")
+        .agg(
+            F.sort_array(F.flatten(F.collect_list(F.when(~is_marking, F.col("friends"))))).alias("pool"),
+            F.flatten(F.collect_list(F.when(is_marking, F.col("friends")))).alias("marked"),
+            F.bit_or("marks").alias("marks"),
+        )
+        # One id more than k, since the user is among their own ids.
+        .withColumn("cutoff", F.get(F.array_except("pool", "marked"), k))
+        .select("*", F.posexplode(F.concat("pool", "marked")).alias("position", "candidate_id"))
+        .where(is_marked | repeats | F.coalesce(candidate <= F.col("cutoff"), F.lit(True)))
+        .select(*PAIR, (~is_marked).cast("bigint"), F.when(is_marked, F.col("marks")).otherwise(0))
+        .toDF(*PAIR, "copies", "marks")
+    )
+
+
 def tally(
     stripes: DataFrame,
     busiest: Sequence[int],
     users: DataFrame | None = None,
+    *,
     list_weight: ListWeight | None = None,
+    top: int | None = None,
 ) -> DataFrame:
     """Add stripes up to ``(user_id, candidate_id, mutual_count, marks)``, for ``users`` or for everyone.
 
-    With ``list_weight`` there is also a column ``weight``. The ``busiest`` users are not sent to one task:
-    their stripes are opened where they are, and partial sums are shuffled by pair.
+    The ``busiest`` users are not sent to one task: their stripes are opened where they are, and partial sums
+    are shuffled by pair. With ``list_weight`` there is also a column ``weight``. If every stripe has at most
+    one copy, ``top`` allows leaving out pairs that are not among that many unmarked ones by count and id.
     """
     totals = [F.sum("copies").alias("mutual_count"), F.bit_or("marks").alias("marks")]
-    carried = ["user_id", "copies", "marks"]
     if list_weight is not None:
         size = F.size("friends")
-        weight = F.when(size > 1, F.col("copies") * list_weight(size)).otherwise(0.0)
-        stripes = stripes.withColumn("weight", weight)
+        stripes = stripes.withColumn("weight", F.when(size > 1, F.col("copies") * list_weight(size)).otherwise(0.0))
         totals.append(F.sum("weight").alias("weight"))
-        carried.append("weight")
-
-    def wanted(rows: DataFrame) -> DataFrame:
-        return rows if users is None else rows.join(users.select("user_id"), "user_id", "left_semi")
-
-    def add_up(part: DataFrame) -> DataFrame:
-        opened = part.select(*carried, F.explode("friends").alias("candidate_id"))
-        return opened.where(F.col("user_id") != F.col("candidate_id")).groupBy(*PAIR).agg(*totals)
 
     is_busy = F.col("user_id").isin(*busiest)
-    ordinary = add_up(wanted(stripes.where(~is_busy)).repartition("user_id").sortWithinPartitions("user_id"))
-    if not busiest:
-        return ordinary
-    busy = stripes.where(is_busy)
+    busy, ordinary = stripes.where(is_busy), stripes.where(~is_busy)
     if users is not None:
+        wanted = users.select("user_id")
         # No more rows than there are busy users.
-        busy = busy.join(F.broadcast(users.select("user_id").where(is_busy).distinct()), "user_id", "left_semi")
-    return ordinary.union(add_up(busy))
+        busy = busy.join(F.broadcast(wanted.where(is_busy).distinct()), "user_id", "left_semi")
+        ordinary = ordinary.join(wanted, "user_id", "left_semi")
+    ordinary = ordinary.repartition("user_id")
+
+    parts = [_opened(busy)] if busiest else []
+    if top is None:
+        parts.append(_opened(ordinary))
+    elif len(busiest) < MAX_HOT_KEYS.of(stripes):
+        parts.append(_opened_for_top(ordinary, top))
+    else:
+        # There may be more heavy users than the busiest, and their ids must not be pooled either.
+        load = F.sum(F.size("friends")).over(Window.partitionBy("user_id"))
+        sized = ordinary.withColumn("heavy", load > HOT_KEY_ROWS.of(stripes))
+        parts += [_opened(sized.where("heavy")), _opened_for_top(sized.where(~F.col("heavy")), top)]
+
+    others = F.col("user_id") != F.col("candidate_id")
+    return reduce(DataFrame.union, (part.where(others).groupBy(*PAIR).agg(*totals) for part in parts))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kithlex.operators.friends.lists import EDGE
 from kithlex.operators.graph.components import name_groups
-from kithlex.operators.graph.network import Network, relabel, repeat, routing
+from kithlex.operators.graph.network import ROW_BYTES, Network, relabel, repeat, routing
 from kithlex.operators.graph.triangles import rate_ties
 from kithlex.operators.skew import frequent_keys, salted_join, with_group_size
 from kithlex.sources.scratch import checkpoint, materialize, materialize_measuring
@@ -29,7 +29,7 @@ def propagate_labels(network: Network, steps: int = 10) -> DataFrame:
     votes = F.sum("weight").alias("votes")
     winner = F.min(F.struct(-F.col("votes"), "community_id")).getField("community_id").alias("community_id")
 
-    with routing(links, network.hubs) as send:
+    with network.routing(links) as send:
 
         def vote(labels: DataFrame) -> DataFrame:
             return send(labels).groupBy("user_id", "community_id").agg(votes).groupBy("user_id").agg(winner)
@@ -49,7 +49,7 @@ def _regroup(links: DataFrame, nodes: DataFrame, node_count: int, total_volume:
     best_group = F.min(F.struct(loss, "group_id")).getField("group_id")
 
     state = nodes.withColumn("group_id", F.col("user_id"))
-    with routing(links, hubs) as send:
+    with routing(links, hubs, node_count * ROW_BYTES) as send:
         for sweep in range(_SWEEPS_PER_LEVEL):
             volumes = state.groupBy("group_id").agg(F.sum("volume").alias("group_volume"))
             crowded = frequent_keys(state, "group_id", node_count)

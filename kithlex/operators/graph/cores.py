@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kithlex.operators.graph.network import STEPS_PER_CHECKPOINT, Network, routing
+from kithlex.operators.graph.network import STEPS_PER_CHECKPOINT, Network
 from kithlex.sources.scratch import checkpoint_measuring
 
 
@@ -20,7 +20,7 @@ def find_core_numbers(network: Network) -> DataFrame:
 
     estimates = network.users.toDF("user_id", "core_number")
     total, previous_total = network.edge_count, None
-    with routing(network.edges, network.hubs) as send:
+    with network.routing(network.edges) as send:
         # Estimates never rise, so an unchanged sum means that none has changed.
         while total != previous_total:
             for _ in range(STEPS_PER_CHECKPOINT):

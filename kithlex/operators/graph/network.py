@@ -5,21 +5,24 @@ other.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithlex.operators.friends.lists import EDGE, entries
-from kithlex.operators.skew import SALT, hot_keys, salted, salted_join
+from kithlex.operators.skew import SALT, fits_broadcast, hot_keys, salted, salted_join
 from kithlex.settings import HOT_KEY_ROWS, SHUFFLE_PARTITIONS
 from kithlex.sources.scratch import checkpoint, materialize, materialize_measuring
 
 Send = Callable[[DataFrame], DataFrame]
 
 # How many steps of a loop run as one Spark query before its state is saved.
-STEPS_PER_CHECKPOINT = 5
+STEPS_PER_CHECKPOINT = 3
+
+# The size of a row with an id and a few numbers.
+ROW_BYTES = 32
 
 
 @dataclass(frozen=True)
@@ -62,22 +65,37 @@ class Network:
         sized = salted_join(self.edges, self.users, "user_id", self.hubs)
         return sized.select(*EDGE, (1 / F.col("friend_count")).alias("share"))
 
+    def routing(self, links: DataFrame, payload_bytes: int = 0) -> AbstractContextManager[Send]:
+        """:func:`routing` for tables that hold a few numbers and ``payload_bytes`` more for each user."""
+        return routing(links, self.hubs, self.user_count * (ROW_BYTES + payload_bytes))
+
 
 @contextmanager
-def routing(links: DataFrame, hubs: Sequence[int]) -> Iterator[Send]:
+def routing(links: DataFrame, hubs: Sequence, state_bytes: int) -> Iterator[Send]:
     """Yield a function that hands each row of a table keyed by ``user_id`` to everyone that user links to.
 
     In its result ``user_id`` is the receiver and ``sender_id`` the sender; other columns of the link come
-    along. The links are partitioned and sorted once and cached, so each step shuffles only the values. The
-    links of ``hubs`` are spread over all partitions. Results must be saved before the block ends.
+    along. The links are partitioned once and cached, and results must be saved before the block ends.
+
+    ``state_bytes`` bounds the size of the tables sent. Within the session's broadcast limit they are broadcast
+    to links grouped by receiver, and a step needs no shuffle. Beyond it the links are sorted by sender and merged
+    with the table, those of ``hubs`` being spread over all partitions.
     """
-    keys = ["user_id", SALT] if hubs else ["user_id"]
-    links = salted(links, "user_id", split=hubs) if hubs else links
+    is_small = fits_broadcast(links, state_bytes)
+    if is_small:
+        keys = ["friend_id"]
+    elif hubs:
+        keys, links = ["user_id", SALT], salted(links, "user_id", split=hubs)
+    else:
+        keys = ["user_id"]
     placed = links.repartition(SHUFFLE_PARTITIONS.of(links), *keys).sortWithinPartitions(*keys).persist()
 
     def send(values: DataFrame) -> DataFrame:
-        values = salted(values, "user_id", copied=hubs) if hubs else values
-        messages = placed.join(values.hint("merge"), keys).drop(SALT)
+        if is_small:
+            messages = placed.join(F.broadcast(values), "user_id")
+        else:
+            values = salted(values, "user_id", copied=hubs) if hubs else values
+            messages = placed.join(values.hint("merge"), keys).drop(SALT)
         return messages.withColumnsRenamed({"user_id": "sender_id", "friend_id": "user_id"})
 
     try:

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithlex.functions.records import join_ids
-from kithlex.operators.graph.network import STEPS_PER_CHECKPOINT, Network, Send, routing
+from kithlex.operators.graph.network import STEPS_PER_CHECKPOINT, Network
 from kithlex.operators.ranking import ascending_pairs
+from kithlex.operators.skew import salted_join
 from kithlex.sources.scratch import checkpoint_measuring, materialize, materialize_counting
 
 _ENDS = ["from_id", "to_id"]
@@ -31,7 +32,7 @@ def nearest_sources(network: Network, sources: DataFrame) -> DataFrame:
         "user_id", F.lit(0).cast("bigint").alias("hops"), F.col("user_id").alias("nearest_id")
     )
     reached, depth, farthest = [wave], 0, 0
-    with routing(network.edges.union(network.loops()), network.hubs) as send:
+    with network.routing(network.edges.union(network.loops())) as send:
         while farthest == depth:
             for level in range(depth, depth + STEPS_PER_CHECKPOINT):
                 wave = send(wave).where(own | (hops == level)).groupBy("user_id").agg(*arrival)
@@ -42,14 +43,15 @@ def nearest_sources(network: Network, sources: DataFrame) -> DataFrame:
     return network.users.select("user_id").join(reduce(DataFrame.union, reached), "user_id", "left")
 
 
-def _next_level(send: Send, level: DataFrame, previous: DataFrame) -> DataFrame:
+def _next_level(network: Network, level: DataFrame, previous: DataFrame) -> DataFrame:
     """One step outward from every ``source_id``.
 
     A row has its number of shortest ``chains`` from the source, and the least of them when read
     ``outward`` from the source and ``inward`` towards it.
     """
     return (
-        send(level)
+        salted_join(network.edges, level, "user_id", network.hubs)
+        .withColumn("user_id", F.col("friend_id"))
         .groupBy("source_id", "user_id")
         .agg(
             F.sum("chains").alias("chains"),
@@ -87,19 +89,18 @@ def shortest_chains(network: Network, users: DataFrame) -> DataFrame:
     level = users.select("user_id", "user_id", F.lit(1).cast("bigint"), F.array("user_id"), F.array("user_id"))
     previous = level = level.toDF("source_id", "user_id", "chains", "outward", "inward")
     open_pairs, found = pairs, []
-    with routing(network.edges, network.hubs) as send:
-        while True:
-            searching = open_pairs.select(F.explode(F.array(*_ENDS)).alias("source_id"))
-            level = level.join(searching, "source_id", "left_semi")
-            previous, level = level, materialize(_next_level(send, level, previous))
-            found.append(materialize(_meetings(level, level.union(previous), open_pairs)))
-            # A search that finds nobody new has covered its component without meeting the other.
-            unmet = open_pairs.join(found[-1], _ENDS, "left_anti")
-            for end in _ENDS:
-                unmet = unmet.join(level.select(F.col("source_id").alias(end)).distinct(), end, "left_semi")
-            open_pairs, open_count = materialize_counting(unmet)
-            if not open_count:
-                break
+    while True:
+        searching = open_pairs.select(F.explode(F.array(*_ENDS)).alias("source_id")).distinct()
+        level = level.join(searching, "source_id", "left_semi")
+        previous, level = level, materialize(_next_level(network, level, previous))
+        found.append(materialize(_meetings(level, level.union(previous), open_pairs)))
+        # A search that finds nobody new has covered its component without meeting the other.
+        unmet = open_pairs.join(found[-1], _ENDS, "left_anti")
+        for end in _ENDS:
+            unmet = unmet.join(level.select(F.col("source_id").alias(end)).distinct(), end, "left_semi")
+        open_pairs, open_count = materialize_counting(unmet)
+        if not open_count:
+            break
     return pairs.join(reduce(DataFrame.union, found), _ENDS, "left").select(
         *_ENDS, "hops", F.zeroifnull("path_count").alias("path_count"), join_ids(F.col("chain")).alias("path_ids")
     )

@@ -7,7 +7,7 @@ A hub hands on one sketch of fixed size instead of its whole list.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithlex.operators.graph.network import Network, routing
+from kithlex.operators.graph.network import Network
 from kithlex.operators.skew import salted_join
 from kithlex.sources.scratch import checkpoint_measuring
 
@@ -39,7 +39,7 @@ def distance_profile(network: Network, max_hops: int = 8, bits: int = SKETCH_BIT
     links = network.edges.union(network.loops())
     every_pair = network.user_count * (network.user_count - 1)
     sketches, pairs = _circles(links, bits), [network.edge_count]
-    with routing(links, network.hubs) as send:
+    with network.routing(links, 1 << bits) as send:
         while len(pairs) < max_hops:
             sketches, found = checkpoint_measuring(
                 send(sketches.select("user_id", "sketch"))

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithlex.functions.vectors import one_hot, sum_vectors
-from kithlex.operators.graph.network import Network, repeat, routing
+from kithlex.functions.vectors import one_hot, sum_vectors, vector_bytes
+from kithlex.operators.graph.network import Network, repeat
 from kithlex.operators.ranking import number_rows, top_k
 from kithlex.operators.skew import salted_join
-from kithlex.sources.scratch import checkpoint_measuring, materialize
+from kithlex.sources.scratch import checkpoint_measuring, materialize_counting
 
 DAMPING = 0.85
 
@@ -25,7 +25,7 @@ def page_rank(network: Network, steps: int = 20, damping: float = DAMPING) -> Da
     received = (damping * F.sum(F.col("score") * F.col("share"))).alias("received")
     users = max(network.user_count, 1)
     scores = network.users.select("user_id", F.lit(1 / users).alias("score"))
-    with routing(links, network.hubs) as send:
+    with network.routing(links) as send:
         for _ in range(steps):
             arrived, found = checkpoint_measuring(
                 send(scores).groupBy("user_id").agg(received), total=F.zeroifnull(F.sum("received"))
@@ -42,7 +42,7 @@ def recommend_by_walk(
     The walk returns to its user with probability ``1 - damping`` at every step (personalized PageRank).
     """
     starters = network.users.where(F.col("friend_count") > 0).join(users, "user_id", "left_semi")
-    walks = materialize(number_rows(starters.select("user_id"), [], ["user_id"], "walk"))
+    walks, walk_count = materialize_counting(number_rows(starters.select("user_id"), [], ["user_id"], "walk"))
     starts = walks.select(
         "user_id",
         F.floor(F.col("walk") / _WALKS_PER_VECTOR).alias("batch"),
@@ -51,7 +51,8 @@ def recommend_by_walk(
     returns = starts.withColumn("share", F.lit(1 - damping))
     arrived = sum_vectors("scores", _WALKS_PER_VECTOR, "share")
 
-    with routing(network.even_shares().withColumn("share", damping * F.col("share")), network.hubs) as send:
+    links = network.even_shares().withColumn("share", damping * F.col("share"))
+    with network.routing(links, vector_bytes(walk_count + _WALKS_PER_VECTOR)) as send:
 
         def step(scores: DataFrame) -> DataFrame:
             return send(scores).drop("sender_id").unionByName(returns).groupBy("user_id", "batch").agg(arrived)

@@ -23,7 +23,7 @@ def graph_features(suggestions: DataFrame, lists: DataFrame) -> DataFrame:
     suggestions, size = materialize_counting(suggestions)
     pairs = materialize(suggestions.where(F.col("user_id") != F.col("candidate_id")).select(*PAIR).distinct())
     shared = (
-        shared_lists(pairs, lists)
+        shared_lists(pairs, size, lists)
         .groupBy(*PAIR)
         .agg(F.sum("copies").alias("mutual"), F.sum(F.col("copies") / F.ln("list_size")).alias("closeness"))
     )
@@ -59,16 +59,17 @@ def _with_features(suggestions: DataFrame, model_path: str, own_surplus: Column
 
     A training row passes its ``own_surplus`` to be taken out of those records, or it would see its label.
     """
-    rows, records = suggestions, []
+    rows, records, size = suggestions, [], suggestions.count()
     for end in PAIR:
-        stored = suggestions.sparkSession.read.parquet(f"{model_path}/records_by_{end}")
-        stored = stored.toDF(end, f"{end}_shown", f"{end}_surplus")
-        rows = salted_join(rows, stored, end, frequent_keys(suggestions, end), "left")
+        reader = suggestions.sparkSession.read.schema(f"{end} bigint, shown bigint, surplus double")
+        stored = reader.parquet(f"{model_path}/records_by_{end}").toDF(end, f"{end}_shown", f"{end}_surplus")
+        rows = salted_join(rows, stored, end, frequent_keys(suggestions, end, size), "left")
         shown, surplus = F.zeroifnull(f"{end}_shown"), F.zeroifnull(f"{end}_surplus")
         if own_surplus is not None:
             shown, surplus = shown - 1, surplus - own_surplus
         records.append(surplus / (shown + _PRIOR_SUGGESTIONS))
-    return rows.select(*suggestions.columns, array_to_vector(F.concat("graph_features", F.array(*records))).alias("features"))
+    features = array_to_vector(F.concat("graph_features", F.array(*records)))
+    return rows.select(*suggestions.columns, features.alias("features"))
 
 
 def train_acceptance(history: DataFrame, model_path: str) -> None:

@@ -51,7 +51,7 @@ class _BagsOfWords:
         Element 0 is a small constant, so that no vector is zero. The vectors are written in the layout in
         which Spark ML stores them and read back as its type, so they never pass through Python.
         """
-        cells = F.sort_array(F.collect_list(F.when(F.col("term").isNotNull(), F.struct("term", weight.alias("weight")))))
+        cell = F.when(F.col("term").isNotNull(), F.struct("term", weight.alias("weight")))
         features = F.struct(
             F.lit(0).cast("tinyint").alias("type"),
             F.lit(self.term_count + 1).alias("size"),
@@ -61,7 +61,7 @@ class _BagsOfWords:
         files = (
             self.counts.join(F.broadcast(self.terms), "word", "left")
             .groupBy(*FILE)
-            .agg(F.sum("word_count").alias("word_total"), cells.alias("cells"))
+            .agg(F.sum("word_count").alias("word_total"), F.sort_array(F.collect_list(cell)).alias("cells"))
             .select(*FILE, "word_total", features.alias("features"))
             # Placing rows by content keeps the names of the files from steering the random choices.
             .repartition(SHUFFLE_PARTITIONS.of(self.counts), "features")

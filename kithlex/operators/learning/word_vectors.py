@@ -9,14 +9,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithlex.functions.vectors import random_vector, sum_vectors, unit_length
-from kithlex.operators.graph.network import routing
+from kithlex.functions.vectors import random_vector, sum_vectors, unit_length, vector_bytes
+from kithlex.operators.graph.network import ROW_BYTES, routing
 from kithlex.operators.learning.neighbours import best_matches
 from kithlex.operators.ranking import top_k
 from kithlex.operators.skew import materialize_sizes, salted_join
 from kithlex.operators.words.association import co_occurrences
 from kithlex.operators.words.counts import count_words
-from kithlex.sources.scratch import checkpoint, materialize, materialize_counting, materialize_measuring
+from kithlex.sources.scratch import checkpoint, materialize_counting, materialize_measuring
 
 
 def _association_matrix(lines: DataFrame, words: DataFrame) -> tuple[DataFrame, list[str]]:
@@ -51,12 +51,16 @@ def _orthonormal(vectors: DataFrame, size: int) -> DataFrame:
 
 def embed_words(lines: DataFrame, min_count: int = 10, size: int = 32, steps: int = 3) -> DataFrame:
     """``(word, word_count, embedding)`` with a unit vector for every word seen ``min_count`` times."""
-    words = materialize(count_words(lines).where(F.col("word_count") >= min_count))
+    words, found = materialize_measuring(
+        count_words(lines).where(F.col("word_count") >= min_count),
+        words=F.count("*"),
+        word_bytes=F.zeroifnull(F.sum(F.octet_length("word"))),
+    )
     matrix, hot = _association_matrix(lines, words)
     # Every word is its own faint neighbour, so one without partners still keeps a vector.
     links = matrix.union(words.select("word", "word", F.lit(1e-3))).toDF("user_id", "friend_id", "weight")
     vectors = words.select("word", random_vector(F.col("word"), size)).toDF("user_id", "vector")
-    with routing(links, hot) as send:
+    with routing(links, hot, found["word_bytes"] + found["words"] * (ROW_BYTES + vector_bytes(size))) as send:
         for step in range(steps):
             basis = _orthonormal(vectors, size) if step else vectors
             vectors = checkpoint(send(basis).groupBy("user_id").agg(sum_vectors("vector", size, "weight")))

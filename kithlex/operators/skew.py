@@ -21,7 +21,13 @@ def spread(frame: DataFrame) -> DataFrame:
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
     size = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return frame.repartition(cores) if size < cores * _SMALLEST_SPLIT_BYTES else frame
+    is_narrow = size < cores * _SMALLEST_SPLIT_BYTES and len(frame.inputFiles()) < cores
+    return frame.repartition(cores) if is_narrow else frame
+
+
+def fits_broadcast(frame: DataFrame, size_bytes: int) -> bool:
+    """Whether a known size is within ``spark.sql.autoBroadcastJoinThreshold`` in the session of ``frame``."""
+    return size_bytes <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def hot_keys(sizes: DataFrame, key: str, size: str) -> list:

@@ -5,15 +5,14 @@ from pyspark.sql import functions as F
 
 from kithlex.functions.tokens import whitespace_words
 from kithlex.operators.ranking import top_k
-from kithlex.operators.skew import materialize_sizes, salted_join, spread
+from kithlex.operators.skew import materialize_sizes, salted_join
 from kithlex.sources.scratch import materialize_measuring
 
 
 def word_pairs(lines: DataFrame, reach: int) -> DataFrame:
     """``(first_word, second_word)`` for each word and each of the next ``reach`` words of its line."""
     return (
-        spread(lines.select("line"))
-        .select(whitespace_words(F.col("line")).alias("words"))
+        lines.select(whitespace_words(F.col("line")).alias("words"))
         # The outer form spares the emptiness filter for which Spark would split every line again.
         .select("words", F.posexplode_outer("words").alias("index", "first_word"))
         .select("first_word", F.explode(F.slice("words", F.col("index") + 2, reach)).alias("second_word"))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from kithlex.functions.records import parse_count
 from kithlex.functions.tokens import Tokenizer, normalize_word, space_tokens, whitespace_words
-from kithlex.operators.skew import spread
 
 # The largest count that a program with 32-bit counters can have written.
 MAX_32_BIT_COUNT = 2_147_483_647
@@ -15,7 +14,7 @@ MAX_32_BIT_COUNT = 2_147_483_647
 
 def tokenize(lines: DataFrame, by: Sequence[str] = (), tokenizer: Tokenizer = whitespace_words) -> DataFrame:
     """``(*by, word)`` for every word occurrence."""
-    return spread(lines.select(*by, "line")).select(*by, F.explode(tokenizer(F.col("line"))).alias("word"))
+    return lines.select(*by, F.explode(tokenizer(F.col("line"))).alias("word"))
 
 
 def count_words(
@@ -51,6 +50,7 @@ def count_normalized_words(lines: DataFrame, stop_words: DataFrame) -> DataFrame
     word = normalize_word(F.col("word")).alias("word")
     return (
         count_words(lines)
+        # Dropping empty words with a filter would have Spark normalize every token twice.
         .select(F.explode(F.array_remove(F.array(word), "")).alias("word"), "word_count")
         .groupBy("word")
         .agg(F.sum("word_count").alias("word_count"), F.count("*").alias("form_count"))

@@ -22,7 +22,10 @@ _BLOCK = [*FILE, "block"]
 def _worded_lines(lines: DataFrame) -> DataFrame:
     """The distinct lines that hold a word, with their ``block``."""
     distinct = lines.where(F.col("line").rlike(WORD)).select(*FILE, "line_no", "line").distinct()
-    return distinct.withColumn("block", F.expr(f"line_no div {BLOCK_ROWS.of(lines)}"))
+    # Stating that keys are never null gives every use of these rows the same plan, and so one shuffle.
+    return distinct.withColumn("block", F.expr(f"line_no div {BLOCK_ROWS.of(lines)}")).where(
+        " AND ".join(f"{key} IS NOT NULL" for key in _BLOCK)
+    )
 
 
 def word_positions(lines: DataFrame) -> DataFrame:

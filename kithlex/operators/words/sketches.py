@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithlex.functions.tokens import whitespace_words
-from kithlex.operators.skew import spread
 from kithlex.operators.words.counts import tokenize
 from kithlex.sources.scratch import materialize_measuring
 
@@ -25,8 +24,7 @@ def vocabulary_sketches(lines: DataFrame) -> DataFrame:
     """``(corpus, word_total, sketch)``: a HyperLogLog sketch of each corpus's distinct words."""
     word = F.explode_outer(whitespace_words(F.col("line"))).alias("word")
     return (
-        spread(lines.select("corpus", "line"))
-        .select("corpus", word)
+        lines.select("corpus", word)
         .groupBy("corpus")
         .agg(
             F.count("word").alias("word_total"),

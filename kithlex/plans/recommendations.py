@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithlex.jobs.recommendations import look_up, recommend_from_text
+from kithlex.jobs.recommendations import look_up, recommend_from_text, write_recommended
 from kithlex.operators.friends import evaluation, mutual, recommend
 from kithlex.operators.friends.approximate import approximate_top_candidates
 from kithlex.operators.friends.similarity import similar_owners
 from kithlex.operators.friends.stripes import PAIR
+from kithlex.plans.inputs import friend_lists
 from kithlex.plans.sql_views import CANDIDATES, ENTRIES, SERVED_LISTS, TEXT_LISTS, candidate_views
 from kithlex.sources.exports import export_lines
-from kithlex.sources.results import replacing, write_tab_records
+from kithlex.sources.results import replacing
 from kithlex.sources.scratch import scratch_path
 from kithlex.sources.tables import read_table, read_watched_users
 from kithlex.sources.text import read_lines
@@ -19,10 +20,6 @@ from kithlex.sources.text import read_lines
 SPOT_CHECK_USERS = (924, 8941, 8942, 9019, 9020, 9021, 9022, 9990, 9992, 9993)
 
 
-def _lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "friend_lists")
-
-
 def recommend_friends(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the adjacency text, each user's ten non-friends with the most mutual friends, as written."""
     text = export_lines(read_table(spark, data_dir, "adjacency_text"))
@@ -44,7 +41,7 @@ LOOKUP_USERS_SQL = f"FROM ({RECOMMEND_FRIENDS_SQL}) WHERE user_id IN {SPOT_CHECK
 
 def shared_friend_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every two members of a list, with its owner."""
-    return mutual.pairs_by_list(_lists(spark, data_dir))
+    return mutual.pairs_by_list(friend_lists(spark, data_dir))
 
 
 SHARED_FRIEND_PAIRS_SQL = f"WITH {CANDIDATES} SELECT user_id, candidate_id, via_id FROM pairs"
@@ -52,7 +49,7 @@ SHARED_FRIEND_PAIRS_SQL = f"WITH {CANDIDATES} SELECT user_id, candidate_id, via_
 
 def mutual_friend_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of mutual friends of every pair that has one."""
-    return mutual.count_mutual_friends(_lists(spark, data_dir))
+    return mutual.count_mutual_friends(friend_lists(spark, data_dir))
 
 
 MUTUAL_FRIEND_COUNTS_SQL = f"WITH {CANDIDATES} FROM mutual"
@@ -60,7 +57,7 @@ MUTUAL_FRIEND_COUNTS_SQL = f"WITH {CANDIDATES} FROM mutual"
 
 def exclude_existing_friends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mutual-friend counts of the pairs whose user does not list the candidate yet."""
-    return mutual.all_candidates(_lists(spark, data_dir))
+    return mutual.all_candidates(friend_lists(spark, data_dir))
 
 
 EXCLUDE_EXISTING_FRIENDS_SQL = f"WITH {CANDIDATES} SELECT user_id, candidate_id, mutual_count FROM ranked"
@@ -68,7 +65,7 @@ EXCLUDE_EXISTING_FRIENDS_SQL = f"WITH {CANDIDATES} SELECT user_id, candidate_id,
 
 def rank_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """All candidates of every user, ranked."""
-    return recommend.rank_all_candidates(_lists(spark, data_dir))
+    return recommend.rank_all_candidates(friend_lists(spark, data_dir))
 
 
 RANK_CANDIDATES_SQL = f"WITH {CANDIDATES} FROM ranked"
@@ -78,7 +75,7 @@ _VIA_IDS = "coalesce(array_to_string(list_sort(list_distinct(list(via_id))), ','
 
 def top_k_candidates(spark: SparkSession, data_dir: str, k: int = recommend.DEFAULT_K) -> DataFrame:
     """Each user's ``k`` best candidates as ranked rows, with the mutual friends behind them."""
-    return recommend.explained_candidates(_lists(spark, data_dir), k)
+    return recommend.explained_candidates(friend_lists(spark, data_dir), k)
 
 
 TOP_K_CANDIDATES_SQL = f"""
@@ -89,7 +86,7 @@ SELECT ranked.*, {_VIA_IDS} FROM ranked JOIN pairs USING (user_id, candidate_id)
 
 def recommendation_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comma-joined top ten of every user who has a candidate."""
-    return recommend.joined_lists(recommend.top_candidates(_lists(spark, data_dir)))
+    return recommend.joined_lists(recommend.top_candidates(friend_lists(spark, data_dir)))
 
 
 RECOMMENDATION_LISTS_SQL = f"WITH {CANDIDATES} FROM joined"
@@ -97,7 +94,7 @@ RECOMMENDATION_LISTS_SQL = f"WITH {CANDIDATES} FROM joined"
 
 def keep_users_without_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comma-joined top ten, with an empty list for those who have friends but no candidate."""
-    return recommend.recommend(_lists(spark, data_dir))
+    return recommend.recommend(friend_lists(spark, data_dir))
 
 
 KEEP_USERS_WITHOUT_CANDIDATES_SQL = f"WITH {CANDIDATES} {SERVED_LISTS}"
@@ -107,7 +104,7 @@ def write_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw lines of the recommendations as written in the form ``user<TAB>ids``."""
     path = scratch_path(spark, "recommendations")
     with replacing(spark, path) as staging:
-        write_tab_records(recommend.recommend(_lists(spark, data_dir)), "user_id", "recommendations", staging)
+        write_recommended(friend_lists(spark, data_dir), staging)
     return read_lines(spark, path).select("line")
 
 
@@ -118,7 +115,7 @@ SELECT user_id || chr(9) || recommendations AS line FROM ({KEEP_USERS_WITHOUT_CA
 
 def users_without_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users whom mutual friends cannot serve, and why."""
-    return recommend.unserved_users(_lists(spark, data_dir))
+    return recommend.unserved_users(friend_lists(spark, data_dir))
 
 
 USERS_WITHOUT_CANDIDATES_SQL = f"""
@@ -133,7 +130,7 @@ FROM users ANTI JOIN ranked USING (user_id)
 
 def recommend_watched_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommendations computed on demand for the watched users alone."""
-    return recommend.recommend_for(read_watched_users(spark, data_dir), _lists(spark, data_dir))
+    return recommend.recommend_for(read_watched_users(spark, data_dir), friend_lists(spark, data_dir))
 
 
 RECOMMEND_WATCHED_USERS_SQL = f"""
@@ -149,7 +146,7 @@ LEFT JOIN (SELECT user_id, count(*) AS n FROM ranked GROUP BY user_id) USING (us
 def mutual_friends_for_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mutual friends of every pair in the suggestion log."""
     pairs = read_table(spark, data_dir, "suggestion_log").where(F.col("user_id") != F.col("candidate_id"))
-    return mutual.explain_pairs(pairs.select(*PAIR).distinct(), _lists(spark, data_dir))
+    return mutual.explain_pairs(pairs.select(*PAIR).distinct(), friend_lists(spark, data_dir))
 
 
 MUTUAL_FRIENDS_FOR_PAIRS_SQL = f"""
@@ -162,7 +159,7 @@ LEFT JOIN pairs USING (user_id, candidate_id) GROUP BY ALL
 
 def recommend_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top ten by share of lists in common, so that very popular users do not fill every list."""
-    return recommend.top_by_jaccard(_lists(spark, data_dir))
+    return recommend.top_by_jaccard(friend_lists(spark, data_dir))
 
 
 RECOMMEND_JACCARD_SQL = f"""
@@ -176,7 +173,7 @@ WHERE NOT already_listed QUALIFY rank <= 10
 
 def recommend_adamic_adar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top ten with long lists weighted down, so that a shared hub counts little."""
-    return recommend.top_by_adamic_adar(_lists(spark, data_dir))
+    return recommend.top_by_adamic_adar(friend_lists(spark, data_dir))
 
 
 RECOMMEND_ADAMIC_ADAR_SQL = f"""
@@ -191,7 +188,7 @@ WHERE NOT already_listed QUALIFY rank <= 10
 
 def recommend_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten suggestions for every account, short lists being filled with the most listed users."""
-    return recommend.top_with_fallback(_lists(spark, data_dir))
+    return recommend.top_with_fallback(friend_lists(spark, data_dir))
 
 
 RECOMMEND_WITH_FALLBACK_SQL = f"""
@@ -217,7 +214,7 @@ FROM offers QUALIFY rank <= 10
 def recommend_without_dismissed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top ten without the people whom the user has dismissed before."""
     dismissed = read_table(spark, data_dir, "suggestion_log").where(F.col("outcome") == "dismissed")
-    return recommend.top_candidates(_lists(spark, data_dir), withheld=dismissed)
+    return recommend.top_candidates(friend_lists(spark, data_dir), withheld=dismissed)
 
 
 RECOMMEND_WITHOUT_DISMISSED_SQL = f"""
@@ -231,12 +228,12 @@ WHERE NOT already_listed QUALIFY rank <= 10
 
 def approx_recommend_friends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly the exact top ten, without pairing up the members of long lists."""
-    return approximate_top_candidates(_lists(spark, data_dir))
+    return approximate_top_candidates(friend_lists(spark, data_dir))
 
 
 def approx_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of owners who share at least half of their friends, such as second accounts."""
-    return similar_owners(_lists(spark, data_dir))
+    return similar_owners(friend_lists(spark, data_dir))
 
 
 APPROX_SIMILAR_USERS_SQL = f"""
@@ -250,7 +247,7 @@ GROUP BY a.user_id, b.user_id, a.size, b.size HAVING jaccard >= 0.5
 
 def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each user is recommended, how often in return, and who is never shown."""
-    return evaluation.exposure(_lists(spark, data_dir))
+    return evaluation.exposure(friend_lists(spark, data_dir))
 
 
 RECOMMENDATION_EXPOSURE_SQL = f"""
@@ -267,7 +264,7 @@ GROUP BY u.user_id
 
 def recommendation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well lists of one to ten recommendations foretell the friends that users went on to add."""
-    return evaluation.backtest(_lists(spark, data_dir), read_table(spark, data_dir, "friend_events"))
+    return evaluation.backtest(friend_lists(spark, data_dir), read_table(spark, data_dir, "friend_events"))
 
 
 RECOMMENDATION_BACKTEST_SQL = f"""
@@ -288,7 +285,7 @@ FROM range(1, 11) AS lengths(k) LEFT JOIN judged ON rank <= k GROUP BY k
 
 def closure_rate_by_mutual_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the chance of adding someone grows with the number of mutual friends."""
-    return evaluation.closure_rates(_lists(spark, data_dir), read_table(spark, data_dir, "friend_events"))
+    return evaluation.closure_rates(friend_lists(spark, data_dir), read_table(spark, data_dir, "friend_events"))
 
 
 CLOSURE_RATE_BY_MUTUAL_COUNT_SQL = f"""

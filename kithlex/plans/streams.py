@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kithlex.operators.friends.events import confirmations
+from kithlex.plans.inputs import friend_lists, text_lines
 from kithlex.plans.sql_views import CANDIDATES, FEED_WORDS, FINAL_ENTRIES, SERVED_LISTS, WORDS
 from kithlex.sources.scratch import scratch_path
 from kithlex.sources.store import TableStore
-from kithlex.sources.tables import read_table, stream_table
+from kithlex.sources.tables import stream_table
 from kithlex.streaming import friends, words
 from kithlex.streaming.runner import await_all
 
@@ -62,7 +63,7 @@ WHERE w.n >= 3 QUALIFY rank <= 10
 def stream_new_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of the feed that the stored texts have never used, with their first appearance."""
     path = scratch_path(spark, "stream")
-    feed, known = stream_table(spark, data_dir, "text_feed"), read_table(spark, data_dir, "text_lines")
+    feed, known = stream_table(spark, data_dir, "text_feed"), text_lines(spark, data_dir)
     await_all(words.keep_new_words(feed, known, path))
     return TableStore(spark, path).read("new_words")
 
@@ -88,7 +89,7 @@ STREAM_RECOMMEND_FRIENDS_SQL = f"WITH {CANDIDATES} {SERVED_LISTS}"
 def stream_friend_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each active user's friend count, kept current from the adds and removes."""
     path = scratch_path(spark, "stream")
-    events, lists = stream_table(spark, data_dir, "friend_events"), read_table(spark, data_dir, "friend_lists")
+    events, lists = stream_table(spark, data_dir, "friend_events"), friend_lists(spark, data_dir)
     await_all(friends.keep_friend_counts(events, lists, path))
     return TableStore(spark, path).read("counts")
 

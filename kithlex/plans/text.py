@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithlex.functions.tokens import space_tokens, split_lines
+from kithlex.operators.skew import spread
 from kithlex.operators.words import positions, raw_files
 from kithlex.operators.words.counts import count_both_ways, tokenize
+from kithlex.plans.inputs import text_lines
 from kithlex.plans.sql_views import POSITIONS, TOKENS_OF_LINE, WORDS_OF_LINE
 from kithlex.sources.scratch import scratch_path, write_table
 from kithlex.sources.tables import read_table, read_word_list
@@ -23,7 +25,7 @@ def audit_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenize_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every occurrence of a word between white space, with its corpus."""
-    return tokenize(read_table(spark, data_dir, "text_lines"), ["corpus"])
+    return tokenize(text_lines(spark, data_dir), ["corpus"])
 
 
 TOKENIZE_WHITESPACE_SQL = f"SELECT corpus, unnest({WORDS_OF_LINE}) AS word FROM text_lines"
@@ -31,7 +33,7 @@ TOKENIZE_WHITESPACE_SQL = f"SELECT corpus, unnest({WORDS_OF_LINE}) AS word FROM
 
 def tokenize_space(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every occurrence of a token between single spaces, with its corpus."""
-    return tokenize(read_table(spark, data_dir, "text_lines"), ["corpus"], space_tokens)
+    return tokenize(text_lines(spark, data_dir), ["corpus"], space_tokens)
 
 
 TOKENIZE_SPACE_SQL = f"SELECT corpus, unnest({TOKENS_OF_LINE}) AS word FROM text_lines"
@@ -49,7 +51,7 @@ GROUP BY ALL"""
 
 def tokenizer_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the two tokenizers count differently."""
-    counts = count_both_ways(read_table(spark, data_dir, "text_lines"))
+    counts = count_both_ways(text_lines(spark, data_dir))
     return counts.where(F.col("whitespace_count") != F.col("space_count"))
 
 
@@ -58,7 +60,7 @@ TOKENIZER_DISAGREEMENT_SQL = f"FROM ({_both_counts_sql('text_lines')}) WHERE whi
 
 def word_count_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts under both tokenizers for each source of a table of multi-line documents."""
-    documents = read_table(spark, data_dir, "documents")
+    documents = spread(read_table(spark, data_dir, "documents"))
     lines = documents.select("source", F.explode(split_lines(F.col("text"))).alias("line"))
     return count_both_ways(lines, ["source"])
 

@@ -4,18 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kithlex.operators.words import association, sketches, statistics
 from kithlex.operators.words.counts import count_normalized_words, count_words
+from kithlex.plans.inputs import text_lines
 from kithlex.plans.sql_views import CORPUS_COUNTS, COUNTS, WORDS, WORDS_OF_LINE
 from kithlex.sources.scratch import scratch_path, write_table
-from kithlex.sources.tables import read_table, read_word_list
-
-
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "text_lines")
+from kithlex.sources.tables import read_word_list
 
 
 def order_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole frequency table, ascending by the words' UTF-8 bytes."""
-    return count_words(_lines(spark, data_dir)).orderBy("word")
+    return count_words(text_lines(spark, data_dir)).orderBy("word")
 
 
 ORDER_BY_KEY_SQL = f"WITH {COUNTS} FROM counts ORDER BY word"
@@ -23,7 +20,7 @@ ORDER_BY_KEY_SQL = f"WITH {COUNTS} FROM counts ORDER BY word"
 
 def vocabulary_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dense id for every word, in word order."""
-    return statistics.index_vocabulary(count_words(_lines(spark, data_dir)))
+    return statistics.index_vocabulary(count_words(text_lines(spark, data_dir)))
 
 
 VOCABULARY_INDEX_SQL = f"""
@@ -33,7 +30,7 @@ WITH {COUNTS} SELECT word, row_number() OVER (ORDER BY word) AS word_id, word_co
 
 def word_frequency_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word's frequency rank, and how much of the text the words up to it cover."""
-    return statistics.rank_by_frequency(count_words(_lines(spark, data_dir)))
+    return statistics.rank_by_frequency(count_words(text_lines(spark, data_dir)))
 
 
 WORD_FREQUENCY_RANKS_SQL = f"""
@@ -46,7 +43,7 @@ FROM counts WINDOW ranking AS (ORDER BY word_count DESC, word)
 
 def top_words_by_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each corpus's ten most frequent words outside the stop list."""
-    return statistics.top_words(_lines(spark, data_dir), read_word_list(spark, data_dir, "stop"))
+    return statistics.top_words(text_lines(spark, data_dir), read_word_list(spark, data_dir, "stop"))
 
 
 TOP_WORDS_BY_CORPUS_SQL = f"""
@@ -61,7 +58,7 @@ QUALIFY rank <= 10
 
 def corpus_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each corpus's size, vocabulary richness and rank-frequency slope."""
-    return statistics.profile_corpora(_lines(spark, data_dir))
+    return statistics.profile_corpora(text_lines(spark, data_dir))
 
 
 CORPUS_PROFILE_SQL = f"""
@@ -79,7 +76,7 @@ GROUP BY corpus, file_count, line_count
 
 def normalized_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts as a reader would take them: no case, outer punctuation or stop words."""
-    return count_normalized_words(_lines(spark, data_dir), read_word_list(spark, data_dir, "stop"))
+    return count_normalized_words(text_lines(spark, data_dir), read_word_list(spark, data_dir, "stop"))
 
 
 _NORMAL_FORM = r"regexp_replace(nfc_normalize(lower(word)), '^[^\pL\pM\pN]+|[^\pL\pM\pN]+$', '', 'g')"
@@ -101,7 +98,7 @@ def _pairs_sql(distance: int) -> str:
 
 def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word pairs that stand side by side more often than their frequencies predict."""
-    return association.find_collocations(_lines(spark, data_dir))
+    return association.find_collocations(text_lines(spark, data_dir))
 
 
 COLLOCATIONS_SQL = f"""
@@ -118,7 +115,7 @@ WHERE pair_count >= 5 AND seen > by_chance
 
 def related_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every word, the ten words most often within two places of it."""
-    return association.closest_partners(_lines(spark, data_dir))
+    return association.closest_partners(text_lines(spark, data_dir))
 
 
 RELATED_WORDS_SQL = f"""
@@ -132,7 +129,7 @@ WHERE word <> related_word GROUP BY word, related_word QUALIFY rank <= 10
 
 def file_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten words that most distinguish each file, by TF-IDF."""
-    return statistics.keywords_by_file(_lines(spark, data_dir))
+    return statistics.keywords_by_file(text_lines(spark, data_dir))
 
 
 FILE_KEYWORDS_SQL = f"""
@@ -149,7 +146,7 @@ QUALIFY rank <= 10
 
 def corpus_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How alike the frequency tables of every two corpora are."""
-    return statistics.compare_corpora(_lines(spark, data_dir))
+    return statistics.compare_corpora(text_lines(spark, data_dir))
 
 
 CORPUS_SIMILARITY_SQL = f"""
@@ -167,16 +164,16 @@ FROM sizes a JOIN sizes b ON a.corpus < b.corpus LEFT JOIN shared ON low = a.cor
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct words per corpus and overall, from one stored sketch for each corpus."""
-    stored = write_table(sketches.vocabulary_sketches(_lines(spark, data_dir)), scratch_path(spark, "sketch"))
+    stored = write_table(sketches.vocabulary_sketches(text_lines(spark, data_dir)), scratch_path(spark, "sketch"))
     return sketches.estimate_vocabulary(stored)
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that make up at least a thousandth of the text."""
-    return sketches.frequent_words(_lines(spark, data_dir))
+    return sketches.frequent_words(text_lines(spark, data_dir))
 
 
 def approx_word_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated counts of the watched words, from a stored sketch of all words."""
-    stored = write_table(sketches.count_sketch(_lines(spark, data_dir)), scratch_path(spark, "sketch"))
+    stored = write_table(sketches.count_sketch(text_lines(spark, data_dir)), scratch_path(spark, "sketch"))
     return sketches.estimate_counts(stored, read_word_list(spark, data_dir, "watch"))

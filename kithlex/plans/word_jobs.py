@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from kithlex.functions.tokens import space_tokens
 from kithlex.jobs import stored_counts, word_counts
 from kithlex.operators.words.counts import count_words
+from kithlex.plans.inputs import text_lines
 from kithlex.plans.sql_views import CORPUS_COUNTS, COUNTS, FEED_WORDS, TOKENS_OF_LINE, WORDS
 from kithlex.sources.exports import arrival_batches, export_lines, export_named_lines, exported_name
 from kithlex.sources.results import write_tab_records, write_tuple_records
@@ -68,7 +69,7 @@ GROUP BY word
 def upsert_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored counts of the texts after the feed has been merged in, in two batches."""
     path = scratch_path(spark, "counts")
-    stored_counts.create_counts(read_table(spark, data_dir, "text_lines"), path)
+    stored_counts.create_counts(text_lines(spark, data_dir), path)
     for name, messages in arrival_batches(read_table(spark, data_dir, "text_feed"), 2):
         stored_counts.merge_messages(messages, path, name)
     return stored_counts.read_stored_counts(spark, path)
@@ -85,7 +86,7 @@ GROUP BY word
 def write_counts_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw lines of the word counts as written in the form ``word<TAB>count``."""
     path = scratch_path(spark, "counts")
-    write_tab_records(count_words(read_table(spark, data_dir, "text_lines")), "word", "word_count", path)
+    write_tab_records(count_words(text_lines(spark, data_dir)), "word", "word_count", path)
     return read_lines(spark, path).select("line")
 
 
@@ -95,7 +96,7 @@ WRITE_COUNTS_TSV_SQL = f"SELECT word || chr(9) || word_count AS line FROM ({WORD
 def write_counts_tuples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw lines of the token counts as written in the form ``(word,count)``."""
     path = scratch_path(spark, "counts")
-    counts = count_words(read_table(spark, data_dir, "text_lines"), tokenizer=space_tokens)
+    counts = count_words(text_lines(spark, data_dir), tokenizer=space_tokens)
     write_tuple_records(counts, "word", "word_count", path)
     return read_lines(spark, path).select("line")
 

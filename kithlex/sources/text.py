@@ -14,20 +14,25 @@ from pyspark.sql import functions as F
 from kithlex.functions.tokens import BYTE_ORDER_MARK
 from kithlex.sources.paths import SharedPath
 
+_FILE_URI = "_metadata.file_path"
+
 # monotonically_increasing_id() keeps a row's position within its task in the low 33 bits.
 _POSITION_BITS = (1 << 33) - 1
 
 
-def _scan(spark: SparkSession, paths: list[str], *extra: Column) -> DataFrame:
+def _scan(spark: SparkSession, paths: list[str], *sources: Column) -> DataFrame:
     files = spark.read.option("recursiveFileLookup", True).text(paths)
-    # The path is a URI, in which a plus sign stands for itself.
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    return files.select(path.alias("file_path"), F.make_valid_utf8("value").alias("line"), *extra)
+    return files.select(*sources, F.make_valid_utf8("value").alias("line"))
+
+
+def _unescaped(uri: Column | str) -> Column:
+    """A URI, or a part of one, as plain text. A plus sign in it stands for itself."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(file_path, line)`` for every line of a file, folder or glob."""
-    return _scan(spark, [path])
+    return _scan(spark, [path], _unescaped(_FILE_URI).alias("file_path"))
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -39,6 +44,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     lines = _scan(
         spark,
         [path],
+        _unescaped(_FILE_URI).alias("file_path"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("read_order"),
     )
@@ -61,8 +67,8 @@ def read_named_inputs(spark: SparkSession, root: str, names: Iterable[str] | Non
         raise FileNotFoundError(f"{folder} does not exist")
     names = folder.child_names() if names is None else names
     paths = [re.sub(r"([*?\[\]{}\\])", r"\\\1", f"{folder}/{name}") for name in names]
-    name = F.split_part("file_path", F.lit("/"), F.lit(str(folder).count("/") + 2))
-    return _scan(spark, paths).select(name.alias("name"), "line")
+    entry = F.substring_index(F.substring_index(_FILE_URI, "/", str(folder / "entry").count("/") + 1), "/", -1)
+    return _scan(spark, paths, _unescaped(entry).alias("name"))
 
 
 def _guarded_line(may_open_file: Column) -> Column:

@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kithlex.jobs.stored_graph import is_listed, merge_entries, start_entries
+from kithlex.jobs.stored_graph import is_listed, merge_entries, rows_of_users, start_entries
 from kithlex.operators.friends.events import add_sessions, confirmations, friend_adds, last_events
 from kithlex.operators.friends.lists import as_sets
 from kithlex.operators.friends.recommend import DEFAULT_K, joined_lists, served_users, top_candidates
-from kithlex.operators.skew import frequent_keys, salted_join
 from kithlex.sources.scratch import materialize
 from kithlex.sources.store import FIRST_BATCH, TableStore
 from kithlex.streaming.runner import append_to_files, merge_into_store
@@ -78,9 +77,7 @@ def keep_add_sessions(events: DataFrame, path: str, every: str | None = None) ->
     """
 
     def merge(store: TableStore, rows: DataFrame) -> None:
-        users = store.append("adds", rows).select("user_id").distinct()
-        adds = store.read("adds")
-        theirs = salted_join(adds, users, "user_id", frequent_keys(adds, "user_id"), "left_semi")
-        store.upsert("sessions", add_sessions(materialize(theirs)), ["user_id"])
+        adds = rows_of_users(store, "adds", store.append("adds", rows))
+        store.upsert("sessions", add_sessions(adds), ["user_id"])
 
     return merge_into_store(friend_adds(events).dropDuplicates(["event_id"]), path, merge, every)

@@ -138,7 +138,8 @@ def write_odd_tables(folder: Path) -> None:
     adjacency = [f"{user}\t{','.join(map(str, ids))}" for user, ids in odd_lists(1) if ids is not None]
     adjacency += [None, "", "\t", "user\tfriends", "+5\t007,-2,,\t", "5\t1,2\tx", "5\t1, 2", f"5\t{2**63}", "5", "5\t,"]
     counts = ["a\t1", "a\t1", "a\t01", "(a,2)", "(,3)", "\t4", "(a,b,5)", "((x),6)", "t\tb\t7", "(t\tb,8)", "(a,\t9"]
-    counts += ["a\t2147483647", "a\t2147483648", "a\t-1", "a\t0", "a\t 1", "(a,1", "word\tcount", "", None, MARK + "\t1"]
+    counts += ["a\t2147483647", "a\t2147483648", "a\t-1", "a\t0", "a\t 1", "(a,1", "word\tcount"]
+    counts += ["", None, MARK + "\t1"]
     outcomes = ["accepted", "dismissed", "dismissed", "ignored", None]
     tables = {
         "text_lines": lines + lines[3:20],

@@ -52,5 +52,6 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def everything_is_big(spark: SparkSession) -> Iterator[None]:
     """Thresholds so low that small inputs take the paths meant for hot keys, long lists and long files."""
     low = {settings.HOT_KEY_ROWS: 6, settings.MAX_HOT_KEYS: 5, settings.LONG_LIST_SIZE: 8, settings.BLOCK_ROWS: 3}
-    with configured(spark, {setting.key: value for setting, value in low.items()}):
+    no_broadcast = {"spark.sql.autoBroadcastJoinThreshold": -1}
+    with configured(spark, no_broadcast | {setting.key: value for setting, value in low.items()}):
         yield

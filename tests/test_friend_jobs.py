@@ -29,7 +29,9 @@ def test_earlier_output_is_replaced_but_not_destroyed(spark, tmp_path):
     assert [written_lines(kept) for kept in tmp_path.glob("_out.replaced-*")] == [["9\t8"]]
 
 
-@pytest.mark.parametrize(("source", "output"), [("a/in", "a"), ("a/in", "a/in/"), ("*/in/g*", "b/../a"), ("a", "a/out")])
+@pytest.mark.parametrize(
+    ("source", "output"), [("a/in", "a"), ("a/in", "a/in/"), ("*/in/g*", "b/../a"), ("a", "a/out")]
+)
 def test_output_that_overlaps_the_input_is_refused(spark, tmp_path, source, output):
     write_files(tmp_path, {"a/in/graph": "1\t2\n"})
     with pytest.raises(ValueError, match="overlaps"):

@@ -146,7 +146,8 @@ def test_estimates_are_exact_on_a_tiny_graph(spark, shaped_dir):
     graph = graph_of(shaped_dir)
     reach = {user: len(friends.union(*(graph[f] for f in friends)) - {user}) for user, friends in graph.items()}
     assert dict(reports.approx_two_hop_reach(spark, shaped_dir).drop("friend_count").collect()) == reach
-    assert dict(reports.approx_bridge_users(spark, shaped_dir).collect()) == pytest.approx(brute_force.betweenness(graph))
+    betweenness = brute_force.betweenness(graph)
+    assert dict(reports.approx_bridge_users(spark, shaped_dir).collect()) == pytest.approx(betweenness)
 
 
 def test_sampled_betweenness(spark, medium_dir):
