@@ -18,12 +18,15 @@ class MalformedInputError(ValueError):
 def validate(lines: DataFrame, quarantine_path: str, strict: bool) -> DataFrame:
     """Parse adjacency lines once, and write the malformed rows unchanged as a table. Strict mode raises."""
     is_malformed = F.col("status") == MALFORMED
-    parsed, found = materialize_measuring(parse_adjacency(spread(lines)), malformed=F.count_if(is_malformed))
+    parsed, found = materialize_measuring(
+        parse_adjacency(spread(lines)).withColumn("line", F.when(is_malformed, F.col("line"))),
+        malformed=F.count_if(is_malformed),
+    )
     malformed = parsed.where(is_malformed).select(*lines.columns)
     if strict and found["malformed"]:
         raise MalformedInputError(f"{found['malformed']} malformed lines, such as {malformed.first().asDict()}")
     malformed.write.parquet(quarantine_path)
-    return parsed
+    return parsed.drop("line")
 
 
 def load_graph(lines: DataFrame, output_path: str, strict: bool = False) -> DataFrame:
@@ -35,7 +38,7 @@ def load_graph(lines: DataFrame, output_path: str, strict: bool = False) -> Data
     parsed = validate(lines, f"{output_path}/quarantine", strict)
     accepted_lists(parsed).write.parquet(f"{output_path}/lists")
     SharedPath(lines.sparkSession, output_path).mark_complete()
-    return parsed.drop("line")
+    return parsed
 
 
 def export_confirmed(lists: DataFrame, output_path: str) -> DataFrame:

@@ -4,59 +4,70 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithlex.operators.friends.lists import as_sets, entries, listed_counts
-from kithlex.operators.friends.mutual import shared_lists
 from kithlex.operators.friends.recommend import DEFAULT_K, top_candidates
 from kithlex.operators.friends.stripes import PAIR
 from kithlex.operators.ranking import top_k
 from kithlex.operators.skew import frequent_keys, salted_join
-from kithlex.sources.scratch import materialize_counting
+from kithlex.sources.scratch import materialize, materialize_counting
+
+# By default a list is long if it has this many times the mean number of ids.
+_LONG_LIST_FACTOR = 20
 
 # Candidates kept for recounting, for each place in the result.
 _SHORTLIST_FACTOR = 3
 
 
-def _first_strangers(long_sets: DataFrame, sets: DataFrame, k: int) -> DataFrame:
-    """For each member of a long list, at least ``k`` of its other members whom they do not list, or all."""
-    seats, seat_count = materialize_counting(
-        long_sets.select("friends")
-        .distinct()
-        .select(F.monotonically_increasing_id().alias("list_id"), "friends")
-        .select("list_id", F.size("friends").alias("size"), F.posexplode("friends").alias("place", "user_id"))
+def _seats(long_sets: DataFrame) -> DataFrame:
+    """``(list_id, copies, size, place, user_id)`` for each member of each distinct list, in id order."""
+    return (
+        long_sets.groupBy("friends")
+        .agg(F.count("*").alias("copies"))
+        .withColumns({"list_id": F.monotonically_increasing_id(), "size": F.size("friends")})
+        .select("list_id", "copies", "size", F.posexplode("friends").alias("place", "user_id"))
     )
+
+
+def _first_strangers(seats: DataFrame, seat_count: int, hot: list[int], lists: DataFrame, k: int) -> DataFrame:
+    """For each member of a long list, at least ``k`` of its other members whom they do not list, or all."""
     last_place = F.least(F.zeroifnull("listed") + k, F.col("size") - 1).cast("int")
-    sized = salted_join(seats, listed_counts(sets), "user_id", frequent_keys(seats, "user_id", seat_count), "left")
+    sized = salted_join(seats, listed_counts(lists), "user_id", hot, "left")
     requests = sized.select("user_id", "list_id", F.explode(F.sequence(F.lit(0), last_place)).alias("place"))
     members = seats.select("list_id", "place", F.col("user_id").alias("candidate_id"))
     return (
         salted_join(requests, members, ["list_id", "place"], frequent_keys(seats, "list_id", seat_count))
         .where(F.col("user_id") != F.col("candidate_id"))
         .select(*PAIR)
-        .join(entries(sets).toDF(*PAIR).distinct(), PAIR, "left_anti")
+        .distinct()
+        .join(entries(lists).toDF(*PAIR).distinct(), PAIR, "left_anti")
     )
 
 
 def approximate_top_candidates(lists: DataFrame, k: int = DEFAULT_K, long_size: int | None = None) -> DataFrame:
     """``(user_id, candidate_id, count_estimate, rank)``: ``k`` true candidates, nearly always the best.
 
-    Lists with more than ``long_size`` ids, by default twenty times the mean, are not paired up. The others
-    give each user a shortlist, the long ones fill it from their first members, and then the long lists are
-    counted for the shortlist alone. Counts are exact; a candidate who owes their place to long lists may be
-    missed.
+    Lists with more than ``long_size`` ids are not paired up. The others give each user a shortlist, the long
+    ones fill it from their first members, and then the long lists are counted for the shortlist alone. Counts
+    are exact; a candidate who owes their place to long lists may be missed.
     """
     sets = as_sets(lists)
     size = F.size("friends")
     if long_size is None:
-        long_size = 20 * (sets.where(size > 0).select(F.avg(size)).first()[0] or 1)
+        long_size = _LONG_LIST_FACTOR * (sets.where(size > 0).select(F.avg(size)).first()[0] or 1)
     long_sets = sets.where(size > long_size)
+    seats, seat_count = materialize_counting(_seats(long_sets))
+    hot = frequent_keys(seats, "user_id", seat_count)
+
     leaders = top_candidates(
         sets.where(size <= long_size), _SHORTLIST_FACTOR * k, withheld=entries(long_sets).toDF(*PAIR)
     )
-    shortlist, pair_count = materialize_counting(
-        leaders.drop("rank")
-        .union(_first_strangers(long_sets, sets, k).withColumn("mutual_count", F.lit(0)))
-        .groupBy(*PAIR)
-        .agg(F.max("mutual_count").alias("copies"))
+    fillers = _first_strangers(seats, seat_count, hot, lists, k).withColumn("mutual_count", F.lit(0))
+    shortlist = materialize(
+        leaders.drop("rank").union(fillers).groupBy(*PAIR).agg(F.max("mutual_count").alias("mutual_count"))
+    )
+    in_long_lists = (
+        salted_join(seats, shortlist, "user_id", hot)
+        .join(seats.select("list_id", F.col("user_id").alias("candidate_id")), ["list_id", "candidate_id"])
+        .select(*PAIR, "copies")
     )
-    in_long_lists = shared_lists(shortlist.select(*PAIR), pair_count, long_sets).select(*PAIR, "copies")
-    counted = shortlist.union(in_long_lists).groupBy(*PAIR).agg(F.sum("copies").alias("count_estimate"))
+    counted = shortlist.union(in_long_lists).groupBy(*PAIR).agg(F.sum("mutual_count").alias("count_estimate"))
     return top_k(counted, ["user_id"], [F.desc("count_estimate"), "candidate_id"], k)

@@ -23,6 +23,9 @@ from kithlex.operators.skew import salted_join
 from kithlex.settings import BLOCK_ROWS, LONG_LIST_SIZE, MAX_HOT_KEYS, SHUFFLE_PARTITIONS
 from kithlex.sources.scratch import materialize
 
+# Setting hubs apart about doubles the cost of all other pairs, so they must hold more than this share.
+_MIN_PAIR_SHARE = 0.5
+
 # A task compares this many profiles with the members of their hub.
 _PROFILES_PER_TASK = 64
 
@@ -41,7 +44,7 @@ class Hubs:
     @classmethod
     def find(cls, sets: DataFrame, workload: Workload, list_weight: ListWeight | None) -> "Hubs | None":
         """The hubs of ``sets``, or none if they hold too few of its pairs to repay the extra joins."""
-        if not workload.has_long_lists:
+        if workload.pairs_in_long_lists <= _MIN_PAIR_SHARE * workload.pairs:
             return None
         size, copies = F.size("friends"), F.col("copies")
         is_long, is_hub = size > LONG_LIST_SIZE.of(sets), F.col("hub") <= MAX_HOT_KEYS.of(sets)
@@ -51,7 +54,7 @@ class Hubs:
         amounts = {"mutual_count": copies} | ({"weight": copies * list_weight(size)} if list_weight else {})
         described = numbered.where(is_hub).withColumns(amounts | {"pairs": copies * F.pow(size, 2)})
         rows = sorted(described.drop("friends").collect(), key=lambda row: row.hub)
-        if 2 * sum(row.pairs for row in rows) < workload.pairs:
+        if sum(row.pairs for row in rows) <= _MIN_PAIR_SHARE * workload.pairs:
             return None
         short = sets.where(~is_long).select("friends", F.lit(1).alias("copies"))
         return cls(

@@ -31,13 +31,13 @@ class Workload:
 
     entries: int
     pairs: float
-    has_long_lists: bool
+    pairs_in_long_lists: float
 
     @classmethod
     def of(cls, sets: DataFrame) -> "Workload":
         size = F.size("friends")
-        entries, pairs, longest = sets.select(F.sum(size), F.sum(F.pow(size, 2)), F.max(size)).first()
-        return cls(entries or 0, pairs or 0.0, (longest or 0) > LONG_LIST_SIZE.of(sets))
+        amounts = (size, F.pow(size, 2), F.when(size > LONG_LIST_SIZE.of(sets), F.pow(size, 2)))
+        return cls(*sets.select(*(F.zeroifnull(F.sum(amount)) for amount in amounts)).first())
 
 
 def members_with_list(sets: DataFrame, workload: Workload) -> DataFrame:
@@ -47,7 +47,7 @@ def members_with_list(sets: DataFrame, workload: Workload) -> DataFrame:
     """
     size = F.size("friends")
     limit = LONG_LIST_SIZE.of(sets)
-    if not workload.has_long_lists:
+    if not workload.pairs_in_long_lists:
         return spread(sets).withColumn("member_id", F.explode("friends"))
     short = spread(sets.where(size <= limit)).withColumn("member_id", F.explode("friends"))
     step = F.ceil(F.lit(limit * limit) / size).cast("int")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithlex.operators.friends.lists import EDGE
-from kithlex.operators.graph.components import name_groups
+from kithlex.operators.graph.components import merge_groups, name_groups
 from kithlex.operators.graph.network import ROW_BYTES, Network, relabel, repeat, routing
 from kithlex.operators.graph.triangles import rate_ties
 from kithlex.operators.skew import frequent_keys, salted_join, with_group_size
@@ -43,27 +43,26 @@ def _regroup(links: DataFrame, nodes: DataFrame, node_count: int, total_volume:
 
     A node's ``volume`` is the number of friendship ends in it, and every node has a link to itself.
     """
-    own = F.col("user_id") == F.col("sender_id")
-    others_volume = F.col("group_volume") - F.when(F.col("group_id") == F.col("home_id"), F.col("volume")).otherwise(0)
-    loss = F.col("volume") / total_volume * others_volume - F.col("pull")
-    best_group = F.min(F.struct(loss, "group_id")).getField("group_id")
+    own, volume, is_home = F.col("user_id") == F.col("sender_id"), F.col("volume"), F.col("is_home")
+    offer = [F.sum(F.when(own, 0).otherwise(F.col("weight"))).alias("pull"), F.bool_or(own).alias("is_home")]
+    others_volume = F.col("group_volume") - F.when(is_home, volume).otherwise(0)
+    loss = volume / total_volume * others_volume - F.col("pull")
+    best_group = F.min(F.struct(loss, "group_id")).getField("group_id").alias("group_id")
 
     state = nodes.withColumn("group_id", F.col("user_id"))
-    with routing(links, hubs, node_count * ROW_BYTES) as send:
+    with_receiver_volume = salted_join(links, nodes.toDF("friend_id", "volume"), "friend_id", hubs)
+    with routing(with_receiver_volume, hubs, node_count * ROW_BYTES) as send:
         for sweep in range(_SWEEPS_PER_LEVEL):
-            volumes = state.groupBy("group_id").agg(F.sum("volume").alias("group_volume"))
+            volumes = state.groupBy("group_id").agg(F.sum(volume).alias("group_volume"))
             crowded = frequent_keys(state, "group_id", node_count)
-            offers = (
-                send(salted_join(state.drop("volume"), volumes, "group_id", crowded))
-                .groupBy("user_id", "group_id", "group_volume")
-                .agg(F.sum(F.when(own, 0).otherwise(F.col("weight"))).alias("pull"))
-            )
-            rests = F.pmod(F.xxhash64("user_id", F.lit(sweep), F.lit(node_count)), F.lit(_RESTING_ONE_IN)) == 0
+            may_move = F.xxhash64("user_id", F.lit(sweep), F.lit(node_count)) % _RESTING_ONE_IN != 0
             state = checkpoint(
-                salted_join(offers, state.withColumnRenamed("group_id", "home_id"), "user_id", hubs)
-                .groupBy("user_id", "volume", "home_id")
-                .agg(F.when(rests, F.col("home_id")).otherwise(best_group).alias("group_id"))
-                .drop("home_id")
+                send(salted_join(state.drop("volume"), volumes, "group_id", crowded))
+                .groupBy("user_id", "volume", "group_id", "group_volume")
+                .agg(*offer)
+                .where(is_home | may_move)
+                .groupBy("user_id", "volume")
+                .agg(best_group)
             )
     return materialize(state.select("user_id", "group_id"))
 
@@ -96,7 +95,5 @@ def maximize_modularity(network: Network, min_gain: float = 0.01) -> DataFrame:
         gain = link_totals["inside"] - node_totals["expected"] - modularity
         if gain > 0:
             modularity += gain
-            crowded = frequent_keys(members, "group_id", network.user_count)
-            merged = salted_join(members, groups.toDF("group_id", "merged_id"), "group_id", crowded)
-            members = materialize(merged.select("user_id", F.col("merged_id").alias("group_id")))
+            members = materialize(merge_groups(members, network.user_count, groups))
     return name_groups(network, members, "community")

@@ -1,5 +1,6 @@
 """The separate islands of the graph."""
 
+from collections.abc import Sequence
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,15 @@ from kithlex.operators.graph.network import Network, relabel
 from kithlex.operators.skew import frequent_keys, salted_join, with_group_size
 from kithlex.sources.scratch import materialize, materialize_counting
 
+_RADIUS = 3
+
+
+def merge_groups(members: DataFrame, member_count: int, mergers: DataFrame) -> DataFrame:
+    """Move ``(user_id, group_id)`` rows on to the groups that their own groups have joined in ``mergers``."""
+    crowded = frequent_keys(members, "group_id", member_count)
+    merged = salted_join(members, mergers.toDF("group_id", "merged_id"), "group_id", crowded, "left")
+    return merged.select("user_id", F.coalesce("merged_id", "group_id").alias("group_id"))
+
 
 def name_groups(network: Network, members: DataFrame, kind: str) -> DataFrame:
     """``(user_id, <kind>_id, <kind>_size)`` from ``(user_id, group_id)``, naming groups by their least id.
@@ -22,21 +32,30 @@ def name_groups(network: Network, members: DataFrame, kind: str) -> DataFrame:
     return sized.select("user_id", f"{kind}_id", f"{kind}_size")
 
 
+def _nearby_leaders(edges: DataFrame, hubs: Sequence[int], seed: int) -> DataFrame:
+    """``(user_id, group_id)``: for each user with an edge, the one with the least hash within ``_RADIUS`` hops."""
+    both_ends = F.explode(F.array(*EDGE))
+    leader = F.min_by("group_id", F.xxhash64("group_id", F.lit(seed))).alias("group_id")
+    groups = edges.select("user_id", both_ends.alias("group_id")).groupBy("user_id").agg(leader)
+    for _ in range(_RADIUS - 1):
+        heard = salted_join(edges, groups, "user_id", hubs).select(both_ends.alias("user_id"), "group_id")
+        groups = heard.groupBy("user_id").agg(leader)
+    return groups
+
+
 def find_components(network: Network) -> DataFrame:
     """``(user_id, component_id, component_size)``, by randomized contraction.
 
-    Every user joins the group of whoever has the least hash among them and their friends, and the groups
-    become the users of a smaller graph. Each pass removes a fixed share of them on average, so the number of
-    passes grows with the logarithm of the graph's size, however long its chains are.
+    Every user joins the group of whoever has the least hash near them, and the groups become the users of a
+    smaller graph. Each pass removes a fixed share of them on average, so the number of passes grows with the
+    logarithm of the graph's size, however long its chains are.
     """
     edges, edge_count = network.edges, network.edge_count
     passes = []
     for seed in count():
-        own_hash, friend_hash = (F.xxhash64(end, F.lit(seed)) for end in EDGE)
-        least_friend = F.when(F.min(friend_hash) < own_hash, F.min_by("friend_id", friend_hash))
-        groups = materialize(edges.groupBy("user_id").agg(F.coalesce(least_friend, "user_id").alias("group_id")))
-        hubs = frequent_keys(edges, "user_id", edge_count)
-        passes.append((groups, hubs))
+        hubs = frequent_keys(edges, "user_id", edge_count) if seed else network.hubs
+        groups, user_count = materialize_counting(_nearby_leaders(edges, hubs, seed))
+        passes.append((groups, user_count))
         between = relabel(edges, groups, hubs).where(F.col("user_id") != F.col("friend_id"))
         edges, edge_count = materialize_counting(between.distinct())
         if not edge_count:
@@ -44,7 +63,6 @@ def find_components(network: Network) -> DataFrame:
 
     # Working back from the smallest graph keeps all but the last join small.
     members, _ = passes.pop()
-    for groups, hubs in reversed(passes):
-        merged = salted_join(groups, members.toDF("group_id", "merged_id"), "group_id", hubs, "left")
-        members = merged.select("user_id", F.coalesce("merged_id", "group_id").alias("group_id"))
+    for groups, user_count in reversed(passes):
+        members = merge_groups(groups, user_count, members)
     return name_groups(network, members, "component")

@@ -88,7 +88,8 @@ def routing(links: DataFrame, hubs: Sequence, state_bytes: int) -> Iterator[Send
         keys, links = ["user_id", SALT], salted(links, "user_id", split=hubs)
     else:
         keys = ["user_id"]
-    placed = links.repartition(SHUFFLE_PARTITIONS.of(links), *keys).sortWithinPartitions(*keys).persist()
+    partitions = links.sparkSession.sparkContext.defaultParallelism if is_small else SHUFFLE_PARTITIONS.of(links)
+    placed = links.repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
 
     def send(values: DataFrame) -> DataFrame:
         if is_small:
@@ -115,7 +116,7 @@ def repeat(step: Callable[[DataFrame], DataFrame], state: DataFrame, times: int)
 
 def relabel(edges: DataFrame, groups: DataFrame, hubs: Sequence[int]) -> DataFrame:
     """The edges with both ends replaced by their ``group_id`` in ``(user_id, group_id)``."""
+    # The ids stay until both joins are done, since they are what tells a hub's rows apart for salting.
     for end in EDGE:
-        ends = groups.select(F.col("user_id").alias(end), "group_id")
-        edges = salted_join(edges, ends, end, hubs).withColumn(end, F.col("group_id")).drop("group_id")
-    return edges
+        edges = salted_join(edges, groups.select("user_id", "group_id").toDF(end, f"{end}_group"), end, hubs)
+    return edges.drop(*EDGE).withColumnsRenamed({f"{end}_group": end for end in EDGE})

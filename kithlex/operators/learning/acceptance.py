@@ -18,6 +18,20 @@ from kithlex.sources.scratch import materialize, materialize_counting, materiali
 _PRIOR_SUGGESTIONS = 10
 
 
+def _graph_measures() -> list[Column]:
+    mutual = F.zeroifnull("mutual")
+    either = F.zeroifnull("user_id_popularity") + F.zeroifnull("candidate_id_popularity") - mutual
+    counts = ["mutual", "closeness", *(f"{end}_{size}" for end in PAIR for size in ("popularity", "friends"))]
+    return [
+        *(F.log1p(F.zeroifnull(name)) for name in counts),
+        mutual > 0,
+        mutual / F.greatest(either, F.lit(1)),
+        F.zeroifnull("lists"),
+        F.zeroifnull("is_listed"),
+        F.col("user_id") == F.col("candidate_id"),
+    ]
+
+
 def graph_features(suggestions: DataFrame, lists: DataFrame) -> DataFrame:
     """Add ``graph_features``, an array that describes the two users and their ties in the friend lists."""
     suggestions, size = materialize_counting(suggestions)
@@ -39,18 +53,7 @@ def graph_features(suggestions: DataFrame, lists: DataFrame) -> DataFrame:
         .join(edges.toDF(*PAIR, "lists"), PAIR, "left")
         .join(edges.toDF(*reversed(PAIR), "is_listed"), PAIR, "left")
     )
-    mutual = F.zeroifnull("mutual")
-    either = F.zeroifnull("user_id_popularity") + F.zeroifnull("candidate_id_popularity") - mutual
-    counts = ["mutual", "closeness", *(f"{end}_{size}" for end in PAIR for size in ("popularity", "friends"))]
-    features = [
-        *(F.log1p(F.zeroifnull(name)) for name in counts),
-        mutual > 0,
-        mutual / F.greatest(either, F.lit(1)),
-        F.zeroifnull("lists"),
-        F.zeroifnull("is_listed"),
-        F.col("user_id") == F.col("candidate_id"),
-    ]
-    vector = F.array(*(feature.cast("double") for feature in features))
+    vector = F.array(*(measure.cast("double") for measure in _graph_measures()))
     return materialize(described.select(*suggestions.columns, vector.alias("graph_features")))
 
 
@@ -78,15 +81,17 @@ def train_acceptance(history: DataFrame, model_path: str) -> None:
     known, found = materialize_measuring(
         history.dropna(subset="outcome").withColumn("label", label), rows=F.count("*"), rate=F.avg("label")
     )
-    if not found["rows"]:
-        raise ValueError("no suggestion has a known outcome to learn from")
-    surplus = F.col("label") - found["rate"]
+    surplus = F.col("label") - (found["rate"] or 0.0)
     for end in PAIR:
         records = known.groupBy(end).agg(F.count("*").alias("shown"), F.sum(surplus).alias("surplus"))
         records.write.parquet(f"{model_path}/records_by_{end}")
-    examples = materialize(_with_features(known, model_path, surplus).select("label", "features"))
-    # A fixed prior on the weights, which matters less the more examples there are.
-    regression = LogisticRegression(regParam=_PRIOR_SUGGESTIONS / found["rows"], maxIter=25, tol=1e-4)
+    # Add-one smoothing of the intercept, and a fixed prior on the weights. Both fade as examples grow, and keep
+    # the model defined when the history holds one outcome or none.
+    smoothing = history.sparkSession.range(2, numPartitions=1).select(
+        F.col("id").cast("double"), array_to_vector(F.array_repeat(F.lit(0.0), len(_graph_measures()) + len(PAIR)))
+    )
+    examples = materialize(_with_features(known, model_path, surplus).select("label", "features").union(smoothing))
+    regression = LogisticRegression(regParam=_PRIOR_SUGGESTIONS / (found["rows"] + 2), maxIter=25, tol=1e-4)
     regression.fit(examples).save(f"{model_path}/regression")
 
 

@@ -8,10 +8,10 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kithlex.operators.skew import partitions_for
 from kithlex.operators.words.counts import count_words
 from kithlex.operators.words.positions import FILE
-from kithlex.settings import SHUFFLE_PARTITIONS
-from kithlex.sources.scratch import materialize, materialize_counting, scratch_path
+from kithlex.sources.scratch import materialize_counting, scratch_path
 
 # Words in more than this share of the files tell them apart least, and are chosen last.
 _COMMON_SHARE = 0.5
@@ -25,6 +25,7 @@ class _BagsOfWords:
     """The files' word counts, and the words of a model of bounded size: those that the most files use."""
 
     counts: DataFrame
+    count_rows: int
     terms: DataFrame
     """``(term, word, file_count)``, numbered from 1."""
     term_count: int
@@ -32,7 +33,7 @@ class _BagsOfWords:
 
     @classmethod
     def of(cls, lines: DataFrame, max_terms: int) -> "_BagsOfWords":
-        counts = materialize(count_words(lines, FILE))
+        counts, count_rows = materialize_counting(count_words(lines, FILE))
         file_count = counts.select(*FILE).distinct().count()
         terms, term_count = materialize_counting(
             counts.groupBy("word")
@@ -43,7 +44,7 @@ class _BagsOfWords:
             .select(F.posexplode("chosen").alias("index", "entry"))
             .select((F.col("index") + 1).alias("term"), "entry.*")
         )
-        return cls(counts, terms, term_count, file_count)
+        return cls(counts, count_rows, terms, term_count, file_count)
 
     def vectors(self, weight: Column) -> DataFrame:
         """``(corpus, file_name, word_total, features)`` with each term's ``weight`` in a sparse vector.
@@ -64,7 +65,7 @@ class _BagsOfWords:
             .agg(F.sum("word_count").alias("word_total"), F.sort_array(F.collect_list(cell)).alias("cells"))
             .select(*FILE, "word_total", features.alias("features"))
             # Placing rows by content keeps the names of the files from steering the random choices.
-            .repartition(SHUFFLE_PARTITIONS.of(self.counts), "features")
+            .repartition(partitions_for(self.counts, self.count_rows), "features")
             .sortWithinPartitions(F.xxhash64("features"))
         )
         path = scratch_path(files.sparkSession, "vectors")

@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithlex.operators.ranking import number_rows
-from kithlex.operators.skew import frequent_keys, salted_join
+from kithlex.operators.skew import frequent_keys, partitions_for, salted_join
 from kithlex.operators.words.counts import count_words
-from kithlex.settings import SHUFFLE_PARTITIONS
 from kithlex.sources.scratch import materialize_counting, write_table
 
 
@@ -45,6 +44,7 @@ def classify_messages(messages: DataFrame, model_path: str) -> DataFrame:
     best class for a message of that length without evidence, which is worked out once for each length.
     """
     classes, model = (messages.sparkSession.read.parquet(f"{model_path}/{name}") for name in ("classes", "words"))
+    class_count = classes.count()
     messages = messages.select("message_id", "line").distinct()
     words, word_rows = materialize_counting(count_words(messages, ["message_id"]))
     known = salted_join(words, model, "word", frequent_keys(words, "word", word_rows))
@@ -56,7 +56,7 @@ def classify_messages(messages: DataFrame, model_path: str) -> DataFrame:
     )
 
     with_evidence = (
-        known.repartition(SHUFFLE_PARTITIONS.of(messages), "message_id")
+        known.repartition(partitions_for(words, word_rows * class_count), "message_id")
         .select("message_id", "word_count", F.inline("evidence"))
         .groupBy("message_id", "class_no")
         .agg(F.sum(F.col("word_count") * F.col("weight")).alias("evidence"))
@@ -68,7 +68,7 @@ def classify_messages(messages: DataFrame, model_path: str) -> DataFrame:
     without_evidence = (
         lengths.select("length")
         .distinct()
-        .withColumn("class_no", F.explode(F.sequence(F.lit(1), F.lit(max(classes.count(), 1)))))
+        .withColumn("class_no", F.explode(F.sequence(F.lit(1), F.lit(max(class_count, 1)))))
         .join(classes, "class_no")
         .groupBy("length")
         .agg(F.min(_standing(F.lit(0.0))).alias("unsupported"))

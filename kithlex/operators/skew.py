@@ -25,6 +25,12 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame.repartition(cores) if is_narrow else frame
 
 
+def partitions_for(frame: DataFrame, row_count: int) -> int:
+    """Enough partitions for this many rows and for every core, within the session's shuffle partitions."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return min(SHUFFLE_PARTITIONS.of(frame), max(cores, row_count // HOT_KEY_ROWS.of(frame)))
+
+
 def fits_broadcast(frame: DataFrame, size_bytes: int) -> bool:
     """Whether a known size is within ``spark.sql.autoBroadcastJoinThreshold`` in the session of ``frame``."""
     return size_bytes <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()

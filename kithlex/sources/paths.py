@@ -54,6 +54,11 @@ class SharedPath:
         found = self._fs.globStatus(self._path) or []
         return [SharedPath(self._spark, status.getPath().toString()) for status in found]
 
+    def last_match(self) -> SharedPath | None:
+        """The last of :meth:`matches` in name order, without fetching the others."""
+        found = self._fs.globStatus(self._path)
+        return SharedPath(self._spark, found[len(found) - 1].getPath().toString()) if found else None
+
     def child_names(self) -> list[str]:
         """The sorted names of the visible entries of this folder; none if it does not exist."""
         found = self._fs.listStatus(self._path) if self.exists() else []

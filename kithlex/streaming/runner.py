@@ -11,8 +11,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kithlex.sources.store import TableStore
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_DEFAULTS = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # A batch saves its changes instead of a snapshot, and writes without looking each key up for a metric.
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 Merge = Callable[[TableStore, DataFrame], object]
 
@@ -21,14 +26,15 @@ def _start(stream: DataFrame, writer: DataStreamWriter, checkpoint: str, every:
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     writer = writer.option("checkpointLocation", checkpoint)
     conf = stream.sparkSession.conf
-    if conf.get(_STATE_STORE, None):
-        return writer.start()
-    # A query copies the session's settings as it starts.
-    conf.set(_STATE_STORE, _ROCKSDB)
+    # A query copies the session's settings as it starts, so the defaults need to be in place only until then.
+    unset = [key for key in _STATE_DEFAULTS if conf.get(key, None) is None]
+    for key in unset:
+        conf.set(key, _STATE_DEFAULTS[key])
     try:
         return writer.start()
     finally:
-        conf.unset(_STATE_STORE)
+        for key in unset:
+            conf.unset(key)
 
 
 def merge_into_store(stream: DataFrame, path: str, merge: Merge, every: str | None) -> StreamingQuery:

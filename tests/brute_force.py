@@ -48,6 +48,14 @@ def search(graph: Graph, source: int) -> tuple[dict[int, int], Counter]:
     return hops, chains
 
 
+def components(graph: Graph) -> dict[int, int]:
+    least = {}
+    for user in sorted(graph):
+        if user not in least:
+            least |= dict.fromkeys(search(graph, user)[0], user)
+    return least
+
+
 def least_chain(graph: Graph, start: int, end: int) -> tuple:
     hops, chains = search(graph, end)
     if start not in hops:

@@ -9,6 +9,17 @@ from pyspark.sql import SparkSession
 from kithlex import settings
 from tests.building import configured, write_odd_tables
 
+# The tests run thousands of tiny Spark jobs, whose time goes to compiling code and describing plans.
+_QUICK_ON_SMALL_PLANS = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -17,11 +28,7 @@ def spark() -> SparkSession:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "4g")
-        # Tests run many small plans, on which the optimizing compiler and call-site tracking only cost time.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.ui.retainedExecutions", "10")
+        .config(map=_QUICK_ON_SMALL_PLANS)
         # No result may depend on the session's time zone, so the tests use one that is off the hour.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .getOrCreate()

@@ -47,8 +47,7 @@ def with_sizes(groups):
 
 
 def test_connected_components(spark, data_dir):
-    graph = graph_of(data_dir)
-    expected = {user: min(brute_force.search(graph, user)[0]) for user in graph}
+    expected = brute_force.components(graph_of(data_dir))
     assert rows(reports.connected_components(spark, data_dir)) == with_sizes(expected)
 
 

@@ -63,10 +63,9 @@ def test_user_vectors_foretell_new_friends(spark, medium_dir):
     found = rows(learning.user_embeddings(spark, medium_dir))
     index = {row[0]: number for number, row in enumerate(found)}
     vectors = np.array([row[2] for row in found])
-    cosines = vectors @ vectors.T
     adds = {row[1:3] for row in read_rows(medium_dir, "friend_events") if row[3] == "add"}
     shares = [
-        (cosines[index[user]] < cosines[index[user], index[friend]]).mean()
+        (vectors @ vectors[index[user]] < vectors[index[friend]] @ vectors[index[user]]).mean()
         for user, friend in adds
         if user in index and friend in index and friend not in graph[user] | {user}
     ]

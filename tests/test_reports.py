@@ -1,8 +1,11 @@
-"""Every report that SQL can state, against that statement."""
+"""Every report that SQL can state, against that statement; and reports on tables of unusual shape."""
 
 import pytest
 
+from kithlex.cli import main
 from kithlex.plans.catalog import REPORTS, report_sql
+from kithlex.sources.tables import SCHEMAS
+from tests.building import read_rows, write_rows
 from tests.comparing import assert_matches_sql
 
 STATED = [name for name in REPORTS if report_sql(name)]
@@ -17,3 +20,33 @@ def test_report_on_the_sample_tables(spark, small_dir, name):
 @pytest.mark.parametrize("name", STATED)
 def test_report_on_odd_and_skewed_tables(spark, odd_dir, name):
     assert_matches_sql(REPORTS[name](spark, odd_dir), report_sql(name), odd_dir)
+
+
+@pytest.mark.parametrize(
+    ("name", "row_count"),
+    {
+        "word_count": 0,
+        "word_count_by_corpus": 0,
+        "word_frequency_ranks": 0,
+        "approx_frequent_words": 0,
+        "approx_vocabulary_size": 1,
+        "recommendation_backtest": 10,
+        "modularity_communities": 0,
+        "predict_acceptance": 0,
+        "recommend_learned": 0,
+        "cluster_files": 0,
+        "file_topics": 0,
+    }.items(),
+)
+def test_report_on_empty_tables(spark, tmp_path, name, row_count):
+    for table in SCHEMAS:
+        write_rows(tmp_path / f"{table}.parquet", table, [])
+    assert len(REPORTS[name](spark, str(tmp_path)).collect()) == row_count
+
+
+def test_a_table_may_be_a_folder_of_files(spark, odd_dir, tmp_path):
+    messages = read_rows(odd_dir, "text_feed")
+    for part in range(3):
+        write_rows(tmp_path / f"text_feed.parquet/{part}.parquet", "text_feed", messages[part::3])
+    main(["report", "stream_word_count", str(tmp_path), f"{tmp_path}/out"])
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/out"), report_sql("stream_word_count"), odd_dir)
