@@ -6,7 +6,7 @@ an ordinary list. Of the pairs that share nothing else, only a few can reach the
 
 Within one hub, a member's *profile* is their signature up to that hub. If this is the last hub that two
 users share, their score is the overlap of their profiles; otherwise it is at least that. So among the
-members whose profiles overlap a user's equally, only the first in tie order can matter: k of them, plus
+members whose profiles overlap a user's equally, only those with the least ids can matter: k of them, plus
 one for the user and one for each id the user excludes. Those are nominated and scored exactly. The work
 grows with members times profiles, and the longest lists have the fewest profiles.
 """
@@ -70,10 +70,7 @@ class Hubs:
         return materialize(members.groupBy("user_id").agg(signature))
 
     def nominations(self, signatures: DataFrame, exclusions: DataFrame, k: int) -> DataFrame:
-        """``(user_id, candidate_id)`` for every candidate who could reach the top k through hubs alone.
-
-        Ties are in order of the column ``tie_key`` of ``signatures``, if there is one, and then of id.
-        """
+        """``(user_id, candidate_id)`` for every candidate who could reach the top k through hubs alone."""
         seats = self._seats(signatures, exclusions, k)
         # The members of one profile are split into blocks, and its leaders are copied to each block.
         leaders = self._leaders(seats).withColumn("block", F.explode(F.sequence(F.lit(0), "last_block")))
@@ -106,23 +103,20 @@ class Hubs:
 
     def _seats(self, signatures: DataFrame, exclusions: DataFrame, k: int) -> DataFrame:
         """A row for each member of each hub: their profile, ``place`` within it and ``quota`` of nominees."""
-        if "tie_key" not in signatures.columns:
-            signatures = signatures.withColumn("tie_key", F.lit(0))
         excluded = exclusions.groupBy("user_id").agg(F.sum(F.size("friends")).alias("excluded"))
         sizes = self.lists.select("hub", F.size("friends").alias("hub_size"))
-        in_tie_order = Window.partitionBy("hub", "profile").orderBy("tie_key", "user_id")
+        in_id_order = Window.partitionBy("hub", "profile").orderBy("user_id")
         return materialize(
             signatures.join(excluded, "user_id", "left")
             .select("*", F.posexplode("signature").alias("index", "hub"))
             .join(F.broadcast(sizes), "hub")
             .select(
                 "user_id",
-                "tie_key",
                 "hub",
                 F.slice("signature", 1, F.col("index") + 1).alias("profile"),
                 F.least(F.zeroifnull("excluded") + k + 1, "hub_size").cast("int").alias("quota"),
             )
-            .withColumn("place", F.row_number().over(in_tie_order))
+            .withColumn("place", F.row_number().over(in_id_order))
             .withColumn("block", F.expr(f"place div {BLOCK_ROWS.of(signatures)}"))
         )
 
@@ -136,7 +130,7 @@ class Hubs:
         )
         tasks = profiles.groupBy("hub", "task").agg(F.max("quota").alias("deepest"))
         members = (
-            seats.select("hub", "place", "tie_key", "user_id", "profile")
+            seats.select("hub", "place", "user_id", "profile")
             .withColumnsRenamed({"user_id": "candidate_id", "profile": "theirs"})
             .join(tasks, "hub")
             .where(F.col("place") <= F.col("deepest"))
@@ -147,7 +141,7 @@ class Hubs:
             members.join(profiles.hint("shuffle_hash"), ["hub", "task"])
             .where(F.col("place") <= F.col("quota"))
             .withColumns(self._overlaps("profile", "theirs"))
-            .withColumn("turn", F.row_number().over(equal_overlap.orderBy("tie_key", "candidate_id")))
+            .withColumn("turn", F.row_number().over(equal_overlap.orderBy("candidate_id")))
             .where(F.col("turn") <= F.col("quota"))
             .select("hub", "profile", "last_block", "turn", "candidate_id")
         )

@@ -22,7 +22,7 @@ from kithlex.operators.friends.stripes import (
     tally,
 )
 from kithlex.operators.ranking import number_rows, top_k
-from kithlex.operators.skew import frequent_keys, salted_join
+from kithlex.operators.skew import frequent_keys, salted_join, spread
 from kithlex.sources.scratch import materialize, materialize_counting
 
 DEFAULT_K = 10
@@ -35,12 +35,11 @@ def contenders(
     users: DataFrame | None = None,
     withheld: DataFrame | None = None,
     list_weight: ListWeight | None = None,
-    tie_keys: DataFrame | None = None,
 ) -> tuple[DataFrame, list[int]]:
     """Candidates with exact totals, among them each user's best ``k``; and the ids with very many rows.
 
     This holds for any score that rises with ``mutual_count`` or, given ``list_weight``, with ``weight``,
-    and that prefers the lower of ``tie_keys`` ``(user_id, tie_key)`` and then the smaller id.
+    and that prefers the smaller id when those are equal.
     """
     sets = as_sets(lists)
     workload = Workload.of(sets)
@@ -56,12 +55,10 @@ def contenders(
         return totals.where(F.col("marks") == 0).drop("marks")
 
     if hubs is None:
-        by_count_and_id = list_weight is None and tie_keys is None
-        return unmarked_totals(shared(sets, 1), k if by_count_and_id else None), busiest
+        return unmarked_totals(shared(sets, 1), None if list_weight else k), busiest
 
     signatures = hubs.signatures()
-    ordered = signatures if tie_keys is None else signatures.join(tie_keys, "user_id")
-    nominations, size = materialize_counting(hubs.nominations(ordered, exclusions, k))
+    nominations, size = materialize_counting(hubs.nominations(signatures, exclusions, k))
     hot = sorted({*busiest, *frequent_keys(nominations, "candidate_id", size)})
     nominated = nominations.select(*stripe("user_id", F.array("candidate_id")))
     totals = unmarked_totals(shared(hubs.others, F.col("copies")).union(nominated))
@@ -94,14 +91,38 @@ def explained_candidates(lists: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     return explained.select(*PAIR, "mutual_count", "rank", "via_ids")
 
 
+def _renumbered(lists: DataFrame, numbers: DataFrame) -> DataFrame:
+    """The non-empty lists with every id replaced by its number in ``(user_id, number)``."""
+    # The list ids need only be distinct: one task writes all rows of a list, and later steps read what it wrote.
+    mentions, mention_count = materialize_counting(
+        as_sets(lists)
+        .where(F.size("friends") > 0)
+        .withColumn("list_id", F.monotonically_increasing_id())
+        .select("list_id", F.posexplode(F.array_prepend("friends", F.col("user_id"))).alias("place", "user_id"))
+    )
+    is_owner, number = F.col("place") == 0, F.col("number")
+    return (
+        salted_join(spread(mentions), numbers, "user_id", frequent_keys(mentions, "user_id", mention_count))
+        .groupBy("list_id")
+        .agg(F.max(F.when(is_owner, number)), F.collect_list(F.when(~is_owner, number)))
+        .drop("list_id")
+        .toDF("user_id", "friends")
+    )
+
+
 def top_by_jaccard(lists: DataFrame, k: int = DEFAULT_K) -> DataFrame:
-    """Rank by ``score``: the lists that hold both users, as a share of those that hold either."""
-    popularity = materialize(all_users(lists))
-    scored, hot = contenders(lists, k, tie_keys=popularity.toDF("user_id", "tie_key"))
+    """Rank by ``score``: the lists that hold both users, as a share of those that hold either.
+
+    At equal counts the less listed candidate scores higher. Numbering users in that order turns this into the
+    usual preference for the smaller id, so all shortcuts of :func:`contenders` apply.
+    """
+    users = materialize(number_rows(all_users(lists), [], ["times_listed", "user_id"], "number"))
+    counted, hot = contenders(materialize(_renumbered(lists, users.select("user_id", "number"))), k)
+    counted = counted.withColumnsRenamed({end: f"{end}_number" for end in PAIR})
     for end in PAIR:
-        scored = salted_join(scored, popularity.toDF(end, f"{end}_lists"), end, hot, "left")
+        counted = salted_join(counted, users.toDF(end, f"{end}_lists", f"{end}_number"), f"{end}_number", hot, "left")
     either = F.col("user_id_lists") + F.col("candidate_id_lists") - F.col("mutual_count")
-    scored = scored.select(*PAIR, "mutual_count", (F.col("mutual_count") / either).alias("score"))
+    scored = counted.select(*PAIR, "mutual_count", (F.col("mutual_count") / either).alias("score"))
     return top_k(scored, ["user_id"], [F.desc("score"), "candidate_id"], k)
 
 

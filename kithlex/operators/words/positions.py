@@ -19,13 +19,15 @@ FILE = ["corpus", "file_name"]
 _BLOCK = [*FILE, "block"]
 
 
+def _block_of(lines: DataFrame) -> Column:
+    return F.expr(f"line_no div {BLOCK_ROWS.of(lines)}").alias("block")
+
+
 def _worded_lines(lines: DataFrame) -> DataFrame:
     """The distinct lines that hold a word, with their ``block``."""
     distinct = lines.where(F.col("line").rlike(WORD)).select(*FILE, "line_no", "line").distinct()
     # Stating that keys are never null gives every use of these rows the same plan, and so one shuffle.
-    return distinct.withColumn("block", F.expr(f"line_no div {BLOCK_ROWS.of(lines)}")).where(
-        " AND ".join(f"{key} IS NOT NULL" for key in _BLOCK)
-    )
+    return distinct.select("*", _block_of(lines)).where(" AND ".join(f"{key} IS NOT NULL" for key in _BLOCK))
 
 
 def word_positions(lines: DataFrame) -> DataFrame:
@@ -102,13 +104,14 @@ def with_margins(lines: DataFrame, width: int) -> DataFrame:
         )
         .where(F.size("before_block") + F.size("after_block") > 0)
     )
-    return in_block.join(around_block, _BLOCK, "left").select(
-        *FILE,
-        "line_no",
-        "words",
-        _last(F.concat(F.coalesce("before_block", F.array()), "before"), width).alias("before"),
-        F.slice(F.concat("after", F.coalesce("after_block", F.array())), 1, width).alias("after"),
-    )
+    # Only the few lines near the edge of a block lack words, so only they are shuffled again.
+    is_filled = (F.size("before") == width) & (F.size("after") == width)
+    near_edge = in_block.where(~is_filled).join(around_block, _BLOCK, "left")
+    widened = {
+        "before": _last(F.concat(F.coalesce("before_block", F.array()), "before"), width),
+        "after": F.slice(F.concat("after", F.coalesce("after_block", F.array())), 1, width),
+    }
+    return in_block.where(is_filled).union(near_edge.withColumns(widened).select(*in_block.columns)).drop("block")
 
 
 def count_ngrams(lines: DataFrame, sizes: Sequence[int] = (2, 3)) -> DataFrame:
@@ -152,25 +155,39 @@ def concordance(lines: DataFrame, keywords: DataFrame, width: int = 5) -> DataFr
 def postings(lines: DataFrame) -> DataFrame:
     """An index sorted by word, with a row for each block of a file that holds the word.
 
-    A row has the word's ``word_count`` and ``line_nos`` in that block and its overall ``file_count``.
+    A row has the word's ``word_count`` and ``line_nos`` in that block and its overall ``file_count``. Most
+    blocks are a ``whole_file``, and their rows need no putting together.
     """
-    blocks = materialize(
+    is_only_block = F.count("*").over(Window.partitionBy(*FILE)) == 1
+    blocks = lines.select(*FILE, _block_of(lines)).distinct().withColumn("whole_file", is_only_block)
+    entries = materialize(
         _worded_lines(lines)
         .repartition(*_BLOCK)
-        .select(*_BLOCK, "line_no", F.explode(whitespace_words(F.col("line"))).alias("word"))
-        .groupBy("word", *_BLOCK)
+        .join(blocks, _BLOCK)
+        .select(*_BLOCK, "whole_file", "line_no", F.explode(whitespace_words(F.col("line"))).alias("word"))
+        # Spark sorts the groups of a collecting aggregate, which is far quicker if a hash leads the key.
+        .groupBy(F.xxhash64("word", *_BLOCK).alias("hash"), "word", *_BLOCK, "whole_file")
         .agg(F.count("*").alias("word_count"), F.sort_array(F.collect_set("line_no")).alias("line_nos"))
+        .drop("hash")
     )
-    per_word = blocks.groupBy("word").agg(F.count_distinct(*FILE).alias("file_count"), F.count("*").alias("n"))
-    file_counts, hot = materialize_sizes(per_word, "word", "n")
-    return salted_join(blocks, file_counts.drop("n"), "word", hot).orderBy("word", *_BLOCK)
+    long_file = F.when(~F.col("whole_file"), F.struct(*FILE)).alias("long_file")
+    files = F.when(F.col("long_file").isNull(), F.col("count")).otherwise(1)
+    per_file = entries.groupBy("word", long_file).count()
+    per_word = per_file.groupBy("word").agg(F.sum(files).alias("file_count"), F.sum("count").alias("rows"))
+    file_counts, hot = materialize_sizes(per_word, "word", "rows")
+    return salted_join(entries, file_counts.drop("rows"), "word", hot).orderBy("word", *_BLOCK)
 
 
 def postings_by_file(index: DataFrame) -> DataFrame:
     """Rows of :func:`postings` put together as one for each word and file, with ``line_nos`` as text."""
-    line_nos = join_ids(F.flatten(F.sort_array(F.collect_list("line_nos"))))
-    return (
-        index.groupBy("word", *FILE, "file_count")
-        .agg(F.sum("word_count").alias("word_count"), line_nos.alias("line_nos"))
-        .select("word", *FILE, "word_count", "line_nos", "file_count")
+    long_files = (
+        index.where(~F.col("whole_file"))
+        .groupBy("word", *FILE)
+        .agg(
+            F.sum("word_count").alias("word_count"),
+            F.flatten(F.sort_array(F.collect_list("line_nos"))).alias("line_nos"),
+            F.max("file_count").alias("file_count"),
+        )
     )
+    short_files = index.where("whole_file").select(*long_files.columns)
+    return short_files.union(long_files).withColumn("line_nos", join_ids(F.col("line_nos")))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from kithlex.functions.tokens import BYTE_ORDER_MARK
 from kithlex.sources.paths import SharedPath
+from kithlex.sources.scratch import checkpoint
 
 _FILE_URI = "_metadata.file_path"
 
@@ -104,7 +105,7 @@ def write_named_outputs(lines: DataFrame, root: str, order: str, names: Iterable
     """
     folder = SharedPath(lines.sparkSession, root)
     staging = (folder / "outputs").hidden_sibling("staging")
-    lines = lines.dropna(subset="line")
+    lines = checkpoint(lines.dropna(subset="line").select("name", order, "line"))
 
     # At most one row for each output folder, and nearly always none.
     marked_openers = (

@@ -10,12 +10,14 @@ import pytest
 from kithlex.operators.graph.network import Network
 from kithlex.operators.learning import acceptance
 from kithlex.operators.learning.neighbours import best_matches
-from kithlex.operators.learning.users import embed_users
+from kithlex.operators.learning.users import embed_users, recommend_by_factors
 from kithlex.plans import learning
 from tests import brute_force
 from tests.building import START, frame, odd_lists, read_rows, write_rows
 from tests.comparing import rows
 
+POINTS = "id bigint, vector array<double>, wanted int, offered boolean"
+
 
 def area_under_curve(scores, labels):
     differences = scores[labels][:, None] - scores[~labels]
@@ -96,15 +98,31 @@ def test_factor_model_serves_everyone_and_beats_popularity_on_later_adds(spark,
     assert len(shown & adds) > popular_hits
 
 
+def test_factor_model_recovers_hidden_friendships_better_than_popularity(spark, medium_dir):
+    own = brute_force.listed_by(read_rows(medium_dir, "friend_lists"))
+    pairs = sorted({(min(user, friend), max(user, friend)) for user in own for friend in own[user]})
+    hidden = {ends for pair in random.Random(0).sample(pairs, len(pairs) // 10) for ends in (pair, pair[::-1])}
+    lists = [(user, [friend for friend in friends if (user, friend) not in hidden]) for user, friends in own.items()]
+    shown = {row[:2] for row in rows(recommend_by_factors(frame(spark, "friend_lists", lists)))}
+    popular = {user for user, _ in Counter(f for _, friends in lists for f in friends).most_common(10)}
+    assert len(shown & hidden) > 2 * sum(friend in popular for _, friend in hidden)
+
+
+def test_a_long_vector_is_found_from_any_direction(spark):
+    vectors = np.random.default_rng(0).normal(size=(300, 8))
+    vectors[0] *= 1e6
+    points = spark.createDataFrame([(n, vector.tolist(), 1, True) for n, vector in enumerate(vectors)], POINTS)
+    matches = best_matches(points, len(vectors), cuts=1, cell_size=32, longest=1)
+    finders = {number for number, match, _ in matches.collect() if match == 0}
+    assert finders >= set(np.flatnonzero(vectors @ vectors[0] > 0)) - {0}
+
+
 def test_cell_search_finds_most_nearest_vectors_beside_a_crowd_of_copies(spark):
     rng = np.random.default_rng(0)
     vectors = rng.normal(size=(40, 16)).repeat(20, axis=0) + 0.4 * rng.normal(size=(800, 16))
     vectors = np.vstack([vectors, np.ones((400, 16))])
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    points = spark.createDataFrame(
-        [(number, vector.tolist(), 1, True) for number, vector in enumerate(vectors)],
-        "id bigint, vector array<double>, wanted int, offered boolean",
-    )
+    points = spark.createDataFrame([(n, vector.tolist(), 1, True) for n, vector in enumerate(vectors)], POINTS)
     found = dict(best_matches(points, len(vectors), cell_size=64).groupBy("id").max("score").collect())
     nearest = np.sort(vectors @ vectors.T, axis=1)[:, -2]
     assert np.mean([found.get(number) == pytest.approx(score) for number, score in enumerate(nearest)]) >= 0.95
