@@ -4,6 +4,7 @@ Late input always counts, so no job sets a watermark and state grows with the di
 kept in RocksDB, off the heap, unless the session names another state store.
 """
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,7 @@ _STATE_DEFAULTS = {
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
 
 Merge = Callable[[TableStore, DataFrame], object]
 
@@ -27,14 +29,15 @@ def _start(stream: DataFrame, writer: DataStreamWriter, checkpoint: str, every:
     writer = writer.option("checkpointLocation", checkpoint)
     conf = stream.sparkSession.conf
     # A query copies the session's settings as it starts, so the defaults need to be in place only until then.
-    unset = [key for key in _STATE_DEFAULTS if conf.get(key, None) is None]
-    for key in unset:
-        conf.set(key, _STATE_DEFAULTS[key])
-    try:
-        return writer.start()
-    finally:
+    with _STARTING:
+        unset = [key for key in _STATE_DEFAULTS if conf.get(key, None) is None]
         for key in unset:
-            conf.unset(key)
+            conf.set(key, _STATE_DEFAULTS[key])
+        try:
+            return writer.start()
+        finally:
+            for key in unset:
+                conf.unset(key)
 
 
 def merge_into_store(stream: DataFrame, path: str, merge: Merge, every: str | None) -> StreamingQuery:

@@ -2,7 +2,7 @@
 
 import random
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from kithlex import settings
 from kithlex.sources.tables import SCHEMAS
 
 START = datetime(2025, 3, 1, tzinfo=timezone.utc)
@@ -78,6 +79,13 @@ def configured(spark: SparkSession, values: dict[str, object]) -> Iterator[None]
                 spark.conf.set(key, value)
 
 
+def low_thresholds(spark: SparkSession) -> AbstractContextManager[None]:
+    """Make small inputs take the paths meant for hot keys, long lists, long files and large tables."""
+    low = {settings.HOT_KEY_ROWS: 6, settings.MAX_HOT_KEYS: 5, settings.LONG_LIST_SIZE: 8, settings.BLOCK_ROWS: 3}
+    no_broadcast = {"spark.sql.autoBroadcastJoinThreshold": -1}
+    return configured(spark, no_broadcast | {setting.key: value for setting, value in low.items()})
+
+
 def odd_lists(seed: int, users: int = 60) -> list[tuple]:
     """Short lists around one popular id, overlapping hubs, and every kind of irregular row."""
     rng = random.Random(seed)

@@ -1,15 +1,29 @@
 """Comparing Spark results with DuckDB statements and with plain Python values."""
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from kithlex.plans.catalog import REPORTS
+from kithlex.sources.scratch import checkpoint
 from kithlex.sources.tables import SCHEMAS
 
 
+def run_reports(spark: SparkSession, data_dir: str, names: Iterable[str]) -> Callable[[str], DataFrame]:
+    """Compute reports side by side, since each alone leaves most cores idle on small tables.
+
+    Returns a function that gives a report's result by name, or raises that report's error.
+    """
+    with ThreadPoolExecutor(6) as pool:
+        runs = {name: pool.submit(lambda n: checkpoint(REPORTS[n](spark, data_dir)), name) for name in names}
+    return lambda name: runs[name].result()
+
+
 def rows(frame: DataFrame) -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
     return sorted(map(tuple, frame.collect()), key=lambda row: [(value is not None, value) for value in row])

@@ -6,8 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from kithlex import settings
-from tests.building import configured, write_odd_tables
+from tests.building import low_thresholds, write_odd_tables
 
 # The tests run thousands of tiny Spark jobs, whose time goes to compiling code and describing plans.
 _QUICK_ON_SMALL_PLANS = {
@@ -57,8 +56,5 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def everything_is_big(spark: SparkSession) -> Iterator[None]:
-    """Thresholds so low that small inputs take the paths meant for hot keys, long lists and long files."""
-    low = {settings.HOT_KEY_ROWS: 6, settings.MAX_HOT_KEYS: 5, settings.LONG_LIST_SIZE: 8, settings.BLOCK_ROWS: 3}
-    no_broadcast = {"spark.sql.autoBroadcastJoinThreshold": -1}
-    with configured(spark, no_broadcast | {setting.key: value for setting, value in low.items()}):
+    with low_thresholds(spark):
         yield

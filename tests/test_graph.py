@@ -1,16 +1,28 @@
 """The graph algorithms against brute force."""
 
 from collections import Counter
+from contextlib import nullcontext
 from itertools import combinations
 
 import pytest
 
 from kithlex.operators.graph.components import find_components
 from kithlex.operators.graph.network import Network
-from kithlex.plans import graph as reports
 from tests import brute_force
-from tests.building import frame, odd_lists, read_rows, write_rows
-from tests.comparing import rows
+from tests.building import frame, low_thresholds, odd_lists, read_rows, write_rows
+from tests.comparing import rows, run_reports
+
+EXACT = [
+    "core_numbers",
+    "pagerank",
+    "introduction_paths",
+    "connected_components",
+    "label_communities",
+    "recommend_random_walk",
+    "close_knit_friendships",
+    "degrees_of_separation",
+]
+ESTIMATED = ["modularity_communities", "approx_bridge_users", "approx_two_hop_reach"]
 
 
 @pytest.fixture(scope="module")
@@ -25,12 +37,26 @@ def shaped_dir(tmp_path_factory):
     return str(folder)
 
 
-@pytest.fixture(params=["sample", "odd and skewed"])
-def data_dir(request, small_dir, shaped_dir):
-    if request.param == "sample":
-        return small_dir
-    request.getfixturevalue("everything_is_big")
-    return shaped_dir
+@pytest.fixture(scope="module", params=["small_dir", "shaped_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def report(spark, data_dir, shaped_dir):
+    with low_thresholds(spark) if data_dir == shaped_dir else nullcontext():
+        return run_reports(spark, data_dir, EXACT)
+
+
+@pytest.fixture(scope="module")
+def medium_report(spark, medium_dir):
+    return run_reports(spark, medium_dir, [*ESTIMATED, "approx_distance_profile"])
+
+
+@pytest.fixture(scope="module")
+def shaped_report(spark, shaped_dir):
+    with low_thresholds(spark):
+        return run_reports(spark, shaped_dir, ESTIMATED)
 
 
 def graph_of(data_dir):
@@ -46,9 +72,9 @@ def with_sizes(groups):
     return sorted((user, group, sizes[group]) for user, group in groups.items())
 
 
-def test_connected_components(spark, data_dir):
+def test_connected_components(report, data_dir):
     expected = brute_force.components(graph_of(data_dir))
-    assert rows(reports.connected_components(spark, data_dir)) == with_sizes(expected)
+    assert rows(report("connected_components")) == with_sizes(expected)
 
 
 def test_a_chain_of_thousands_is_one_component(spark):
@@ -56,55 +82,55 @@ def test_a_chain_of_thousands_is_one_component(spark):
     assert rows(find_components(Network.of(chain)).drop("user_id").distinct()) == [(0, 2_001)]
 
 
-def test_pagerank(spark, data_dir):
+def test_pagerank(report, data_dir):
     expected = brute_force.page_rank(brute_force.listed_by(read_rows(data_dir, "friend_lists")))
-    assert dict(reports.pagerank(spark, data_dir).collect()) == pytest.approx(expected, rel=1e-10)
+    assert dict(report("pagerank").collect()) == pytest.approx(expected, rel=1e-10)
 
 
-def test_degrees_of_separation(spark, data_dir):
+def test_degrees_of_separation(report, data_dir):
     graph = graph_of(data_dir)
     searches = {source: brute_force.search(graph, source)[0] for source in watched_in(data_dir) if source in graph}
     expected = [
         (user, *min(((hops[user], source) for source, hops in searches.items() if user in hops), default=(None, None)))
         for user in sorted(graph)
     ]
-    assert rows(reports.degrees_of_separation(spark, data_dir)) == expected
+    assert rows(report("degrees_of_separation")) == expected
 
 
-def test_introduction_paths(spark, data_dir):
+def test_introduction_paths(report, data_dir):
     graph = graph_of(data_dir)
     expected = [(*ends, *brute_force.least_chain(graph, *ends)) for ends in combinations(watched_in(data_dir), 2)]
-    assert rows(reports.introduction_paths(spark, data_dir)) == expected
+    assert rows(report("introduction_paths")) == expected
 
 
-def test_random_walk_recommendations(spark, data_dir):
+def test_random_walk_recommendations(report, data_dir):
     graph, expected = graph_of(data_dir), {}
     for user in filter(graph.get, watched_in(data_dir)):
         scores = brute_force.walk_scores(graph, user)
         strangers = {other for other in graph if scores[other] > 0} - graph[user] - {user}
         leaders = sorted((-round(scores[other], 10), other) for other in strangers)[:10]
         expected |= {(user, other, rank): scores[other] for rank, (_, other) in enumerate(leaders, 1)}
-    found = reports.recommend_random_walk(spark, data_dir).collect()
+    found = report("recommend_random_walk").collect()
     assert {(user, other, rank): score for user, other, score, rank in found} == pytest.approx(expected, rel=1e-10)
 
 
-def test_label_communities(spark, data_dir):
+def test_label_communities(report, data_dir):
     expected = brute_force.propagated_labels(graph_of(data_dir))
-    assert rows(reports.label_communities(spark, data_dir)) == with_sizes(expected)
+    assert rows(report("label_communities")) == with_sizes(expected)
 
 
-def test_core_numbers(spark, data_dir):
+def test_core_numbers(report, data_dir):
     graph = graph_of(data_dir)
     expected = sorted((user, core, len(graph[user])) for user, core in brute_force.core_numbers(graph).items())
-    assert rows(reports.core_numbers(spark, data_dir)) == expected
+    assert rows(report("core_numbers")) == expected
 
 
-def test_close_knit_friendships(spark, data_dir):
-    assert rows(reports.close_knit_friendships(spark, data_dir)) == brute_force.truss(graph_of(data_dir))
+def test_close_knit_friendships(report, data_dir):
+    assert rows(report("close_knit_friendships")) == brute_force.truss(graph_of(data_dir))
 
 
-def checked_communities(spark, data_dir):
-    graph, found = graph_of(data_dir), rows(reports.modularity_communities(spark, data_dir))
+def checked_communities(report, data_dir):
+    graph, found = graph_of(data_dir), rows(report("modularity_communities"))
     community = {user: name for user, name, _ in found}
     assert found == with_sizes(community) and community.keys() == graph.keys()
     reached = {name: brute_force.search(graph, name)[0] for name in set(community.values())}
@@ -112,22 +138,21 @@ def checked_communities(spark, data_dir):
     return community
 
 
-def test_modularity_is_high_on_the_sample_graph(spark, medium_dir):
-    assert brute_force.modularity(graph_of(medium_dir), checked_communities(spark, medium_dir)) >= 0.55
+def test_modularity_is_high_on_the_sample_graph(medium_report, medium_dir):
+    assert brute_force.modularity(graph_of(medium_dir), checked_communities(medium_report, medium_dir)) >= 0.55
 
 
-@pytest.mark.usefixtures("everything_is_big")
-def test_an_isolated_clique_is_one_community(spark, shaped_dir):
-    community = checked_communities(spark, shaped_dir)
+def test_an_isolated_clique_is_one_community(shaped_report, shaped_dir):
+    community = checked_communities(shaped_report, shaped_dir)
     assert {community[user] for user in range(3000, 3005)} == {3000}
 
 
-def test_reach_estimates(spark, medium_dir):
+def test_reach_estimates(medium_report, medium_dir):
     graph = graph_of(medium_dir)
     distances = {user: Counter(brute_force.search(graph, user)[0].values()) for user in graph}
 
     close = []
-    for user, friend_count, estimate in rows(reports.approx_two_hop_reach(spark, medium_dir)):
+    for user, friend_count, estimate in rows(medium_report("approx_two_hop_reach")):
         reach = distances[user][1] + distances[user][2]
         assert len(graph[user]) == friend_count <= estimate and (friend_count or not estimate)
         assert abs(estimate - reach) <= max(0.3 * reach, 5)
@@ -137,21 +162,20 @@ def test_reach_estimates(spark, medium_dir):
     at_distance = sum(distances.values(), Counter())
     within = [sum(at_distance[d] for d in range(1, hops + 1)) for hops in range(1, 9)]
     expected = [(hops, pytest.approx(pairs, rel=0.15), len(graph)) for hops, pairs in enumerate(within, 1)]
-    assert rows(reports.approx_distance_profile(spark, medium_dir)) == expected
+    assert rows(medium_report("approx_distance_profile")) == expected
 
 
-@pytest.mark.usefixtures("everything_is_big")
-def test_estimates_are_exact_on_a_tiny_graph(spark, shaped_dir):
+def test_estimates_are_exact_on_a_tiny_graph(shaped_report, shaped_dir):
     graph = graph_of(shaped_dir)
     reach = {user: len(friends.union(*(graph[f] for f in friends)) - {user}) for user, friends in graph.items()}
-    assert dict(reports.approx_two_hop_reach(spark, shaped_dir).drop("friend_count").collect()) == reach
+    assert dict(shaped_report("approx_two_hop_reach").drop("friend_count").collect()) == reach
     betweenness = brute_force.betweenness(graph)
-    assert dict(reports.approx_bridge_users(spark, shaped_dir).collect()) == pytest.approx(betweenness)
+    assert dict(shaped_report("approx_bridge_users").collect()) == pytest.approx(betweenness)
 
 
-def test_sampled_betweenness(spark, medium_dir):
+def test_sampled_betweenness(medium_report, medium_dir):
     exact = brute_force.betweenness(graph_of(medium_dir))
-    estimates = dict(reports.approx_bridge_users(spark, medium_dir).collect())
+    estimates = dict(medium_report("approx_bridge_users").collect())
     assert estimates == pytest.approx(exact, abs=0.05)
     leaders = sorted(estimates, key=lambda user: (-estimates[user], user))[:100]
     assert sum(exact[user] for user in leaders) >= 0.85 * sum(sorted(exact.values())[-100:])

@@ -14,11 +14,17 @@ from kithlex.operators.learning.users import embed_users, recommend_by_factors
 from kithlex.plans import learning
 from tests import brute_force
 from tests.building import START, frame, odd_lists, read_rows, write_rows
-from tests.comparing import rows
+from tests.comparing import rows, run_reports
 
 POINTS = "id bigint, vector array<double>, wanted int, offered boolean"
 
 
+@pytest.fixture(scope="module")
+def medium_report(spark, medium_dir):
+    names = ["predict_acceptance", "user_embeddings", "recommend_learned", "cluster_files"]
+    return run_reports(spark, medium_dir, names)
+
+
 def area_under_curve(scores, labels):
     differences = scores[labels][:, None] - scores[~labels]
     return (np.sign(differences).mean() + 1) / 2
@@ -28,10 +34,10 @@ def log_loss(probabilities, labels):
     return -np.log(np.where(labels, probabilities, 1 - probabilities)).mean()
 
 
-def test_acceptance_model_beats_the_baselines_on_later_suggestions(spark, medium_dir):
+def test_acceptance_model_beats_the_baselines_on_later_suggestions(medium_report, medium_dir):
     log = read_rows(medium_dir, "suggestion_log")
     later = [row for row in log if row[3] >= learning.TRAINING_END]
-    predicted = rows(learning.predict_acceptance(spark, medium_dir))
+    predicted = rows(medium_report("predict_acceptance"))
     assert [row[:3] for row in predicted] == sorted(row[:3] for row in later)
 
     lists_of = defaultdict(set)
@@ -60,9 +66,9 @@ def test_odd_suggestions_are_scored_whatever_their_outcome(spark, odd_dir, tmp_p
     assert all(0 < row[3] < 1 for row in scored)
 
 
-def test_user_vectors_foretell_new_friends(spark, medium_dir):
+def test_user_vectors_foretell_new_friends(medium_report, medium_dir):
     graph = brute_force.friendships(read_rows(medium_dir, "friend_lists"))
-    found = rows(learning.user_embeddings(spark, medium_dir))
+    found = rows(medium_report("user_embeddings"))
     index = {row[0]: number for number, row in enumerate(found)}
     vectors = np.array([row[2] for row in found])
     adds = {row[1:3] for row in read_rows(medium_dir, "friend_events") if row[3] == "add"}
@@ -82,10 +88,10 @@ def test_every_user_with_a_friend_gets_a_unit_vector(spark):
     assert all(len(row[2]) == 32 and np.linalg.norm(row[2]) == pytest.approx(1) for row in found)
 
 
-def test_factor_model_serves_everyone_and_beats_popularity_on_later_adds(spark, medium_dir):
+def test_factor_model_serves_everyone_and_beats_popularity_on_later_adds(medium_report, medium_dir):
     lists = read_rows(medium_dir, "friend_lists")
     own, mutual = brute_force.listed_by(lists), brute_force.candidate_counts(lists)
-    found = rows(learning.recommend_learned(spark, medium_dir))
+    found = rows(medium_report("recommend_learned"))
     shown = {row[:2] for row in found}
     assert len(shown) == len(found)
     assert sorted((row[0], row[3]) for row in found) == [(user, rank) for user in sorted(own) for rank in range(1, 11)]
@@ -128,8 +134,8 @@ def test_cell_search_finds_most_nearest_vectors_beside_a_crowd_of_copies(spark):
     assert np.mean([found.get(number) == pytest.approx(score) for number, score in enumerate(nearest)]) >= 0.95
 
 
-def test_clusters_follow_the_corpora(spark, medium_dir):
-    found = rows(learning.cluster_files(spark, medium_dir))
+def test_clusters_follow_the_corpora(medium_report):
+    found = rows(medium_report("cluster_files"))
 
     def pairs(key):
         return sum(comb(size, 2) for size in Counter(map(key, found)).values())
@@ -139,8 +145,8 @@ def test_clusters_follow_the_corpora(spark, medium_dir):
 
 
 @pytest.fixture(scope="module")
-def themed_dir(tmp_path_factory):
-    """Files on three themes with separate vocabularies, a copied file and a few degenerate ones."""
+def themed_report(spark, tmp_path_factory):
+    """Reports on files of three themes with separate vocabularies, a copied file and a few degenerate ones."""
     rng, folder = random.Random(0), tmp_path_factory.mktemp("themes")
     lines = [
         (theme, f"file-{number}", line_no, " ".join(f"{theme}{rng.randrange(20)}" for _ in range(12)))
@@ -151,18 +157,18 @@ def themed_dir(tmp_path_factory):
     lines += [("x", "copy", *line[2:]) for line in lines[:5]]
     lines += [("odd", "blank", 1, " "), ("odd", "null", 1, None), *[("odd", "alone", 1, "alone")] * 10]
     write_rows(folder / "text_lines.parquet", "text_lines", lines)
-    return str(folder)
+    return run_reports(spark, str(folder), ["cluster_files", "file_topics", "word_embeddings"])
 
 
-def test_equal_files_share_a_cluster(spark, themed_dir):
-    found = {row[:2]: row[2:] for row in rows(learning.cluster_files(spark, themed_dir))}
+def test_equal_files_share_a_cluster(themed_report):
+    found = {row[:2]: row[2:] for row in rows(themed_report("cluster_files"))}
     assert len(found) == 62 and {cluster for _, cluster in found.values()} <= set(range(10))
     assert found["x", "copy"] == found["x", "file-0"] and found["odd", "alone"][0] == 10
 
 
-def test_topics_recover_the_themes(spark, themed_dir):
+def test_topics_recover_the_themes(themed_report):
     mixes = defaultdict(list)
-    for corpus, name, _, share, words in rows(learning.file_topics(spark, themed_dir)):
+    for corpus, name, _, share, words in rows(themed_report("file_topics")):
         mixes[corpus, name].append((share, words))
     assert len(mixes) == 62
     for (corpus, _), mix in mixes.items():
@@ -170,8 +176,8 @@ def test_topics_recover_the_themes(spark, themed_dir):
         assert corpus == "odd" or [word[0] for word in max(mix)[1].split()] == [corpus] * 10
 
 
-def test_nearest_words_share_a_theme(spark, themed_dir):
-    found = rows(learning.word_embeddings(spark, themed_dir))
+def test_nearest_words_share_a_theme(themed_report):
+    found = rows(themed_report("word_embeddings"))
     assert len(found) == 61
     assert all(np.linalg.norm(row[2]) == pytest.approx(1) and len(row[3].split()) == 10 for row in found)
     same_theme = [other[0] == word[0] for word, *_, others in found if word != "alone" for other in others.split()]

@@ -5,21 +5,44 @@ import pytest
 from kithlex.cli import main
 from kithlex.plans.catalog import REPORTS, report_sql
 from kithlex.sources.tables import SCHEMAS
-from tests.building import read_rows, write_rows
-from tests.comparing import assert_matches_sql
+from tests.building import low_thresholds, read_rows, write_rows
+from tests.comparing import assert_matches_sql, run_reports
 
 STATED = [name for name in REPORTS if report_sql(name)]
 
 
+def selected_names(request):
+    """The reports that the selected tests will ask this fixture for."""
+    return [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+
+
+@pytest.fixture(scope="module")
+def sample_report(request, spark, small_dir):
+    return run_reports(spark, small_dir, selected_names(request))
+
+
+@pytest.fixture(scope="module")
+def odd_report(request, spark, odd_dir):
+    with low_thresholds(spark):
+        return run_reports(spark, odd_dir, selected_names(request))
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_report_on_the_sample_tables(spark, small_dir, name):
-    assert_matches_sql(REPORTS[name](spark, small_dir), report_sql(name), small_dir)
+def test_report_on_the_sample_tables(sample_report, small_dir, name):
+    assert_matches_sql(sample_report(name), report_sql(name), small_dir)
 
 
-@pytest.mark.usefixtures("everything_is_big")
 @pytest.mark.parametrize("name", STATED)
-def test_report_on_odd_and_skewed_tables(spark, odd_dir, name):
-    assert_matches_sql(REPORTS[name](spark, odd_dir), report_sql(name), odd_dir)
+def test_report_on_odd_and_skewed_tables(odd_report, odd_dir, name):
+    assert_matches_sql(odd_report(name), report_sql(name), odd_dir)
+
+
+@pytest.fixture(scope="module")
+def empty_report(request, spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for table in SCHEMAS:
+        write_rows(folder / f"{table}.parquet", table, [])
+    return run_reports(spark, str(folder), selected_names(request))
 
 
 @pytest.mark.parametrize(
@@ -38,10 +61,8 @@ def test_report_on_odd_and_skewed_tables(spark, odd_dir, name):
         "file_topics": 0,
     }.items(),
 )
-def test_report_on_empty_tables(spark, tmp_path, name, row_count):
-    for table in SCHEMAS:
-        write_rows(tmp_path / f"{table}.parquet", table, [])
-    assert len(REPORTS[name](spark, str(tmp_path)).collect()) == row_count
+def test_report_on_empty_tables(empty_report, name, row_count):
+    assert empty_report(name).count() == row_count
 
 
 def test_a_table_may_be_a_folder_of_files(spark, odd_dir, tmp_path):
