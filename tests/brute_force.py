@@ -4,6 +4,8 @@ from collections import Counter, defaultdict
 from collections.abc import Sequence
 from itertools import permutations
 
+import numpy as np
+
 Graph = dict[int, set[int]]
 
 
@@ -66,17 +68,32 @@ def least_chain(graph: Graph, start: int, end: int) -> tuple:
     return hops[start], chains[start], ",".join(map(str, chain))
 
 
+def _all_searches(graph: Graph) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The matrices of friendships, of distances (-1 for none) and of shortest-chain counts."""
+    index = {user: number for number, user in enumerate(graph)}
+    linked = np.zeros((len(graph), len(graph)))
+    for user, friends in graph.items():
+        linked[index[user], [index[friend] for friend in friends]] = 1
+    level = chains = np.eye(len(graph))
+    hops = chains.astype(int) - 1
+    while level.any():
+        level = (level @ linked) * (hops < 0)
+        hops[level > 0] = hops.max() + 1
+        chains = chains + level
+    return linked, hops, chains
+
+
+def users_by_distance(graph: Graph) -> dict[int, Counter]:
+    return {user: Counter(row.tolist()) for user, row in zip(graph, _all_searches(graph)[1], strict=True)}
+
+
 def betweenness(graph: Graph) -> dict[int, float]:
-    totals = dict.fromkeys(graph, 0.0)
-    for source in graph:
-        hops, chains = search(graph, source)
-        through = {}
-        for user in reversed(hops):
-            onward = (friend for friend in graph[user] if hops[friend] > hops[user])
-            through[user] = sum(chains[user] / chains[friend] * (1 + through[friend]) for friend in onward)
-            if user != source:
-                totals[user] += through[user] / (len(graph) * (len(graph) - 1))
-    return totals
+    linked, hops, chains = _all_searches(graph)
+    through = np.zeros_like(chains)
+    for distance in range(hops.max(), 1, -1):
+        onward = (hops == distance) * (1 + through) / np.maximum(chains, 1)
+        through += (hops == distance - 1) * chains * (onward @ linked)
+    return dict(zip(graph, through.sum(axis=0) / (len(graph) * (len(graph) - 1)), strict=True))
 
 
 def core_numbers(graph: Graph) -> dict[int, int]:

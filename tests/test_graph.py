@@ -149,7 +149,7 @@ def test_an_isolated_clique_is_one_community(shaped_report, shaped_dir):
 
 def test_reach_estimates(medium_report, medium_dir):
     graph = graph_of(medium_dir)
-    distances = {user: Counter(brute_force.search(graph, user)[0].values()) for user in graph}
+    distances = brute_force.users_by_distance(graph)
 
     close = []
     for user, friend_count, estimate in rows(medium_report("approx_two_hop_reach")):
