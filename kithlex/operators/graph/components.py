@@ -43,17 +43,18 @@ def _nearby_leaders(edges: DataFrame, hubs: Sequence[int], seed: int) -> DataFra
     return groups
 
 
-def find_components(network: Network) -> DataFrame:
-    """``(user_id, component_id, component_size)``, by randomized contraction.
+def connected_groups(edges: DataFrame, edge_count: int) -> DataFrame:
+    """``(user_id, group_id)`` for the ends of ``edges``, which hold each link in both directions.
+
+    Two ids share a group, which is named after any one of its members, exactly if a chain of links joins them.
 
     Every user joins the group of whoever has the least hash near them, and the groups become the users of a
     smaller graph. Each pass removes a fixed share of them on average, so the number of passes grows with the
     logarithm of the graph's size, however long its chains are.
     """
-    edges, edge_count = network.edges, network.edge_count
     passes = []
     for seed in count():
-        hubs = frequent_keys(edges, "user_id", edge_count) if seed else network.hubs
+        hubs = frequent_keys(edges, "user_id", edge_count)
         groups, user_count = materialize_counting(_nearby_leaders(edges, hubs, seed))
         passes.append((groups, user_count))
         between = relabel(edges, groups, hubs).where(F.col("user_id") != F.col("friend_id"))
@@ -65,4 +66,9 @@ def find_components(network: Network) -> DataFrame:
     members, _ = passes.pop()
     for groups, user_count in reversed(passes):
         members = merge_groups(groups, user_count, members)
-    return name_groups(network, members, "component")
+    return members
+
+
+def find_components(network: Network) -> DataFrame:
+    """``(user_id, component_id, component_size)`` for all users, by randomized contraction."""
+    return name_groups(network, connected_groups(network.edges, network.edge_count), "component")
