@@ -20,6 +20,9 @@ SEQUENCE_LENGTH = 2_048
 # A task packs about this many pieces together. Each shard can cost one partly filled sequence.
 SHARD_PIECES = 16_384
 
+# The more text is tokenized at once, the fewer of its words are distinct.
+_CHUNK_BYTES = 6 << 20
+
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 
@@ -42,10 +45,10 @@ def cut_into_pieces(
         encode = text_encoder(shared.value)
         for batch in batches:
             doc_ids = iter(batch["doc_id"].to_pylist())
-            for texts in text_chunks(batch["text"], 1 << 20):
+            for texts in text_chunks(batch["text"], _CHUNK_BYTES):
                 pieces = []
-                for text, doc_id in zip(texts, doc_ids):
-                    ids = encode(text) + separator
+                for own, doc_id in zip(encode(texts), doc_ids):
+                    ids = own + separator
                     for piece, end in enumerate(reversed(range(len(ids) // ID_BYTES, 0, -capacity))):
                         start = max(end - capacity, 0)
                         pieces.append((doc_id, piece, start, end - start, ids[start * ID_BYTES : end * ID_BYTES]))

@@ -1,26 +1,31 @@
 """Turning texts into token ids with a ``tokenizers`` file. Ids travel as little-endian unsigned 32-bit numbers."""
 
+import codecs
 import os
-import re
-import string
 import struct
 from collections.abc import Callable, Sequence
-from functools import lru_cache
+from functools import cache, lru_cache, partial
+from operator import attrgetter
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 ID_BYTES = 4
 
-# No byte-level token reaches from a word into the space after it, so a text can be cut there.
-_SPACE_AFTER_WORD = re.compile(r" (?<=\S )")
-
-# How many words a worker remembers, and how long they may be.
+# How many words a worker remembers, and how many bytes each may have.
 _CACHED_WORDS = 400_000
-_CACHED_LENGTH = 64
+_CACHED_BYTES = 64
+
+# The Latin, Greek and Cyrillic letters, on which all current Unicode tables agree. They take one or two bytes.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
 
-# The Latin, Greek and Cyrillic blocks end here. All current Unicode tables agree on which of them are letters.
-_END_OF_ALPHABETS = chr(0x530)
+# UTF-8 never has this byte, so no merge reaches across it and it keeps words apart within one call.
+_DIVIDER = b"\xff"
+_WORDS_PER_CALL = 32
 
 
 def default_tokenizer_path() -> str:
@@ -32,72 +37,107 @@ def pack_ids(ids: Sequence[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+def _encode_whole(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
+    return [pack_ids(tokenizer.encode(text, add_special_tokens=False).ids) for text in texts]
+
+
+@cache
 def _byte_alphabet() -> str:
     """The characters by which a byte-level vocabulary writes the 256 bytes: unprintable ones move to U+0100 on."""
     moved = iter(range(256, 512))
     return "".join(chr(byte if chr(byte).isprintable() and byte != 32 else next(moved)) for byte in range(256))
 
 
-class WordCache(dict[str, bytes]):
-    """Gives the ids of a byte-level tokenizer several times faster, by tokenizing a frequent word only once.
+@cache
+def _letter_edges() -> tuple[np.ndarray, np.ndarray]:
+    """For every two bytes, whether they begin with one of ``_LETTERS``, and whether they end with one."""
+    begins, ends = np.zeros((2, 256, 256), bool)
+    for letter in map(str.encode, _LETTERS):
+        begins[tuple(letter)] = ends.T[tuple(letter[::-1])] = True
+    return begins, ends
+
 
-    It maps a word to the ids of that word after a space.
+def _word_starts(content: bytes) -> np.ndarray:
+    """Marks, for each byte and for the end, where the byte-level splitting cuts whatever stands farther away.
+
+    That is after the last letter of a run, before white space that follows a visible character, and between a lone
+    line feed and a letter.
     """
+    begins_letter, ends_letter = _letter_edges()
+    codes = np.frombuffer(content + bytes(3), np.uint8)
+    at = np.flatnonzero((codes < 0x80) & ((codes | 0x20) - ord("a") >= 26))[:-2]
+    own, before = codes[at], codes[at - 1]
+    follows_visible = (before > ord(" ")) & (before <= ord("~"))
+    at = at[ends_letter[codes[at - 2], before] | follows_visible & ((own == ord(" ")) | (own == ord("\n")))]
+    feeds = at[codes[at] == ord("\n")]
+    starts = np.zeros(len(content) + 1, bool)
+    starts[at] = starts[feeds[begins_letter[codes[feeds + 1], codes[feeds + 2]]] + 1] = True
+    return starts
+
+
+def _slices(content: bytes | np.ndarray, offsets: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+class WordEncoder:
+    """Gives the ids of a byte-level tokenizer many times faster, by tokenizing each distinct word only once."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        super().__init__()
         self._tokenizer = tokenizer
-        self._merge = tokenizer.model.tokenize
-        self._alphabet = _byte_alphabet()
-        self._short_text = lru_cache(maxsize=1 << 14)(self._any_text)
-
-    def encode(self, text: str) -> bytes:
-        first, *others = _SPACE_AFTER_WORD.split(text)
-        return self._text(first) + b"".join(map(self.__getitem__, others))
-
-    def __missing__(self, word: str) -> bytes:
-        stem = word.rstrip(string.punctuation)
-        if not stem.isalpha() or max(stem) >= _END_OF_ALPHABETS:
-            ids = self._any_text(f" {word}")
-        elif stem != word:
-            ids = self[stem] + self._text(word[len(stem) :])
-        else:
-            # A space and a run of letters need no further splitting, and go straight to the merges.
-            spelled = f" {word}".encode().decode("latin-1").translate(self._alphabet)
-            ids = pack_ids([token.id for token in self._merge(spelled)])
-        if len(word) <= _CACHED_LENGTH:
-            if len(self) >= _CACHED_WORDS:
-                self._forget_newest_half()
-            self[word] = ids
-        return ids
-
-    def _forget_newest_half(self) -> None:
-        """Frequent words are met early, so those that came last are the least likely to come again."""
-        for _ in range(len(self) // 2):
-            self.popitem()
-
-    def _text(self, text: str) -> bytes:
-        return self._short_text(text) if len(text) <= _CACHED_LENGTH else self._any_text(text)
-
-    def _any_text(self, text: str) -> bytes:
-        return pack_ids(self._tokenizer.encode(text, add_special_tokens=False).ids)
-
-
-def _splits_at_words(tokenizer: Tokenizer) -> bool:
-    """Whether nothing but the standard byte-level splitting happens to a text before its merges."""
-    splitter = tokenizer.pre_tokenizer
-    return (
-        isinstance(splitter, ByteLevel)
-        and splitter.use_regex
-        and not splitter.add_prefix_space
-        and tokenizer.normalizer is None
-        and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
-    )
+        self._divider_id = tokenizer.token_to_id(_byte_alphabet()[ord(_DIVIDER)])
+        self.words = self._ids = pa.array([], pa.binary())
+
+    @staticmethod
+    def suits(tokenizer: Tokenizer) -> bool:
+        """Whether nothing but the standard byte-level splitting and plain merges happen to a text."""
+        splitter, model, divider = tokenizer.pre_tokenizer, tokenizer.model, _byte_alphabet()[ord(_DIVIDER)]
+        return (
+            tokenizer.normalizer is None
+            and isinstance(splitter, ByteLevel)
+            and (splitter.use_regex, splitter.add_prefix_space) == (True, False)
+            and isinstance(model, BPE)
+            and not (model.ignore_merges or model.continuing_subword_prefix or model.end_of_word_suffix)
+            and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
+            and [token for token in tokenizer.get_vocab() if divider in token] == [divider]
+        )
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        encoded = [text.encode() for text in texts]
+        content, text_starts = b"".join(encoded), np.cumsum([0, *map(len, encoded)])
+        is_start = _word_starts(content)
+        is_start[text_starts] = True
+        starts = np.flatnonzero(is_start)
+        # Values are numbered as they first appear, so the remembered words keep their positions.
+        numbered = pa.concat_arrays([self.words, _slices(content, starts)]).dictionary_encode()
+        ids = pa.concat_arrays([self._ids, self._encode_words(numbered.dictionary[len(self.words) :])])
+        in_order = ids.take(numbered.indices[len(self.words) :])
+        # Frequent words are met early, so the earliest are the ones to remember.
+        is_short = pc.less_equal(pc.binary_length(numbered.dictionary), _CACHED_BYTES)
+        self.words, self._ids = (values.filter(is_short)[:_CACHED_WORDS] for values in (numbered.dictionary, ids))
+        by_text = pa.ListArray.from_arrays(np.searchsorted(starts, text_starts), in_order)
+        return pc.binary_join(by_text, b"").to_pylist()
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """A run of letters needs no further splitting, and goes straight to the merges."""
+        is_plain = pc.match_substring_regex(words.cast(pa.string()), f"^ ?[{_LETTERS}]+$")
+        others = _encode_whole(self._tokenizer, words.filter(pc.invert(is_plain)).cast(pa.string()).to_pylist())
+        ids = pa.concat_arrays([pa.array(others, pa.binary()), self._merge(words.filter(is_plain).to_pylist())])
+        return ids.take(pc.sort_indices(pc.sort_indices(is_plain)))
+
+    def _merge(self, words: list[bytes]) -> pa.Array:
+        tokenize, found = self._tokenizer.model.tokenize, []
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            joined = _DIVIDER.join(words[first : first + _WORDS_PER_CALL]) + _DIVIDER
+            found += map(attrgetter("id"), tokenize(codecs.charmap_decode(joined, "strict", _byte_alphabet())[0]))
+        ids = np.array(found, "<u4")
+        dividers = np.flatnonzero(ids == self._divider_id)
+        return _slices(np.delete(ids, dividers), ID_BYTES * np.append(0, dividers - np.arange(len(dividers))))
 
 
 @lru_cache(maxsize=1)
-def text_encoder(definition: str) -> Callable[[str], bytes]:
-    """A function from a whole text to its ids, for the content of a tokenizer file.
+def text_encoder(definition: str) -> Callable[[list[str]], list[bytes]]:
+    """A function from whole texts to their ids, for the content of a tokenizer file.
 
     It adds no special tokens, and their strings in a text are ordinary text.
     """
@@ -105,6 +145,4 @@ def text_encoder(definition: str) -> Callable[[str], bytes]:
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    if _splits_at_words(tokenizer):
-        return WordCache(tokenizer).encode
-    return lambda text: pack_ids(tokenizer.encode(text, add_special_tokens=False).ids)
+    return WordEncoder(tokenizer).encode if WordEncoder.suits(tokenizer) else partial(_encode_whole, tokenizer)

@@ -4,6 +4,7 @@ import random
 import zlib
 from collections import defaultdict
 from functools import cache
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -49,20 +50,27 @@ FRAGMENTS = [*" \n\t\x1c\x85\xa0 '.,!7éßЖ語😀́", " ", " ", "'s", "'ll",
 
 
 @settings(max_examples=1_500, deadline=None, database=None)
-@given(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join) | st.text(max_size=12))
-def test_remembered_words_give_the_ids_of_the_whole_text(text):
-    assert text_encoder(definition())(text) == pack_ids(plain_ids(text))
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join) | st.text(max_size=12), max_size=4))
+def test_remembered_words_give_the_ids_of_the_whole_texts(texts):
+    assert text_encoder(definition())(texts) == [pack_ids(plain_ids(text)) for text in texts]
+
+
+def test_every_short_run_of_fragments_is_cut_safely():
+    texts = ["".join(run) for run in product([*" \n\xa0'.7aé語", "'s"], repeat=4)]
+    texts += [f"a{chr(code)}. {chr(code)}b\n{chr(code)}" for code in range(0x600)]
+    assert text_encoder(definition())(texts) == [pack_ids(plain_ids(text)) for text in texts]
 
 
 def test_the_word_cache_stays_bounded(monkeypatch):
     monkeypatch.setattr(tokens, "_CACHED_WORDS", 50)
-    words, text = tokens.WordCache(plain_tokenizer()), prose(0, 2_000)
-    assert words.encode(text) == pack_ids(plain_ids(text)) and len(words) <= 50
+    encoder = tokens.WordEncoder(plain_tokenizer())
+    for text in (prose(0, 2_000), prose(1, 2_000)):
+        assert encoder.encode([text]) == [pack_ids(plain_ids(text))] and len(encoder.words) == 50
 
 
 def test_other_tokenizers_see_whole_texts():
     expected = plain_tokenizer("word_bpe_49k.json").encode("Two  Words", add_special_tokens=False).ids
-    assert text_encoder(definition("word_bpe_49k.json"))("Two  Words") == pack_ids(expected)
+    assert text_encoder(definition("word_bpe_49k.json"))(["Two  Words"]) == [pack_ids(expected)]
 
 
 def test_the_search_is_optimal_on_small_instances():
