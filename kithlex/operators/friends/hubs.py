@@ -8,23 +8,25 @@ Within one hub, a member's *profile* is their signature up to that hub. If this
 users share, their score is the overlap of their profiles; otherwise it is at least that. So among the
 members whose profiles overlap a user's equally, only those with the least ids can matter: k of them, plus
 one for the user and one for each id the user excludes. Those are nominated and scored exactly. The work
-grows with members times profiles, and the longest lists have the fewest profiles.
+grows with members times profiles, so a list is made a hub only if it has far fewer profiles than members.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithlex.operators.friends.stripes import PAIR, ListWeight, Workload
-from kithlex.operators.ranking import number_rows
-from kithlex.operators.skew import salted_join
-from kithlex.settings import BLOCK_ROWS, LONG_LIST_SIZE, MAX_HOT_KEYS, SHUFFLE_PARTITIONS
-from kithlex.sources.scratch import materialize
+from kithlex.operators.ranking import number_rows, top_k
+from kithlex.operators.skew import HotKeys, frequent_keys, salted_join
+from kithlex.settings import BLOCK_ROWS, LONG_LIST_SIZE, PROFILE_COST, SHUFFLE_PARTITIONS
+from kithlex.sources.scratch import materialize, materialize_counting, materialize_measuring
 
-# Setting hubs apart about doubles the cost of all other pairs, so they must hold more than this share.
-_MIN_PAIR_SHARE = 0.5
+# Once there are hubs, every other pair costs about this many times as much, since it must look up two signatures.
+LOOKUP_COST = 4
+
+# A signature is one array. A list that would make any longer than this is paired up like an ordinary one.
+LONGEST_SIGNATURE = 256
 
 # A task compares this many profiles with the members of their hub.
 _PROFILES_PER_TASK = 64
@@ -32,113 +34,110 @@ _PROFILES_PER_TASK = 64
 
 @dataclass(frozen=True)
 class Hubs:
-    """The longest lists of a table, set apart from the others."""
+    """The long lists of a table that are cheaper to handle by profile, set apart from the others."""
 
-    lists: DataFrame
-    """``(hub, friends)``, numbered from 1."""
+    signatures: DataFrame
+    """``(user_id, signature)`` for the members of any hub. An entry is ``(hub, hub_size, *amounts)``."""
     others: DataFrame
     """``(friends, copies)`` of all remaining lists."""
-    amounts: dict[str, list]
-    """What each hub adds to a pair's ``mutual_count`` and, if lists are weighted, to its ``weight``."""
+    amounts: dict[str, str]
+    """The totals of a pair that a hub adds to, with their types: ``mutual_count`` and perhaps ``weight``."""
 
     @classmethod
     def find(cls, sets: DataFrame, workload: Workload, list_weight: ListWeight | None) -> "Hubs | None":
-        """The hubs of ``sets``, or none if they hold too few of its pairs to repay the extra joins."""
-        if workload.pairs_in_long_lists <= _MIN_PAIR_SHARE * workload.pairs:
+        """The hubs of ``sets``, or none if counting all pairs is estimated to be quicker."""
+        if LOOKUP_COST * (workload.pairs - workload.pairs_in_long_lists) >= workload.pairs:
             return None
         size, copies = F.size("friends"), F.col("copies")
-        is_long, is_hub = size > LONG_LIST_SIZE.of(sets), F.col("hub") <= MAX_HOT_KEYS.of(sets)
+        is_long = size > LONG_LIST_SIZE.of(sets)
         distinct = sets.where(is_long).groupBy("friends").agg(F.count("*").alias("copies"))
         numbered = materialize(number_rows(distinct, [], [size.desc(), F.xxhash64("friends")], "hub"))
 
         amounts = {"mutual_count": copies} | ({"weight": copies * list_weight(size)} if list_weight else {})
-        described = numbered.where(is_hub).withColumns(amounts | {"pairs": copies * F.pow(size, 2)})
-        rows = sorted(described.drop("friends").collect(), key=lambda row: row.hub)
-        if sum(row.pairs for row in rows) <= _MIN_PAIR_SHARE * workload.pairs:
+        entry = F.struct("hub", size.alias("hub_size"), *(amount.alias(name) for name, amount in amounts.items()))
+        members = numbered.withColumn("entry", entry).select("entry", F.explode("friends").alias("user_id"))
+        profile = F.bit_xor(F.xxhash64("entry.hub")).over(Window.partitionBy("user_id").orderBy("entry"))
+        members = materialize(top_k(members, ["user_id"], ["entry"], LONGEST_SIGNATURE).withColumn("profile", profile))
+
+        # Profiles are counted as if all long lists were hubs. Leaving some out can only merge profiles.
+        hub_size, cost, pairs = F.col("entry.hub_size").cast("double"), F.col("cost"), F.col("pairs")
+        chosen, found = materialize_measuring(
+            members.groupBy("entry")
+            .agg(F.count("*").alias("members"), F.count_distinct("profile").alias("profiles"))
+            .withColumn("cost", PROFILE_COST.of(sets) * hub_size * F.col("profiles"))
+            .withColumn("pairs", F.col("entry.mutual_count") * hub_size * hub_size)
+            .where((F.col("members") == hub_size) & (cost < LOOKUP_COST * pairs)),
+            saved=F.zeroifnull(F.sum(LOOKUP_COST * pairs - cost)),
+        )
+        if LOOKUP_COST * workload.pairs - found["saved"] >= workload.pairs:
             return None
+        crowded = frequent_keys(members, "entry", workload.entries)
+        signatures = salted_join(members, chosen.select("entry"), "entry", crowded).groupBy("user_id")
         short = sets.where(~is_long).select("friends", F.lit(1).alias("copies"))
         return cls(
-            lists=numbered.where(is_hub).select("hub", "friends"),
-            others=short.union(numbered.where(~is_hub).select("friends", "copies")),
-            amounts={name: [row[name] for row in rows] for name in amounts},
+            signatures=materialize(signatures.agg(F.sort_array(F.collect_list("entry")).alias("signature"))),
+            others=short.union(numbered.join(chosen.select("entry.hub"), "hub", "left_anti").drop("hub")),
+            amounts={name: "double" if name == "weight" else "bigint" for name in amounts},
         )
 
-    def signatures(self) -> DataFrame:
-        """``(user_id, signature)`` for the members of any hub. No signature exceeds ``MAX_HOT_KEYS``."""
-        members = self.lists.select("hub", F.explode("friends").alias("user_id"))
-        signature = F.sort_array(F.collect_list(F.col("hub").cast("int"))).alias("signature")
-        return materialize(members.groupBy("user_id").agg(signature))
-
-    def nominations(self, signatures: DataFrame, exclusions: DataFrame, k: int) -> DataFrame:
+    def nominations(self, exclusions: DataFrame, k: int) -> DataFrame:
         """``(user_id, candidate_id)`` for every candidate who could reach the top k through hubs alone."""
-        seats = self._seats(signatures, exclusions, k)
+        seats, seat_count = materialize_counting(self._seats(exclusions, k))
         # The members of one profile are split into blocks, and its leaders are copied to each block.
-        leaders = self._leaders(seats).withColumn("block", F.explode(F.sequence(F.lit(0), "last_block")))
+        leaders = self._leaders(seats, frequent_keys(seats, "hub", seat_count))
+        leaders = leaders.withColumn("block", F.explode(F.sequence(F.lit(0), "last_block")))
         return (
             seats.select("user_id", "hub", "profile", "block", F.explode(F.sequence(F.lit(1), "quota")).alias("turn"))
             .join(leaders, ["hub", "profile", "block", "turn"])
             .select(*PAIR)
         )
 
-    def add_overlaps(self, totals: DataFrame, signatures: DataFrame, hot: Sequence[int]) -> DataFrame:
+    def add_overlaps(self, totals: DataFrame, hot: HotKeys | None) -> DataFrame:
         """Add what the hubs contribute to pair totals that were counted over the other lists."""
         joined = totals
         for end in PAIR:
-            joined = salted_join(joined, signatures.toDF(end, f"{end}_hubs"), end, hot, "left")
+            joined = salted_join(joined, self.signatures.toDF(end, f"{end}_hubs"), end, hot, "left")
         overlaps = self._overlaps("user_id_hubs", "candidate_id_hubs")
         added = {name: F.col(name) + F.zeroifnull(amount) for name, amount in overlaps.items()}
         return joined.withColumns(added).select(*totals.columns)
 
     def _overlaps(self, left: str, right: str) -> dict[str, Column]:
         """Each amount, summed over the hubs that are in both of two columns."""
+        shared = F.array_intersect(left, right)
+        return {
+            name: F.aggregate(shared[name], F.lit(0).cast(kind), lambda total, amount: total + amount)
+            for name, kind in self.amounts.items()
+        }
 
-        def total(values: list) -> Column:
-            kind = "double" if isinstance(values[0], float) else "bigint"
-            by_hub = F.lit(values).cast(f"array<{kind}>")
-            return F.aggregate(
-                F.array_intersect(left, right), F.lit(0).cast(kind), lambda t, hub: t + F.element_at(by_hub, hub)
-            )
-
-        return {name: total(values) for name, values in self.amounts.items()}
-
-    def _seats(self, signatures: DataFrame, exclusions: DataFrame, k: int) -> DataFrame:
+    def _seats(self, exclusions: DataFrame, k: int) -> DataFrame:
         """A row for each member of each hub: their profile, ``place`` within it and ``quota`` of nominees."""
         excluded = exclusions.groupBy("user_id").agg(F.sum(F.size("friends")).alias("excluded"))
-        sizes = self.lists.select("hub", F.size("friends").alias("hub_size"))
-        in_id_order = Window.partitionBy("hub", "profile").orderBy("user_id")
-        return materialize(
-            signatures.join(excluded, "user_id", "left")
-            .select("*", F.posexplode("signature").alias("index", "hub"))
-            .join(F.broadcast(sizes), "hub")
+        seats = (
+            self.signatures.join(excluded, "user_id", "left")
+            .select("*", F.posexplode("signature").alias("index", "entry"))
             .select(
                 "user_id",
-                "hub",
+                "entry.hub",
                 F.slice("signature", 1, F.col("index") + 1).alias("profile"),
-                F.least(F.zeroifnull("excluded") + k + 1, "hub_size").cast("int").alias("quota"),
+                F.least(F.zeroifnull("excluded") + k + 1, "entry.hub_size").cast("int").alias("quota"),
             )
-            .withColumn("place", F.row_number().over(in_id_order))
-            .withColumn("block", F.expr(f"place div {BLOCK_ROWS.of(signatures)}"))
         )
+        placed = number_rows(seats, ["hub", "profile"], ["user_id"], "place")
+        return placed.withColumn("block", F.expr(f"place div {BLOCK_ROWS.of(seats)}"))
 
-    def _leaders(self, seats: DataFrame) -> DataFrame:
+    def _leaders(self, seats: DataFrame, crowded: HotKeys | None) -> DataFrame:
         """For each profile and each degree of overlap with it, the hub's first members, by ``turn``."""
-        position = F.row_number().over(Window.partitionBy("hub").orderBy("profile")) - 1
-        profiles = materialize(
-            seats.groupBy("hub", "profile")
-            .agg(F.max("quota").alias("quota"), F.max("block").alias("last_block"))
-            .withColumn("task", F.floor(position / _PROFILES_PER_TASK))
-        )
+        limits = [F.max("quota").alias("quota"), F.max("block").alias("last_block")]
+        numbered = number_rows(seats.groupBy("hub", "profile").agg(*limits), ["hub"], ["profile"], "task")
+        profiles = materialize(numbered.withColumn("task", F.expr(f"(task - 1) div {_PROFILES_PER_TASK}")))
         tasks = profiles.groupBy("hub", "task").agg(F.max("quota").alias("deepest"))
-        members = (
-            seats.select("hub", "place", "user_id", "profile")
-            .withColumnsRenamed({"user_id": "candidate_id", "profile": "theirs"})
-            .join(tasks, "hub")
-            .where(F.col("place") <= F.col("deepest"))
-            .repartition(SHUFFLE_PARTITIONS.of(seats), "hub", "task")
-        )
+        members = seats.select("hub", "place", "user_id", "profile").toDF("hub", "place", "candidate_id", "theirs")
         equal_overlap = Window.partitionBy("hub", "task", "profile", *self.amounts)
         return (
-            members.join(profiles.hint("shuffle_hash"), ["hub", "task"])
+            salted_join(members, tasks, "hub", crowded)
+            .where(F.col("place") <= F.col("deepest"))
+            .repartition(SHUFFLE_PARTITIONS.of(seats), "hub", "task")
+            .join(profiles.hint("shuffle_hash"), ["hub", "task"])
             .where(F.col("place") <= F.col("quota"))
             .withColumns(self._overlaps("profile", "theirs"))
             .withColumn("turn", F.row_number().over(equal_overlap.orderBy("candidate_id")))

@@ -6,15 +6,15 @@ user and only then opened, so pairs exist only inside the task that adds them up
 is how exclusions reach the counts without a join.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kithlex.operators.skew import hot_keys, spread
-from kithlex.settings import HOT_KEY_ROWS, LONG_LIST_SIZE, MAX_HOT_KEYS, SHUFFLE_PARTITIONS
+from kithlex.operators.skew import HotKeys, hot_keys, salted_join, spread
+from kithlex.settings import HOT_KEY_ROWS, LONG_LIST_SIZE, SHUFFLE_PARTITIONS
 
 PAIR = ["user_id", "candidate_id"]
 
@@ -79,10 +79,10 @@ def marking_stripes(sets: DataFrame, flagged: DataFrame | None) -> DataFrame:
     return listed.union(pairs.select(*stripe("user_id", F.array("candidate_id"), marks=FLAGGED)))
 
 
-def busiest_users(sets: DataFrame, workload: Workload, flagged: DataFrame | None = None) -> list[int]:
+def busiest_users(sets: DataFrame, workload: Workload, flagged: DataFrame | None = None) -> HotKeys | None:
     """The users whose stripes hold too many ids for one task."""
     if flagged is None and workload.entries <= HOT_KEY_ROWS.of(sets):
-        return []
+        return None
     receivers = F.explode(F.array_append("friends", F.col("user_id")))
     loads = sets.select(receivers.alias("user_id"), F.size("friends").alias("load"))
     if flagged is not None:
@@ -124,7 +124,7 @@ def _opened_for_top(stripes: DataFrame, k: int) -> DataFrame:
 
 def tally(
     stripes: DataFrame,
-    busiest: Sequence[int],
+    busiest: HotKeys | None,
     users: DataFrame | None = None,
     *,
     list_weight: ListWeight | None = None,
@@ -142,25 +142,15 @@ def tally(
         stripes = stripes.withColumn("weight", F.when(size > 1, F.col("copies") * list_weight(size)).otherwise(0.0))
         totals.append(F.sum("weight").alias("weight"))
 
-    is_busy = F.col("user_id").isin(*busiest)
-    busy, ordinary = stripes.where(is_busy), stripes.where(~is_busy)
     if users is not None:
-        wanted = users.select("user_id")
-        # No more rows than there are busy users.
-        busy = busy.join(F.broadcast(wanted.where(is_busy).distinct()), "user_id", "left_semi")
-        ordinary = ordinary.join(wanted, "user_id", "left_semi")
-    ordinary = ordinary.repartition("user_id")
-
-    parts = [_opened(busy)] if busiest else []
-    if top is None:
-        parts.append(_opened(ordinary))
-    elif len(busiest) < MAX_HOT_KEYS.of(stripes):
-        parts.append(_opened_for_top(ordinary, top))
-    else:
-        # There may be more heavy users than the busiest, and their ids must not be pooled either.
-        load = F.sum(F.size("friends")).over(Window.partitionBy("user_id"))
-        sized = ordinary.withColumn("heavy", load > HOT_KEY_ROWS.of(stripes))
-        parts += [_opened(sized.where("heavy")), _opened_for_top(sized.where(~F.col("heavy")), top)]
+        stripes = salted_join(stripes, users.select("user_id"), "user_id", busiest, "left_semi")
+    parts = []
+    if busiest:
+        labelled, is_busy = busiest.attach(stripes, "user_id", "salts"), F.col("salts").isNotNull()
+        parts.append(_opened(labelled.where(is_busy)))
+        stripes = labelled.where(~is_busy).drop("salts")
+    ordinary = stripes.repartition("user_id")
+    parts.append(_opened(ordinary) if top is None else _opened_for_top(ordinary, top))
 
     others = F.col("user_id") != F.col("candidate_id")
     return reduce(DataFrame.union, (part.where(others).groupBy(*PAIR).agg(*totals) for part in parts))

@@ -1,7 +1,5 @@
 """Groups of users with many friendships among them."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,8 +7,8 @@ from kithlex.operators.friends.lists import EDGE
 from kithlex.operators.graph.components import merge_groups, name_groups
 from kithlex.operators.graph.network import ROW_BYTES, Network, relabel, repeat, routing
 from kithlex.operators.graph.triangles import rate_ties
-from kithlex.operators.skew import frequent_keys, salted_join, with_group_size
-from kithlex.sources.scratch import checkpoint, materialize, materialize_measuring
+from kithlex.operators.skew import HotKeys, frequent_keys, salted_join, with_group_size
+from kithlex.sources.scratch import LoopStates, materialize, materialize_measuring
 
 # If all moved at once, two neighbours could swap groups for ever. One in this many sits out each sweep.
 _RESTING_ONE_IN = 4
@@ -38,7 +36,7 @@ def propagate_labels(network: Network, steps: int = 10) -> DataFrame:
     return with_group_size(labels, "community_id", "community_size").select(*labels.columns, "community_size")
 
 
-def _regroup(links: DataFrame, nodes: DataFrame, node_count: int, total_volume: int, hubs: Sequence[int]) -> DataFrame:
+def _regroup(links: DataFrame, nodes: DataFrame, node_count: int, total_volume: int, hubs: HotKeys | None) -> DataFrame:
     """``(user_id, group_id)`` after a few sweeps in which nodes move to the group that gains most by it.
 
     A node's ``volume`` is the number of friendship ends in it, and every node has a link to itself.
@@ -49,14 +47,14 @@ def _regroup(links: DataFrame, nodes: DataFrame, node_count: int, total_volume:
     loss = volume / total_volume * others_volume - F.col("pull")
     best_group = F.min(F.struct(loss, "group_id")).getField("group_id").alias("group_id")
 
-    state = nodes.withColumn("group_id", F.col("user_id"))
+    states, state = LoopStates(), nodes.withColumn("group_id", F.col("user_id"))
     with_receiver_volume = salted_join(links, nodes.toDF("friend_id", "volume"), "friend_id", hubs)
     with routing(with_receiver_volume, hubs, node_count * ROW_BYTES) as send:
         for sweep in range(_SWEEPS_PER_LEVEL):
             volumes = state.groupBy("group_id").agg(F.sum(volume).alias("group_volume"))
             crowded = frequent_keys(state, "group_id", node_count)
             may_move = F.xxhash64("user_id", F.lit(sweep), F.lit(node_count)) % _RESTING_ONE_IN != 0
-            state = checkpoint(
+            state, _ = states.checkpoint(
                 send(salted_join(state.drop("volume"), volumes, "group_id", crowded))
                 .groupBy("user_id", "volume", "group_id", "group_volume")
                 .agg(*offer)

@@ -1,6 +1,5 @@
 """The separate islands of the graph."""
 
-from collections.abc import Sequence
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -8,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kithlex.operators.friends.lists import EDGE
 from kithlex.operators.graph.network import Network, relabel
-from kithlex.operators.skew import frequent_keys, salted_join, with_group_size
+from kithlex.operators.skew import HotKeys, frequent_keys, salted_join, with_group_size
 from kithlex.sources.scratch import materialize, materialize_counting
 
 _RADIUS = 3
@@ -32,7 +31,7 @@ def name_groups(network: Network, members: DataFrame, kind: str) -> DataFrame:
     return sized.select("user_id", f"{kind}_id", f"{kind}_size")
 
 
-def _nearby_leaders(edges: DataFrame, hubs: Sequence[int], seed: int) -> DataFrame:
+def _nearby_leaders(edges: DataFrame, hubs: HotKeys | None, seed: int) -> DataFrame:
     """``(user_id, group_id)``: for each user with an edge, the one with the least hash within ``_RADIUS`` hops."""
     both_ends = F.explode(F.array(*EDGE))
     leader = F.min_by("group_id", F.xxhash64("group_id", F.lit(seed))).alias("group_id")

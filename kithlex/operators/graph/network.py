@@ -4,7 +4,7 @@ Users are all owners and entries of the friend lists. Two different users are fr
 other.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithlex.operators.friends.lists import EDGE, entries
-from kithlex.operators.skew import SALT, fits_broadcast, hot_keys, salted, salted_join
+from kithlex.operators.skew import SALT, HotKeys, copy_to_salts, fits_broadcast, hot_keys, salted_join, split_by_salt
 from kithlex.settings import HOT_KEY_ROWS, SHUFFLE_PARTITIONS
-from kithlex.sources.scratch import checkpoint, materialize, materialize_measuring
+from kithlex.sources.scratch import LoopStates, materialize, materialize_measuring
 
 Send = Callable[[DataFrame], DataFrame]
 
@@ -35,7 +35,7 @@ class Network:
     """``(user_id, friend_count)`` for all users, counting the edges that start at them."""
     user_count: int
     edge_count: int
-    hubs: list[int]
+    hubs: HotKeys | None
     """The users with too many edges for one task."""
 
     @classmethod
@@ -53,7 +53,7 @@ class Network:
             edges=F.zeroifnull(F.sum("friend_count")),
             any_hub=F.bool_or(F.col("friend_count") > HOT_KEY_ROWS.of(lists)),
         )
-        hubs = hot_keys(users, "user_id", "friend_count") if found["any_hub"] else []
+        hubs = hot_keys(users, "user_id", "friend_count") if found["any_hub"] else None
         return cls(edges, users, found["users"], found["edges"], hubs)
 
     def loops(self) -> DataFrame:
@@ -71,7 +71,7 @@ class Network:
 
 
 @contextmanager
-def routing(links: DataFrame, hubs: Sequence, state_bytes: int) -> Iterator[Send]:
+def routing(links: DataFrame, hubs: HotKeys | None, state_bytes: int) -> Iterator[Send]:
     """Yield a function that hands each row of a table keyed by ``user_id`` to everyone that user links to.
 
     In its result ``user_id`` is the receiver and ``sender_id`` the sender; other columns of the link come
@@ -79,13 +79,13 @@ def routing(links: DataFrame, hubs: Sequence, state_bytes: int) -> Iterator[Send
 
     ``state_bytes`` bounds the size of the tables sent. Within the session's broadcast limit they are broadcast
     to links grouped by receiver, and a step needs no shuffle. Beyond it the links are sorted by sender and merged
-    with the table, those of ``hubs`` being spread over all partitions.
+    with the table, those of ``hubs`` being spread over many partitions.
     """
     is_small = fits_broadcast(links, state_bytes)
     if is_small:
         keys = ["friend_id"]
     elif hubs:
-        keys, links = ["user_id", SALT], salted(links, "user_id", split=hubs)
+        keys, links = ["user_id", SALT], split_by_salt(links, "user_id", hubs)
     else:
         keys = ["user_id"]
     partitions = links.sparkSession.sparkContext.defaultParallelism if is_small else SHUFFLE_PARTITIONS.of(links)
@@ -95,7 +95,7 @@ def routing(links: DataFrame, hubs: Sequence, state_bytes: int) -> Iterator[Send
         if is_small:
             messages = placed.join(F.broadcast(values), "user_id")
         else:
-            values = salted(values, "user_id", copied=hubs) if hubs else values
+            values = copy_to_salts(values, "user_id", hubs) if hubs else values
             messages = placed.join(values.hint("merge"), keys).drop(SALT)
         return messages.withColumnsRenamed({"user_id": "sender_id", "friend_id": "user_id"})
 
@@ -107,14 +107,15 @@ def routing(links: DataFrame, hubs: Sequence, state_bytes: int) -> Iterator[Send
 
 def repeat(step: Callable[[DataFrame], DataFrame], state: DataFrame, times: int) -> DataFrame:
     """Apply a step that reads its state once, saving the state every few steps and at the end."""
+    states = LoopStates()
     for done in range(1, times + 1):
         state = step(state)
         if done % STEPS_PER_CHECKPOINT == 0 or done == times:
-            state = checkpoint(state)
+            state, _ = states.checkpoint(state)
     return state
 
 
-def relabel(edges: DataFrame, groups: DataFrame, hubs: Sequence[int]) -> DataFrame:
+def relabel(edges: DataFrame, groups: DataFrame, hubs: HotKeys | None) -> DataFrame:
     """The edges with both ends replaced by their ``group_id`` in ``(user_id, group_id)``."""
     # The ids stay until both joins are done, since they are what tells a hub's rows apart for salting.
     for end in EDGE:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kithlex.operators.graph.network import Network
 from kithlex.operators.skew import salted_join
-from kithlex.sources.scratch import checkpoint_measuring
+from kithlex.sources.scratch import LoopStates
 
 # 2^10 registers give a standard error of about 3%.
 SKETCH_BITS = 10
@@ -38,10 +38,10 @@ def distance_profile(network: Network, max_hops: int = 8, bits: int = SKETCH_BIT
     """``(hops, pair_estimate, user_count)``: the ordered pairs of users at most that many hops apart."""
     links = network.edges.union(network.loops())
     every_pair = network.user_count * (network.user_count - 1)
-    sketches, pairs = _circles(links, bits), [network.edge_count]
+    states, sketches, pairs = LoopStates(), _circles(links, bits), [network.edge_count]
     with network.routing(links, 1 << bits) as send:
         while len(pairs) < max_hops:
-            sketches, found = checkpoint_measuring(
+            sketches, found = states.checkpoint(
                 send(sketches.select("user_id", "sketch"))
                 .groupBy("user_id")
                 .agg(F.hll_union_agg("sketch").alias("sketch"))

@@ -7,7 +7,7 @@ from kithlex.functions.vectors import one_hot, sum_vectors, vector_bytes
 from kithlex.operators.graph.network import Network, repeat
 from kithlex.operators.ranking import number_rows, top_k
 from kithlex.operators.skew import salted_join
-from kithlex.sources.scratch import checkpoint_measuring, materialize_counting
+from kithlex.sources.scratch import LoopStates, materialize_counting
 
 DAMPING = 0.85
 
@@ -23,11 +23,11 @@ def page_rank(network: Network, steps: int = 20, damping: float = DAMPING) -> Da
     """
     links = network.even_shares().union(network.loops().withColumn("share", F.lit(0.0)))
     received = (damping * F.sum(F.col("score") * F.col("share"))).alias("received")
-    users = max(network.user_count, 1)
+    users, states = max(network.user_count, 1), LoopStates()
     scores = network.users.select("user_id", F.lit(1 / users).alias("score"))
     with network.routing(links) as send:
         for _ in range(steps):
-            arrived, found = checkpoint_measuring(
+            arrived, found = states.checkpoint(
                 send(scores).groupBy("user_id").agg(received), total=F.zeroifnull(F.sum("received"))
             )
             scores = arrived.select("user_id", (F.col("received") + (1 - found["total"]) / users).alias("score"))

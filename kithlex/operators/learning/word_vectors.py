@@ -13,13 +13,13 @@ from kithlex.functions.vectors import random_vector, sum_vectors, unit_length, v
 from kithlex.operators.graph.network import ROW_BYTES, routing
 from kithlex.operators.learning.neighbours import best_matches
 from kithlex.operators.ranking import top_k
-from kithlex.operators.skew import materialize_sizes, salted_join
+from kithlex.operators.skew import HotKeys, materialize_sizes, salted_join
 from kithlex.operators.words.association import co_occurrences
 from kithlex.operators.words.counts import count_words
-from kithlex.sources.scratch import checkpoint, materialize_counting, materialize_measuring
+from kithlex.sources.scratch import LoopStates, materialize_counting, materialize_measuring
 
 
-def _association_matrix(lines: DataFrame, words: DataFrame) -> tuple[DataFrame, list[str]]:
+def _association_matrix(lines: DataFrame, words: DataFrame) -> tuple[DataFrame, HotKeys | None]:
     """``(word, related_word, weight)`` among ``words``, and the words with very many partners."""
     pairs, found = materialize_measuring(co_occurrences(lines), total=F.sum("pair_count"))
     per_word = pairs.groupBy("word").agg(F.sum("pair_count").alias("mass"), F.count("*").alias("partners"))
@@ -60,10 +60,11 @@ def embed_words(lines: DataFrame, min_count: int = 10, size: int = 32, steps: in
     # Every word is its own faint neighbour, so one without partners still keeps a vector.
     links = matrix.union(words.select("word", "word", F.lit(1e-3))).toDF("user_id", "friend_id", "weight")
     vectors = words.select("word", random_vector(F.col("word"), size)).toDF("user_id", "vector")
+    states = LoopStates()
     with routing(links, hot, found["word_bytes"] + found["words"] * (ROW_BYTES + vector_bytes(size))) as send:
         for step in range(steps):
             basis = _orthonormal(vectors, size) if step else vectors
-            vectors = checkpoint(send(basis).groupBy("user_id").agg(sum_vectors("vector", size, "weight")))
+            vectors, _ = states.checkpoint(send(basis).groupBy("user_id").agg(sum_vectors("vector", size, "weight")))
     return words.join(vectors.select("user_id", unit_length("vector")).toDF("word", "embedding"), "word")
 
 

@@ -1,11 +1,12 @@
 """Keeping tasks even when a few keys hold most of the rows."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithlex.settings import HOT_KEY_ROWS, MAX_HOT_KEYS, SHUFFLE_PARTITIONS
+from kithlex.settings import HOT_KEY_ROWS, SHUFFLE_PARTITIONS
 from kithlex.sources.scratch import materialize_measuring
 
 SALT = "_salt"
@@ -13,8 +14,14 @@ SALT = "_salt"
 # Spark does not cut files into splits smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 
+# Salts land on partitions by chance, so a hot key takes several for each task's worth of its rows.
+_SALTS_PER_TASK = 4
 
-def spread(frame: DataFrame) -> DataFrame:
+# A table of hot keys is broadcast up to this size, which is some millions of keys, and joined by a shuffle beyond.
+_HOT_KEY_BROADCAST_BYTES = 256 << 20
+
+
+def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Deal out an input too small to occupy every core, ahead of a step that multiplies its rows.
 
     Larger inputs are returned as they are, without a shuffle.
@@ -22,7 +29,7 @@ def spread(frame: DataFrame) -> DataFrame:
     cores = frame.sparkSession.sparkContext.defaultParallelism
     size = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     is_narrow = size < cores * _SMALLEST_SPLIT_BYTES and len(frame.inputFiles()) < cores
-    return frame.repartition(cores) if is_narrow else frame
+    return frame.repartition(cores, *keys) if is_narrow else frame
 
 
 def partitions_for(frame: DataFrame, row_count: int) -> int:
@@ -36,59 +43,85 @@ def fits_broadcast(frame: DataFrame, size_bytes: int) -> bool:
     return size_bytes <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def hot_keys(sizes: DataFrame, key: str, size: str) -> list:
-    """The keys that are too heavy for one task, from a table with each key's number of rows.
+@dataclass(frozen=True)
+class HotKeys:
+    """All keys that are too heavy for one task, each with a number of salts in proportion to its rows."""
+
+    table: DataFrame
+    """``(key, salts)``."""
+    size_bytes: int
+
+    def attach(self, rows: DataFrame, key: str, salts: str) -> DataFrame:
+        """Add the column ``salts``, which is null where ``key`` is not hot."""
+        named = self.table.toDF(key, salts)
+        fits = self.size_bytes <= _HOT_KEY_BROADCAST_BYTES
+        return rows.join(F.broadcast(named) if fits else named, key, "left").select(*rows.columns, salts)
 
-    At most ``MAX_HOT_KEYS`` are returned, the heaviest first, so no other key holds a notable share.
-    """
-    heavy = sizes.where(F.col(size) > HOT_KEY_ROWS.of(sizes)).orderBy(F.desc(size), key)
-    return [row[key] for row in heavy.select(key).take(MAX_HOT_KEYS.of(sizes))]
 
+def hot_keys(sizes: DataFrame, key: str, size: str) -> HotKeys | None:
+    """The hot keys, if there are any, from a table with each key's number of rows."""
+    limit = HOT_KEY_ROWS.of(sizes)
+    salts = F.least(F.ceil(F.col(size) / limit * _SALTS_PER_TASK), F.lit(SHUFFLE_PARTITIONS.of(sizes))).cast("int")
+    table, found = materialize_measuring(
+        sizes.where(F.col(size) > limit).select(F.col(key).alias("key"), salts.alias("salts")),
+        size=F.sum(F.octet_length(F.col("key").cast("string")) + 32),
+    )
+    return HotKeys(table, found["size"]) if found["size"] else None
 
-def materialize_sizes(sizes: DataFrame, key: str, size: str) -> tuple[DataFrame, list]:
+
+def either_hot(first: HotKeys | None, second: HotKeys | None) -> HotKeys | None:
+    """The keys that are hot in one of two tables."""
+    if not (first and second):
+        return first or second
+    table = first.table.union(second.table).groupBy("key").agg(F.max("salts").alias("salts"))
+    return HotKeys(table, first.size_bytes + second.size_bytes)
+
+
+def materialize_sizes(sizes: DataFrame, key: str, size: str) -> tuple[DataFrame, HotKeys | None]:
     """Write a table with each key's number of rows, and return it with its :func:`hot_keys`."""
     table, measures = materialize_measuring(sizes, largest=F.max(size))
     any_hot = (measures["largest"] or 0) > HOT_KEY_ROWS.of(sizes)
-    return table, hot_keys(table, key, size) if any_hot else []
+    return table, hot_keys(table, key, size) if any_hot else None
+
+
+def split_by_salt(rows: DataFrame, key: str, hot: HotKeys, salt: str = SALT) -> DataFrame:
+    """Give each row of a hot key one of that key's salts, and all other rows salt 0."""
+    return hot.attach(rows, key, salt).withColumn(salt, F.zeroifnull(F.pmod(F.hash(*rows.columns), salt)))
 
 
-def salted(frame: DataFrame, key: str, *, split: Sequence = (), copied: Sequence = ()) -> DataFrame:
-    """Add the column ``SALT``: rows of ``split`` keys take one salt each, rows of ``copied`` keys all."""
-    salts = SHUFFLE_PARTITIONS.of(frame)
-    salt = F.when(F.col(key).isin(*split), F.pmod(F.hash(*frame.columns), F.lit(salts))).otherwise(0)
-    if copied:
-        every_salt = F.sequence(F.lit(0), F.lit(salts - 1))
-        salt = F.explode(F.when(F.col(key).isin(*copied), every_salt).otherwise(F.array(salt)))
-    return frame.withColumn(SALT, salt)
+def copy_to_salts(rows: DataFrame, key: str, hot: HotKeys, salt: str = SALT) -> DataFrame:
+    """Repeat each row of a hot key for all of that key's salts, and give all other rows salt 0."""
+    return hot.attach(rows, key, salt).withColumn(salt, F.explode(F.sequence(F.lit(0), F.zeroifnull(F.col(salt) - 1))))
 
 
 def salted_join(
     left: DataFrame,
     right: DataFrame,
     on: str | Sequence[str],
-    hot: Sequence,
+    hot: HotKeys | None,
     how: str = "inner",
-    hot_right: Sequence = (),
+    hot_right: HotKeys | None = None,
 ) -> DataFrame:
-    """An equi-join in which the left rows of each ``hot`` value of the first key are divided among all tasks.
+    """An equi-join in which the left rows of each ``hot`` value of the first key are divided among many tasks.
 
-    An inner join may also name values that are hot on the right.
+    An inner join may also name values that are hot on the right. One that is hot on both sides is divided on both.
     """
     if hot_right and how != "inner":
         raise ValueError("only an inner join can divide the rows of its right side")
-    keys = [on] if isinstance(on, str) else list(on)
-    hot_right = [value for value in hot_right if value not in hot]
-    if not hot and not hot_right:
-        return left.join(right, keys, how)
-    left = salted(left, keys[0], split=hot, copied=hot_right)
-    right = salted(right, keys[0], split=hot_right, copied=hot)
-    return left.join(right, [*keys, SALT], how).drop(SALT)
+    keys, salts = [on] if isinstance(on, str) else list(on), []
+    if hot:
+        salts.append(SALT)
+        left, right = split_by_salt(left, keys[0], hot), copy_to_salts(right, keys[0], hot)
+    if hot_right:
+        salts.append(salt := f"{SALT}_right")
+        left, right = copy_to_salts(left, keys[0], hot_right, salt), split_by_salt(right, keys[0], hot_right, salt)
+    return left.join(right, keys + salts, how).drop(*salts)
 
 
-def frequent_keys(rows: DataFrame, key: str, row_count: int | None = None) -> list:
+def frequent_keys(rows: DataFrame, key: str, row_count: int | None = None) -> HotKeys | None:
     """The :func:`hot_keys` of a table that is cheap to read once more. A small ``row_count`` spares that."""
     if row_count is not None and row_count <= HOT_KEY_ROWS.of(rows):
-        return []
+        return None
     return hot_keys(rows.groupBy(key).count(), key, "count")
 
 

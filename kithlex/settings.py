@@ -23,12 +23,15 @@ class Setting:
 # A key with more rows than this is spread over many tasks.
 HOT_KEY_ROWS = Setting("spark.kithlex.hotKeyRows", 500_000)
 
-# How many of the heaviest keys or longest lists get special treatment. The rest are small beside them.
-MAX_HOT_KEYS = Setting("spark.kithlex.maxHotKeys", 1_000)
-
 # A friend list with more ids than this is never paired up by a single task.
 LONG_LIST_SIZE = Setting("spark.kithlex.longListSize", 2_000)
 
+# How many pairs can be counted in the time it takes to compare one member of a hub with one profile.
+PROFILE_COST = Setting("spark.kithlex.profileCost", 30)
+
+# A stored table is divided by key into buckets of about this many rows, of which a batch reads those it touches.
+BUCKET_ROWS = Setting("spark.kithlex.bucketRows", 500_000)
+
 # Long ordered runs, such as the lines of one file, are handled in blocks of this many rows.
 BLOCK_ROWS = Setting("spark.kithlex.blockRows", 20_000)
 

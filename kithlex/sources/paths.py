@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -10,6 +11,11 @@ SUCCESS_MARKER = "_SUCCESS"
 HIDDEN_PREFIXES = ("_", ".")
 
 
+def literal(path: str) -> str:
+    """The glob that stands for exactly this path. Spark's readers take globs, while its writers take paths."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+
+
 class SharedPath:
     """A fully qualified path, with the few folder operations that Spark's readers and writers lack."""
 
@@ -43,7 +49,8 @@ class SharedPath:
         return (self / SUCCESS_MARKER).exists()
 
     def mark_complete(self) -> None:
-        (self / SUCCESS_MARKER).write_text("")
+        if not self.is_complete():
+            (self / SUCCESS_MARKER).write_text("")
 
     def contains(self, other: SharedPath) -> bool:
         """Whether ``other`` is this path or lies below it."""
@@ -54,11 +61,6 @@ class SharedPath:
         found = self._fs.globStatus(self._path) or []
         return [SharedPath(self._spark, status.getPath().toString()) for status in found]
 
-    def last_match(self) -> SharedPath | None:
-        """The last of :meth:`matches` in name order, without fetching the others."""
-        found = self._fs.globStatus(self._path)
-        return SharedPath(self._spark, found[len(found) - 1].getPath().toString()) if found else None
-
     def child_names(self) -> list[str]:
         """The sorted names of the visible entries of this folder; none if it does not exist."""
         found = self._fs.listStatus(self._path) if self.exists() else []
@@ -72,6 +74,10 @@ class SharedPath:
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 
+    def remove(self) -> None:
+        """Delete this folder. It is meant only for intermediate data that the caller has itself just written."""
+        self._fs.delete(self._path, True)
+
     def write_bytes(self, content: bytes) -> None:
         """Create a small file, which must not exist."""
         stream = self._fs.create(self._path, False)

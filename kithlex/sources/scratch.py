@@ -2,6 +2,7 @@
 
 A written table cuts lineage, survives the loss of any executor and tells the planner its true size.
 Results are lazy and read these tables, so they are left for the folder's retention policy to expire.
+Only the superseded states of a loop are removed at once.
 """
 
 import re
@@ -13,6 +14,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from kithlex.sources.paths import SharedPath, literal
+
 Measured = tuple[DataFrame, dict[str, Any]]
 
 
@@ -37,7 +40,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return it as read from there."""
     frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(literal(path))
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -77,3 +80,31 @@ def checkpoint_counting(frame: DataFrame) -> tuple[DataFrame, int]:
     """Like :func:`checkpoint`, also returning the number of rows."""
     state, measures = checkpoint_measuring(frame, rows=F.count("*"))
     return state, measures["rows"]
+
+
+class LoopStates:
+    """Saves the successive states of a loop, and removes the files of each once the next is safe.
+
+    A state must not be read after a later one has been saved.
+    """
+
+    def __init__(self) -> None:
+        self._latest: SharedPath | None = None
+
+    def checkpoint(self, frame: DataFrame, **aggregates: Column) -> Measured:
+        """Save a state as :func:`checkpoint_measuring` does."""
+        state, found = checkpoint_measuring(frame, **aggregates) if aggregates else (checkpoint(frame), {})
+        self._supersede(frame.sparkSession, state._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+        return state, found
+
+    def materialize(self, frame: DataFrame, **aggregates: Column) -> Measured:
+        """Save a state as :func:`materialize_measuring` does."""
+        path = scratch_path(frame.sparkSession, "state")
+        measured = _measuring(lambda observed: write_table(observed, path), frame, aggregates)
+        self._supersede(frame.sparkSession, path)
+        return measured
+
+    def _supersede(self, spark: SparkSession, path: str) -> None:
+        if self._latest is not None:
+            self._latest.remove()
+        self._latest = SharedPath(spark, path)

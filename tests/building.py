@@ -16,6 +16,7 @@ from kithlex.sources.tables import SCHEMAS
 START = datetime(2025, 3, 1, tzinfo=timezone.utc)
 LARGEST_ID = 2**63 - 1
 MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+LONG_NAME = "\N{HIRAGANA LETTER A}" * 67
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -81,7 +82,13 @@ def configured(spark: SparkSession, values: dict[str, object]) -> Iterator[None]
 
 def low_thresholds(spark: SparkSession) -> AbstractContextManager[None]:
     """Make small inputs take the paths meant for hot keys, long lists, long files and large tables."""
-    low = {settings.HOT_KEY_ROWS: 6, settings.MAX_HOT_KEYS: 5, settings.LONG_LIST_SIZE: 8, settings.BLOCK_ROWS: 3}
+    low = {
+        settings.HOT_KEY_ROWS: 6,
+        settings.LONG_LIST_SIZE: 8,
+        settings.PROFILE_COST: 1,
+        settings.BUCKET_ROWS: 100,
+        settings.BLOCK_ROWS: 3,
+    }
     no_broadcast = {"spark.sql.autoBroadcastJoinThreshold": -1}
     return configured(spark, no_broadcast | {setting.key: value for setting, value in low.items()})
 
@@ -133,6 +140,10 @@ def odd_events(seed: int) -> list[tuple]:
         time = START + timedelta(days=rng.randrange(3), minutes=30 * rng.randrange(8), microseconds=rng.randrange(2))
         events.append((event_id, user, friend, rng.choice(kinds), time, START + timedelta(days=rng.randrange(5))))
     events += [(1000 + friend, 905, friend, "remove", START, START) for friend in (906, 907)]
+    for user, excess in ((960, timedelta(0)), (962, timedelta(microseconds=1))):
+        adds = [(user, user + 1, timedelta(0)), (user, 0, timedelta(minutes=30) + excess)]
+        for number, (adder, friend, delay) in enumerate([*adds, (user + 1, user, timedelta(hours=24) + excess)]):
+            events.append((10 * user + number, adder, friend, "add", START + delay, START))
     events += rng.choices(events, k=40)
     rng.shuffle(events)
     return events
@@ -143,6 +154,7 @@ def write_odd_tables(folder: Path) -> None:
     files = [("big", "one", 70), ("big", "two", 9), ("a/b =%+\xe9", "one", 12), ("", "one", 5), ("007", "x", 3)]
     lines = [(corpus, name, 2 * n + n % 2, odd_line(rng)) for corpus, name, size in files for n in range(1, size)]
     lines += [("blank", "one", 1, " "), ("null", "one", 1, None), ("_marked", "one", 1, MARK + "only")]
+    lines += [(LONG_NAME, "one", 1, "aab aab aab ab ab aaab ba abb abb abb abb aac")]
     adjacency = [f"{user}\t{','.join(map(str, ids))}" for user, ids in odd_lists(1) if ids is not None]
     adjacency += [None, "", "\t", "user\tfriends", "+5\t007,-2,,\t", "5\t1,2\tx", "5\t1, 2", f"5\t{2**63}", "5", "5\t,"]
     counts = ["a\t1", "a\t1", "a\t01", "(a,2)", "(,3)", "\t4", "(a,b,5)", "((x),6)", "t\tb\t7", "(t\tb,8)", "(a,\t9"]
@@ -157,7 +169,7 @@ def write_odd_tables(folder: Path) -> None:
             for n, source in enumerate(["x", "y", None] * 4)
         ]
         + [(99, None, "x")],
-        "count_lines": [(run, line) for run in ("r1", "r 2", "") for line in counts if rng.random() < 0.9],
+        "count_lines": [(run, line) for run in ("r1", "r 2", "", LONG_NAME) for line in counts if rng.random() < 0.9],
         "word_lists": [("stop", word) for word in ("A", "b", "b", None, "--", "CAF\xc9.")]
         + [("watch", word) for word in ("a", "a", "Z", None, "absent")],
         "adjacency_text": [(f"part-{n % 2}", n + 1, line) for n, line in enumerate(adjacency)],
@@ -166,7 +178,8 @@ def write_odd_tables(folder: Path) -> None:
         "suggestion_log": [
             (n, rng.choice([7, 999, *range(20)]), rng.choice([7] * 9 + [*range(20)]), START, rng.choice(outcomes))
             for n in range(200)
-        ],
+        ]
+        + [(~n, 1, 2, START + timedelta(days=1, minutes=30 * (n % 5), microseconds=n % 2), None) for n in range(30)],
         "watched_users": [(user,) for user in (7, 7, None, -1, 900, 904, 906, 999, LARGEST_ID)],
     }
     for name, rows in tables.items():

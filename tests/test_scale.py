@@ -5,9 +5,10 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from kithlex.operators import skew
 from kithlex.operators.friends.recommend import top_candidates
 from kithlex.operators.ranking import RANGE, in_ranges, running_totals
-from kithlex.operators.skew import frequent_keys, salted_join, spread
+from kithlex.operators.skew import SALT, frequent_keys, salted_join, split_by_salt, spread
 from kithlex.operators.words.counts import count_words
 from kithlex.operators.words.positions import postings
 from kithlex.settings import HOT_KEY_ROWS
@@ -43,18 +44,30 @@ def largest_share(frame, part):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_keeps_the_result_of_a_join(spark, skewed, how):
     names = spark.range(0, 1_000, 2).select(F.col("id").alias("key"), F.hex("id").alias("name"))
-    assert rows(salted_join(skewed, names, "key", [0, 1], how)) == rows(skewed.join(names, "key", how))
+    hot = frequent_keys(skewed.union(skewed.withColumn("key", F.lit(1))), "key")
+    assert rows(salted_join(skewed, names, "key", hot, how)) == rows(skewed.join(names, "key", how))
 
 
 def test_a_hot_key_is_shared_among_tasks_on_either_side(spark, skewed):
     keys, hot = spark.range(1_000).toDF("key"), frequent_keys(skewed, "key")
-    assert hot == [0]
+    assert rows(hot.table) == [(0, 8)]
     assert largest_share(skewed.join(keys, "key"), F.spark_partition_id()) > 1 / 3
-    for joined in (salted_join(skewed, keys, "key", hot), salted_join(keys, skewed, "key", [], hot_right=hot)):
+    for joined in (salted_join(skewed, keys, "key", hot), salted_join(keys, skewed, "key", None, hot_right=hot)):
         assert joined.count() == 30_000
         assert largest_share(joined, F.spark_partition_id()) < 1 / 4
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_thousands_of_hot_keys_are_all_split(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(skew, "_HOT_KEY_BROADCAST_BYTES", broadcast_bytes)
+    crowded = spark.range(90_000).withColumn("key", F.col("id") % 3_000)
+    with configured(spark, {HOT_KEY_ROWS.key: 20}):
+        hot = frequent_keys(crowded, "key")
+    salts = split_by_salt(crowded, "key", hot).groupBy("key").agg(F.count_distinct(SALT).alias("salts"))
+    assert salts.where("salts > 2").count() == 3_000
+    assert salted_join(crowded, crowded.toDF("other", "key"), "key", hot, hot_right=hot).count() == 3_000 * 30 * 30
+
+
 def test_running_totals_carry_on_across_the_ranges_of_a_hot_group(skewed):
     assert largest_share(in_ranges(skewed, ["key", "id"]), RANGE) < 1 / 4
     totals = running_totals(skewed, ["key"], [F.desc("id")], total=F.col("id")).where("key = 0").select("id", "total")
