@@ -26,16 +26,12 @@ def merge_messages(messages: DataFrame, path: str, batch: str) -> None:
     store = TableStore(messages.sparkSession, path)
     if store.has_batch(batch):
         return
-    fresh = messages.select("message_id", "line").distinct()
+    fresh = materialize(messages.select("message_id", "line").distinct())
     if store.has_table("merged_messages"):
-        fresh = fresh.join(store.read("merged_messages"), "message_id", "left_anti")
-    fresh = materialize(fresh)
-    updated = (
-        count_words(fresh)
-        .withColumnRenamed("word_count", "gain")
-        .join(store.read("counts"), "word", "left")
-        .select("word", *((F.zeroifnull(c) + F.col("gain")).alias(c) for c in ("word_count", "added_count")))
-    )
+        fresh = materialize(fresh.join(store.read("merged_messages", near=fresh), "message_id", "left_anti"))
+    gains = materialize(count_words(fresh).withColumnRenamed("word_count", "gain"))
+    totals = ((F.zeroifnull(name) + F.col("gain")).alias(name) for name in ("word_count", "added_count"))
+    updated = gains.join(store.read("counts", near=gains), "word", "left").select("word", *totals)
     store.upsert("counts", updated, ["word"])
     store.append("merged_messages", fresh.select("message_id"))
     store.commit(batch)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kithlex.jobs.stored_graph import is_listed, merge_entries, rows_of_users, start_entries
+from kithlex.jobs.stored_graph import is_listed, merge_entries, start_entries
 from kithlex.operators.friends.events import add_sessions, confirmations, friend_adds, last_events
 from kithlex.operators.friends.lists import as_sets
 from kithlex.operators.friends.recommend import DEFAULT_K, joined_lists, served_users, top_candidates
@@ -20,15 +20,21 @@ from kithlex.streaming.runner import append_to_files, merge_into_store
 def keep_recommendations(lists: DataFrame, path: str, k: int = DEFAULT_K, every: str | None = None) -> StreamingQuery:
     """Keep the table ``recommendations`` while friend lists arrive.
 
-    The lists are stored, not their pairs. A batch recomputes the owners and members of its own lists and
-    writes those whose recommendations changed.
+    The lists are stored, not their pairs, and ``mentions`` tells which lists a user owns or is in. A batch
+    recomputes the owners and members of its own lists from those, and writes the recommendations that changed.
     """
 
     def merge(store: TableStore, rows: DataFrame) -> None:
-        affected = materialize(served_users(store.append("lists", rows)))
-        current = joined_lists(top_candidates(store.read("lists"), k, users=affected), affected)
-        if store.has_table("recommendations"):
-            current = current.join(store.read("recommendations"), current.columns, "left_anti")
+        # Lists that happen to share an id are fetched together, which does no harm.
+        relevant = store.append("lists", rows.select(F.xxhash64("user_id", "friends").alias("list_id"), "*"))
+        named = F.explode(F.array_append("friends", F.col("user_id"))).alias("user_id")
+        store.append("mentions", relevant.select(named, "list_id"))
+        affected, is_update = materialize(served_users(relevant)), store.has_table("recommendations")
+        if is_update:
+            relevant = materialize(store.look_up("lists", store.look_up("mentions", affected)))
+        current = joined_lists(top_candidates(relevant, k, users=affected), affected)
+        if is_update:
+            current = current.join(store.read("recommendations", near=affected), current.columns, "left_anti")
         store.upsert("recommendations", current, ["user_id"])
 
     return merge_into_store(as_sets(lists), path, merge, every)
@@ -49,7 +55,7 @@ def keep_friend_counts(
     def merge(store: TableStore, rows: DataFrame) -> None:
         friend_count = F.count_if(is_listed())
         counts = (
-            merge_entries(store, rows)
+            store.look_up("entries", merge_entries(store, rows))
             .groupBy("user_id")
             .agg(
                 friend_count.alias("friend_count"),
@@ -77,7 +83,7 @@ def keep_add_sessions(events: DataFrame, path: str, every: str | None = None) ->
     """
 
     def merge(store: TableStore, rows: DataFrame) -> None:
-        adds = rows_of_users(store, "adds", store.append("adds", rows))
+        adds = store.look_up("adds", store.append("adds", rows.select("user_id", "friend_id", "event_time")))
         store.upsert("sessions", add_sessions(adds), ["user_id"])
 
     return merge_into_store(friend_adds(events).dropDuplicates(["event_id"]), path, merge, every)

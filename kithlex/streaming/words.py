@@ -78,9 +78,12 @@ def keep_hourly_counts(
     )
 
 
-def _windows_using(slots: DataFrame) -> DataFrame:
-    """Each slot's row for the two windows it lies in (``shift`` up to 0) and the two that it precedes."""
-    start = F.unix_seconds("window_start") + F.col("shift") * int(TREND_SLOT.total_seconds())
+def _windows_using(slots: DataFrame, direction: int = 1) -> DataFrame:
+    """Each slot's row for the two windows it lies in (``shift`` up to 0) and the two that it precedes.
+
+    Direction -1 leads back from windows to their slots.
+    """
+    start = F.unix_seconds("window_start") + F.col("shift") * direction * int(TREND_SLOT.total_seconds())
     shifted = slots.withColumn("shift", F.explode(F.lit([-1, 0, 1, 2])))
     return shifted.withColumn("window_start", F.timestamp_seconds(start))
 
@@ -98,7 +101,7 @@ def keep_trending_words(messages: DataFrame, path: str, k: int = 10, every: str
         changed = store.upsert("slots", rows, ["window_start", "word"])
         stale = materialize(_windows_using(changed.select("window_start").distinct()).drop("shift").distinct())
         grown = (
-            _windows_using(store.read("slots"))
+            _windows_using(store.look_up("slots", _windows_using(stale, -1)))
             .join(stale, "window_start", "left_semi")
             .groupBy("window_start", "word")
             .agg(total(F.col("shift") <= 0).alias("word_count"), total(F.col("shift") > 0).alias("previous_count"))
@@ -121,7 +124,8 @@ def keep_new_words(messages: DataFrame, known_lines: DataFrame, path: str, every
         store.commit(FIRST_BATCH)
 
     def merge(store: TableStore, rows: DataFrame) -> None:
-        store.upsert("new_words", rows.join(store.read("vocabulary"), "word", "left_anti"), ["word"])
+        rows = materialize(rows)
+        store.upsert("new_words", rows.join(store.read("vocabulary", near=rows), "word", "left_anti"), ["word"])
 
     first = F.struct(F.col("sent_at").alias("first_sent_at"), F.col("message_id").alias("first_message_id"))
     seen = _timed_words(messages).groupBy("word").agg(F.count("*").alias("word_count"), F.min(first).alias("first"))
