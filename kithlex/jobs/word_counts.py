@@ -18,7 +18,7 @@ from kithlex.sources.results import (
     write_tuple_records,
 )
 from kithlex.sources.scratch import write_table
-from kithlex.sources.text import read_lines, read_named_inputs, write_named_outputs
+from kithlex.sources.text import read_lines, read_named_inputs, with_true_names, write_named_outputs
 
 
 def count_whitespace_words(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
@@ -50,19 +50,26 @@ def count_each_corpus(spark: SparkSession, input_root: str, output_root: str) ->
         counts = count_words(read_named_inputs(spark, input_root, pending), ["name"])
         records = counts.withColumn("line", tab_record(F.col("word"), F.col("word_count")))
         write_named_outputs(records, output_root, "word", pending)
-    written = read_named_inputs(spark, output_root, corpora)
+    written = with_true_names(read_named_inputs(spark, output_root, corpora), input_root)
     return written.select(F.col("name").alias("corpus"), *parse_count(F.col("line")))
 
 
 def sum_count_files(
-    spark: SparkSession, input_root: str, output_path: str, max_count: int = MAX_32_BIT_COUNT
+    spark: SparkSession,
+    input_root: str,
+    output_path: str,
+    max_count: int = MAX_32_BIT_COUNT,
+    unreadable: DataFrame | None = None,
 ) -> DataFrame:
     """Merge the count files of earlier runs, one folder for each, into the table ``<output>/counts``.
 
-    Lines in neither count form, or with a count outside 1 to ``max_count``, go to ``<output>/quarantine``.
+    Lines in neither count form, or with a count outside 1 to ``max_count``, go to ``<output>/quarantine``. So does
+    a null for each row of ``unreadable``, which gives the ``run_name`` of lines lost before they reached the files.
     """
     require_new(spark, output_path)
-    lines = read_named_inputs(spark, input_root).withColumnRenamed("name", "run_name")
-    checked = check_count_lines(lines, max_count)
-    write_table(checked.where(~F.col("valid")).select("run_name", "line"), f"{output_path}/quarantine")
-    return write_table(merge_runs(checked), f"{output_path}/counts")
+    checked = check_count_lines(read_named_inputs(spark, input_root), max_count)
+    invalid = with_true_names(checked.where("NOT valid").select("name", "line"), input_root).toDF("run_name", "line")
+    if unreadable is not None:
+        invalid = invalid.unionByName(unreadable.select("run_name"), allowMissingColumns=True)
+    write_table(invalid, f"{output_path}/quarantine")
+    return write_table(merge_runs(checked.withColumnRenamed("name", "run_name")), f"{output_path}/counts")

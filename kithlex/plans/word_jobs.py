@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from kithlex.functions.tokens import space_tokens
 from kithlex.jobs import stored_counts, word_counts
+from kithlex.operators.skew import spread
 from kithlex.operators.words.counts import count_words
 from kithlex.plans.inputs import text_lines
 from kithlex.plans.sql_views import CORPUS_COUNTS, COUNTS, FEED_WORDS, TOKENS_OF_LINE, WORDS
-from kithlex.sources.exports import arrival_batches, export_lines, export_named_lines, exported_name
+from kithlex.sources.exports import arrival_batches, export_lines, export_named_lines
 from kithlex.sources.results import write_tab_records, write_tuple_records
 from kithlex.sources.scratch import scratch_path
 from kithlex.sources.tables import read_table
@@ -37,9 +38,8 @@ SELECT word, count(*) AS word_count FROM (SELECT unnest({TOKENS_OF_LINE}) AS wor
 
 def word_count_by_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """A frequency table for each corpus, as read back from the job's folders."""
-    corpora = export_named_lines(read_table(spark, data_dir, "text_lines"), "corpus")
-    counts = word_counts.count_each_corpus(spark, corpora, scratch_path(spark, "counts"))
-    return counts.withColumn("corpus", exported_name(F.col("corpus")))
+    corpora = export_named_lines(spread(read_table(spark, data_dir, "text_lines"), "corpus"), "corpus")
+    return word_counts.count_each_corpus(spark, corpora, scratch_path(spark, "counts"))
 
 
 WORD_COUNT_BY_CORPUS_SQL = f"WITH {CORPUS_COUNTS} FROM counts"
@@ -47,8 +47,9 @@ WORD_COUNT_BY_CORPUS_SQL = f"WITH {CORPUS_COUNTS} FROM counts"
 
 def sum_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One frequency table from the count files of all earlier runs."""
-    runs = export_named_lines(read_table(spark, data_dir, "count_lines"), "run_name")
-    return word_counts.sum_count_files(spark, runs, scratch_path(spark, "counts"))
+    lines = read_table(spark, data_dir, "count_lines")
+    runs, output = export_named_lines(lines, "run_name"), scratch_path(spark, "counts")
+    return word_counts.sum_count_files(spark, runs, output, unreadable=lines.where(F.col("line").isNull()))
 
 
 SUM_COUNTS_SQL = r"""

@@ -2,11 +2,16 @@
 
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kithlex.sources.paths import SharedPath
 from kithlex.sources.scratch import scratch_path
-from kithlex.sources.text import write_lines, write_lines_by
+from kithlex.sources.text import NAME_TABLE, write_lines, write_lines_by
+
+# A name that any file system accepts, in any locale, and that readers do not take for a hidden one.
+_PLAIN_NAME = r"\A[A-Za-z0-9][A-Za-z0-9 ._-]{0,119}(?<![ .])\z"
+_DIGEST_MARK = "~"
 
 
 def export_lines(lines: DataFrame) -> str:
@@ -19,20 +24,19 @@ def export_lines(lines: DataFrame) -> str:
 def export_named_lines(lines: DataFrame, name: str) -> str:
     """Like :func:`export_lines`, with a folder for each value of the column ``name``.
 
-    :func:`exported_name` gives the value back from the folder's name.
+    A folder is named after its value. If that is too long or has unsafe characters, the folder gets its safe ones
+    and a digest, and the value is recorded in the ``NAME_TABLE``.
     """
     path = scratch_path(lines.sparkSession, "text")
-    # Any string, the empty one included, must make a valid folder name.
-    folder = F.concat(F.lit("x"), F.hex(name))
-    write_lines_by(lines.select(folder.alias("name"), "line"), path)
+    is_plain = F.col(name).rlike(_PLAIN_NAME)
+    digested = F.concat_ws(_DIGEST_MARK, F.left(F.regexp_replace(name, "[^A-Za-z0-9]", ""), F.lit(60)), F.sha1(name))
+    write_lines_by(lines.select(F.when(is_plain, F.col(name)).otherwise(digested).alias("name"), "line"), path)
+    if any(_DIGEST_MARK in folder for folder in SharedPath(lines.sparkSession, path).child_names()):
+        renamed = lines.select(name).distinct().where(~is_plain).select(digested, name).toDF("name", "true_name")
+        renamed.write.parquet(f"{path}/{NAME_TABLE}")
     return path
 
 
-def exported_name(folder: Column) -> Column:
-    """The value for which :func:`export_named_lines` made a folder."""
-    return F.unhex(F.substring_index(folder, "x", -1)).cast("string")
-
-
 def arrival_batches(rows: DataFrame, count: int) -> Iterator[tuple[str, DataFrame]]:
     """Divide all rows into ``count`` named batches, by equal spans of ``received_at``."""
     time = F.unix_micros("received_at")

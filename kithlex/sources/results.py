@@ -1,13 +1,12 @@
 """The text files in which jobs leave frequency tables and per-user id lists."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithlex.functions.records import parse_count, parse_id, tab_record, tuple_record
-from kithlex.sources.paths import SharedPath
+from kithlex.sources.paths import SharedPath, literal
 from kithlex.sources.text import read_lines, write_lines
 
 
@@ -22,14 +21,14 @@ def write_tuple_records(rows: DataFrame, key: str, value: str, path: str) -> Non
 
 
 def read_counts(spark: SparkSession, path: str) -> DataFrame:
-    """``(word, word_count)`` from count files of either form."""
-    return read_lines(spark, path).select(*parse_count(F.col("line")))
+    """``(word, word_count)`` from a folder of count files of either form."""
+    return read_lines(spark, literal(path)).select(*parse_count(F.col("line")))
 
 
 def read_id_lists(spark: SparkSession, path: str, value: str) -> DataFrame:
-    """``user_id`` and the comma-joined ids, named ``value``, from ``user<TAB>ids`` files."""
+    """``user_id`` and the comma-joined ids, named ``value``, from a folder of ``user<TAB>ids`` files."""
     user, ids = (F.split_part("line", F.lit("\t"), F.lit(field)) for field in (1, 2))
-    return read_lines(spark, path).select(parse_id(user).alias("user_id"), ids.alias(value))
+    return read_lines(spark, literal(path)).select(parse_id(user).alias("user_id"), ids.alias(value))
 
 
 def require_new(spark: SparkSession, path: str) -> None:
@@ -46,16 +45,17 @@ def require_apart(spark: SparkSession, input_path: str, output_path: str) -> Non
             raise ValueError(f"the output {output} overlaps the input {source}")
 
 
-@contextmanager
-def replacing(spark: SparkSession, path: str) -> Iterator[str]:
-    """Yield a path to write to, which takes the place of ``path`` once the block succeeds.
+def replace_output(spark: SparkSession, path: str, write: Callable[[str], None]) -> str | None:
+    """Have ``write`` fill a new folder, which takes the place of ``path`` once that has succeeded.
 
     Earlier output stays readable until then. It is never deleted, but kept beside the new output under
-    the hidden name ``_<name>.replaced-<id>``.
+    the hidden name ``_<name>.replaced-<id>``, which is returned.
     """
     target = SharedPath(spark, path)
     staging = target.hidden_sibling("staging")
-    yield str(staging)
-    if target.exists():
-        target.rename(target.hidden_sibling("replaced"))
+    write(str(staging))
+    kept = target.hidden_sibling("replaced") if target.exists() else None
+    if kept:
+        target.rename(kept)
     staging.rename(target)
+    return str(kept) if kept else None

@@ -4,16 +4,19 @@ LF, CR and CRLF each end a line. Files and folders whose names start with ``_``
 one byte order mark at the start of a file is dropped, and damaged bytes become U+FFFD.
 """
 
-import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kithlex.functions.tokens import BYTE_ORDER_MARK
-from kithlex.sources.paths import SharedPath
-from kithlex.sources.scratch import checkpoint
+from kithlex.sources.paths import SharedPath, literal
+from kithlex.sources.scratch import materialize
+
+# A root of named inputs may hold this table of ``(name, true_name)``, for names that no folder can have.
+NAME_TABLE = "_names/table"
 
 _FILE_URI = "_metadata.file_path"
 
@@ -36,29 +39,37 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return _scan(spark, [path], _unescaped(_FILE_URI).alias("file_path"))
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``(file_name, line_no, line)`` for every line of a file, folder or glob.
-
-    Lines are numbered within each split of a file and shifted by the length of the splits before it, so
-    a large file is still handled by many tasks.
-    """
-    lines = _scan(
+def read_placed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a file, folder or glob with their ``file_name``, a null ``line_no`` and their place in a split."""
+    return _scan(
         spark,
         [path],
-        _unescaped(_FILE_URI).alias("file_path"),
+        _unescaped(_FILE_URI).alias("file_name"),
+        F.lit(None).cast("bigint").alias("line_no"),
         F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("read_order"),
-    )
-    earlier = Window.partitionBy("file_path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        lines.groupBy("file_path", "split")
-        .count()
-        .select("file_path", "split", F.zeroifnull(F.sum("count").over(earlier)).alias("offset"))
+        F.monotonically_increasing_id().bitwiseAND(_POSITION_BITS).alias("read_order"),
     )
-    in_split = F.row_number().over(Window.partitionBy("file_path", "split").orderBy("read_order"))
-    return lines.join(offsets, ["file_path", "split"]).select(
-        F.col("file_path").alias("file_name"), (F.col("offset") + in_split).alias("line_no"), "line"
+
+
+def number_lines(placed: DataFrame) -> DataFrame:
+    """Fill in ``line_no`` in a written table of all :func:`read_placed_lines`.
+
+    A line's number is its place in its split plus the length of the splits before it, so nothing is sorted.
+    """
+    earlier = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = (
+        placed.groupBy("file_name", "split")
+        .agg(F.count("*").alias("size"), F.min("read_order").alias("first"))
+        .select("file_name", "split", (F.zeroifnull(F.sum("size").over(earlier)) - F.col("first") + 1).alias("shift"))
     )
+    number = F.coalesce("line_no", F.col("read_order") + F.col("shift"))
+    numbered = placed.join(shifts, ["file_name", "split"], "left").withColumn("line_no", number)
+    return numbered.drop("split", "read_order", "shift")
+
+
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``(file_name, line_no, line)`` for every line of a file, folder or glob."""
+    return number_lines(materialize(read_placed_lines(spark, path)))
 
 
 def read_named_inputs(spark: SparkSession, root: str, names: Iterable[str] | None = None) -> DataFrame:
@@ -67,60 +78,87 @@ def read_named_inputs(spark: SparkSession, root: str, names: Iterable[str] | Non
     if not folder.exists():
         raise FileNotFoundError(f"{folder} does not exist")
     names = folder.child_names() if names is None else names
-    paths = [re.sub(r"([*?\[\]{}\\])", r"\\\1", f"{folder}/{name}") for name in names]
+    paths = [literal(f"{folder}/{name}") for name in names]
     entry = F.substring_index(F.substring_index(_FILE_URI, "/", str(folder / "entry").count("/") + 1), "/", -1)
     return _scan(spark, paths, _unescaped(entry).alias("name"))
 
 
-def _guarded_line(may_open_file: Column) -> Column:
-    """``line``, preceded by a byte order mark where a reader would take its first character for one."""
+def with_true_names(rows: DataFrame, root: str) -> DataFrame:
+    """Replace each ``name`` that the ``NAME_TABLE`` under ``root`` lists."""
+    table = SharedPath(rows.sparkSession, f"{root}/{NAME_TABLE}")
+    if not table.exists():
+        return rows
+    named = rows.join(rows.sparkSession.read.parquet(literal(str(table))), "name", "left")
+    return named.withColumn("name", F.coalesce("true_name", "name")).select(*rows.columns)
+
+
+def _guarded_line() -> Column:
+    """``line``, behind a byte order mark if it opens a task's file and a reader would take its start for one."""
     opens_task = F.monotonically_increasing_id().bitwiseAND(_POSITION_BITS) == 0
-    needs_mark = (opens_task | may_open_file) & F.col("line").startswith(BYTE_ORDER_MARK)
+    needs_mark = opens_task & F.col("line").startswith(BYTE_ORDER_MARK)
     return F.when(needs_mark, F.concat(F.lit(BYTE_ORDER_MARK), "line")).otherwise(F.col("line")).alias("line")
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
     """Write the non-null values of ``line`` to a new folder, whose files in name order keep the row order."""
-    lines.dropna(subset="line").select(_guarded_line(F.lit(False))).write.text(path)
+    lines.dropna(subset="line").select(_guarded_line()).write.text(path)
+
+
+def _partition_folders(root: SharedPath) -> dict[str, str]:
+    """The folders ``name=...`` that a partitioned write has made, by the name they stand for."""
+    return {unquote(child.removeprefix("name=")): child for child in root.child_names()}
+
+
+def _for_each(action: Callable[[str], None], names: Iterable[str]) -> None:
+    """Folder operations mostly wait for the file system, so several run at a time."""
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(action, names))
 
 
 def write_lines_by(lines: DataFrame, root: str) -> None:
-    """Write ``(name, line)`` rows to new folders ``<root>/name=<name>``, in no order and without a shuffle."""
+    """Write ``(name, line)`` rows to new folders ``<root>/<name>``, in no order and without a shuffle."""
     marked = F.col("line").startswith(BYTE_ORDER_MARK)
     found = Observation()
     observed = lines.select("name", "line").observe(found, F.count_if(marked).alias("marked"))
     observed.where(~marked).write.partitionBy("name").text(root)
     if found.get["marked"]:
-        # Each of these rare lines opens a file of its own, behind the mark that readers drop.
-        guarded = lines.where(marked).select("name", _guarded_line(F.lit(True)))
-        guarded.write.mode("append").option("maxRecordsPerFile", 1).partitionBy("name").text(root)
+        # The marked lines of one name and one task share a file, behind the one mark that readers drop.
+        content = F.concat(F.lit(BYTE_ORDER_MARK), F.concat_ws("\n", F.collect_list("line")))
+        files = lines.where(marked).withColumn("task", F.spark_partition_id()).groupBy("name", "task").agg(content)
+        files.drop("task").write.mode("append").option("maxRecordsPerFile", 1).partitionBy("name").text(root)
+    folder = SharedPath(lines.sparkSession, root)
+    written = _partition_folders(folder)
+    _for_each(lambda name: (folder / written[name]).rename(folder / name), written)
 
 
 def write_named_outputs(lines: DataFrame, root: str, order: str, names: Iterable[str] = ()) -> None:
     """Write ``(name, line)`` rows to one complete folder ``<root>/<name>`` for each name.
 
-    Lines are sorted by the column ``order``, which must be unique within a name. Each of ``names`` gets a
+    Lines are sorted by the column ``order``, with which each of them must start. Each of ``names`` gets a
     folder even if it has no lines. A folder is moved into place only once it is whole. An incomplete one
     in its way is kept under a hidden name; a complete one is an error.
     """
     folder = SharedPath(lines.sparkSession, root)
     staging = (folder / "outputs").hidden_sibling("staging")
-    lines = checkpoint(lines.dropna(subset="line").select("name", order, "line"))
-
-    # At most one row for each output folder, and nearly always none.
-    marked_openers = (
-        lines.groupBy("name")
-        .agg(F.min(F.struct(order, "line")).alias("first"))
-        .where(F.col("first.line").startswith(BYTE_ORDER_MARK))
-        .select("name", f"first.{order}", F.lit(True).alias("opens_folder"))
-    )
-    ordered = lines.join(F.broadcast(marked_openers), ["name", order], "left").orderBy("name", order)
-    ordered.select("name", _guarded_line(F.col("opens_folder"))).write.partitionBy("name").text(str(staging))
-
-    staged = {unquote(child.removeprefix("name=")): child for child in staging.child_names()}
-    for name in sorted({*names, *staged}):
-        source, target = staging / staged.get(name, "empty"), folder / name
+    key, seen = F.col(order), Observation()
+    tests = {"marked": key.startswith(BYTE_ORDER_MARK), "earlier": key < BYTE_ORDER_MARK}
+    names_with = (F.collect_set(F.when(test, F.col("name"))).alias(label) for label, test in tests.items())
+    ordered = lines.dropna(subset="line").repartitionByRange("name", order).observe(seen, *names_with)
+    ordered = ordered.sortWithinPartitions("name", order)
+    ordered.select("name", _guarded_line()).write.partitionBy("name").text(str(staging))
+
+    staged = _partition_folders(staging)
+    # A folder whose very first line starts like a byte order mark may have been opened in the middle of a task.
+    for number, name in enumerate(set(seen.get["marked"]) - set(seen.get["earlier"]) if staged else ()):
+        staged[name] = f"guarded-{number}"
+        write_lines(lines.where(F.col("name") == name).orderBy(order), str(staging / staged[name]))
+
+    def publish(name: str) -> None:
+        source, target = staging / staged.get(name, f"empty/{name}"), folder / name
         source.mark_complete()
         if target.exists() and not target.is_complete():
             target.rename(target.hidden_sibling("incomplete"))
         source.rename(target)
+
+    _for_each(publish, {*names, *staged})
+    staging.remove()

@@ -6,7 +6,7 @@ import pytest
 
 from kithlex.operators.words.raw_files import audit_files, file_lines
 from kithlex.plans.text import audit_text_files, scan_text_lines
-from kithlex.sources.text import read_lines, read_named_inputs, read_numbered_lines, write_lines
+from kithlex.sources.text import read_lines, read_named_inputs, read_numbered_lines, write_lines, write_lines_by
 from tests.building import MARK, configured, frame, read_rows, text, write_files
 from tests.comparing import rows
 
@@ -85,3 +85,10 @@ def test_a_line_that_starts_like_a_byte_order_mark_survives_writing(spark, tmp_p
     lines = text(spark, [f"{MARK}{number}" for number in range(20)])
     write_lines(lines.repartition(3), f"{tmp_path}/out")
     assert rows(read_lines(spark, f"{tmp_path}/out").select("line")) == rows(lines)
+
+
+def test_many_marked_lines_share_a_file(spark, tmp_path):
+    lines = frame(spark, "name string, line string", [("a", "plain"), *(("a", f"{MARK}{n}") for n in range(300))])
+    write_lines_by(lines.coalesce(1), f"{tmp_path}/out")
+    assert rows(read_named_inputs(spark, f"{tmp_path}/out")) == rows(lines)
+    assert len(list(tmp_path.rglob("part-*"))) == 2
