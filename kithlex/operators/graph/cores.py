@@ -1,33 +1,85 @@
-"""How deep each user sits in the densely connected core of the graph."""
+"""How deep each user sits in the densely connected core of the graph.
+
+A user's estimate starts as their number of friends and is lowered to the greatest h such that h friends have at
+least h. All cores settle at once, instead of being peeled one after another. An estimate that falls from a to b
+can only pull down estimates above b and up to a, and none of them below b. So users outside the band of the latest
+changes are settled, and they leave the loop with their edges.
+"""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kithlex.operators.graph.network import STEPS_PER_CHECKPOINT, Network
-from kithlex.sources.scratch import checkpoint_measuring
+from kithlex.operators.friends.lists import EDGE
+from kithlex.operators.graph.chains import Chains
+from kithlex.operators.graph.network import ROW_BYTES, STEPS_PER_CHECKPOINT, Network, Send, routing
+from kithlex.operators.skew import HotKeys, frequent_keys, salted_join
+from kithlex.sources.scratch import LoopStates, materialize
+
+
+def _lowered(send: Send, estimates: DataFrame, floor: int) -> DataFrame:
+    """``(user_id, core_number, before)`` one step on. Friends are counted by estimate, so a hub sorts few rows."""
+    own = F.when(F.col("user_id") == F.col("sender_id"), F.col("core_number"))
+    at_least = F.sum("friends").over(Window.partitionBy("user_id").orderBy(F.desc("core_number")))
+    return (
+        send(estimates.select("user_id", "core_number"))
+        .groupBy("user_id", "core_number")
+        .agg(F.sum("friends").alias("friends"), F.max(own).alias("before"))
+        .withColumn("supported", F.least("core_number", at_least))
+        .groupBy("user_id")
+        .agg(F.greatest(F.max("supported"), F.lit(floor)).alias("core_number"), F.max("before").alias("before"))
+    )
+
+
+def _narrowed(links: DataFrame, estimates: DataFrame, floor: int, ceiling: int, hubs: HotKeys | None) -> DataFrame:
+    """The links among the users in a band. Friends above it always count, so they join a user's link to themself."""
+    estimate = F.col("core_number")
+    in_band = estimates.where(estimate.between(floor + 1, ceiling)).select(F.col("user_id").alias("friend_id"))
+    heard = salted_join(links, in_band, "friend_id", hubs, "left_semi")
+    heard = salted_join(heard, estimates.where(estimate > floor), "user_id", hubs)
+    sender = F.when(estimate > ceiling, F.col("friend_id")).otherwise(F.col("user_id")).alias("user_id")
+    return heard.groupBy(sender, "friend_id").agg(F.sum("friends").alias("friends"))
+
+
+def _settle(edges: DataFrame, user_count: int, hubs: HotKeys | None) -> DataFrame:
+    """``(user_id, core_number)`` for the ends of ``edges``, of which there are at most ``user_count``."""
+    estimates = materialize(edges.groupBy("user_id").agg(F.count("*").alias("core_number")))
+    links = edges.withColumn("friends", F.lit(1)).union(estimates.select("user_id", "user_id", F.lit(0)))
+    estimate = F.col("core_number")
+    fell = estimate < F.col("before")
+    band = {"floor": F.min(F.when(fell, estimate)), "ceiling": F.max(F.when(fell, F.col("before")))}
+    states, link_states, settled, floor = LoopStates(), LoopStates(), [], 0
+    while True:
+        with routing(links, hubs, user_count * ROW_BYTES) as send:
+            while True:
+                for _ in range(STEPS_PER_CHECKPOINT):
+                    estimates = _lowered(send, estimates, floor)
+                estimates, found = states.checkpoint(estimates, **band)
+                if found["floor"] is None:
+                    return reduce(DataFrame.union, [estimates, *settled]).drop("before")
+                in_band = estimate.between(found["floor"] + 1, found["ceiling"])
+                if 2 * (unsettled := estimates.where(in_band).count()) <= user_count:
+                    break
+        floor, user_count = found["floor"], unsettled
+        settled.append(materialize(estimates.where(~in_band)))
+        links, _ = link_states.checkpoint(_narrowed(links, estimates, floor, found["ceiling"], hubs))
+        estimates = estimates.where(in_band)
 
 
 def find_core_numbers(network: Network) -> DataFrame:
     """``(user_id, core_number, friend_count)``.
 
-    A user's estimate starts as their number of friends and is lowered to the greatest h such that h friends
-    have at least h. All cores settle at once, instead of being peeled one after another. Friends are counted
-    by estimate first, so even a hub sorts only the distinct values.
+    All users of a chain have the same core number whatever its length, so one of them stands in for it.
     """
-    at_least = F.sum("count").over(Window.partitionBy("user_id").orderBy(F.desc("core_number")))
-    supported = F.least("core_number", at_least).alias("supported")
-    best = F.max("supported").alias("core_number")
-
-    estimates = network.users.toDF("user_id", "core_number")
-    total, previous_total = network.edge_count, None
-    with network.routing(network.edges) as send:
-        # Estimates never rise, so an unchanged sum means that none has changed.
-        while total != previous_total:
-            for _ in range(STEPS_PER_CHECKPOINT):
-                heard = send(estimates).groupBy("user_id", "core_number").count()
-                estimates = heard.select("user_id", supported).groupBy("user_id").agg(best)
-            estimates, found = checkpoint_measuring(estimates, total=F.zeroifnull(F.sum("core_number")))
-            total, previous_total = found["total"], total
-    return network.users.join(estimates, "user_id", "left").select(
-        "user_id", F.zeroifnull("core_number").alias("core_number"), "friend_count"
-    )
+    chains = Chains.of(network)
+    stand_in = F.least("first_id", "last_id")
+    halves = chains.links.where(F.col("hops") > 1).select(F.stack(F.lit(2), "user_id", stand_in, stand_in, "user_id"))
+    edges = chains.links.where(F.col("hops") == 1).select(*EDGE).union(halves)
+    cores = _settle(edges, network.user_count, network.hubs).toDF("stand_in", "core_number")
+    stand_ins = chains.exits.groupBy("user_id").agg(F.min("last_id").alias("stand_in"))
+    users = network.users.join(stand_ins, "user_id", "left").withColumn("stand_in", F.coalesce("stand_in", "user_id"))
+    # Whoever is left has no friend, or two on a ring.
+    core_number = F.coalesce("core_number", "friend_count").alias("core_number")
+    long_chains = frequent_keys(users, "stand_in", network.user_count)
+    return salted_join(users, cores, "stand_in", long_chains, "left").select("user_id", core_number, "friend_count")

@@ -1,106 +1,164 @@
-"""Shortest chains of friendships, by breadth-first search.
-
-A friend of someone at distance d is at d - 1, d or d + 1, so a search needs only its last two levels to
-tell who is new. Its cost follows the part of the graph that it reaches.
-"""
+"""Shortest chains of friendships. Searches run between junctions, so a run of users with two friends is one step."""
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithlex.functions.records import join_ids
-from kithlex.operators.graph.network import STEPS_PER_CHECKPOINT, Network
+from kithlex.operators.friends.lists import EDGE
+from kithlex.operators.graph.chains import Chains
+from kithlex.operators.graph.network import ROW_BYTES, STEPS_PER_CHECKPOINT, Network, Send, routing
 from kithlex.operators.ranking import ascending_pairs
-from kithlex.operators.skew import salted_join
-from kithlex.sources.scratch import checkpoint_measuring, materialize, materialize_counting
+from kithlex.operators.skew import frequent_keys, salted_join
+from kithlex.sources.scratch import LoopStates, materialize
 
 _ENDS = ["from_id", "to_id"]
 
 
+def _advanced(send: Send, reached: DataFrame) -> DataFrame:
+    """``(user_id, hops, nearest_id, is_new)`` after those whose row was new have told their friends."""
+    own = F.col("length") == 0
+    offer = F.struct((F.col("hops") + F.col("length")).alias("hops"), "nearest_id", (~own).alias("is_new"))
+    heard = send(reached).where(own | F.col("is_new"))
+    return heard.groupBy("user_id").agg(F.min(offer).alias("best")).select("user_id", "best.*")
+
+
+def _search_junctions(network: Network, chains: Chains, sources: DataFrame) -> DataFrame:
+    """``(user_id, hops, nearest_id)`` of the junctions reached.
+
+    Whoever is nearer than every new row is settled. Once that is half of the users, they leave with their links.
+    """
+    links = chains.links.select(*EDGE, F.col("hops").alias("length")).union(network.loops().select("*", F.lit(0)))
+    start = {"hops": F.lit(0).cast("bigint"), "nearest_id": F.col("user_id"), "is_new": F.lit(True)}
+    reached = network.users.select("user_id").join(sources, "user_id", "left_semi").withColumns(start)
+    states, link_states, settled, user_count = LoopStates(), LoopStates(), [], network.user_count
+    while True:
+        with routing(links, network.hubs, user_count * ROW_BYTES) as send:
+            while True:
+                for _ in range(STEPS_PER_CHECKPOINT):
+                    reached = _advanced(send, reached)
+                reached, found = states.checkpoint(reached, front=F.min(F.when(F.col("is_new"), F.col("hops"))))
+                if found["front"] is None:
+                    return reduce(DataFrame.union, [reached, *settled]).drop("is_new")
+                is_settled = F.col("hops") < found["front"]
+                if 2 * (leaving := reached.where(is_settled).count()) >= user_count:
+                    break
+        settled.append(materialize(reached.where(is_settled)))
+        for end in EDGE:
+            links = salted_join(links, settled[-1].select(F.col("user_id").alias(end)), end, network.hubs, "left_anti")
+        links, _ = link_states.checkpoint(links)
+        reached, user_count = reached.where(~is_settled), user_count - leaving
+
+
 def nearest_sources(network: Network, sources: DataFrame) -> DataFrame:
     """``(user_id, hops, nearest_id)``: each user's distance to the nearest of ``sources``, if any.
 
     Among equally near sources the smallest id is named.
     """
-    own, hops = F.col("user_id") == F.col("sender_id"), F.col("hops")
-    arrival = [
-        F.min(F.when(own, hops).otherwise(hops + 1)).alias("hops"),
-        F.coalesce(F.min(F.when(own, F.col("nearest_id"))), F.min("nearest_id")).alias("nearest_id"),
-    ]
-    wave = network.users.join(sources, "user_id", "left_semi").select(
-        "user_id", F.lit(0).cast("bigint").alias("hops"), F.col("user_id").alias("nearest_id")
+    chains = Chains.of(network, sources)
+    junctions = _search_junctions(network, chains, sources)
+    route = F.struct((F.col("hops") + F.col("end_hops")).alias("hops"), "nearest_id")
+    inner = (
+        salted_join(chains.exits, junctions.toDF("end_id", "end_hops", "nearest_id"), "end_id", network.hubs)
+        .groupBy("user_id")
+        .agg(F.min(route).alias("best"))
+        .select("user_id", "best.*")
     )
-    reached, depth, farthest = [wave], 0, 0
-    with network.routing(network.edges.union(network.loops())) as send:
-        while farthest == depth:
-            for level in range(depth, depth + STEPS_PER_CHECKPOINT):
-                wave = send(wave).where(own | (hops == level)).groupBy("user_id").agg(*arrival)
-            wave, found = checkpoint_measuring(wave, farthest=F.max(hops))
-            reached.append(wave.where(hops > depth))
-            depth, farthest = depth + STEPS_PER_CHECKPOINT, found["farthest"]
-            wave = wave.where(hops >= depth - 1)
-    return network.users.select("user_id").join(reduce(DataFrame.union, reached), "user_id", "left")
-
-
-def _next_level(network: Network, level: DataFrame, previous: DataFrame) -> DataFrame:
-    """One step outward from every ``source_id``.
-
-    A row has its number of shortest ``chains`` from the source, and the least of them when read
-    ``outward`` from the source and ``inward`` towards it.
+    return network.users.select("user_id").join(junctions.union(inner), "user_id", "left")
+
+
+def _turn(junction: str, follower: str) -> Column:
+    """A route of one step. Routes are arrays of these, and compare as the chains that they stand for do."""
+    return F.array(F.struct(F.col(junction).alias("end_id"), F.col(follower).alias("last_id")))
+
+
+def _widened(network: Network, links: DataFrame, labels: DataFrame) -> DataFrame:
+    """The labels after each search has followed the links of the users at its ``radius``.
+
+    A label has the least ``hops`` known from ``source_id`` to ``user_id``, the number of such ``chains``, and the
+    least of them when read ``outward`` from the source and ``inward`` towards it. Within the radius it is exact.
     """
+    is_next = F.col("hops") == F.col("radius")
+    offers = salted_join(links.withColumnRenamed("hops", "length"), labels.where(is_next), "user_id", network.hubs)
+    offers = offers.select(
+        "source_id",
+        F.col("friend_id").alias("user_id"),
+        (F.col("hops") + F.col("length")).alias("hops"),
+        "chains",
+        F.concat("outward", _turn("user_id", "first_id")).alias("outward"),
+        F.concat(_turn("friend_id", "last_id"), "inward").alias("inward"),
+        F.lit(False).alias("followed"),
+    )
+    known = labels.withColumn("followed", F.col("followed") | is_next).drop("radius")
+    merged = {"chains": F.sum, "outward": F.min, "inward": F.min, "followed": F.bool_or}
     return (
-        salted_join(network.edges, level, "user_id", network.hubs)
-        .withColumn("user_id", F.col("friend_id"))
+        offers.unionByName(known)
+        .groupBy("source_id", "user_id", "hops")
+        .agg(*(merge(name).alias(name) for name, merge in merged.items()))
         .groupBy("source_id", "user_id")
-        .agg(
-            F.sum("chains").alias("chains"),
-            F.concat(F.min("outward"), F.array("user_id")).alias("outward"),
-            F.concat(F.array("user_id"), F.min("inward")).alias("inward"),
-        )
-        .join(level.union(previous), ["source_id", "user_id"], "left_anti")
+        .agg(F.min(F.struct("hops", *merged)).alias("least"))
+        .select("source_id", "user_id", "least.*")
     )
 
 
-def _meetings(near: DataFrame, far: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The shortest chains of those ``pairs`` whose searches have reached a common user."""
-    starts = near.select(F.col("source_id").alias("from_id"), "user_id", F.col("chains").alias("ways_in"), "outward")
-    ends = far.select(F.col("source_id").alias("to_id"), "user_id", F.col("chains").alias("ways_out"), "inward")
-    chain = F.concat("outward", F.slice("inward", 2, F.size("inward")))
+def _meetings(labels: DataFrame) -> DataFrame:
+    """``(from_id, to_id, shortest)`` for the pairs that are no farther apart than their two radii together.
+
+    Each of their shortest chains is counted at the first user whose links the search from its start has not followed.
+    """
+    starts = labels.where(~F.col("followed")).select("user_id", F.struct("*").alias("near"))
+    ends = labels.where(F.col("hops") <= F.col("radius")).select("user_id", F.struct("*").alias("far"))
+    hops = F.col("near.hops") + F.col("far.hops")
     return (
         starts.join(ends, "user_id")
-        .where(F.col("from_id") < F.col("to_id"))
-        .groupBy(*_ENDS, (F.size(chain) - 1).cast("bigint").alias("hops"))
-        .agg(F.sum(F.col("ways_in") * F.col("ways_out")).alias("path_count"), F.min(chain).alias("chain"))
+        .where("near.source_id < far.source_id AND near.hops + far.hops <= near.radius + far.radius")
+        .groupBy(F.col("near.source_id").alias("from_id"), F.col("far.source_id").alias("to_id"), hops.alias("hops"))
+        .agg(
+            F.sum(F.col("near.chains") * F.col("far.chains")).alias("path_count"),
+            F.min(F.concat("near.outward", "far.inward")).alias("route"),
+        )
         .groupBy(*_ENDS)
-        .agg(F.min(F.struct("hops", "path_count", "chain")).alias("shortest"))
-        .join(pairs, _ENDS, "left_semi")
-        .select(*_ENDS, "shortest.*")
+        .agg(F.min(F.struct("hops", "path_count", "route")).alias("shortest"))
     )
 
 
+def _spelled_out(met: DataFrame, exits: DataFrame) -> DataFrame:
+    """``(from_id, to_id, path_ids)``: the junctions of each route, with the inner users put back between them."""
+    turns = met.select(*_ENDS, F.posexplode("shortest.route").alias("turn", "at")).select(*_ENDS, "turn", "at.*")
+    inner = turns.join(exits, ["end_id", "last_id"]).select(*_ENDS, "turn", "hops", "user_id")
+    ids = F.sort_array(F.collect_list(F.struct("turn", "hops", "user_id")))["user_id"]
+    everyone = inner.union(turns.select(*_ENDS, "turn", F.lit(0), "end_id"))
+    return everyone.groupBy(*_ENDS).agg(join_ids(F.array_append(ids, F.col("to_id"))).alias("path_ids"))
+
+
 def shortest_chains(network: Network, users: DataFrame) -> DataFrame:
     """``(from_id, to_id, hops, path_count, path_ids)`` for every two of the given distinct users.
 
     ``path_ids`` is the least of the shortest chains, id by id. The searches from both ends meet in the
     middle, so each goes half the distance and most of the graph is never visited.
     """
+    chains = Chains.of(network, users)
     pairs = materialize(ascending_pairs(users, "user_id").select("low.user_id", "high.user_id").toDF(*_ENDS))
-    level = users.select("user_id", "user_id", F.lit(1).cast("bigint"), F.array("user_id"), F.array("user_id"))
-    previous = level = level.toDF("source_id", "user_id", "chains", "outward", "inward")
-    open_pairs, found = pairs, []
+    zero, no_route = F.lit(0).cast("bigint"), F.slice(_turn("user_id", "user_id"), 1, 0)
+    start = {"hops": zero, "chains": zero + 1, "outward": no_route, "inward": no_route, "followed": F.lit(False)}
+    labels = users.select(F.col("user_id").alias("source_id"), "user_id").withColumns(start | {"radius": zero})
+    label_states, pair_states, is_open = LoopStates(), LoopStates(), F.col("shortest").isNull()
+    progress = pairs.withColumn("shortest", F.lit(None))
     while True:
-        searching = open_pairs.select(F.explode(F.array(*_ENDS)).alias("source_id")).distinct()
-        level = level.join(searching, "source_id", "left_semi")
-        previous, level = level, materialize(_next_level(network, level, previous))
-        found.append(materialize(_meetings(level, level.union(previous), open_pairs)))
-        # A search that finds nobody new has covered its component without meeting the other.
-        unmet = open_pairs.join(found[-1], _ENDS, "left_anti")
+        labels, found = label_states.materialize(_widened(network, chains.links, labels), rows=F.count("*"))
+        wide = frequent_keys(labels, "source_id", found["rows"])
+        radii = materialize(labels.where(~F.col("followed")).groupBy("source_id").agg(F.min("hops").alias("radius")))
+        # A search with nothing left to follow has covered its component without meeting the other.
+        unmet = progress.where(is_open).select(*_ENDS)
         for end in _ENDS:
-            unmet = unmet.join(level.select(F.col("source_id").alias(end)).distinct(), end, "left_semi")
-        open_pairs, open_count = materialize_counting(unmet)
-        if not open_count:
+            unmet = unmet.join(radii.select(F.col("source_id").alias(end)), end, "left_semi")
+        tried = unmet.join(_meetings(salted_join(labels, radii, "source_id", wide)), _ENDS, "left")
+        progress, found = pair_states.materialize(tried.unionByName(progress.where(~is_open)), open=F.count_if(is_open))
+        if not found["open"]:
             break
-    return pairs.join(reduce(DataFrame.union, found), _ENDS, "left").select(
-        *_ENDS, "hops", F.zeroifnull("path_count").alias("path_count"), join_ids(F.col("chain")).alias("path_ids")
-    )
+        searching = progress.where(is_open).select(F.explode(F.array(*_ENDS)).alias("source_id"))
+        labels = salted_join(labels, radii.join(searching, "source_id", "left_semi"), "source_id", wide)
+    met = progress.join(_spelled_out(progress, chains.exits), _ENDS)
+    path_count = F.zeroifnull("shortest.path_count").alias("path_count")
+    return pairs.join(met, _ENDS, "left").select(*_ENDS, "shortest.hops", path_count, "path_ids")

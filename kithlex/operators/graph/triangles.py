@@ -5,15 +5,16 @@ the number of friendships pointing away, so those lists are short even next to a
 found once by intersecting two of them.
 """
 
-from collections.abc import Sequence
+from itertools import permutations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithlex.operators.friends.lists import EDGE
+from kithlex.operators.graph.components import connected_groups
 from kithlex.operators.graph.network import Network
-from kithlex.operators.skew import salted_join
-from kithlex.sources.scratch import materialize, materialize_counting
+from kithlex.operators.skew import HotKeys, salted_join, with_group_size
+from kithlex.sources.scratch import LoopStates, materialize, materialize_counting
 
 
 def _pointed(network: Network) -> DataFrame:
@@ -26,7 +27,7 @@ def _pointed(network: Network) -> DataFrame:
     return materialize(sized.where(upward).select(*EDGE, (here + there).alias("degrees")))
 
 
-def _triangles(pointed: DataFrame, hubs: Sequence[int]) -> DataFrame:
+def _triangles(pointed: DataFrame, hubs: HotKeys | None) -> DataFrame:
     """``(first, second, third)``, each corner pointing at the later ones."""
     onward = pointed.groupBy("user_id").agg(F.collect_list("friend_id").alias("onward"))
     wedges = onward.select(F.col("user_id").alias("first"), "onward", F.explode("onward").alias("second"))
@@ -68,16 +69,57 @@ def rate_ties(network: Network) -> DataFrame:
     return _in_id_order(rated)
 
 
+def _broken_triangles(pointed: DataFrame, is_weak: Column, hubs: HotKeys | None) -> DataFrame:
+    """The triangles with a weak side. All their sides touch an end of it, so no other friendship is looked at."""
+    ends = pointed.where(is_weak).select(F.explode(F.array(*EDGE)), F.lit(True)).distinct()
+    near = pointed
+    for end in EDGE:
+        near = salted_join(near, ends.toDF(end, f"{end}_is_near"), end, hubs, "left")
+    lists = F.struct(
+        F.collect_list("friend_id").alias("all"), F.collect_list(F.when(~is_weak, F.col("friend_id"))).alias("strong")
+    )
+    onward = near.where("user_id_is_near OR friend_id_is_near").groupBy("user_id").agg(lists).toDF("first", "onward")
+    wedges = onward.withColumn("second", F.explode("onward.all"))
+    thirds, unharmed = (F.array_intersect(f"onward.{kind}", f"further.{kind}") for kind in ("all", "strong"))
+    holds = F.array_contains("onward.strong", F.col("second"))
+    broken = F.explode(F.when(holds, F.array_except(thirds, unharmed)).otherwise(thirds)).alias("third")
+    return salted_join(wedges, onward.toDF("second", "further"), "second", hubs).select("first", "second", broken)
+
+
 def truss(network: Network, min_common: int = 2) -> DataFrame:
     """The largest set of friendships in which each lies in ``min_common`` triangles of the set.
 
-    Weak friendships are dropped until none is left; each pass works on the survivors of the last.
+    Triangles are counted once. Each pass then drops the weak friendships and takes off the triangles they break.
     """
     if min_common < 1:
         raise ValueError(f"min_common must be positive, not {min_common}")
-    kept, size, previous_size = _pointed(network), network.edge_count // 2, None
-    while size != previous_size:
-        previous_size = size
-        supported = _sides(_triangles(kept, network.hubs)).where(F.col("common_friends") >= min_common)
-        kept, size = materialize_counting(supported)
-    return _in_id_order(kept)
+    is_weak, states = F.col("common_friends") < min_common, LoopStates()
+    kept = _sides(_triangles(_pointed(network), network.hubs))
+    while True:
+        kept, found = states.materialize(kept, weak=F.count_if(is_weak))
+        if not found["weak"]:
+            return _in_id_order(kept)
+        losses = _sides(_broken_triangles(kept, is_weak, network.hubs)).toDF(*EDGE, "lost")
+        remaining = (F.col("common_friends") - F.zeroifnull("lost")).alias("common_friends")
+        kept = kept.where(~is_weak).join(losses, EDGE, "left").select(*EDGE, remaining)
+
+
+def friend_circles(network: Network) -> DataFrame:
+    """``(user_id, friend_id, circle_id, circle_size, circle_count)``: the components among each user's friends.
+
+    A triangle joins two friends of each of its corners. The circles of all users are found together, as the
+    components of one graph of ``(user, friend)`` seats, so those of a hub are not left to a single task.
+    """
+
+    def seat(user: str, friend: str) -> Column:
+        return F.struct(user, friend).cast("struct<user_id: bigint, friend_id: bigint>")
+
+    corners = permutations(("first", "second", "third"))
+    ends = (seat(user, friend) for user, *friends in corners for friend in friends)
+    links = _triangles(_pointed(network), network.hubs).select(F.stack(F.lit(6), *ends).alias(*EDGE))
+    groups = connected_groups(*materialize_counting(links)).select("user_id.*", "group_id")
+    seats = network.edges.join(groups, EDGE, "left").withColumn("group_id", F.coalesce("group_id", seat(*EDGE)))
+    named = with_group_size(materialize(seats), "group_id", "circle_size", F.min("friend_id").alias("circle_id"))
+    circles = materialize(named.select(*EDGE, "circle_id", "circle_size"))
+    counts = circles.groupBy("user_id").agg(F.count_if(F.col("friend_id") == F.col("circle_id")).alias("circle_count"))
+    return salted_join(circles, counts, "user_id", network.hubs)

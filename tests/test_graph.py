@@ -2,12 +2,13 @@
 
 from collections import Counter
 from contextlib import nullcontext
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import pytest
 
 from kithlex.operators.graph.components import find_components
 from kithlex.operators.graph.network import Network
+from kithlex.sources.scratch import LoopStates
 from tests import brute_force
 from tests.building import frame, low_thresholds, odd_lists, read_rows, write_rows
 from tests.comparing import rows, run_reports
@@ -21,6 +22,7 @@ EXACT = [
     "recommend_random_walk",
     "close_knit_friendships",
     "degrees_of_separation",
+    "ego_circles",
 ]
 ESTIMATED = ["modularity_communities", "approx_bridge_users", "approx_two_hop_reach"]
 
@@ -82,6 +84,35 @@ def test_a_chain_of_thousands_is_one_component(spark):
     assert rows(find_components(Network.of(chain)).drop("user_id").distinct()) == [(0, 2_001)]
 
 
+def test_ego_circles(report, data_dir):
+    graph, expected = graph_of(data_dir), []
+    for user, friends in sorted(graph.items()):
+        circles = brute_force.components({friend: graph[friend] & friends for friend in friends})
+        expected += [(user, *row, len(set(circles.values()))) for row in with_sizes(circles)]
+    assert rows(report("ego_circles")) == expected
+
+
+def test_long_chains_are_crossed_in_few_steps(spark, small_dir, tmp_path, monkeypatch):
+    lists = read_rows(small_dir, "friend_lists")
+    graph = brute_force.friendships(lists)
+    hub, first = max(graph, key=lambda user: len(graph[user])), 10**15
+    tail, ways = range(first, first + 2_000), [range(first + n, first + n + 9) for n in range(3_000, 3_500, 100)]
+    # A long tail, two equally long ways on from its end, a loop at the hub, and two rings on their own.
+    walks = [[hub, *tail], [tail[-1], *ways[0], -first], [tail[-1], *ways[1][::-1], -first], [hub, *ways[2], hub]]
+    walks += [[*way, way[0]] for way in ways[3:]]
+    lists += [(user, [friend]) for walk in walks for user, friend in pairwise(walk)]
+    watched = [min(graph[hub]), -first, tail[500], ways[3][0], ways[3][4]]
+    write_rows(tmp_path / "friend_lists.parquet", "friend_lists", lists)
+    write_rows(tmp_path / "watched_users.parquet", "watched_users", [(user,) for user in watched])
+
+    saves, supersede = [], LoopStates._supersede
+    monkeypatch.setattr(LoopStates, "_supersede", lambda *arguments: saves.append(supersede(*arguments)))
+    report = run_reports(spark, str(tmp_path), ["core_numbers", "degrees_of_separation", "introduction_paths"])
+    for check in (test_core_numbers, test_degrees_of_separation, test_introduction_paths):
+        check(report, str(tmp_path))
+    assert len(saves) < 80
+
+
 def test_pagerank(report, data_dir):
     expected = brute_force.page_rank(brute_force.listed_by(read_rows(data_dir, "friend_lists")))
     assert dict(report("pagerank").collect()) == pytest.approx(expected, rel=1e-10)
