@@ -1,6 +1,9 @@
-"""Clusters and topics of text files, learned from their word counts alone."""
+"""Clusters and topics of text files, learned from all word counts of all files.
 
-from dataclasses import dataclass
+Every word is hashed to one of a fixed number of terms, so the models stay bounded as the vocabulary grows.
+"""
+
+from dataclasses import dataclass, replace
 
 from pyspark.ml.clustering import LDA, KMeans
 from pyspark.ml.functions import vector_to_array
@@ -8,51 +11,40 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithlex.operators.skew import partitions_for
+from kithlex.operators.ranking import top_k
+from kithlex.operators.skew import frequent_keys, partitions_for, salted_join, with_group_size
 from kithlex.operators.words.counts import count_words
 from kithlex.operators.words.positions import FILE
-from kithlex.sources.scratch import materialize_counting, scratch_path
-
-# Words in more than this share of the files tell them apart least, and are chosen last.
-_COMMON_SHARE = 0.5
+from kithlex.sources.scratch import materialize, materialize_counting, scratch_path
 
-# Topics are updated from samples of about this many files.
-_FILES_PER_UPDATE = 20_000
+# A word that is in only a few files says little about which files belong together. This many halve its weight.
+_FEW_FILES = 4
 
 
 @dataclass(frozen=True)
 class _BagsOfWords:
-    """The files' word counts, and the words of a model of bounded size: those that the most files use."""
-
     counts: DataFrame
+    """``(corpus, file_name, word, word_count, term)``, with terms from 1 to ``term_count``."""
     count_rows: int
-    terms: DataFrame
-    """``(term, word, file_count)``, numbered from 1."""
     term_count: int
-    file_count: int
 
     @classmethod
-    def of(cls, lines: DataFrame, max_terms: int) -> "_BagsOfWords":
-        counts, count_rows = materialize_counting(count_words(lines, FILE))
-        file_count = counts.select(*FILE).distinct().count()
-        terms, term_count = materialize_counting(
-            counts.groupBy("word")
-            .agg(F.count("*").alias("file_count"))
-            .orderBy(F.col("file_count") > _COMMON_SHARE * file_count, F.desc("file_count"), "word")
-            .limit(max_terms)
-            .select(F.sort_array(F.collect_list(F.struct("word", "file_count"))).alias("chosen"))
-            .select(F.posexplode("chosen").alias("index", "entry"))
-            .select((F.col("index") + 1).alias("term"), "entry.*")
-        )
-        return cls(counts, count_rows, terms, term_count, file_count)
+    def of(cls, lines: DataFrame, slots: int) -> "_BagsOfWords":
+        """Hash the words to ``slots``, and number those that are taken."""
+        slot = F.pmod(F.hash("word"), F.lit(slots))
+        counts, count_rows = materialize_counting(count_words(lines, FILE).withColumn("slot", slot))
+        taken = counts.select("slot").distinct().select(F.posexplode(F.sort_array(F.collect_list("slot"))))
+        terms, term_count = materialize_counting(taken.toDF("term", "slot").withColumn("term", F.col("term") + 1))
+        return cls(counts.join(F.broadcast(terms), "slot").drop("slot"), count_rows, term_count)
 
     def vectors(self, weight: Column) -> DataFrame:
-        """``(corpus, file_name, word_total, features)`` with each term's ``weight`` in a sparse vector.
+        """``(corpus, file_name, word_total, features)`` with the ``weight`` of all words in a sparse vector.
 
         Element 0 is a small constant, so that no vector is zero. The vectors are written in the layout in
-        which Spark ML stores them and read back as its type, so they never pass through Python.
+        which Spark ML stores them and read back as its type, so they never pass through Python. Weights are
+        added as decimals, so equal files get equal vectors in whatever order their words come.
         """
-        cell = F.when(F.col("term").isNotNull(), F.struct("term", weight.alias("weight")))
+        cell = F.struct("term", "weight")
         features = F.struct(
             F.lit(0).cast("tinyint").alias("type"),
             F.lit(self.term_count + 1).alias("size"),
@@ -60,7 +52,8 @@ class _BagsOfWords:
             F.array_prepend(F.col("cells.weight").cast("array<double>"), 1e-6).alias("values"),
         )
         files = (
-            self.counts.join(F.broadcast(self.terms), "word", "left")
+            self.counts.groupBy(*FILE, "term")
+            .agg(F.sum("word_count").alias("word_count"), F.sum(weight.cast("decimal(28, 9)")).alias("weight"))
             .groupBy(*FILE)
             .agg(F.sum("word_count").alias("word_total"), F.sort_array(F.collect_list(cell)).alias("cells"))
             .select(*FILE, "word_total", features.alias("features"))
@@ -75,45 +68,52 @@ class _BagsOfWords:
 
 
 def cluster_by_word_use(
-    lines: DataFrame, clusters: int = 10, max_terms: int = 20_000, iterations: int = 15, seed: int = 0
+    lines: DataFrame, clusters: int = 10, terms: int = 1 << 17, iterations: int = 15, seed: int = 0
 ) -> DataFrame:
     """``(corpus, file_name, word_total, cluster_id)`` for each file with words, by spherical k-means on TF-IDF."""
-    bags = _BagsOfWords.of(lines, max_terms)
-    files = bags.vectors(F.log1p("word_count") * F.ln((bags.file_count + 1) / F.col("file_count")))
-    if bags.file_count:
+    bags = _BagsOfWords.of(lines, terms)
+    file_count, uses = bags.counts.select(*FILE).distinct().count(), F.col("file_count")
+    weight = F.log1p("word_count") * F.ln((file_count + 1) / uses) * uses / (uses + _FEW_FILES)
+    files = replace(bags, counts=with_group_size(bags.counts, "word", "file_count")).vectors(weight)
+    if file_count:
         files = KMeans(k=clusters, distanceMeasure="cosine", maxIter=iterations, seed=seed).fit(files).transform(files)
-    cluster = F.col("prediction") if bags.file_count else F.lit(0)
+    cluster = F.col("prediction") if file_count else F.lit(0)
     return files.select(*FILE, "word_total", cluster.cast("bigint").alias("cluster_id"))
 
 
+def _leading_words(bags: _BagsOfWords, leading_terms: DataFrame, mixes: DataFrame, leading: int) -> DataFrame:
+    """``(topic_id, topic_words)``. Of the words that share a term, a topic means the one its files use most."""
+    places = leading_terms.select(F.col("topic").alias("topic_id"), F.posexplode("termIndices").alias("place", "term"))
+    uses = bags.counts.join(F.broadcast(places), "term")
+    keys = list(reversed(FILE))
+    uses = salted_join(uses, mixes, keys, frequent_keys(uses, keys[0], bags.count_rows))
+    mass = F.sum(F.col("word_count") * F.col("mix")[F.col("topic_id")]).alias("mass")
+    masses = uses.groupBy("topic_id", "place", "word").agg(mass)
+    meant = top_k(masses, ["topic_id", "place"], [F.desc("mass"), "word"], 1)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word"))).getField("word")
+    return meant.groupBy("topic_id").agg(F.array_join(F.slice(in_order, 1, leading), " ").alias("topic_words"))
+
+
 def learn_topics(
-    lines: DataFrame, topics: int = 10, leading: int = 10, max_terms: int = 5_000, iterations: int = 20, seed: int = 0
+    lines: DataFrame, topics: int = 10, leading: int = 10, terms: int = 1 << 16, iterations: int = 20, seed: int = 0
 ) -> DataFrame:
     """``(corpus, file_name, topic_id, topic_share, topic_words)`` by latent Dirichlet allocation.
 
-    Each file with words has a row for every topic, and its shares sum to 1. ``topic_words`` holds the topic's
-    ``leading`` words, the likeliest first, joined by spaces.
+    Every iteration learns from every file. Each file with words has a row for every topic, and its shares sum to 1.
+    ``topic_words`` holds the topic's ``leading`` words, the likeliest first, joined by spaces.
     """
-    bags = _BagsOfWords.of(lines, max_terms)
+    bags = _BagsOfWords.of(lines, terms)
     files = bags.vectors(F.col("word_count"))
-    if not bags.file_count:
+    if not bags.count_rows:
         empty = {"topic_id": F.lit(0).cast("bigint"), "topic_share": F.lit(0.0), "topic_words": F.lit("")}
         return files.select(*FILE).withColumns(empty)
 
-    sampled = min(1.0, _FILES_PER_UPDATE / bags.file_count)
-    model = LDA(k=topics, maxIter=iterations, subsamplingRate=sampled, learningOffset=1.0, seed=seed).fit(files)
-    in_order = F.sort_array(F.collect_list(F.struct("place", "word"))).getField("word")
-    described = (
-        model.describeTopics(leading + 1)
-        .select(F.col("topic").alias("topic_id"), F.posexplode("termIndices").alias("place", "term"))
-        .join(bags.terms, "term")
-        .groupBy("topic_id")
-        .agg(F.array_join(F.slice(in_order, 1, leading), " ").alias("topic_words"))
-    )
-    shares = F.posexplode(vector_to_array("topicDistribution")).alias("topic_id", "topic_share")
+    model = LDA(k=topics, maxIter=iterations, subsamplingRate=1.0, learningOffset=1.0, seed=seed).fit(files)
+    mixes = materialize(model.transform(files).select(*FILE, vector_to_array("topicDistribution").alias("mix")))
+    described = _leading_words(bags, model.describeTopics(leading + 1), mixes, leading)
     return (
-        model.transform(files)
-        .select(*FILE, shares)
-        .join(F.broadcast(described), "topic_id")
+        mixes.select(*FILE, F.posexplode("mix").alias("topic_id", "topic_share"))
+        .join(F.broadcast(described), "topic_id", "left")
         .select(*FILE, F.col("topic_id").cast("bigint"), "topic_share", "topic_words")
+        .fillna({"topic_words": ""})
     )

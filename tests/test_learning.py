@@ -9,6 +9,7 @@ import pytest
 
 from kithlex.operators.graph.network import Network
 from kithlex.operators.learning import acceptance
+from kithlex.operators.learning.files import cluster_by_word_use, learn_topics
 from kithlex.operators.learning.neighbours import best_matches
 from kithlex.operators.learning.users import embed_users, recommend_by_factors
 from kithlex.plans import learning
@@ -25,6 +26,11 @@ def medium_report(spark, medium_dir):
     return run_reports(spark, medium_dir, names)
 
 
+@pytest.fixture(scope="module")
+def large_report(spark, large_dir):
+    return run_reports(spark, large_dir, ["recommend_learned", "word_embeddings"])
+
+
 def area_under_curve(scores, labels):
     differences = scores[labels][:, None] - scores[~labels]
     return (np.sign(differences).mean() + 1) / 2
@@ -88,17 +94,19 @@ def test_every_user_with_a_friend_gets_a_unit_vector(spark):
     assert all(len(row[2]) == 32 and np.linalg.norm(row[2]) == pytest.approx(1) for row in found)
 
 
-def test_factor_model_serves_everyone_and_beats_popularity_on_later_adds(medium_report, medium_dir):
-    lists = read_rows(medium_dir, "friend_lists")
+@pytest.mark.parametrize("scale", ["medium", "large"])
+def test_factor_model_serves_everyone_and_beats_popularity_on_later_adds(request, scale):
+    report, data_dir = (request.getfixturevalue(f"{scale}_{name}") for name in ("report", "dir"))
+    lists = read_rows(data_dir, "friend_lists")
     own, mutual = brute_force.listed_by(lists), brute_force.candidate_counts(lists)
-    found = rows(medium_report("recommend_learned"))
+    found = rows(report("recommend_learned"))
     shown = {row[:2] for row in found}
     assert len(shown) == len(found)
     assert sorted((row[0], row[3]) for row in found) == [(user, rank) for user in sorted(own) for rank in range(1, 11)]
     assert not any(candidate == user or candidate in own[user] for user, candidate in shown)
     assert any(basis == "model" and other not in mutual.get(user, ()) for user, other, *_, basis in found)
 
-    adds = {row[1:3] for row in read_rows(medium_dir, "friend_events") if row[3] == "add"}
+    adds = {row[1:3] for row in read_rows(data_dir, "friend_events") if row[3] == "add"}
     popular = {user for user, _ in Counter(f for friends in own.values() for f in friends).most_common(10)}
     popular_hits = sum(friend in popular - own[user] for user, friend in adds if user in own)
     assert len(shown & adds) > popular_hits
@@ -118,7 +126,7 @@ def test_a_long_vector_is_found_from_any_direction(spark):
     vectors = np.random.default_rng(0).normal(size=(300, 8))
     vectors[0] *= 1e6
     points = spark.createDataFrame([(n, vector.tolist(), 1, True) for n, vector in enumerate(vectors)], POINTS)
-    matches = best_matches(points, len(vectors), cuts=1, cell_size=32, longest=1)
+    matches = best_matches(points, len(vectors))
     finders = {number for number, match, _ in matches.collect() if match == 0}
     assert finders >= set(np.flatnonzero(vectors @ vectors[0] > 0)) - {0}
 
@@ -129,11 +137,35 @@ def test_cell_search_finds_most_nearest_vectors_beside_a_crowd_of_copies(spark):
     vectors = np.vstack([vectors, np.ones((400, 16))])
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     points = spark.createDataFrame([(n, vector.tolist(), 1, True) for n, vector in enumerate(vectors)], POINTS)
-    found = dict(best_matches(points, len(vectors), cell_size=64).groupBy("id").max("score").collect())
+    found = dict(best_matches(points, len(vectors), tile_size=64).groupBy("id").max("score").collect())
     nearest = np.sort(vectors @ vectors.T, axis=1)[:, -2]
     assert np.mean([found.get(number) == pytest.approx(score) for number, score in enumerate(nearest)]) >= 0.95
 
 
+def test_nearest_words_are_those_of_brute_force(large_report):
+    words, _, vectors, neighbours = zip(*rows(large_report("word_embeddings")))
+    vectors, hits = np.array(vectors), 0
+    for number, found in enumerate(neighbours):
+        cosines = vectors @ vectors[number]
+        cosines[number] = -np.inf
+        hits += len({words[other] for other in np.argpartition(cosines, -10)[-10:]}.intersection(found.split(" ")))
+    assert len(words) > 10_000 and hits >= 0.99 * 10 * len(words)
+
+
+def test_themes_that_differ_only_in_their_least_widespread_words_are_told_apart(spark):
+    rng, common = random.Random(0), [f"common{number}" for number in range(21_000)]
+    lines = [
+        (theme, str(number), 1, " ".join(common[:50] + [f"{theme}{n}" for n in rng.sample(range(300), 200)] * 50))
+        for theme in "xy"
+        for number in range(3)
+    ]
+    texts = frame(spark, "text_lines", lines + [("c", str(number), 1, " ".join(common)) for number in range(4)])
+    clusters = {(theme, cluster) for theme, _, _, cluster in rows(cluster_by_word_use(texts, clusters=3))}
+    assert len(clusters) == len({cluster for _, cluster in clusters}) == 3
+    main_topics = rows(learn_topics(texts, iterations=3).where("topic_share > 0.3 AND corpus <> 'c'"))
+    assert {(theme, word[0]) for theme, *_, words in main_topics for word in words.split()} == {("x", "x"), ("y", "y")}
+
+
 def test_clusters_follow_the_corpora(medium_report):
     found = rows(medium_report("cluster_files"))
 
