@@ -15,18 +15,17 @@ class MalformedInputError(ValueError):
     """Strict mode met a line that is not an adjacency record."""
 
 
-def validate(lines: DataFrame, quarantine_path: str, strict: bool) -> DataFrame:
-    """Parse adjacency lines once, and write the malformed rows unchanged as a table. Strict mode raises."""
+def validate(lines: DataFrame, strict: bool) -> tuple[DataFrame, int]:
+    """Parse adjacency lines once, and count the malformed ones, which alone keep their text. Strict mode raises."""
     is_malformed = F.col("status") == MALFORMED
     parsed, found = materialize_measuring(
         parse_adjacency(spread(lines)).withColumn("line", F.when(is_malformed, F.col("line"))),
         malformed=F.count_if(is_malformed),
     )
-    malformed = parsed.where(is_malformed).select(*lines.columns)
     if strict and found["malformed"]:
-        raise MalformedInputError(f"{found['malformed']} malformed lines, such as {malformed.first().asDict()}")
-    malformed.write.parquet(quarantine_path)
-    return parsed.drop("line")
+        example = parsed.where(is_malformed).select("file_name", "line", "reason").first().asDict()
+        raise MalformedInputError(f"{found['malformed']} malformed lines, such as {example}")
+    return parsed, found["malformed"]
 
 
 def load_graph(lines: DataFrame, output_path: str, strict: bool = False) -> DataFrame:
@@ -35,10 +34,11 @@ def load_graph(lines: DataFrame, output_path: str, strict: bool = False) -> Data
     Returns every row with its ``status``, ``user_id`` and ``friends``.
     """
     require_new(lines.sparkSession, output_path)
-    parsed = validate(lines, f"{output_path}/quarantine", strict)
+    parsed, _ = validate(lines, strict)
+    parsed.where(F.col("status") == MALFORMED).select(*lines.columns).write.parquet(f"{output_path}/quarantine")
     accepted_lists(parsed).write.parquet(f"{output_path}/lists")
     SharedPath(lines.sparkSession, output_path).mark_complete()
-    return parsed
+    return parsed.drop("line", "reason")
 
 
 def export_confirmed(lists: DataFrame, output_path: str) -> DataFrame:

@@ -1,42 +1,83 @@
 """Jobs that write friend recommendations as text and look users up in them."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithlex.jobs.adjacency import validate
-from kithlex.operators.friends.lists import accepted_lists
+from kithlex.operators.friends.lists import MALFORMED, accepted_lists
 from kithlex.operators.friends.recommend import DEFAULT_K, recommend
-from kithlex.sources.paths import SharedPath
-from kithlex.sources.results import read_id_lists, replacing, require_apart, write_tab_records
+from kithlex.sources.results import read_id_lists, replace_output, require_apart, write_tab_records
 from kithlex.sources.scratch import checkpoint
-from kithlex.sources.text import read_lines
+from kithlex.sources.text import number_lines, read_placed_lines
 
 QUARANTINE = "_quarantine"
 
 
+@dataclass(frozen=True)
+class Run:
+    """What a run of the recommender has written."""
+
+    recommendations: DataFrame
+    """``(user_id, recommendations)``, as read back from the output."""
+    report: DataFrame
+    """``(file_name, reason, status, line_count, first_line_no)``, which accounts for every input line."""
+    rejected_lines: int
+    replaced_path: str | None
+    """Where the output of an earlier run has been kept, if there was any."""
+
+
 def write_recommended(lists: DataFrame, path: str, k: int = DEFAULT_K) -> None:
     """Write the recommendations for a table of friend lists to a new folder, in user order."""
     # Sorting reads its input twice, first to sample the keys, and the counting is too costly to repeat.
     write_tab_records(checkpoint(recommend(lists, k)), "user_id", "recommendations", path)
 
 
+def _publish(lists: DataFrame, numbered: DataFrame, rejected: int, output_path: str, k: int) -> Run:
+    """Write the recommendations for ``lists``, and the malformed ones among the parsed lines ``numbered``."""
+    malformed = numbered.where(F.col("status") == MALFORMED).select("file_name", "line_no", "line", "reason")
+
+    def write(path: str) -> None:
+        write_recommended(lists, path, k)
+        (malformed if rejected else malformed.limit(0)).write.parquet(f"{path}/{QUARANTINE}/lines")
+
+    replaced = replace_output(lists.sparkSession, output_path, write)
+    totals = [F.count("*").alias("line_count"), F.min("line_no").alias("first_line_no")]
+    report = numbered.groupBy("file_name", "reason", "status").agg(*totals)
+    return Run(read_recommendations(lists.sparkSession, output_path), report, rejected, replaced)
+
+
+def recommend_from_lines(lines: DataFrame, output_path: str, k: int = DEFAULT_K, strict: bool = False) -> Run:
+    """From ``(file_name, line_no, line)`` rows, write each user's ``k`` best non-friends as ``user<TAB>ids``.
+
+    The lines are in user order and replace any earlier output. Malformed input goes, with its file, line number and
+    reason, to the table ``<output>/_quarantine/lines``, or fails the job in strict mode.
+    """
+    parsed, rejected = validate(lines, strict)
+    return _publish(accepted_lists(parsed), parsed, rejected, output_path, k)
+
+
 def recommend_from_text(
-    spark: SparkSession, input_path: str, output_path: str, k: int = DEFAULT_K, strict: bool = False
-) -> DataFrame:
-    """From adjacency text, write each user's ``k`` best non-friends as ``user<TAB>ids`` in user order.
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    k: int = DEFAULT_K,
+    strict: bool = False,
+    unreadable: DataFrame | None = None,
+) -> Run:
+    """:func:`recommend_from_lines` for a text file, folder or glob.
 
-    The result replaces any earlier output. Malformed lines go to the table ``<output>/_quarantine/lines``,
-    or fail the job in strict mode.
+    ``unreadable`` holds the ``(file_name, line_no)`` of lines that were lost before they reached the files. They
+    count as malformed.
     """
     require_apart(spark, input_path, output_path)
-    quarantine = SharedPath(spark, output_path).hidden_sibling("quarantine")
-    lists = accepted_lists(validate(read_lines(spark, input_path), f"{quarantine}/lines", strict))
-    with replacing(spark, output_path) as staging:
-        write_recommended(lists, staging, k)
-        quarantine.rename(SharedPath(spark, staging) / QUARANTINE)
-    return read_recommendations(spark, output_path)
+    lines = read_placed_lines(spark, input_path)
+    if unreadable is not None:
+        lines = lines.unionByName(unreadable.select("file_name", "line_no"), allowMissingColumns=True)
+    parsed, rejected = validate(lines, strict)
+    return _publish(accepted_lists(parsed), number_lines(parsed), rejected, output_path, k)
 
 
 def read_recommendations(spark: SparkSession, result_path: str) -> DataFrame:

@@ -1,73 +1,125 @@
-"""Recommendations whose cost per list entry is bounded, however long the lists are."""
+"""Recommendations that pair each member of a long list with only a block of the others, and measure the loss.
+
+A user's *signature* names the long lists they are in. The members of a long list are ordered by the rest of their
+signatures and cut into blocks, so those who share further lists tend to share a block. Whoever shares a block or
+a short list with a user is a candidate, and is counted exactly: the long lists add the overlap of two signatures.
+The only error is a candidate who is never met. It is measured against exact results for a sample of users, and the
+blocks are doubled until it is small enough.
+"""
+
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithlex.operators.friends.lists import as_sets, entries, listed_counts
+from kithlex.operators.friends.hubs import LONGEST_SIGNATURE, LOOKUP_COST
+from kithlex.operators.friends.lists import as_sets
 from kithlex.operators.friends.recommend import DEFAULT_K, top_candidates
-from kithlex.operators.friends.stripes import PAIR
+from kithlex.operators.friends.stripes import PAIR, Workload, busiest_users, marking_stripes, stripe, tally
 from kithlex.operators.ranking import top_k
-from kithlex.operators.skew import frequent_keys, salted_join
-from kithlex.sources.scratch import materialize, materialize_counting
+from kithlex.operators.skew import salted_join, spread, with_group_size
+from kithlex.sources.scratch import materialize
+
+# How many members of long lists are also served exactly, and how many standard errors are taken off their result.
+_AUDITED_USERS = 200
+_STANDARD_ERRORS = 3
 
-# By default a list is long if it has this many times the mean number of ids.
-_LONG_LIST_FACTOR = 20
 
-# Candidates kept for recounting, for each place in the result.
-_SHORTLIST_FACTOR = 3
+def _pairing_work(sets: DataFrame, block_size: int) -> tuple[float, float]:
+    """The pairs of all lists, and those that remain if the lists are cut into blocks."""
+    size = F.size("friends").cast("double")
+    return sets.select(*(F.zeroifnull(F.sum(size * met)) for met in (size, F.least(size, F.lit(block_size))))).first()
 
 
-def _seats(long_sets: DataFrame) -> DataFrame:
-    """``(list_id, copies, size, place, user_id)`` for each member of each distinct list, in id order."""
+def _in_blocks(seats: DataFrame, block_size: int) -> DataFrame:
+    """``(friends, stars)``: a block of a long list, and those members of the list who have no signature."""
+    own = F.col("list_id")
+    # Each list reads the signatures from its own place on, so different lists bring different users together.
+    onward = F.concat(F.filter("signature", lambda n: n > own), F.filter("signature", lambda n: n < own))
+    member = F.struct(F.slice(onward, 1, 8), F.xxhash64("user_id", own), "user_id")
+    is_star, size = F.col("signature").isNull(), F.size("friends")
+    step = F.greatest(F.ceil(F.try_divide(size, F.ceil(size / block_size))), F.lit(1)).cast("int")
     return (
-        long_sets.groupBy("friends")
-        .agg(F.count("*").alias("copies"))
-        .withColumns({"list_id": F.monotonically_increasing_id(), "size": F.size("friends")})
-        .select("list_id", "copies", "size", F.posexplode("friends").alias("place", "user_id"))
+        seats.groupBy(own)
+        .agg(
+            F.sort_array(F.collect_list(F.when(~is_star, member)))["user_id"].alias("friends"),
+            F.collect_list(F.when(is_star, F.col("user_id"))).alias("stars"),
+        )
+        .where(size > 0)
+        .withColumn("start", F.explode(F.sequence(F.lit(1), size, step)))
+        .select(F.slice("friends", "start", step).alias("friends"), "stars")
     )
 
 
-def _first_strangers(seats: DataFrame, seat_count: int, hot: list[int], lists: DataFrame, k: int) -> DataFrame:
-    """For each member of a long list, at least ``k`` of its other members whom they do not list, or all."""
-    last_place = F.least(F.zeroifnull("listed") + k, F.col("size") - 1).cast("int")
-    sized = salted_join(seats, listed_counts(lists), "user_id", hot, "left")
-    requests = sized.select("user_id", "list_id", F.explode(F.sequence(F.lit(0), last_place)).alias("place"))
-    members = seats.select("list_id", "place", F.col("user_id").alias("candidate_id"))
-    return (
-        salted_join(requests, members, ["list_id", "place"], frequent_keys(seats, "list_id", seat_count))
-        .where(F.col("user_id") != F.col("candidate_id"))
-        .select(*PAIR)
-        .distinct()
-        .join(entries(lists).toDF(*PAIR).distinct(), PAIR, "left_anti")
+def _top_within_blocks(sets: DataFrame, k: int, block_size: int) -> tuple[DataFrame, DataFrame]:
+    """The best ``k`` that each user meets, and the ``(user_id, signature)`` of all members of long lists.
+
+    A *star*, who is in too many long lists for a signature, is handed to all their members and gets no rows here.
+    """
+    is_long = F.size("friends") > block_size
+    # The list ids need only be distinct: one task writes all rows of a list, and later steps read what it wrote.
+    identified = sets.where(is_long).withColumn("list_id", F.xxhash64(F.monotonically_increasing_id()))
+    seats = materialize(identified.select("list_id", F.explode("friends").alias("user_id")))
+    fits = F.col("lists") <= LONGEST_SIGNATURE
+    sized = materialize(with_group_size(seats, "user_id", "lists"))
+    signature = F.when(fits, F.sort_array(F.collect_list(F.when(fits, F.col("list_id"))))).alias("signature")
+    members = materialize(sized.groupBy("user_id", "lists").agg(signature).drop("lists"))
+    signed = members.withColumn("list_id", F.explode("signature"))
+    blocks = materialize(_in_blocks(signed.unionByName(sized.where(~fits), allowMissingColumns=True), block_size))
+
+    paired = sets.where(~is_long).select("friends", F.lit(1).alias("copies")).union(blocks.select("friends", F.lit(0)))
+    member = F.explode("friends").alias("member_id")
+    stripes = (
+        spread(paired).select("*", member).select(*stripe("member_id", "friends", F.col("copies")))
+        .union(blocks.where(F.size("stars") > 0).select("*", member).select(*stripe("member_id", "stars", 1)))
+        .union(marking_stripes(sets, None))
     )
+    hot = busiest_users(sets, Workload.of(sets))
+    totals = tally(stripes, hot).where(F.col("marks") == 0)
+    for end in PAIR:
+        known = members.select("*", F.col("signature").isNull()).toDF(end, f"{end}_lists", f"{end}_is_star")
+        totals = salted_join(totals, known, end, hot, "left")
+    overlap = F.zeroifnull(F.array_size(F.array_intersect("user_id_lists", "candidate_id_lists")))
+    counted = totals.where(~F.col("user_id_is_star").eqNullSafe(True)).select(*PAIR, F.col("mutual_count") + overlap)
+    best = top_k(counted.toDF(*PAIR, "mutual_count"), ["user_id"], [F.desc("mutual_count"), "candidate_id"], k)
+    return materialize(best), members
+
+
+def _recovered_at_least(found: DataFrame, exact: DataFrame, audited: DataFrame) -> float:
+    """A lower confidence bound on the share of the best counts that ``found`` holds, from the ``audited`` users."""
+    sums = audited
+    for name, rows in (("found", found), ("best", exact)):
+        own = rows.join(F.broadcast(audited), "user_id").groupBy("user_id").agg(F.sum("mutual_count").alias(name))
+        sums = sums.join(own, "user_id", "left")
+    sample = sums.select(F.zeroifnull("found"), F.zeroifnull("best")).collect()
+    total = sum(best for _, best in sample)
+    if not total:
+        return 1.0
+    share = sum(own for own, _ in sample) / total
+    return share - _STANDARD_ERRORS * math.hypot(*(own - share * best for own, best in sample)) / total
 
 
-def approximate_top_candidates(lists: DataFrame, k: int = DEFAULT_K, long_size: int | None = None) -> DataFrame:
-    """``(user_id, candidate_id, count_estimate, rank)``: ``k`` true candidates, nearly always the best.
+def approximate_top_candidates(
+    lists: DataFrame, k: int = DEFAULT_K, min_recovered: float = 0.95, block_size: int = 32
+) -> DataFrame:
+    """``(user_id, candidate_id, count_estimate, rank)``: ``k`` true candidates, or all, with their exact counts.
 
-    Lists with more than ``long_size`` ids are not paired up. The others give each user a shortlist, the long
-    ones fill it from their first members, and then the long lists are counted for the shortlist alone. Counts
-    are exact; a candidate who owes their place to long lists may be missed.
+    The counts add up to at least ``min_recovered`` of those of the best ``k``, by the measured bound. Users whom
+    their blocks cannot fill are served exactly, and so is everyone if blocks would save no work.
     """
     sets = as_sets(lists)
-    size = F.size("friends")
-    if long_size is None:
-        long_size = _LONG_LIST_FACTOR * (sets.where(size > 0).select(F.avg(size)).first()[0] or 1)
-    long_sets = sets.where(size > long_size)
-    seats, seat_count = materialize_counting(_seats(long_sets))
-    hot = frequent_keys(seats, "user_id", seat_count)
-
-    leaders = top_candidates(
-        sets.where(size <= long_size), _SHORTLIST_FACTOR * k, withheld=entries(long_sets).toDF(*PAIR)
-    )
-    fillers = _first_strangers(seats, seat_count, hot, lists, k).withColumn("mutual_count", F.lit(0))
-    shortlist = materialize(
-        leaders.drop("rank").union(fillers).groupBy(*PAIR).agg(F.max("mutual_count").alias("mutual_count"))
-    )
-    in_long_lists = (
-        salted_join(seats, shortlist, "user_id", hot)
-        .join(seats.select("list_id", F.col("user_id").alias("candidate_id")), ["list_id", "candidate_id"])
-        .select(*PAIR, "copies")
-    )
-    counted = shortlist.union(in_long_lists).groupBy(*PAIR).agg(F.sum("mutual_count").alias("count_estimate"))
-    return top_k(counted, ["user_id"], [F.desc("count_estimate"), "candidate_id"], k)
+    while True:
+        all_pairs, block_pairs = _pairing_work(sets, block_size)
+        if LOOKUP_COST * block_pairs >= all_pairs:
+            return top_candidates(lists, k).withColumnRenamed("mutual_count", "count_estimate")
+        found, members = _top_within_blocks(sets, k, block_size)
+        filled = found.where(F.col("rank") == k).select("user_id")
+        unfilled = members.select("user_id").join(filled, "user_id", "left_anti")
+        sampled = filled.join(members, "user_id", "left_semi").orderBy(F.xxhash64("user_id", F.lit(block_size)))
+        audited = materialize(sampled.limit(_AUDITED_USERS))
+        served = materialize(unfilled.union(audited))
+        exact = materialize(top_candidates(lists, k, users=served))
+        if _recovered_at_least(found, exact, audited) >= min_recovered:
+            result = found.join(served, "user_id", "left_anti").unionByName(exact)
+            return result.withColumnRenamed("mutual_count", "count_estimate")
+        block_size *= 2

@@ -8,6 +8,8 @@ from kithlex.operators.friends.lists import EDGE, all_users, entries
 from kithlex.operators.friends.mutual import all_candidates
 from kithlex.operators.friends.recommend import DEFAULT_K, top_candidates
 from kithlex.operators.friends.stripes import PAIR
+from kithlex.operators.ranking import running_totals
+from kithlex.operators.skew import frequent_keys, salted_join
 from kithlex.sources.scratch import materialize_counting
 
 
@@ -78,3 +80,24 @@ def closure_rates(lists: DataFrame, events: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("pair_count"), F.count_if("flagged").alias("added_count"))
         .withColumn("closure_rate", F.col("added_count") / F.col("pair_count"))
     )
+
+
+def attribute_adds(events: DataFrame, suggestions: DataFrame) -> DataFrame:
+    """Each distinct add of another user, with the last showing of that friend to the user at or before it.
+
+    Gives ``(event_id, user_id, friend_id, suggestion_id, delay_seconds, showing_count)``; without a showing the count
+    is 0 and the two before it are null. Showings are counted along each pair's timeline, and an add then fetches the
+    one with its own count, so adds and showings are never paired up.
+    """
+    adds = friend_adds(events).where(F.col("user_id") != F.col("friend_id")).distinct()
+    showings = suggestions.select("suggestion_id", *PAIR, "shown_at").toDF("id", *EDGE, "time")
+    is_add = F.col("is_add")
+    timeline = showings.withColumn("is_add", F.lit(False)).union(adds.withColumn("is_add", F.lit(True)))
+    counted, size = materialize_counting(
+        running_totals(timeline, EDGE, ["time", "is_add", "id"], showing_count=(~is_add).cast("int"))
+    )
+    keys = [*EDGE, "showing_count"]
+    last = counted.where(~is_add).select(*keys, F.col("id").alias("suggestion_id"), F.col("time").alias("shown_at"))
+    credited = salted_join(counted.where(is_add), last, keys, frequent_keys(counted, "user_id", size), "left")
+    delay = F.expr("(unix_micros(time) - unix_micros(shown_at)) div 1000000").alias("delay_seconds")
+    return credited.select(F.col("id").alias("event_id"), *EDGE, "suggestion_id", delay, "showing_count")

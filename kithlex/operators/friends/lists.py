@@ -18,18 +18,28 @@ ACCEPTED, SKIPPED, MALFORMED = "accepted", "skipped", "malformed"
 
 
 def parse_adjacency(lines: DataFrame) -> DataFrame:
-    """Add ``status``, ``user_id`` and ``friends`` to lines of the form ``user<TAB>id,id,...``.
+    """Add ``status``, its ``reason``, ``user_id`` and ``friends`` to lines of the form ``user<TAB>id,id,...``.
 
-    Trailing tabs and commas are ignored. A line with a bad owner or entry is malformed and gets nulls.
-    One without entries or with further fields is skipped and gets an empty list.
+    Trailing tabs and commas are ignored. A line that is null, blank or has a bad owner or entry is malformed and
+    gets nulls. One without entries or with further fields is skipped and gets an empty list.
     """
-    fields = F.split(F.rtrim("line", F.lit("\t")), "\t")
+    trimmed = F.rtrim("line", F.lit("\t"))
+    fields = F.split(trimmed, "\t")
     entries = F.when(F.size(fields) == 2, F.rtrim(F.get(fields, 1), F.lit(","))).otherwise("")
     parsed = lines.withColumns({"user_id": parse_id(F.get(fields, 0)), "friends": entries})
     parsed = parsed.withColumn("friends", parse_ids(F.col("friends")))
     sound = F.col("user_id").isNotNull() & F.col("friends").isNotNull()
+    without_owner = F.when(trimmed.isNull(), "null_line").when(trimmed == "", "blank").otherwise("bad_owner")
+    reason = (
+        F.when(F.col("user_id").isNull(), without_owner)
+        .when(F.col("friends").isNull(), "bad_entry")
+        .when(F.size("friends") > 0, "ok")
+        .when(F.size(fields) > 2, "extra_fields")
+        .otherwise("no_friends")
+    )
     record = F.struct(
         F.when(~sound, MALFORMED).when(F.size("friends") == 0, SKIPPED).otherwise(ACCEPTED).alias("status"),
+        reason.alias("reason"),
         F.when(sound, F.col("user_id")).alias("user_id"),
         F.when(sound, F.col("friends")).alias("friends"),
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithlex.functions.records import join_ids
-from kithlex.operators.friends.lists import as_sets
+from kithlex.operators.friends.lists import as_sets, entries
 from kithlex.operators.friends.stripes import (
     FLAGGED,
     LISTED,
@@ -20,20 +20,6 @@ from kithlex.operators.skew import frequent_keys, materialize_sizes, salted_join
 from kithlex.sources.scratch import materialize, materialize_counting
 
 
-def pairs_by_list(lists: DataFrame) -> DataFrame:
-    """``(user_id, candidate_id, via_id)`` for every two members of a list, ``via_id`` being its owner.
-
-    The result is quadratic in list size by definition. No other operator goes through it.
-    """
-    sets = as_sets(lists)
-    return (
-        members_with_list(sets, Workload.of(sets))
-        .select("member_id", F.explode("friends").alias("candidate_id"), "user_id")
-        .toDF(*PAIR, "via_id")
-        .where(F.col("user_id") != F.col("candidate_id"))
-    )
-
-
 def count_mutual_friends(
     lists: DataFrame, users: DataFrame | None = None, flagged: DataFrame | None = None
 ) -> DataFrame:
@@ -91,6 +77,22 @@ def shared_lists(pairs: DataFrame, pair_count: int, lists: DataFrame) -> DataFra
     return found.select(*pairs.columns, "via_id", "list_size", "copies")
 
 
+def pairs_by_list(pairs: DataFrame, lists: DataFrame) -> DataFrame:
+    """``(user_id, candidate_id, via_id)`` for each of some distinct pairs and each list that holds both.
+
+    ``via_id`` is the list's owner, and a repeated list gives its row again.
+    """
+    shared = shared_lists(*materialize_counting(pairs.select(*PAIR)), lists)
+    return shared.select(*PAIR, F.explode(F.array_repeat("via_id", F.col("copies").cast("int"))).alias("via_id"))
+
+
+def candidates_among(pairs: DataFrame, lists: DataFrame) -> DataFrame:
+    """``(user_id, candidate_id, mutual_count)`` for the distinct pairs that share a list and are not listed yet."""
+    strangers = pairs.select(*PAIR).join(entries(lists).toDF(*PAIR).distinct(), PAIR, "left_anti")
+    shared = shared_lists(*materialize_counting(strangers), lists)
+    return shared.groupBy(*PAIR).agg(F.sum("copies").alias("mutual_count"))
+
+
 def explain_pairs(pairs: DataFrame, lists: DataFrame) -> DataFrame:
     """Add ``mutual_count`` and ``via_ids``, the owners of the shared lists, to distinct pairs of users."""
     pairs, pair_count = materialize_counting(pairs)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kithlex.functions.records import join_ids
 from kithlex.operators.friends.hubs import Hubs
 from kithlex.operators.friends.lists import all_users, as_sets, entries, listed_counts
-from kithlex.operators.friends.mutual import all_candidates, explain_pairs
+from kithlex.operators.friends.mutual import all_candidates, candidates_among, explain_pairs
 from kithlex.operators.friends.stripes import (
     PAIR,
     ListWeight,
@@ -22,7 +22,7 @@ from kithlex.operators.friends.stripes import (
     tally,
 )
 from kithlex.operators.ranking import number_rows, top_k
-from kithlex.operators.skew import frequent_keys, salted_join, spread
+from kithlex.operators.skew import HotKeys, either_hot, frequent_keys, salted_join, spread
 from kithlex.sources.scratch import materialize, materialize_counting
 
 DEFAULT_K = 10
@@ -35,7 +35,7 @@ def contenders(
     users: DataFrame | None = None,
     withheld: DataFrame | None = None,
     list_weight: ListWeight | None = None,
-) -> tuple[DataFrame, list[int]]:
+) -> tuple[DataFrame, HotKeys | None]:
     """Candidates with exact totals, among them each user's best ``k``; and the ids with very many rows.
 
     This holds for any score that rises with ``mutual_count`` or, given ``list_weight``, with ``weight``,
@@ -57,12 +57,11 @@ def contenders(
     if hubs is None:
         return unmarked_totals(shared(sets, 1), None if list_weight else k), busiest
 
-    signatures = hubs.signatures()
-    nominations, size = materialize_counting(hubs.nominations(signatures, exclusions, k))
-    hot = sorted({*busiest, *frequent_keys(nominations, "candidate_id", size)})
+    nominations, size = materialize_counting(hubs.nominations(exclusions, k))
+    hot = either_hot(busiest, frequent_keys(nominations, "candidate_id", size))
     nominated = nominations.select(*stripe("user_id", F.array("candidate_id")))
     totals = unmarked_totals(shared(hubs.others, F.col("copies")).union(nominated))
-    return hubs.add_overlaps(totals, signatures, hot), hot
+    return hubs.add_overlaps(totals, hot), hot
 
 
 def _most_mutual_first() -> list[Column]:
@@ -80,9 +79,9 @@ def top_candidates(
     return top_k(scored, ["user_id"], _most_mutual_first(), k)
 
 
-def rank_all_candidates(lists: DataFrame) -> DataFrame:
-    """Like :func:`top_candidates`, without a cut."""
-    return number_rows(all_candidates(lists), ["user_id"], _most_mutual_first(), "rank")
+def rank_pairs(pairs: DataFrame, lists: DataFrame) -> DataFrame:
+    """Like :func:`top_candidates`, but among the given distinct pairs and without a cut."""
+    return number_rows(materialize(candidates_among(pairs, lists)), ["user_id"], _most_mutual_first(), "rank")
 
 
 def explained_candidates(lists: DataFrame, k: int = DEFAULT_K) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithlex.jobs.recommendations import look_up, recommend_from_text, write_recommended
+from kithlex.jobs.recommendations import Run, look_up, recommend_from_lines, recommend_from_text, write_recommended
 from kithlex.operators.friends import evaluation, mutual, recommend
 from kithlex.operators.friends.approximate import approximate_top_candidates
 from kithlex.operators.friends.similarity import similar_owners
@@ -11,7 +11,7 @@ from kithlex.operators.friends.stripes import PAIR
 from kithlex.plans.inputs import friend_lists
 from kithlex.plans.sql_views import CANDIDATES, ENTRIES, SERVED_LISTS, TEXT_LISTS, candidate_views
 from kithlex.sources.exports import export_lines
-from kithlex.sources.results import replacing
+from kithlex.sources.results import replace_output
 from kithlex.sources.scratch import scratch_path
 from kithlex.sources.tables import read_table, read_watched_users
 from kithlex.sources.text import read_lines
@@ -20,10 +20,20 @@ from kithlex.sources.text import read_lines
 SPOT_CHECK_USERS = (924, 8941, 8942, 9019, 9020, 9021, 9022, 9990, 9992, 9993)
 
 
+def _run_on_text(spark: SparkSession, data_dir: str, output_path: str) -> Run:
+    lines = read_table(spark, data_dir, "adjacency_text")
+    return recommend_from_text(spark, export_lines(lines), output_path, unreadable=lines.where(F.col("line").isNull()))
+
+
+def _suggested_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct pairs of two different users in the suggestion log."""
+    log = read_table(spark, data_dir, "suggestion_log")
+    return log.where(F.col("user_id") != F.col("candidate_id")).select(*PAIR).distinct()
+
+
 def recommend_friends(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the adjacency text, each user's ten non-friends with the most mutual friends, as written."""
-    text = export_lines(read_table(spark, data_dir, "adjacency_text"))
-    return recommend_from_text(spark, text, scratch_path(spark, "recommendations"))
+    return _run_on_text(spark, data_dir, scratch_path(spark, "recommendations")).recommendations
 
 
 RECOMMEND_FRIENDS_SQL = f"WITH {TEXT_LISTS}, {candidate_views('text_lists')} {SERVED_LISTS}"
@@ -32,19 +42,50 @@ RECOMMEND_FRIENDS_SQL = f"WITH {TEXT_LISTS}, {candidate_views('text_lists')} {SE
 def lookup_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spot-check users' rows, picked out of the files of a full run over the adjacency text."""
     results = scratch_path(spark, "recommendations")
-    recommend_from_text(spark, export_lines(read_table(spark, data_dir, "adjacency_text")), results)
+    _run_on_text(spark, data_dir, results)
     return look_up(spark, results, SPOT_CHECK_USERS)
 
 
 LOOKUP_USERS_SQL = f"FROM ({RECOMMEND_FRIENDS_SQL}) WHERE user_id IN {SPOT_CHECK_USERS}"
 
 
+def recommendation_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For a run of the recommender, how many lines of each input file it used, skipped or rejected, and why."""
+    lines = read_table(spark, data_dir, "adjacency_text")
+    return recommend_from_lines(lines, scratch_path(spark, "recommendations")).report
+
+
+_IS_ID = "(regexp_full_match({0}, '[+-]?[0-9]+') AND try_cast({0} AS BIGINT) IS NOT NULL)"
+
+RECOMMENDATION_RUN_REPORT_SQL = f"""
+SELECT file_name, reason,
+       CASE WHEN reason = 'ok' THEN 'accepted'
+            WHEN reason IN ('extra_fields', 'no_friends') THEN 'skipped' ELSE 'malformed' END AS status,
+       count(*) AS line_count, min(line_no) AS first_line_no
+FROM (
+    SELECT file_name, line_no, CASE
+        WHEN line IS NULL THEN 'null_line'
+        WHEN parts = [''] THEN 'blank'
+        WHEN NOT {_IS_ID.format("parts[1]")} THEN 'bad_owner'
+        WHEN len(parts) > 2 THEN 'extra_fields'
+        WHEN coalesce(rtrim(parts[2], ','), '') = '' THEN 'no_friends'
+        WHEN list_contains([{_IS_ID.format("x")} FOR x IN string_split(rtrim(parts[2], ','), ',')], false)
+            THEN 'bad_entry'
+        ELSE 'ok' END AS reason
+    FROM (SELECT *, string_split(rtrim(line, chr(9)), chr(9)) AS parts FROM adjacency_text)
+)
+GROUP BY file_name, reason
+"""
+
+_SUGGESTED = "SEMI JOIN suggestion_log USING (user_id, candidate_id)"
+
+
 def shared_friend_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every two members of a list, with its owner."""
-    return mutual.pairs_by_list(friend_lists(spark, data_dir))
+    """What connects the pairs of the suggestion log: a row for each list that holds both, with its owner."""
+    return mutual.pairs_by_list(_suggested_pairs(spark, data_dir), friend_lists(spark, data_dir))
 
 
-SHARED_FRIEND_PAIRS_SQL = f"WITH {CANDIDATES} SELECT user_id, candidate_id, via_id FROM pairs"
+SHARED_FRIEND_PAIRS_SQL = f"WITH {CANDIDATES} SELECT user_id, candidate_id, via_id FROM pairs {_SUGGESTED}"
 
 
 def mutual_friend_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,19 +97,22 @@ MUTUAL_FRIEND_COUNTS_SQL = f"WITH {CANDIDATES} FROM mutual"
 
 
 def exclude_existing_friends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mutual-friend counts of the pairs whose user does not list the candidate yet."""
-    return mutual.all_candidates(friend_lists(spark, data_dir))
+    """The suggestions worth making: those with a mutual friend whose user does not list the candidate yet."""
+    return mutual.candidates_among(_suggested_pairs(spark, data_dir), friend_lists(spark, data_dir))
 
 
-EXCLUDE_EXISTING_FRIENDS_SQL = f"WITH {CANDIDATES} SELECT user_id, candidate_id, mutual_count FROM ranked"
+EXCLUDE_EXISTING_FRIENDS_SQL = f"WITH {CANDIDATES} SELECT user_id, candidate_id, mutual_count FROM ranked {_SUGGESTED}"
 
 
 def rank_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All candidates of every user, ranked."""
-    return recommend.rank_all_candidates(friend_lists(spark, data_dir))
+    """All of each user's suggestions that are worth making, ranked by mutual friends."""
+    return recommend.rank_pairs(_suggested_pairs(spark, data_dir), friend_lists(spark, data_dir))
 
 
-RANK_CANDIDATES_SQL = f"WITH {CANDIDATES} FROM ranked"
+RANK_CANDIDATES_SQL = f"""
+SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY mutual_count DESC, candidate_id) AS rank
+FROM ({EXCLUDE_EXISTING_FRIENDS_SQL})
+"""
 
 _VIA_IDS = "coalesce(array_to_string(list_sort(list_distinct(list(via_id))), ','), '') AS via_ids"
 
@@ -103,8 +147,7 @@ KEEP_USERS_WITHOUT_CANDIDATES_SQL = f"WITH {CANDIDATES} {SERVED_LISTS}"
 def write_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw lines of the recommendations as written in the form ``user<TAB>ids``."""
     path = scratch_path(spark, "recommendations")
-    with replacing(spark, path) as staging:
-        write_recommended(friend_lists(spark, data_dir), staging)
+    replace_output(spark, path, lambda staging: write_recommended(friend_lists(spark, data_dir), staging))
     return read_lines(spark, path).select("line")
 
 
@@ -145,8 +188,7 @@ LEFT JOIN (SELECT user_id, count(*) AS n FROM ranked GROUP BY user_id) USING (us
 
 def mutual_friends_for_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mutual friends of every pair in the suggestion log."""
-    pairs = read_table(spark, data_dir, "suggestion_log").where(F.col("user_id") != F.col("candidate_id"))
-    return mutual.explain_pairs(pairs.select(*PAIR).distinct(), friend_lists(spark, data_dir))
+    return mutual.explain_pairs(_suggested_pairs(spark, data_dir), friend_lists(spark, data_dir))
 
 
 MUTUAL_FRIENDS_FOR_PAIRS_SQL = f"""
@@ -296,3 +338,18 @@ LEFT JOIN (SELECT DISTINCT user_id, friend_id AS candidate_id, kind FROM friend_
 USING (user_id, candidate_id)
 GROUP BY mutual_count
 """
+
+
+def attribute_friend_adds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each friend add with the last suggestion before it, which tells suggested friendships from found ones."""
+    tables = (read_table(spark, data_dir, name) for name in ("friend_events", "suggestion_log"))
+    return evaluation.attribute_adds(*tables)
+
+
+ATTRIBUTE_FRIEND_ADDS_SQL = """
+SELECT event_id, a.user_id, friend_id, last(s.suggestion_id ORDER BY shown_at, s.suggestion_id) AS suggestion_id,
+       (epoch_us(event_time) - epoch_us(max(shown_at))) // 1000000 AS delay_seconds, count(shown_at) AS showing_count
+FROM (SELECT DISTINCT * FROM friend_events WHERE kind = 'add' AND user_id <> friend_id) a
+LEFT JOIN suggestion_log s ON s.user_id = a.user_id AND candidate_id = friend_id AND shown_at <= event_time
+GROUP BY event_id, a.user_id, friend_id, event_time
+"""
