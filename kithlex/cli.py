@@ -1,14 +1,15 @@
 """The command line: ``python -m kithlex <command> ...``, or the same through ``spark-submit``."""
 
 import argparse
+import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from kithlex.jobs import adjacency, recommendations, stored_counts, stored_graph, word_counts
+from kithlex.jobs import adjacency, erasure, recommendations, stored_counts, stored_graph, word_counts
 from kithlex.operators.friends.recommend import DEFAULT_K
 from kithlex.plans.catalog import REPORTS
-from kithlex.sources.tables import read_files, stream_files
+from kithlex.sources.tables import read_files, read_table, stream_files
 from kithlex.sources.text import read_lines, read_numbered_lines
 from kithlex.streaming import friends, words
 from kithlex.streaming.runner import await_all
@@ -71,7 +72,10 @@ def scan_text_lines(spark: SparkSession, args: Arguments) -> None:
 @_command("input", "output", "-k", "--strict")
 def recommend_friends(spark: SparkSession, args: Arguments) -> None:
     """From adjacency text, write each user's non-friends with the most mutual friends."""
-    recommendations.recommend_from_text(spark, args.input, args.output, args.k, args.strict)
+    run = recommendations.recommend_from_text(spark, args.input, args.output, args.k, args.strict)
+    print(f"{run.rejected_lines} malformed lines were quarantined", file=sys.stderr)
+    if run.replaced_path:
+        print(f"the earlier output is kept at {run.replaced_path}", file=sys.stderr)
 
 
 @_command("results", "user_ids")
@@ -93,6 +97,14 @@ def export_confirmed_adjacency(spark: SparkSession, args: Arguments) -> None:
     adjacency.export_confirmed(read_files(spark, args.lists, "friend_lists"), args.output)
 
 
+@_command("data_dir", "users", "output")
+def erase_users(spark: SparkSession, args: Arguments) -> None:
+    """Copy the friend lists, the event log and the suggestion log without any trace of a table of users."""
+    tables = {name: read_table(spark, args.data_dir, name) for name in erasure.ID_COLUMNS}
+    account = erasure.erase_from_tables(tables, read_files(spark, args.users, "watched_users"), args.output)
+    account.write.parquet(f"{args.output}/account.parquet")
+
+
 @_command("input", "store")
 def create_counts(spark: SparkSession, args: Arguments) -> None:
     """Start a stored frequency table from text files."""

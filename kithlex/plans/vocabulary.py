@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kithlex.operators.words import association, sketches, statistics
+from kithlex.operators.words import association, sketches, spelling, statistics
 from kithlex.operators.words.counts import count_normalized_words, count_words
 from kithlex.plans.inputs import text_lines
 from kithlex.plans.sql_views import CORPUS_COUNTS, COUNTS, WORDS, WORDS_OF_LINE
@@ -177,3 +177,25 @@ def approx_word_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated counts of the watched words, from a stored sketch of all words."""
     stored = write_table(sketches.count_sketch(text_lines(spark, data_dir)), scratch_path(spark, "sketch"))
     return sketches.estimate_counts(stored, read_word_list(spark, data_dir, "watch"))
+
+
+def spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likely misspellings: each word that is one edit away from more frequent ones, with the most frequent of them."""
+    return spelling.suggest_spellings(count_words(text_lines(spark, data_dir)))
+
+
+SPELLING_SUGGESTIONS_SQL = f"""
+WITH {COUNTS},
+cuts AS (
+    SELECT word, place, word[:place - 1] || word[place + 1:] AS rest
+    FROM (SELECT word, unnest(range(1, length(word) + 1)) AS place FROM counts)
+),
+edits(word, other) AS (
+    SELECT a.word, b.word FROM cuts a JOIN cuts b USING (place, rest)
+    UNION SELECT word, rest FROM cuts UNION SELECT rest, word FROM cuts
+)
+SELECT a.word, a.word_count, first(b.word ORDER BY b.word_count DESC, b.word) AS suggested_word,
+       max(b.word_count) AS suggested_count, count(*) AS alternative_count
+FROM edits JOIN counts a USING (word) JOIN counts b ON b.word = other AND b.word_count > a.word_count
+GROUP BY a.word, a.word_count
+"""

@@ -1,12 +1,16 @@
 """The files and tables that the friend jobs write, and how the jobs fail and resume."""
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader
 
 from kithlex.cli import main
-from kithlex.jobs import stored_graph
+from kithlex.jobs import erasure, stored_graph
 from kithlex.jobs.adjacency import MalformedInputError, export_confirmed
 from kithlex.jobs.recommendations import recommend_from_text
+from kithlex.plans import recommendations
 from kithlex.plans.adjacency import REFRESH_RECOMMENDATIONS_SQL
+from kithlex.settings import BUCKET_ROWS
 from kithlex.sources.store import TableStore
 from kithlex.sources.tables import read_table
 from tests.building import START, configured, frame, odd_lists, read_rows, write_files, write_rows, written_lines
@@ -24,7 +28,9 @@ def test_recommendations_are_in_numeric_order_and_can_be_looked_up(spark, tmp_pa
 
 def test_earlier_output_is_replaced_but_not_destroyed(spark, tmp_path):
     write_files(tmp_path, {"in/graph": "1\t2\n", "out/part-9": "9\t8\n", "out/_temporary/0/x": ""})
-    assert rows(recommend_from_text(spark, f"{tmp_path}/in", f"{tmp_path}/out")) == [(1, "")]
+    run = recommend_from_text(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert rows(run.recommendations) == [(1, "")]
+    assert [run.replaced_path] == [f"file:{kept}" for kept in tmp_path.glob("_out.replaced-*")]
     assert written_lines(tmp_path / "out") == ["1\t"]
     assert [written_lines(kept) for kept in tmp_path.glob("_out.replaced-*")] == [["9\t8"]]
 
@@ -41,13 +47,74 @@ def test_output_that_overlaps_the_input_is_refused(spark, tmp_path, source, outp
 
 def test_malformed_lines_are_quarantined_or_fail_a_strict_run(spark, tmp_path):
     source, output = write_files(tmp_path / "in", {"graph": "user\tfriends\n1\t2,3\n4\n"}), f"{tmp_path}/out"
-    assert rows(recommend_from_text(spark, source, output)) == [(1, ""), (2, "3"), (3, "2")]
+    assert rows(recommend_from_text(spark, source, output).recommendations) == [(1, ""), (2, "3"), (3, "2")]
     assert rows(spark.read.parquet(f"{output}/_quarantine/lines").select("line")) == [("user\tfriends",)]
     with pytest.raises(MalformedInputError):
         recommend_from_text(spark, source, output, strict=True)
     assert written_lines(tmp_path / "out") == ["1\t", "2\t3", "3\t2"]
 
 
+def test_a_run_numbers_its_rejected_lines_across_splits(spark, tmp_path):
+    source = write_files(tmp_path / "in", {"graph": "1\t2,3\n" * 100 + "\n4\t5,x\n6\n"})
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": 200}):
+        run = recommend_from_text(spark, source, f"{tmp_path}/out")
+    assert (run.rejected_lines, run.replaced_path) == (2, None)
+    quarantine = spark.read.parquet(f"{tmp_path}/out/_quarantine/lines")
+    assert rows(quarantine.drop("file_name")) == [(101, "", "blank"), (102, "4\t5,x", "bad_entry")]
+    assert rows(run.report.where("status <> 'malformed'")) == [
+        (f"file:{source}/graph", "no_friends", "skipped", 1, 103),
+        (f"file:{source}/graph", "ok", "accepted", 100, 1),
+    ]
+
+
+@pytest.mark.parametrize("report", [recommendations.recommend_friends, recommendations.recommendation_run_report])
+def test_null_lines_of_a_table_reach_the_quarantine(spark, tmp_path, monkeypatch, report):
+    write_rows(tmp_path / "adjacency_text.parquet", "adjacency_text", [("a", 1, "1\t2"), ("a", 7, None)])
+    monkeypatch.setattr(recommendations, "scratch_path", lambda *_: f"{tmp_path}/out")
+    report(spark, str(tmp_path))
+    assert rows(spark.read.parquet(f"{tmp_path}/out/_quarantine/lines")) == [("a", 7, None, "null_line")]
+
+
+def test_erasing_leaves_everything_else_as_it_was(spark, odd_dir, tmp_path):
+    gone = {user for (user,) in read_rows(odd_dir, "watched_users")} - {None}
+    main(["erase-users", odd_dir, f"{odd_dir}/watched_users.parquet", f"{tmp_path}/out"])
+    for name in erasure.ID_COLUMNS:
+        given = read_rows(odd_dir, name)
+        if name == "friend_lists":
+            expected = [(user, ids and [n for n in ids if n not in gone]) for user, ids in given if user not in gone]
+        else:
+            expected = [row for row in given if gone.isdisjoint(row[1:3])]
+        copy = spark.read.parquet(f"{tmp_path}/out/{name}.parquet")
+        assert copy.dtypes == read_table(spark, odd_dir, name).dtypes
+        assert sorted(map(str, copy.collect())) == sorted(map(str, frame(spark, name, expected).collect()))
+
+
+def test_a_copy_with_a_trace_left_is_not_marked_complete(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(erasure._Eraser, "_without_entries", lambda _, lists: lists)
+    with pytest.raises(erasure.ErasureError):
+        main(["erase-users", odd_dir, f"{odd_dir}/watched_users.parquet", f"{tmp_path}/out"])
+    assert not (tmp_path / "out/_SUCCESS").exists()
+
+
+def test_one_event_reads_and_writes_only_what_it_touches(spark, tmp_path, monkeypatch):
+    store, opened, read = str(tmp_path), set(), DataFrameReader.parquet
+
+    def recording_read(reader, *paths):
+        opened.update(paths)
+        return read(reader, *paths)
+
+    with configured(spark, {BUCKET_ROWS.key: 25}):
+        stored_graph.create_graph(frame(spark, "friend_lists", [(n, [n + 1, n + 2]) for n in range(400)]), store, True)
+        buckets, files = set(map(str, tmp_path.rglob("_bucket=*"))), set(tmp_path.rglob("*.parquet"))
+        monkeypatch.setattr(DataFrameReader, "parquet", recording_read)
+        stored_graph.merge_events(frame(spark, "friend_events", [(1, 5, 6, "remove", START, START)]), store, "one")
+    assert 0 < len(opened & buckets) <= 9 and len(buckets) > 90
+    assert sum(pq.read_metadata(file).num_rows for file in set(tmp_path.rglob("*.parquet")) - files) < 12
+    changed = stored_graph.recommendation_changes(spark, store).where("status <> 'unchanged'")
+    # 5 no longer lists 6, with whom it shares the list of 4. 7 shared only the list of 5 with 6, and lists 8.
+    assert rows(changed) == [(5, "4", "4,6", "updated"), (7, "6", None, "deleted")]
+
+
 def test_loading_accounts_for_every_line(spark, tmp_path):
     source = write_files(tmp_path / "in", {"graph": "1\t+2,02\n4\n5\t1, 2\n"})
     main(["load-adjacency", source, f"{tmp_path}/out"])
