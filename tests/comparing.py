@@ -1,5 +1,6 @@
 """Comparing Spark results with DuckDB statements and with plain Python values."""
 
+from collections import Counter
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -57,3 +58,13 @@ def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
         elif not got.equals(wanted.cast(got.type)):
             pairs = zip(actual.to_pylist(), expected.to_pylist(), strict=True)
             raise AssertionError(next(f"got {a}, expected {e}" for a, e in pairs if a[name] != e[name]))
+
+
+def assert_has_rows(frame: DataFrame, expected: Iterable[tuple]) -> None:
+    """Check the rows in any order, and that there are some. Doubles may differ in their last digits."""
+
+    def comparable(row: Iterable) -> tuple:
+        return tuple(round(value, 8) if isinstance(value, float) else value for value in row)
+
+    actual = Counter(comparable(row.values()) for row in frame.toArrow().to_pylist())
+    assert actual and actual == Counter(map(comparable, expected))

@@ -1,4 +1,4 @@
-"""Every report that SQL can state, against that statement; and reports on tables of unusual shape."""
+"""Every report that SQL can state, against that statement and plain Python; and reports on tables of unusual shape."""
 
 import pytest
 
@@ -6,14 +6,17 @@ from kithlex.cli import main
 from kithlex.plans.catalog import REPORTS, report_sql
 from kithlex.sources.tables import SCHEMAS
 from tests.building import low_thresholds, read_rows, write_rows
-from tests.comparing import assert_matches_sql, run_reports
+from tests.comparing import assert_has_rows, assert_matches_sql, run_reports
+from tests.plain_friends import PlainFriends
+from tests.plain_text import PlainText
 
 STATED = [name for name in REPORTS if report_sql(name)]
+PLAIN = {name: plain for plain in (PlainText, PlainFriends) for name in vars(plain) if not name.startswith("_")}
 
 
 def selected_names(request):
     """The reports that the selected tests will ask this fixture for."""
-    return [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    return {test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames}
 
 
 @pytest.fixture(scope="module")
@@ -37,6 +40,16 @@ def test_report_on_odd_and_skewed_tables(odd_report, odd_dir, name):
     assert_matches_sql(odd_report(name), report_sql(name), odd_dir)
 
 
+@pytest.mark.parametrize("name", PLAIN)
+def test_report_against_plain_python(odd_report, odd_dir, name):
+    assert_has_rows(odd_report(name), getattr(PLAIN[name](odd_dir), name)())
+
+
+def test_the_frequency_table_comes_in_byte_order(spark, odd_dir):
+    words = [row.word for row in REPORTS["order_by_key"](spark, odd_dir).collect()]
+    assert len(words) > 20 and words == sorted(words, key=str.encode)
+
+
 @pytest.fixture(scope="module")
 def empty_report(request, spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
@@ -59,6 +72,12 @@ def empty_report(request, spark, tmp_path_factory):
         "recommend_learned": 0,
         "cluster_files": 0,
         "file_topics": 0,
+        "word_embeddings": 0,
+        "core_numbers": 0,
+        "introduction_paths": 0,
+        "approx_bridge_users": 0,
+        "ego_circles": 0,
+        "erase_users": 0,
     }.items(),
 )
 def test_report_on_empty_tables(empty_report, name, row_count):
