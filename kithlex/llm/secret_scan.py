@@ -92,8 +92,7 @@ def samples_from_corpus(documents: DataFrame, max_documents: int = 300) -> DataF
     """
     texts = least_hashes(documents.select("text").dropna(), max_documents)
     phrase = F.explode(F.regexp_extract_all("text", F.lit(r"\b[A-Za-z][a-z]+(?: [a-z]+){0,2}\b"), 0))
-    tasks = partitions_for(texts, max_documents)
-    phrases = texts.select(phrase.alias("phrase")).repartition(tasks, "phrase").distinct()
+    phrases = texts.select(phrase.alias("phrase")).distinct().repartition(partitions_for(texts, max_documents))
     words, seed = F.lower("phrase"), F.xxhash64("phrase")
     capitalized = F.replace(F.initcap(words), F.lit(" "))
     identifier = _one_of(
