@@ -17,7 +17,7 @@ from kithlex.operators.friends.lists import as_sets
 from kithlex.operators.friends.recommend import DEFAULT_K, top_candidates
 from kithlex.operators.friends.stripes import PAIR, Workload, busiest_users, marking_stripes, stripe, tally
 from kithlex.operators.ranking import top_k
-from kithlex.operators.skew import salted_join, spread, with_group_size
+from kithlex.operators.skew import partitions_for, salted_join, spread, with_group_size
 from kithlex.sources.scratch import materialize
 
 # How many members of long lists are also served exactly, and how many standard errors are taken off their result.
@@ -61,7 +61,7 @@ def _top_within_blocks(sets: DataFrame, k: int, block_size: int) -> tuple[DataFr
     identified = sets.where(is_long).withColumn("list_id", F.xxhash64(F.monotonically_increasing_id()))
     seats = materialize(identified.select("list_id", F.explode("friends").alias("user_id")))
     fits = F.col("lists") <= LONGEST_SIGNATURE
-    sized = materialize(with_group_size(seats, "user_id", "lists"))
+    sized = with_group_size(seats, "user_id", "lists")
     signature = F.when(fits, F.sort_array(F.collect_list(F.when(fits, F.col("list_id"))))).alias("signature")
     members = materialize(sized.groupBy("user_id", "lists").agg(signature).drop("lists"))
     signed = members.withColumn("list_id", F.explode("signature"))
@@ -69,13 +69,11 @@ def _top_within_blocks(sets: DataFrame, k: int, block_size: int) -> tuple[DataFr
 
     paired = sets.where(~is_long).select("friends", F.lit(1).alias("copies")).union(blocks.select("friends", F.lit(0)))
     member = F.explode("friends").alias("member_id")
-    stripes = (
-        spread(paired).select("*", member).select(*stripe("member_id", "friends", F.col("copies")))
-        .union(blocks.where(F.size("stars") > 0).select("*", member).select(*stripe("member_id", "stars", 1)))
-        .union(marking_stripes(sets, None))
-    )
-    hot = busiest_users(sets, Workload.of(sets))
-    totals = tally(stripes, hot).where(F.col("marks") == 0)
+    met = spread(paired).select("*", member).select(*stripe("member_id", "friends", F.col("copies")))
+    stars = blocks.where(F.size("stars") > 0).select("*", member).select(*stripe("member_id", "stars", 1))
+    workload = Workload.of(sets)
+    hot, tasks = busiest_users(sets, workload), partitions_for(sets, workload.entries * block_size)
+    totals = tally(met.union(stars).union(marking_stripes(sets, None)), hot, tasks=tasks).where(F.col("marks") == 0)
     for end in PAIR:
         known = members.select("*", F.col("signature").isNull()).toDF(end, f"{end}_lists", f"{end}_is_star")
         totals = salted_join(totals, known, end, hot, "left")

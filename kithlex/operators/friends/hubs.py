@@ -1,6 +1,6 @@
 """Exact top-k candidates from very long lists, without pairing up their members.
 
-Number the hub lists from the longest down, and call the hubs that hold a user their *signature*. What the
+Order the hub lists from the longest down, and call the hubs that hold a user their *signature*. What the
 hubs add to any pair is then the overlap of two short signatures. That settles every pair that also shares
 an ordinary list. Of the pairs that share nothing else, only a few can reach the top k:
 
@@ -37,7 +37,7 @@ class Hubs:
     """The long lists of a table that are cheaper to handle by profile, set apart from the others."""
 
     signatures: DataFrame
-    """``(user_id, signature)`` for the members of any hub. An entry is ``(hub, hub_size, *amounts)``."""
+    """``(user_id, signature)`` for the members of any hub. An entry is ``(minus_size, hub, *amounts)``."""
     others: DataFrame
     """``(friends, copies)`` of all remaining lists."""
     amounts: dict[str, str]
@@ -51,19 +51,19 @@ class Hubs:
         size, copies = F.size("friends"), F.col("copies")
         is_long = size > LONG_LIST_SIZE.of(sets)
         distinct = sets.where(is_long).groupBy("friends").agg(F.count("*").alias("copies"))
-        numbered = materialize(number_rows(distinct, [], [size.desc(), F.xxhash64("friends")], "hub"))
+        numbered = materialize(distinct.withColumn("hub", F.monotonically_increasing_id()))
 
         amounts = {"mutual_count": copies} | ({"weight": copies * list_weight(size)} if list_weight else {})
-        entry = F.struct("hub", size.alias("hub_size"), *(amount.alias(name) for name, amount in amounts.items()))
+        entry = F.struct((-size).alias("minus_size"), "hub", *(amount.alias(name) for name, amount in amounts.items()))
         members = numbered.withColumn("entry", entry).select("entry", F.explode("friends").alias("user_id"))
         profile = F.bit_xor(F.xxhash64("entry.hub")).over(Window.partitionBy("user_id").orderBy("entry"))
-        members = materialize(top_k(members, ["user_id"], ["entry"], LONGEST_SIGNATURE).withColumn("profile", profile))
+        members = top_k(members, ["user_id"], ["entry"], LONGEST_SIGNATURE).withColumn("profile", profile)
 
         # Profiles are counted as if all long lists were hubs. Leaving some out can only merge profiles.
-        hub_size, cost, pairs = F.col("entry.hub_size").cast("double"), F.col("cost"), F.col("pairs")
+        hub_size, cost, pairs = -F.col("entry.minus_size").cast("double"), F.col("cost"), F.col("pairs")
         chosen, found = materialize_measuring(
             members.groupBy("entry")
-            .agg(F.count("*").alias("members"), F.count_distinct("profile").alias("profiles"))
+            .agg(F.count("*").alias("members"), F.approx_count_distinct("profile").alias("profiles"))
             .withColumn("cost", PROFILE_COST.of(sets) * hub_size * F.col("profiles"))
             .withColumn("pairs", F.col("entry.mutual_count") * hub_size * hub_size)
             .where((F.col("members") == hub_size) & (cost < LOOKUP_COST * pairs)),
@@ -119,7 +119,7 @@ class Hubs:
                 "user_id",
                 "entry.hub",
                 F.slice("signature", 1, F.col("index") + 1).alias("profile"),
-                F.least(F.zeroifnull("excluded") + k + 1, "entry.hub_size").cast("int").alias("quota"),
+                F.least(F.zeroifnull("excluded") + k + 1, -F.col("entry.minus_size")).cast("int").alias("quota"),
             )
         )
         placed = number_rows(seats, ["hub", "profile"], ["user_id"], "place")

@@ -10,7 +10,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithlex.operators.skew import HotKeys, hot_keys, salted_join, spread
@@ -129,12 +129,14 @@ def tally(
     *,
     list_weight: ListWeight | None = None,
     top: int | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add stripes up to ``(user_id, candidate_id, mutual_count, marks)``, for ``users`` or for everyone.
 
     The ``busiest`` users are not sent to one task: their stripes are opened where they are, and partial sums
     are shuffled by pair. With ``list_weight`` there is also a column ``weight``. If every stripe has at most
     one copy, ``top`` allows leaving out pairs that are not among that many unmarked ones by count and id.
+    The number of ``tasks`` is by default left to Spark, which goes by the size of the unopened stripes.
     """
     totals = [F.sum("copies").alias("mutual_count"), F.bit_or("marks").alias("marks")]
     if list_weight is not None:
@@ -149,7 +151,7 @@ def tally(
         labelled, is_busy = busiest.attach(stripes, "user_id", "salts"), F.col("salts").isNotNull()
         parts.append(_opened(labelled.where(is_busy)))
         stripes = labelled.where(~is_busy).drop("salts")
-    ordinary = stripes.repartition("user_id")
+    ordinary = stripes.repartition(tasks, "user_id") if tasks else stripes.repartition("user_id")
     parts.append(_opened(ordinary) if top is None else _opened_for_top(ordinary, top))
 
     others = F.col("user_id") != F.col("candidate_id")

@@ -269,7 +269,7 @@ WHERE NOT already_listed QUALIFY rank <= 10
 
 
 def approx_recommend_friends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly the exact top ten, without pairing up the members of long lists."""
+    """A top ten with at least 95% of the best counts, at a cost that does not grow with the square of a list."""
     return approximate_top_candidates(friend_lists(spark, data_dir))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kithlex.functions.tokens import BYTE_ORDER_MARK
+from kithlex.settings import SHUFFLE_PARTITIONS
 from kithlex.sources.paths import SharedPath, literal
 from kithlex.sources.scratch import materialize
 
@@ -124,7 +125,8 @@ def write_lines_by(lines: DataFrame, root: str) -> None:
     if found.get["marked"]:
         # The marked lines of one name and one task share a file, behind the one mark that readers drop.
         content = F.concat(F.lit(BYTE_ORDER_MARK), F.concat_ws("\n", F.collect_list("line")))
-        files = lines.where(marked).withColumn("task", F.spark_partition_id()).groupBy("name", "task").agg(content)
+        by_task = lines.where(marked).withColumn("task", F.spark_partition_id())
+        files = by_task.repartition(SHUFFLE_PARTITIONS.of(lines), "name", "task").groupBy("name", "task").agg(content)
         files.drop("task").write.mode("append").option("maxRecordsPerFile", 1).partitionBy("name").text(root)
     folder = SharedPath(lines.sparkSession, root)
     written = _partition_folders(folder)

@@ -5,6 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from kithlex.cli import main
 from kithlex.plans.catalog import report_sql
+from kithlex.settings import BUCKET_ROWS
 from kithlex.sources.store import TableStore
 from kithlex.sources.tables import stream_files
 from kithlex.streaming.words import keep_word_counts
@@ -24,8 +25,8 @@ JOBS = {
 
 
 @pytest.fixture(autouse=True)
-def few_state_stores(spark):
-    with configured(spark, {"spark.sql.shuffle.partitions": 2}):
+def few_state_stores_and_small_buckets(spark):
+    with configured(spark, {"spark.sql.shuffle.partitions": 2, BUCKET_ROWS.key: 100}):
         yield
 
 
