@@ -43,7 +43,7 @@ def text_chunks(texts: pa.Array | pa.ChunkedArray, max_bytes: int = CHUNK_BYTES)
 
 
 def arrow_schema(columns: str) -> pa.Schema:
-    """The Arrow form of a list of columns. Call it on the driver, where the session parses them."""
+    """The Arrow form of a list of columns. The session parses them, so a task cannot call this."""
     return to_arrow_schema(DataType.fromDDL(columns))
 
 
@@ -93,7 +93,7 @@ def broadcast_blocks(
 
     The sum of ``size`` over a block exceeds ``limit`` by less than one row. Whatever the caller derives from a
     broadcast must go through the function that comes with it. For all blocks but the last, that computes the
-    result at once, so that the driver and the executors never hold two blocks.
+    result at once, so that no process ever holds two blocks.
     """
     context = rows.sparkSession.sparkContext
     last = max((rows.select(F.sum(size)).first()[0] or 0) - 1, 0) // limit

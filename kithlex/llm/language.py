@@ -182,12 +182,12 @@ def fit_languages(
     for language in sorted(row.lang for row in sample.select("lang").distinct().take(MAX_MACHINES + 2)):
         members[family_of.get(language, language)].append(language)
 
-    # Each round is a tournament, given as the languages that stand for each of its rivals.
-    rounds = [list(members.values()), *([[language] for language in family] for family in members.values())]
-    sizes = [len(rivals) * (len(rivals) - 1) // 2 for rivals in rounds]
+    # Each tournament is given as the languages that stand for each of its rivals.
+    tournaments = [list(members.values()), *([[language] for language in family] for family in members.values())]
+    sizes = [len(rivals) * (len(rivals) - 1) // 2 for rivals in tournaments]
     if sum(sizes) > MAX_MACHINES:
         raise ValueError(f"the labels need more than {MAX_MACHINES} machines; group the languages into families")
-    duels = [pair for rivals in rounds for pair in combinations(rivals, 2)]
+    duels = [pair for rivals in tournaments for pair in combinations(rivals, 2)]
     sides = [
         (duel, sign, language)
         for duel, pair in enumerate(duels)

@@ -35,7 +35,7 @@ def cut_into_pieces(
     than ``capacity`` is cut: its first piece takes the remainder and all others are full. ``start`` counts the
     document's ids before the piece. Null ids are carried along, and a repeated row gives its pieces again.
 
-    The tokenizer file is read on the driver only.
+    The tokenizer file is broadcast, so executors need no access to it.
     """
     definition = Path(tokenizer_path or default_tokenizer_path()).read_text(encoding="utf-8")
     shared = documents.sparkSession.sparkContext.broadcast(definition)

@@ -59,7 +59,7 @@ _CUES = (
 
 _CHUNK_BYTES = 1 << 20
 
-# The labelled table is fitted on the driver, so it must be this small.
+# The labelled table is collected for fitting, so it must be this small.
 MAX_TRAINING_CHARACTERS = 500_000
 
 

@@ -60,7 +60,7 @@ def fit_randomness(samples: DataFrame, smoothing: float = 0.02) -> RandomnessMod
     """Count the transitions of all ``(token, is_random)`` rows; those with a null are ignored.
 
     Counts start at one, and each model gives the share ``smoothing`` of its belief evenly to all characters, so
-    that no single odd step condemns a token. Only the counts, at most 2 x 67 x 67, reach the driver. Without
+    that no single odd step condemns a token. Only the counts, at most 2 x 67 x 67, are collected. Without
     samples of both classes the models are equal and nothing is found.
     """
     pieces = F.explode(F.regexp_extract_all("token", F.lit(f"{_TOKEN_CHARACTER}+"), 0)).alias("token")

@@ -8,8 +8,9 @@ from html.parser import HTMLParser
 
 import pytest
 
+from kithlex.llm.cli import main
 from kithlex.llm.html_text import read_page
-from kithlex.llm.warc import build_derivatives, derive, read_warc, write_warc
+from kithlex.llm.warc import build_derivatives, derive, read_warc
 from kithlex.llm.warc_records import Record
 from tests.building import read_rows, write_files
 from tests.llm.corpus import table, with_clashes
@@ -132,6 +133,6 @@ def test_archives_are_read_and_written(spark, tmp_path):
     }
     records = read_warc(spark, write_files(tmp_path / "in", files))
     assert sorted(row.record for row in records.collect()) == sorted([*raws, b"stray\r\n", b""])
-    write_warc(build_derivatives(records), str(tmp_path / "out"))
+    main(["derive-warc", f"{tmp_path}/in", f"{tmp_path}/out"])
     written = read_warc(spark, str(tmp_path / "out")).collect()
     assert sorted(row.record for row in written) == sorted(row.record for raw in raws for row in derive(raw))
