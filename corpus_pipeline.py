@@ -8,6 +8,7 @@ texts and repeated rows.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kithlex.llm.batches import unused_name
 from kithlex.llm.decontamination import drop_contaminated
 from kithlex.llm.personal_data import fit_tagger, redact_personal_data
 from kithlex.llm.personal_examples import default_examples
@@ -33,9 +34,10 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def redact_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with placeholders for its personal data and ``n_chars`` to match. Null stays null."""
-    redacted = redact_personal_data(docs, fit_tagger(default_examples(spark)))
-    return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
+    """Give documents placeholders for their personal data, and ``n_chars`` to match. The rest is unchanged."""
+    before, length = unused_name(docs, "before"), F.length("text").cast("bigint")
+    redacted = redact_personal_data(docs.withColumn(before, length), fit_tagger(default_examples(spark)))
+    return redacted.withColumn("n_chars", F.coalesce(F.nullif(length, before), "n_chars")).drop(before)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
