@@ -29,7 +29,7 @@ from kithlex.llm.characters import (
     shape_table,
 )
 from kithlex.llm.crf import ChainModel, Chains, fit_chains, viterbi
-from kithlex.llm.personal_patterns import PATTERN_KINDS, pattern_spans
+from kithlex.llm.personal_patterns import PATTERN_KINDS, could_be, pattern_spans
 from kithlex.llm.sampling import least_hashes
 from kithlex.operators.skew import spread
 
@@ -152,11 +152,11 @@ class Tagger:
         return spans
 
     def find(self, texts: Sequence[str]) -> list[list[Span]]:
-        """The spans of the patterns, and those of the field that cover anything more."""
+        """The spans of the patterns, and those of the field that cover anything more and could be what they seem."""
         found = []
         for text, tagged in zip(texts, self.tag(texts)):
             spans = [(*span, BY_PATTERN) for span in pattern_spans(text)]
-            if tagged:
+            if tagged := [(kind, start, end) for kind, start, end in tagged if could_be(kind, text[start:end])]:
                 covered = np.zeros(len(text), bool)
                 for _, start, end, _ in spans:
                     covered[start:end] = True

@@ -29,11 +29,13 @@ def _is_address(match: str) -> bool:
     return all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)
 
 
-def _is_card(match: str) -> bool:
-    """Whether there are 16 to 19 digits and they pass the Luhn check."""
+def _passes_luhn(match: str) -> bool:
     digits = [int(digit) for digit in reversed(_DIGIT.findall(match))]
-    checksum = sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
-    return 16 <= len(digits) <= 19 and checksum % 10 == 0
+    return (sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])) % 10 == 0
+
+
+def _is_card(match: str) -> bool:
+    return 16 <= len(_DIGIT.findall(match)) <= 19 and _passes_luhn(match)
 
 
 def _is_phone(match: str) -> bool:
@@ -43,6 +45,13 @@ def _is_phone(match: str) -> bool:
 _NUMBERS = (("ip", _IP, _is_address), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone))
 
 
+def could_be(kind: str, text: str) -> bool:
+    """False for a card number or an IPv4 address whose digits rule it out, which its shape does not show."""
+    if kind == "card":
+        return _passes_luhn(text)
+    return kind != "ip" or not _IP.fullmatch(text) or _is_address(text)
+
+
 def pattern_spans(text: str) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` of the leftmost, non-overlapping matches of each kind that pass its check."""
     spans = [("email", *found.span()) for found in _emails(text)] if "@" in text else []

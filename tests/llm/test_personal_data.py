@@ -102,6 +102,11 @@ def test_held_out_sentences_are_tagged(tagger):
     assert not any(own for own, expected in zip(found, spans) if not expected)
 
 
+def test_numbers_that_only_look_right_are_left_alone(tagger):
+    texts = ["paid 4000000000000003 today", "from 300.51.100.23 today", "paid 4000000000000002 10.0.0.7 today"]
+    assert tagger.find(texts) == [[], [], [("ip", 22, 30, "pattern"), ("card", 5, 21, "model")]]
+
+
 def test_a_text_is_tagged_alike_in_any_batch(tagger):
     texts = ["My name is", "Ann Lee", *(parse_marked(line)[0] for line in HELD_OUT)]
     assert tagger.tag(texts) == [tagger.tag([text])[0] for text in texts]
