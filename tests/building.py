@@ -179,7 +179,7 @@ def write_odd_tables(folder: Path) -> None:
             (n, rng.choice([7, 999, *range(20)]), rng.choice([7] * 9 + [*range(20)]), START, rng.choice(outcomes))
             for n in range(200)
         ]
-        + [(~n, 1, 2, START + timedelta(days=1, minutes=30 * (n % 5), microseconds=n % 2), None) for n in range(30)],
+        + [(n, 1, 2, START + timedelta(hours=24 + n % 5 / 2, microseconds=n % 2), None) for n in range(200, 230)],
         "watched_users": [(user,) for user in (7, 7, None, -1, 900, 904, 906, 999, LARGEST_ID)],
     }
     for name, rows in tables.items():

@@ -83,7 +83,8 @@ def test_adjacency_lines(spark):
         | dict.fromkeys(skipped, ("skipped", 5, []))
         | dict.fromkeys(malformed, ("malformed", None, None))
     )
-    assert {row[0]: row[1:] for row in parse_adjacency(text(spark, list(expected))).collect()} == expected
+    parsed = parse_adjacency(text(spark, list(expected))).drop("reason")
+    assert {row[0]: row[1:] for row in parsed.collect()} == expected
 
 
 def test_count_lines_split_at_the_last_separator(spark):
