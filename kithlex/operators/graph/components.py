@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kithlex.operators.friends.lists import EDGE
 from kithlex.operators.graph.network import Network, relabel
 from kithlex.operators.skew import HotKeys, frequent_keys, salted_join, with_group_size
+from kithlex.settings import HOT_KEY_ROWS
 from kithlex.sources.scratch import materialize, materialize_counting
 
 _RADIUS = 3
@@ -31,14 +32,19 @@ def name_groups(network: Network, members: DataFrame, kind: str) -> DataFrame:
     return sized.select("user_id", f"{kind}_id", f"{kind}_size")
 
 
-def _nearby_leaders(edges: DataFrame, hubs: HotKeys | None, seed: int) -> DataFrame:
+def _beside(groups: DataFrame, edge_count: int) -> DataFrame:
+    """Broadcast the groups of a graph with too few edges for any of its users to be salted."""
+    return F.broadcast(groups) if edge_count <= HOT_KEY_ROWS.of(groups) else groups
+
+
+def _nearby_leaders(edges: DataFrame, edge_count: int, hubs: HotKeys | None, seed: int) -> DataFrame:
     """``(user_id, group_id)``: for each user with an edge, the one with the least hash within ``_RADIUS`` hops."""
     both_ends = F.explode(F.array(*EDGE))
     leader = F.min_by("group_id", F.xxhash64("group_id", F.lit(seed))).alias("group_id")
     groups = edges.select("user_id", both_ends.alias("group_id")).groupBy("user_id").agg(leader)
     for _ in range(_RADIUS - 1):
-        heard = salted_join(edges, groups, "user_id", hubs).select(both_ends.alias("user_id"), "group_id")
-        groups = heard.groupBy("user_id").agg(leader)
+        heard = salted_join(edges, _beside(groups, edge_count), "user_id", hubs)
+        groups = heard.select(both_ends.alias("user_id"), "group_id").groupBy("user_id").agg(leader)
     return groups
 
 
@@ -54,9 +60,9 @@ def connected_groups(edges: DataFrame, edge_count: int) -> DataFrame:
     passes = []
     for seed in count():
         hubs = frequent_keys(edges, "user_id", edge_count)
-        groups, user_count = materialize_counting(_nearby_leaders(edges, hubs, seed))
+        groups, user_count = materialize_counting(_nearby_leaders(edges, edge_count, hubs, seed))
         passes.append((groups, user_count))
-        between = relabel(edges, groups, hubs).where(F.col("user_id") != F.col("friend_id"))
+        between = relabel(edges, _beside(groups, edge_count), hubs).where(F.col("user_id") != F.col("friend_id"))
         edges, edge_count = materialize_counting(between.distinct())
         if not edge_count:
             break
