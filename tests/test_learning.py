@@ -27,8 +27,20 @@ def medium_report(spark, medium_dir):
 
 
 @pytest.fixture(scope="module")
-def large_report(spark, large_dir):
-    return run_reports(spark, large_dir, ["recommend_learned", "word_embeddings"])
+def searched_factors():
+    """Filled by ``large_report`` with the table of vectors that the factor model searches."""
+    return []
+
+
+@pytest.fixture(scope="module")
+def large_report(spark, large_dir, searched_factors):
+    def recording_search(points, point_count):
+        searched_factors.append(points)
+        return best_matches(points, point_count)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("kithlex.operators.learning.users.best_matches", recording_search)
+        return run_reports(spark, large_dir, ["recommend_learned", "word_embeddings"])
 
 
 def area_under_curve(scores, labels):
@@ -142,6 +154,17 @@ def test_cell_search_finds_most_nearest_vectors_beside_a_crowd_of_copies(spark):
     assert np.mean([found.get(number) == pytest.approx(score) for number, score in enumerate(nearest)]) >= 0.95
 
 
+def test_learned_recommendations_are_those_of_brute_force(large_report, large_dir, searched_factors):
+    points, own = searched_factors[0].collect(), brute_force.listed_by(read_rows(large_dir, "friend_lists"))
+    ids, appeals = map(np.array, zip(*((point.id, point.vector) for point in points if point.offered)))
+    best = set()
+    for taste in (point for point in points if not point.offered):
+        scores = np.where(np.isin(ids, [taste.id, *own[taste.id]]), -np.inf, appeals @ taste.vector)
+        best.update((taste.id, other) for other in ids[np.argpartition(scores, -10)[-10:]].tolist())
+    shown = {row[:2] for row in large_report("recommend_learned").collect()}
+    assert len(ids) > 10_000 and len(best & shown) >= 0.99 * len(best)
+
+
 def test_nearest_words_are_those_of_brute_force(large_report):
     words, _, vectors, neighbours = zip(*rows(large_report("word_embeddings")))
     vectors, hits = np.array(vectors), 0
