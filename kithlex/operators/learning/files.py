@@ -3,7 +3,7 @@
 Every word is hashed to one of a fixed number of terms, so the models stay bounded as the vocabulary grows.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.ml.clustering import LDA, KMeans
 from pyspark.ml.functions import vector_to_array
@@ -37,13 +37,17 @@ class _BagsOfWords:
         terms, term_count = materialize_counting(taken.toDF("term", "slot").withColumn("term", F.col("term") + 1))
         return cls(counts.join(F.broadcast(terms), "slot").drop("slot"), count_rows, term_count)
 
-    def vectors(self, weight: Column) -> DataFrame:
-        """``(corpus, file_name, word_total, features)`` with the ``weight`` of all words in a sparse vector.
+    def vectors(self, amount: Column) -> DataFrame:
+        """``(corpus, file_name, word_total, features)`` with the ``amount`` of all words in a sparse vector.
+
+        Amounts are weighted by inverse document frequency, or the words that every file uses would decide everything.
 
         Element 0 is a small constant, so that no vector is zero. The vectors are written in the layout in
         which Spark ML stores them and read back as its type, so they never pass through Python. Weights are
         added as decimals, so equal files get equal vectors in whatever order their words come.
         """
+        file_count, uses = self.counts.select(*FILE).distinct().count(), F.col("uses")
+        weight = amount * F.ln((file_count + 1) / uses) * uses / (uses + _FEW_FILES)
         cell = F.struct("term", "weight")
         features = F.struct(
             F.lit(0).cast("tinyint").alias("type"),
@@ -52,7 +56,8 @@ class _BagsOfWords:
             F.array_prepend(F.col("cells.weight").cast("array<double>"), 1e-6).alias("values"),
         )
         files = (
-            self.counts.groupBy(*FILE, "term")
+            with_group_size(self.counts, "word", "uses")
+            .groupBy(*FILE, "term")
             .agg(F.sum("word_count").alias("word_count"), F.sum(weight.cast("decimal(28, 9)")).alias("weight"))
             .groupBy(*FILE)
             .agg(F.sum("word_count").alias("word_total"), F.sort_array(F.collect_list(cell)).alias("cells"))
@@ -72,12 +77,10 @@ def cluster_by_word_use(
 ) -> DataFrame:
     """``(corpus, file_name, word_total, cluster_id)`` for each file with words, by spherical k-means on TF-IDF."""
     bags = _BagsOfWords.of(lines, terms)
-    file_count, uses = bags.counts.select(*FILE).distinct().count(), F.col("file_count")
-    weight = F.log1p("word_count") * F.ln((file_count + 1) / uses) * uses / (uses + _FEW_FILES)
-    files = replace(bags, counts=with_group_size(bags.counts, "word", "file_count")).vectors(weight)
-    if file_count:
+    files = bags.vectors(F.log1p("word_count"))
+    if bags.count_rows:
         files = KMeans(k=clusters, distanceMeasure="cosine", maxIter=iterations, seed=seed).fit(files).transform(files)
-    cluster = F.col("prediction") if file_count else F.lit(0)
+    cluster = F.col("prediction") if bags.count_rows else F.lit(0)
     return files.select(*FILE, "word_total", cluster.cast("bigint").alias("cluster_id"))
 
 

@@ -190,7 +190,7 @@ def test_themes_that_differ_only_in_their_least_widespread_words_are_told_apart(
 
     clusters = {(theme, cluster) for theme, _, _, cluster in rows(cluster_by_word_use(with_common_files(1), 3))}
     assert len(clusters) == len({cluster for _, cluster in clusters}) == 3
-    main_topics = rows(learn_topics(with_common_files(300), iterations=3).where("topic_share > 0.3 AND corpus <> 'c'"))
+    main_topics = rows(learn_topics(with_common_files(300)).where("topic_share > 0.3 AND corpus <> 'c'"))
     assert {(theme, word[0]) for theme, *_, words in main_topics for word in words.split()} == {("x", "x"), ("y", "y")}
 
 
