@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from kithlex.llm.batches import Save, broadcast_blocks, text_chunks, text_function
 from kithlex.llm.characters import DIGIT, Characters, HashIndex, hash_slices, mix, ranges, runs
+from kithlex.llm.sections import sections, set_long_aside
 from kithlex.operators.skew import spread
 
 Match = tuple[int | None, int, float]
@@ -63,9 +64,9 @@ class Words:
         self._hashes = hash_slices(self._characters.codes, self._starts, self._ends)
         self.counts = np.diff(self._bounds)
 
-    def of(self, row: int) -> list[str]:
-        """The words of one text."""
-        own, offset = slice(*self._bounds[row : row + 2]), self._characters.offsets[row]
+    def of(self, row: int, skip: int = 0) -> list[str]:
+        """The words of one text, without the first ``skip``."""
+        own, offset = slice(self._bounds[row] + skip, self._bounds[row + 1]), self._characters.offsets[row]
         cuts = map(slice, (self._starts[own] - offset).tolist(), (self._ends[own] - offset).tolist())
         return list(map(self._texts[row].__getitem__, cuts))
 
@@ -81,6 +82,14 @@ def shingles(words: Sequence[str], width: int) -> Iterator[tuple[str, ...]]:
     return zip(*(words[offset:] for offset in range(width)))
 
 
+def _overlapping_sections(text: str, overlap: int) -> Iterator[Words]:
+    """The words of each section, led by the last ``overlap`` words before it."""
+    carried: list[str] = []
+    for section in sections(text):
+        yield (words := Words([" ".join([*carried, section])]))
+        carried = words.of(0, skip=max(words.counts[0] - overlap, 0))
+
+
 def _multipliers(count: int) -> np.ndarray:
     """Odd numbers. Multiplying by one permutes the 64-bit hashes."""
     return mix(np.arange(1, count + 1, dtype=np.uint64)) | 1
@@ -136,21 +145,40 @@ class BenchmarkIndex:
 
     def search(self, texts: list[str]) -> list[list[Match]]:
         """For each text the items it contains, with the number and the share of their shingles that it has."""
-        words = Words(texts)
+        short, long = set_long_aside(texts)
+        words = Words(short)
         matches: list[list[Match]] = [[] for _ in texts]
-        for width, partitions in self._partitions.items():
-            hashes, counts = words.shingle_hashes(width)
-            suspects = defaultdict(list)
-            for partition in partitions:
-                for row, item in sorted(partition.candidates(hashes, counts)):
-                    suspects[row].append(item)
-            for row, items in suspects.items():
+        for width in self._partitions:
+            for row, items in self._suspects(words, width).items():
                 matches[row] += self._verified(set(shingles(words.of(row), width)), items, width)
+            for row, text in long.items():
+                matches[row] += self._search_sections(text, width)
         return matches
 
+    def _suspects(self, words: Words, width: int) -> dict[int, list[int]]:
+        """The candidate items of each text."""
+        hashes, counts = words.shingle_hashes(width)
+        suspects = defaultdict(list)
+        for partition in self._partitions[width]:
+            for row, item in sorted(partition.candidates(hashes, counts)):
+                suspects[row].append(item)
+        return suspects
+
+    def _search_sections(self, text: str, width: int) -> Iterator[Match]:
+        """A candidate of any section is verified against all of them, since its shingles may be scattered."""
+        items = {item for words in _overlapping_sections(text, width - 1) for item in self._suspects(words, width)[0]}
+        if wanted := {shingle for item in items for shingle in self._shingles(item, width)}:
+            present = set()
+            for words in _overlapping_sections(text, width - 1):
+                present |= wanted.intersection(shingles(words.of(0), width))
+            yield from self._verified(present, sorted(items), width)
+
+    def _shingles(self, item: int, width: int) -> set[tuple[str, ...]]:
+        return set(shingles(self._phrases[item].split(" "), width))
+
     def _verified(self, present: set[tuple[str, ...]], items: list[int], width: int) -> Iterator[Match]:
         for item in items:
-            wanted = set(shingles(self._phrases[item].split(" "), width))
+            wanted = self._shingles(item, width)
             shared = len(wanted & present)
             if shared / len(wanted) >= self._rule.threshold:
                 yield self._ids[item], shared, shared / len(wanted)

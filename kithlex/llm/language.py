@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from kithlex.llm.batches import text_chunks, text_function, unused_name
 from kithlex.llm.characters import LOWER, Characters, kind_table, lower_table, unit_rows
+from kithlex.llm.sections import count_by_sections
 from kithlex.operators.ranking import number_rows
 from kithlex.operators.skew import spread
 from kithlex.sources.scratch import materialize
@@ -54,8 +55,7 @@ def _letter_table() -> np.ndarray:
     return np.where(kind_table() >= LOWER, lower_table(), 0).astype(np.uint32)
 
 
-def ngram_features(texts: list[str]) -> np.ndarray:
-    """A unit row for each text, from the 1- to 3-grams around each of its letters; zeros if it has none."""
+def _count_ngrams(texts: list[str]) -> np.ndarray:
     characters = Characters.of(texts)
     letters = _letter_table().take(characters.codes)
     at = np.flatnonzero(letters)
@@ -66,7 +66,12 @@ def ngram_features(texts: list[str]) -> np.ndarray:
     for step in (0, 1, -1):
         hashes = (hashes ^ (hashes >> 15) ^ letters[at + step]) * np.uint32(0x9E3779B1)
         counts += np.bincount(cells + (hashes >> (32 - _FEATURE_BITS)), minlength=len(counts))
-    return unit_rows(np.sqrt(counts.reshape(-1, FEATURES), dtype=np.float32))
+    return counts.reshape(-1, FEATURES)
+
+
+def ngram_features(texts: list[str]) -> np.ndarray:
+    """A unit row for each text, from the 1- to 3-grams around each of its letters; zeros if it has none."""
+    return unit_rows(np.sqrt(count_by_sections(_count_ngrams, texts), dtype=np.float32))
 
 
 def fit_svm(features: np.ndarray, signs: np.ndarray, cost: float = 1.0, max_epochs: int = 50) -> np.ndarray:

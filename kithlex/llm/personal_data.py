@@ -31,6 +31,7 @@ from kithlex.llm.characters import (
 from kithlex.llm.crf import ChainModel, Chains, fit_chains, viterbi
 from kithlex.llm.personal_patterns import PATTERN_KINDS, could_be, pattern_spans
 from kithlex.llm.sampling import least_hashes
+from kithlex.llm.sections import sections_in_context, set_long_aside
 from kithlex.operators.skew import spread
 
 Span = tuple[str, int, int, str]
@@ -136,7 +137,20 @@ class Tagger:
     caution: float
 
     def tag(self, texts: Sequence[str]) -> list[list[tuple[str, int, int]]]:
-        """The ``(kind, start, end)`` of each text's likeliest labelling."""
+        """The ``(kind, start, end)`` of each text's likeliest labelling.
+
+        A very long text is decoded in overlapping sections, each giving the spans that start in it. Lines are
+        independent chains, so that can matter only in a line that is longer than the overlap.
+        """
+        short, long = set_long_aside(texts)
+        spans = self._decode(short)
+        for row, text in long.items():
+            for own, offset, excerpt in sections_in_context(text):
+                placed = ((kind, offset + start, offset + end) for kind, start, end in self._decode([excerpt])[0])
+                spans[row] += [(kind, start, end) for kind, start, end in placed if start in own]
+        return spans
+
+    def _decode(self, texts: Sequence[str]) -> list[list[tuple[str, int, int]]]:
         tokens = Tokens(texts)
         emissions = self.model.emissions(tokens.features(self.known)[0])
         emissions[:, 1::2] -= self.caution

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from kithlex.llm.batches import text_function, unused_name
 from kithlex.llm.characters import SPACE, Characters, count_matrix, hash_slices, mix, runs, shape_table, unit_rows
 from kithlex.llm.sampling import least_hashes
+from kithlex.llm.sections import count_by_sections
 from kithlex.operators.skew import spread
 
 # Half of the terms are hashed words, which tell what a text says. The others tell how it is written.
@@ -27,6 +28,10 @@ def term_counts(texts: list[str]) -> np.ndarray:
     Each word counts once as itself, and once as its outline: the shapes of its first and last two characters,
     and whether it repeats the word before it.
     """
+    return count_by_sections(_count_terms, texts)
+
+
+def _count_terms(texts: list[str]) -> np.ndarray:
     characters = Characters.of(texts)
     starts, ends = runs(characters.kinds != SPACE)
     owners = characters.owners(starts)

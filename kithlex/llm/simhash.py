@@ -16,6 +16,7 @@ from xxhash import xxh64_digest
 
 from kithlex.llm.batches import Batches, map_batches, text_function, unused_name
 from kithlex.llm.golay import MAX_DISTANCE, fuzzy_keys
+from kithlex.llm.sections import sections
 from kithlex.operators.friends.lists import EDGE
 from kithlex.operators.graph.components import connected_groups
 from kithlex.operators.skew import frequent_keys, materialize_sizes, salted_join, spread
@@ -34,18 +35,29 @@ _SAMPLED_PER_BLOCK = 32
 _BROADCAST_IDS = 2_000_000
 
 
+def _votes(words: list[bytes], width: int) -> np.ndarray:
+    """For each bit, how many more of the hashes of the shingles of ``width`` words have it than lack it."""
+    shingles = zip(*(words[offset:] for offset in range(width)))
+    hashes = np.frombuffer(b"".join(map(xxh64_digest, map(b" ".join, shingles), repeat(SEED))), np.uint8)
+    bits = np.unpackbits(hashes).reshape(-1, 64)
+    return 2 * bits.sum(axis=0, dtype=np.int32) - len(bits)
+
+
 def fingerprint(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
     """The bits that are set in more than half of the XXH64 hashes of a text's shingles, as a signed number.
 
     Words lie between ASCII white space and have A to Z in lower case. A text with fewer words than a shingle is
     one shingle, and a text with none has the fingerprint zero.
     """
-    words = text.encode().lower().split()
-    shingles = zip(*(words[offset:] for offset in range(min(shingle_words, len(words)))))
-    hashes = np.frombuffer(b"".join(map(xxh64_digest, map(b" ".join, shingles), repeat(SEED))), np.uint8)
-    bits = np.unpackbits(hashes).reshape(-1, 64)
-    majority = bits.sum(axis=0, dtype=np.int32) > len(bits) // 2
-    return int.from_bytes(np.packbits(majority).tobytes(), "big", signed=True)
+    votes, word_count, carried = 0, 0, []
+    for section in sections(text):
+        words = carried + section.encode().lower().split()
+        votes += _votes(words, shingle_words)
+        word_count += len(words) - len(carried)
+        carried = words[max(len(words) - shingle_words + 1, 0) :]
+    if word_count < shingle_words:
+        votes = _votes(carried, word_count)
+    return int.from_bytes(np.packbits(votes > 0).tobytes(), "big", signed=True)
 
 
 def _fingerprint_column(spark: SparkSession, shingle_words: int) -> Column:
