@@ -30,6 +30,7 @@ from kithlex.llm.warc_records import (
     split_records,
 )
 from kithlex.operators.skew import spread
+from kithlex.sources.shipping import ship_library
 
 METADATA, CONVERSION = "metadata", "conversion"
 
@@ -170,8 +171,29 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     return map_batches(files.select("path", "content"), split, returned)
 
 
-def write_warc(records: DataFrame, path: str, compression: str = "gzip") -> None:
-    """Write the non-null values of ``record`` as WARC files to a new folder, partitioned by ``warc_type``."""
-    # The text writer passes bytes through unchanged, and its line separator is what must follow each record.
-    rows = records.dropna(subset="record").select("warc_type", F.col("record").cast("string"))
-    rows.write.partitionBy("warc_type").text(path, compression=compression, lineSep=BLANK_LINE.decode())
+def _gzip_member(record: bytes) -> bytes:
+    """A record compressed on its own, ending in a zero byte.
+
+    That is the high byte of its length, or else, from 16 MB on, the end of an empty member that is added.
+    """
+    member = gzip.compress(record + BLANK_LINE, compresslevel=6, mtime=0)
+    return member + gzip.compress(b"", mtime=0) if member[-1] else member
+
+
+def _members_without_last_byte(records: pa.Array) -> pa.Array:
+    return pa.array([_gzip_member(record.as_py())[:-1] for record in records], pa.binary())
+
+
+def write_warc(records: DataFrame, path: str, compress: bool = True) -> None:
+    """Write the non-null values of ``record`` as WARC files to a new folder, partitioned by ``warc_type``.
+
+    With ``compress`` each record is a gzip member, as the standard recommends, so a reader can start at any
+    record's offset. Spark names the files ``part-*.txt`` either way.
+    """
+    # The text writer passes bytes through unchanged but insists on a separator, so it supplies each record's end.
+    content, ending = F.col("record"), BLANK_LINE.decode()
+    if compress:
+        ship_library(records.sparkSession)
+        content, ending = F.arrow_udf(_members_without_last_byte, "binary")(content), "\0"
+    rows = records.dropna(subset="record").select("warc_type", content.cast("string").alias("record"))
+    rows.write.partitionBy("warc_type").text(path, compression="none", lineSep=ending)

@@ -75,6 +75,15 @@ class Record:
         return "\r\n".join(lines).encode() + BLANK_LINE + self.block
 
 
+def _read_up_to(stream: BinaryIO, length: int) -> bytes:
+    """A decompressing stream reserves all that it is asked for, so a damaged length must not be asked for at once."""
+    pieces = []
+    while piece := stream.read(min(length, 1 << 20)):
+        pieces.append(piece)
+        length -= len(piece)
+    return b"".join(pieces)
+
+
 def split_records(stream: BinaryIO) -> Iterator[bytes]:
     """The raw records of a file. Whatever lies between two records is yielded too, and will not parse."""
     head: list[bytes] = []
@@ -87,7 +96,7 @@ def split_records(stream: BinaryIO) -> Iterator[bytes]:
         if head and head[0].startswith(b"WARC/") and not line.strip():
             raw, head = b"".join(head), []
             try:
-                raw += stream.read(_declared_length(_split_message(raw, "WARC")[1]))
+                raw += _read_up_to(stream, _declared_length(_split_message(raw, "WARC")[1]))
             except Unreadable:
                 pass
             yield raw

@@ -4,13 +4,14 @@ import base64
 import gzip
 import hashlib
 import json
+import zlib
 from html.parser import HTMLParser
 
 import pytest
 
 from kithlex.llm.cli import main
 from kithlex.llm.html_text import read_page
-from kithlex.llm.warc import build_derivatives, derive, read_warc
+from kithlex.llm.warc import build_derivatives, derive, read_warc, write_warc
 from kithlex.llm.warc_records import Record
 from tests.building import read_rows, write_files
 from tests.llm.corpus import table, with_clashes
@@ -136,3 +137,26 @@ def test_archives_are_read_and_written(spark, tmp_path):
     main(["derive-warc", f"{tmp_path}/in", f"{tmp_path}/out"])
     written = read_warc(spark, str(tmp_path / "out")).collect()
     assert sorted(row.record for row in written) == sorted(row.record for raw in raws for row in derive(raw))
+
+
+def test_each_written_record_is_a_gzip_member_of_its_own(spark, tmp_path):
+    raws = [response(body) for body in (b"\x00\xff", b"x" * (17 << 20), b"")]
+    records = table(spark, "warc_type string, record binary", [("response", raw) for raw in [*raws, None]]).coalesce(1)
+    for name, compress in (("zipped", True), ("plain", False)):
+        write_warc(records, str(tmp_path / name), compress)
+    (zipped,), (plain,) = (tmp_path.glob(f"{name}/*/part-*") for name in ("zipped", "plain"))
+    members, rest = [], zipped.read_bytes()
+    while rest:
+        reader = zlib.decompressobj(zlib.MAX_WBITS | 16)
+        members.append(reader.decompress(rest))
+        assert reader.eof
+        rest = reader.unused_data
+    assert list(filter(None, members)) == [raw + b"\r\n\r\n" for raw in raws]
+    assert plain.read_bytes() == b"".join(members)
+
+
+def test_an_absurd_length_in_a_compressed_archive_is_reported(spark, tmp_path):
+    damaged = b"WARC/1.0\r\nContent-Length: %d\r\n\r\nshort" % 10**17
+    folder = write_files(tmp_path, {"a.warc.gz": gzip.compress(response(b"fine") + b"\r\n\r\n" + damaged)})
+    problems = [row.problem for row in build_derivatives(read_warc(spark, folder)).orderBy("problem").collect()]
+    assert problems == [None, None, "the block is cut off"]
