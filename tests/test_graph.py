@@ -6,6 +6,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
+from kithlex.operators.graph import betweenness as bridges
 from kithlex.operators.graph.components import find_components
 from kithlex.operators.graph.network import Network
 from kithlex.sources.scratch import LoopStates
@@ -210,3 +211,17 @@ def test_sampled_betweenness(medium_report, medium_dir):
     assert estimates == pytest.approx(exact, abs=0.05)
     leaders = sorted(estimates, key=lambda user: (-estimates[user], user))[:100]
     assert sum(exact[user] for user in leaders) >= 0.85 * sum(sorted(exact.values())[-100:])
+
+
+@pytest.mark.parametrize("with_ring", [True, False])
+def test_betweenness_is_exact_along_tails_without_searching_them(spark, monkeypatch, with_ring):
+    # A plain chain, a lone friendship and a star; then a ring with three tails, one of which forks.
+    walks = [range(500, 530), [600, 601], [700, 701], [700, 702], [700, 703, 704]]
+    if with_ring:
+        walks += [[*range(6), 0], [0, *range(100, 400)], [0, 10], [3, 20, 21, 22], [21, 23]]
+    lists = [(user, [friend]) for walk in walks for user, friend in pairwise(walk)] + [(900, [])]
+    depths, credits = [], bridges._credits
+    monkeypatch.setattr(bridges, "_credits", lambda send, levels: depths.append(len(levels)) or credits(send, levels))
+    found = bridges.estimate_betweenness(Network.of(frame(spark, "friend_lists", lists)), max_error=1e-3)
+    assert dict(found.collect()) == pytest.approx(brute_force.betweenness(brute_force.friendships(lists)))
+    assert max(depths) <= 6
