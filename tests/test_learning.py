@@ -11,7 +11,7 @@ from kithlex.operators.graph.network import Network
 from kithlex.operators.learning import acceptance
 from kithlex.operators.learning.files import cluster_by_word_use, learn_topics
 from kithlex.operators.learning.neighbours import best_matches
-from kithlex.operators.learning.users import embed_users, recommend_by_factors
+from kithlex.operators.learning.users import embed_users, recommend_by_factors, seated_ratings
 from kithlex.plans import learning
 from tests import brute_force
 from tests.building import START, frame, odd_lists, read_rows, write_rows
@@ -134,6 +134,18 @@ def test_factor_model_recovers_hidden_friendships_better_than_popularity(spark,
     assert len(shown & hidden) > 2 * sum(friend in popular for _, friend in hidden)
 
 
+def test_a_much_listed_user_is_split_for_the_solver_and_still_recommended(spark, everything_is_big):
+    lists = frame(spark, "friend_lists", [(n, [n % 200 + 1, *([0] if n % 4 else [])]) for n in range(1, 201)])
+    ratings, seats = seated_ratings(Network.of(lists, directed=True))
+    owner, found = {seat: user for user, seat in seats.collect()}, ratings.collect()
+    listed = [(user, friend) for user, friends in lists.collect() for friend in friends]
+    expected = [row for user, friend in listed for row in ((user, friend, 1.0), (friend, user, 0.5))]
+    assert sorted((owner[user], owner[item], rating) for user, item, rating in found) == sorted(expected)
+    assert all(max(Counter(row[role] for row in found).values()) < 150 / 4 for role in ("user", "item"))
+    shown = {row[:2] for row in recommend_by_factors(lists, rank=8, iterations=3).collect()}
+    assert shown >= {(user, 0) for user in range(4, 201, 4)}
+
+
 def test_a_long_vector_is_found_from_any_direction(spark):
     vectors = np.random.default_rng(0).normal(size=(300, 8))
     vectors[0] *= 1e6
