@@ -30,14 +30,14 @@ def _scan(spark: SparkSession, paths: list[str], *sources: Column) -> DataFrame:
     return files.select(*sources, F.make_valid_utf8("value").alias("line"))
 
 
-def _unescaped(uri: Column | str) -> Column:
+def unescaped(uri: Column | str) -> Column:
     """A URI, or a part of one, as plain text. A plus sign in it stands for itself."""
     return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(file_path, line)`` for every line of a file, folder or glob."""
-    return _scan(spark, [path], _unescaped(_FILE_URI).alias("file_path"))
+    return _scan(spark, [path], unescaped(_FILE_URI).alias("file_path"))
 
 
 def read_placed_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -45,7 +45,7 @@ def read_placed_lines(spark: SparkSession, path: str) -> DataFrame:
     return _scan(
         spark,
         [path],
-        _unescaped(_FILE_URI).alias("file_name"),
+        unescaped(_FILE_URI).alias("file_name"),
         F.lit(None).cast("bigint").alias("line_no"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().bitwiseAND(_POSITION_BITS).alias("read_order"),
@@ -81,7 +81,7 @@ def read_named_inputs(spark: SparkSession, root: str, names: Iterable[str] | Non
     names = folder.child_names() if names is None else names
     paths = [literal(f"{folder}/{name}") for name in names]
     entry = F.substring_index(F.substring_index(_FILE_URI, "/", str(folder / "entry").count("/") + 1), "/", -1)
-    return _scan(spark, paths, _unescaped(entry).alias("name"))
+    return _scan(spark, paths, unescaped(entry).alias("name"))
 
 
 def with_true_names(rows: DataFrame, root: str) -> DataFrame:
