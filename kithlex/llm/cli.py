@@ -4,20 +4,27 @@ import argparse
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from kithlex.llm.chat import format_conversations
+from kithlex.llm.decontamination import drop_contaminated
+from kithlex.llm.language import fit_languages, identify_languages
+from kithlex.llm.neighbours import nearest_neighbours
 from kithlex.llm.packing import SEQUENCE_LENGTH, pack_documents
 from kithlex.llm.personal_data import fit_tagger, redact_personal_data
 from kithlex.llm.personal_examples import default_examples
+from kithlex.llm.quality import fit_quality, keep_good_quality
+from kithlex.llm.secret_scan import find_secrets, fit_randomness, samples_from_corpus
 from kithlex.llm.simhash import drop_near_duplicates
-from kithlex.llm.warc import build_derivatives, read_warc, write_warc
+from kithlex.llm.warc import build_derivatives, read_warc, stream_warc, write_warc
 
 Arguments = argparse.Namespace
 
 
 def derive_warc(spark: SparkSession, args: Arguments) -> None:
     """From WARC files, write WARC files of metadata records and of plain-text records."""
-    write_warc(build_derivatives(read_warc(spark, args.input)), args.output)
+    read = stream_warc if args.stream else read_warc
+    write_warc(build_derivatives(read(spark, args.input)), args.output, rename=not args.keep_names)
 
 
 def format_chats(spark: SparkSession, args: Arguments) -> None:
@@ -25,11 +32,35 @@ def format_chats(spark: SparkSession, args: Arguments) -> None:
     format_conversations(spark.read.parquet(args.input)).write.parquet(args.output)
 
 
+def filter_quality(spark: SparkSession, args: Arguments) -> None:
+    """Copy a table of documents without those whose nearest labelled neighbours are mostly bad."""
+    documents = spark.read.parquet(args.input)
+    keep_good_quality(documents, fit_quality(documents, spark.read.parquet(args.labels))).write.parquet(args.output)
+
+
+def label_languages(spark: SparkSession, args: Arguments) -> None:
+    """Copy a table of documents with a predicted language for each, learned from those that have a lang."""
+    documents = spark.read.parquet(args.input)
+    identify_languages(documents, fit_languages(documents)).write.parquet(args.output)
+
+
 def deduplicate(spark: SparkSession, args: Arguments) -> None:
     """Copy a table of documents with one row for each group of near duplicates."""
     drop_near_duplicates(spark.read.parquet(args.input)).write.parquet(args.output)
 
 
+def decontaminate(spark: SparkSession, args: Arguments) -> None:
+    """Copy a table of documents without those that contain a benchmark item."""
+    drop_contaminated(spark.read.parquet(args.input), spark.read.parquet(args.benchmark)).write.parquet(args.output)
+
+
+def scan_secrets(spark: SparkSession, args: Arguments) -> None:
+    """From a table of documents, write the kind and the place of each secret, but not the secret itself."""
+    documents = spark.read.parquet(args.input)
+    samples = spark.read.parquet(args.samples) if args.samples else samples_from_corpus(documents)
+    find_secrets(documents, fit_randomness(samples)).select("doc_id", F.inline("spans")).write.parquet(args.output)
+
+
 def redact(spark: SparkSession, args: Arguments) -> None:
     """Copy a table of documents with placeholders for personal data."""
     redact_personal_data(spark.read.parquet(args.input), fit_tagger(default_examples(spark))).write.parquet(args.output)
@@ -40,17 +71,46 @@ def pack(spark: SparkSession, args: Arguments) -> None:
     pack_documents(spark.read.parquet(args.input), args.length, args.tokenizer).write.parquet(args.output)
 
 
+def search_neighbours(spark: SparkSession, args: Arguments) -> None:
+    """From a table of vectors, write those with the largest inner products for each query."""
+    vectors, queries = spark.read.parquet(args.input), spark.read.parquet(args.queries)
+    nearest_neighbours(vectors, queries, args.k).write.parquet(args.output)
+
+
+# Each job with its options, beside the input and the output that all of them take.
+_JOBS = {
+    derive_warc: {
+        "--stream": {"action": "store_true", "help": "read *.gz files of any size without holding them"},
+        "--keep-names": {"action": "store_true", "help": "do not rename the written files to *.warc.gz"},
+    },
+    format_chats: {},
+    filter_quality: {"--labels": {"required": True, "help": "a table of doc_id and label, 1 for good and 0 for bad"}},
+    label_languages: {},
+    deduplicate: {},
+    decontaminate: {"--benchmark": {"required": True, "help": "a table of item_id and text"}},
+    scan_secrets: {"--samples": {"help": "a table of token and is_random; by default it is made from the documents"}},
+    redact: {},
+    pack: {
+        "--length": {"type": int, "default": SEQUENCE_LENGTH, "help": "the most ids in a sequence"},
+        "--tokenizer": {"help": "a tokenizers file; by default the one in TOKENIZER_DIR"},
+    },
+    search_neighbours: {
+        "--queries": {"required": True, "help": "a table of vec_id and embedding, like the input"},
+        "-k": {"type": int, "default": 20, "help": "how many neighbours each query gets"},
+    },
+}
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. The output must be new."""
     parser = argparse.ArgumentParser(prog="kithlex.llm", description="Prepare text for training language models.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    for job in (derive_warc, format_chats, deduplicate, redact, pack):
+    for job, options in _JOBS.items():
         command = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
         command.set_defaults(run=job)
         command.add_argument("input")
         command.add_argument("output")
-        if job is pack:
-            command.add_argument("--length", type=int, default=SEQUENCE_LENGTH, help="the most ids in a sequence")
-            command.add_argument("--tokenizer", help="a tokenizers file; by default the one in TOKENIZER_DIR")
+        for flag, settings in options.items():
+            command.add_argument(flag, **settings)
     args = parser.parse_args(argv)
     args.run(SparkSession.builder.appName(f"kithlex {args.command}").getOrCreate(), args)

@@ -9,7 +9,9 @@ import io
 import json
 import uuid
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -30,13 +32,16 @@ from kithlex.llm.warc_records import (
     split_records,
 )
 from kithlex.operators.skew import spread
+from kithlex.sources.paths import SharedPath, literal
 from kithlex.sources.shipping import ship_library
+from kithlex.sources.text import unescaped
 
 METADATA, CONVERSION = "metadata", "conversion"
 
 _CONTENT_TYPES = {METADATA: "application/json", CONVERSION: "text/plain; charset=utf-8"}
 _BATCH_BYTES = 4 << 20
 _GZIP_MAGIC = b"\x1f\x8b"
+_RECORD_START = b"WARC/"
 
 
 class Derived(NamedTuple):
@@ -141,34 +146,71 @@ def build_derivatives(records: DataFrame, carry: Sequence[str] = ()) -> DataFram
     return map_batches(spread(records.select(*carried, "record")), convert, returned)
 
 
-def _file_records(content: bytes) -> Iterator[bytes]:
-    stream = io.BytesIO(content)
-    try:
-        yield from split_records(gzip.GzipFile(fileobj=stream) if content.startswith(_GZIP_MAGIC) else stream)
-    except (EOFError, gzip.BadGzipFile, zlib.error):
-        yield b""
-
-
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """``(file_path, record)`` from plain or gzipped WARC files. A task holds one file, of up to 2 GB, at a time.
-
-    Where the compression of a file is damaged, an empty record stands for the rest of it.
-    """
+def _split_files(pieces: DataFrame, records_of: Callable[[Iterator[bytes]], Iterator[bytes]]) -> DataFrame:
+    """``(file_path, record)`` from a scan that gives the ``content`` of each ``path`` in consecutive rows."""
     returned = "file_path string, record binary"
     schema = arrow_schema(returned)
 
     def split(batches: Batches) -> Batches:
         rows, size = [], 0
-        for file in (row.as_py() for batch in batches for row in batch.to_struct_array()):
-            for raw in _file_records(file["content"]):
-                rows.append((file["path"], raw))
+        scanned = (row.as_py() for batch in batches for row in batch.to_struct_array())
+        for path, own in groupby(scanned, itemgetter("path")):
+            for raw in records_of(map(itemgetter("content"), own)):
+                rows.append((path, raw))
                 if (size := size + len(raw)) >= _BATCH_BYTES:
                     yield rows_to_batch(rows, schema)
                     rows, size = [], 0
         yield rows_to_batch(rows, schema)
 
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return map_batches(files.select("path", "content"), split, returned)
+    return map_batches(pieces.select("path", "content"), split, returned)
+
+
+def _held_records(contents: Iterator[bytes]) -> Iterator[bytes]:
+    for content in contents:
+        stream = io.BytesIO(content)
+        try:
+            yield from split_records(gzip.GzipFile(fileobj=stream) if content.startswith(_GZIP_MAGIC) else stream)
+        except (EOFError, gzip.BadGzipFile, zlib.error):
+            yield b""
+
+
+def read_warc(spark: SparkSession, path: str) -> DataFrame:
+    """``(file_path, record)`` from plain or gzipped WARC files. A task holds one file, of up to 2 GB, at a time.
+
+    Where the compression of a file is damaged, an empty record stands for the rest of it. For files too large to
+    hold, see :func:`stream_warc`.
+    """
+    return _split_files(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path), _held_records)
+
+
+class _Rejoined(io.RawIOBase):
+    """The bytes of a file that arrives in pieces, cut at each ``_RECORD_START``."""
+
+    def __init__(self, pieces: Iterator[bytes]) -> None:
+        self._rest = memoryview(next(pieces))
+        self._following = (_RECORD_START + piece for piece in pieces)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        rest = self._rest or memoryview(next(self._following, b""))
+        size = min(len(buffer), len(rest))
+        buffer[:size], self._rest = rest[:size], rest[size:]
+        return size
+
+
+def stream_warc(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of :func:`read_warc` from gzipped files of any size. A task holds only a batch of records at a time.
+
+    Spark unpacks the files, so a file that is not named ``*.gz``, or whose compression is damaged, fails the job.
+    """
+    # A payload can hold the separator too, so the pieces are joined again and cut by the declared lengths.
+    pieces = spark.read.text(path, lineSep=_RECORD_START.decode(), recursiveFileLookup=True)
+    name = unescaped("_metadata.file_path")
+    checked = F.when(name.endswith(".gz"), name).otherwise(F.raise_error(F.concat(name, F.lit(" is not named *.gz"))))
+    scanned = pieces.select(checked.alias("path"), F.col("value").cast("binary").alias("content"))
+    return _split_files(scanned, lambda own: split_records(io.BufferedReader(_Rejoined(own))))
 
 
 def _gzip_member(record: bytes) -> bytes:
@@ -184,11 +226,12 @@ def _members_without_last_byte(records: pa.Array) -> pa.Array:
     return pa.array([_gzip_member(record.as_py())[:-1] for record in records], pa.binary())
 
 
-def write_warc(records: DataFrame, path: str, compress: bool = True) -> None:
+def write_warc(records: DataFrame, path: str, compress: bool = True, rename: bool = True) -> None:
     """Write the non-null values of ``record`` as WARC files to a new folder, partitioned by ``warc_type``.
 
     With ``compress`` each record is a gzip member, as the standard recommends, so a reader can start at any
-    record's offset. Spark names the files ``part-*.txt`` either way.
+    record's offset. Spark names the files ``part-*.txt``, and ``rename`` then makes that ``.warc.gz`` or ``.warc``.
+    Turn it off on an object store that renames by copying.
     """
     # The text writer passes bytes through unchanged but insists on a separator, so it supplies each record's end.
     content, ending = F.col("record"), BLANK_LINE.decode()
@@ -197,3 +240,7 @@ def write_warc(records: DataFrame, path: str, compress: bool = True) -> None:
         content, ending = F.arrow_udf(_members_without_last_byte, "binary")(content), "\0"
     rows = records.dropna(subset="record").select("warc_type", content.cast("string").alias("record"))
     rows.write.partitionBy("warc_type").text(path, compression="none", lineSep=ending)
+    if rename:
+        spark, suffix = records.sparkSession, ".warc.gz" if compress else ".warc"
+        for file in SharedPath(spark, f"{literal(path)}/warc_type=*/part-*.txt").matches():
+            file.rename(SharedPath(spark, str(file).removesuffix(".txt") + suffix))

@@ -1,11 +1,11 @@
-"""The commands, one after the other. The texts and the address are made up for the tests."""
+"""The commands, one after the other. The texts, the address and the password are made up for the tests."""
 
 from pathlib import Path
 
 from kithlex.llm.cli import main
 from kithlex.llm.tokens import default_tokenizer_path, pack_ids, text_encoder
 from tests.building import write_rows
-from tests.llm.corpus import DOCUMENTS
+from tests.llm.corpus import DOCUMENTS, by_id, prose, table
 from tests.llm.test_chat import EVENTS
 
 
@@ -21,3 +21,41 @@ def test_chats_are_formatted(spark, tmp_path):
     write_rows(tmp_path / "in", EVENTS, [(1, 0, 0, "message", "user", "Hi")])
     main(["format-chats", f"{tmp_path}/in", f"{tmp_path}/out"])
     assert spark.read.parquet(f"{tmp_path}/out").first().formatted == "<|im_start|>user\nHi<|im_end|>\n"
+
+
+def test_junk_and_benchmark_leaks_are_filtered_out(spark, tmp_path):
+    item = prose(100, 30)
+    texts = [prose(seed, 200, "zz9 qx7 0k0 x1") if seed % 2 else prose(seed, 200) for seed in range(40)]
+    write_rows(tmp_path / "raw", DOCUMENTS, [*enumerate(texts), (40, f"{prose(40, 150)} {item}")])
+    write_rows(tmp_path / "labels", "doc_id bigint, label bigint", [(doc_id, 1 - doc_id % 2) for doc_id in range(30)])
+    write_rows(tmp_path / "items", "item_id bigint, text string", [(1, item)])
+    main(["filter-quality", f"{tmp_path}/raw", f"{tmp_path}/good", "--labels", f"{tmp_path}/labels"])
+    main(["decontaminate", f"{tmp_path}/good", f"{tmp_path}/clean", "--benchmark", f"{tmp_path}/items"])
+    assert sorted(by_id(spark.read.parquet(f"{tmp_path}/good"), "text")) == list(range(0, 41, 2))
+    assert sorted(by_id(spark.read.parquet(f"{tmp_path}/clean"), "text")) == list(range(0, 40, 2))
+
+
+def test_unlabelled_documents_get_a_language(spark, tmp_path):
+    syllables = {"en": "the wh ing sh ough ly", "de": "sch ei ung ich ber keit"}
+    languages = ["en", "de"] * 15
+    rows = [(at, prose(at, 80, syllables[lang]), lang if at < 24 else None) for at, lang in enumerate(languages)]
+    write_rows(tmp_path / "in", f"{DOCUMENTS}, lang string", rows)
+    main(["label-languages", f"{tmp_path}/in", f"{tmp_path}/out"])
+    assert by_id(spark.read.parquet(f"{tmp_path}/out"), "lang_pred") == dict(enumerate(languages))
+
+
+def test_secrets_are_located_without_being_copied(spark, tmp_path):
+    write_rows(tmp_path / "in", DOCUMENTS, [(1, "use password=hunter22 here"), (2, prose(0, 200)), (3, None)])
+    samples = table(spark, "token string, is_random boolean", [("name", False), ("x9Qz", True)])
+    samples.write.parquet(f"{tmp_path}/samples")
+    for output, options in (("own", []), ("given", ["--samples", f"{tmp_path}/samples"])):
+        main(["scan-secrets", f"{tmp_path}/in", f"{tmp_path}/{output}", *options])
+        assert spark.read.parquet(f"{tmp_path}/{output}").collect() == [(1, "assign", 4, 21)]
+
+
+def test_neighbours_are_searched_for_a_table_of_queries(spark, tmp_path):
+    vectors = "vec_id bigint, embedding array<double>"
+    table(spark, vectors, [(1, [1.0, 0.0]), (2, [3.0, 1.0])]).write.parquet(f"{tmp_path}/in")
+    table(spark, vectors, [(9, [2.0, 1.0])]).write.parquet(f"{tmp_path}/queries")
+    main(["search-neighbours", f"{tmp_path}/in", f"{tmp_path}/out", "--queries", f"{tmp_path}/queries", "-k", "2"])
+    assert sorted(spark.read.parquet(f"{tmp_path}/out").collect()) == [(9, 1, 2, 7.0), (9, 2, 1, 2.0)]

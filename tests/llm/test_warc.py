@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import json
+import random
 import zlib
 from html.parser import HTMLParser
 
@@ -11,8 +12,9 @@ import pytest
 
 from kithlex.llm.cli import main
 from kithlex.llm.html_text import read_page
-from kithlex.llm.warc import build_derivatives, derive, read_warc, write_warc
+from kithlex.llm.warc import build_derivatives, derive, read_warc, stream_warc, write_warc
 from kithlex.llm.warc_records import Record
+from kithlex.sources.paths import literal
 from tests.building import read_rows, write_files
 from tests.llm.corpus import table, with_clashes
 
@@ -155,6 +157,43 @@ def test_each_written_record_is_a_gzip_member_of_its_own(spark, tmp_path):
     assert plain.read_bytes() == b"".join(members)
 
 
+def test_streamed_archives_give_the_same_records_as_held_ones(spark, tmp_path):
+    rng = random.Random(0)
+    fragments = [b"WARC/", b"WAR", b"W", b"\r\n", b"\r\n\r\n", b"\xff\x00", response(b"nested") + b"\r\n\r\n"]
+    bodies = [b"".join(rng.choices(fragments, k=rng.randint(0, 40))) for _ in range(3_000)] + [rng.randbytes(5 << 20)]
+    raws = [response(body, number=number) for number, body in enumerate(bodies)]
+    files = {
+        "a b+%.warc.gz": b"".join(gzip.compress(raw + b"\r\n\r\n") for raw in raws[2:]),
+        "b.warc.gz": gzip.compress(b"stray\r\n" + raws[0] + b"\r\n\r\n" + raws[1] + b"\r\n\r\n"),
+        "empty.warc.gz": gzip.compress(b""),
+    }
+    folder = write_files(tmp_path, files)
+    streamed = sorted(stream_warc(spark, folder).collect())
+    assert sorted(row.record for row in streamed) == sorted([*raws, b"stray\r\n"])
+    assert streamed == sorted(read_warc(spark, folder).collect())
+
+
+@pytest.mark.parametrize(
+    ("name", "content"),
+    [("plain.warc", response(b"x")), ("cut.warc.gz", gzip.compress(response(b"x"), mtime=0)[:-20])],
+    ids=["plain", "cut"],
+)
+def test_a_file_that_cannot_be_streamed_is_named_in_the_failure(spark, tmp_path, name, content):
+    with pytest.raises(Exception, match=name):
+        stream_warc(spark, write_files(tmp_path, {name: content})).collect()
+
+
+def test_written_archives_are_named_so_that_they_can_be_streamed(spark, tmp_path):
+    raw = response(PAGE.encode())
+    folder = write_files(tmp_path / "in", {"a.warc.gz": gzip.compress(raw + b"\r\n\r\n")})
+    main(["derive-warc", folder, f"{tmp_path}/out[1]", "--stream"])
+    written = stream_warc(spark, literal(f"{tmp_path}/out[1]")).collect()
+    assert sorted(row.record for row in written) == sorted(row.record for row in derive(raw))
+    assert all(row.file_path.endswith(".warc.gz") for row in written)
+    main(["derive-warc", folder, f"{tmp_path}/kept", "--keep-names"])
+    assert {file.suffix for file in tmp_path.glob("kept/*/part-*")} == {".txt"}
+
+
 def test_an_absurd_length_in_a_compressed_archive_is_reported(spark, tmp_path):
     damaged = b"WARC/1.0\r\nContent-Length: %d\r\n\r\nshort" % 10**17
     folder = write_files(tmp_path, {"a.warc.gz": gzip.compress(response(b"fine") + b"\r\n\r\n" + damaged)})
