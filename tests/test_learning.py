@@ -32,14 +32,18 @@ def searched_factors():
     return []
 
 
+def record_searches(patch, searched):
+    def recording_search(points, point_count, **options):
+        searched.append(points)
+        return best_matches(points, point_count, **options)
+
+    patch.setattr("kithlex.operators.learning.users.best_matches", recording_search)
+
+
 @pytest.fixture(scope="module")
 def large_report(spark, large_dir, searched_factors):
-    def recording_search(points, point_count):
-        searched_factors.append(points)
-        return best_matches(points, point_count)
-
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr("kithlex.operators.learning.users.best_matches", recording_search)
+        record_searches(patch, searched_factors)
         return run_reports(spark, large_dir, ["recommend_learned", "word_embeddings"])
 
 
@@ -166,17 +170,33 @@ def test_cell_search_finds_most_nearest_vectors_beside_a_crowd_of_copies(spark):
     assert np.mean([found.get(number) == pytest.approx(score) for number, score in enumerate(nearest)]) >= 0.95
 
 
-def test_learned_recommendations_are_those_of_brute_force(large_report, large_dir, searched_factors):
-    points, own = searched_factors[0].collect(), brute_force.listed_by(read_rows(large_dir, "friend_lists"))
+def ten_best_strangers(points, own):
+    """The offered ids, and by brute force the pairs of each user with the ten best of them that they do not list."""
     ids, appeals = map(np.array, zip(*((point.id, point.vector) for point in points if point.offered)))
     best = set()
     for taste in (point for point in points if not point.offered):
         scores = np.where(np.isin(ids, [taste.id, *own[taste.id]]), -np.inf, appeals @ taste.vector)
         best.update((taste.id, other) for other in ids[np.argpartition(scores, -10)[-10:]].tolist())
+    return ids, best
+
+
+def test_learned_recommendations_are_those_of_brute_force(large_report, large_dir, searched_factors):
+    points, own = searched_factors[0].collect(), brute_force.listed_by(read_rows(large_dir, "friend_lists"))
+    ids, best = ten_best_strangers(points, own)
     shown = {row[:2] for row in large_report("recommend_learned").collect()}
     assert len(ids) > 10_000 and len(best & shown) >= 0.99 * len(best)
 
 
+def test_users_who_already_list_the_most_popular_ids_get_their_best_strangers(spark, monkeypatch):
+    rng, popular, searched = random.Random(0), range(-12, 0), []
+    circles = [range(start, start + 30) for start in range(0, 1_500, 30)]
+    lists = [(user, rng.sample(circle, 5) + rng.sample(popular, 7)) for circle in circles for user in circle]
+    record_searches(monkeypatch, searched)
+    shown = {row[:2] for row in recommend_by_factors(frame(spark, "friend_lists", lists)).collect()}
+    _, best = ten_best_strangers(searched[0].collect(), brute_force.listed_by(lists))
+    assert len(best & shown) >= 0.99 * len(best)
+
+
 def test_nearest_words_are_those_of_brute_force(large_report):
     words, _, vectors, neighbours = zip(*rows(large_report("word_embeddings")))
     vectors, hits = np.array(vectors), 0
