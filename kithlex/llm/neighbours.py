@@ -3,6 +3,7 @@
 Vectors stay where they are. Each task indexes its own rows, a shard at a time, and answers a broadcast block of
 queries from them: it merges the candidates of all probed buckets and scores those exactly. Only each shard's best
 are shuffled. A crowd of equal vectors is thus spread over the shards like any other rows, and no bucket is capped.
+A query whose buckets hold too few rows over all shards is compared with every row in a second pass.
 """
 
 from collections.abc import Iterator
@@ -21,6 +22,7 @@ from kithlex.llm.multiprobe import HashFamily, tune
 from kithlex.llm.sampling import least_hashes
 from kithlex.operators.ranking import top_k
 from kithlex.operators.skew import spread
+from kithlex.sources.scratch import materialize, materialize_counting
 
 # The vectors of a shard, and those of a block of queries, take about this much memory.
 BLOCK_BYTES = 32 << 20
@@ -67,9 +69,6 @@ class _Shard:
         is_found = np.zeros_like(is_other)
         is_found[self._members[ranges(self._bounds[buckets], self._bounds[buckets + 1] - self._bounds[buckets])]] = True
         candidates = np.flatnonzero(is_found & is_other)
-        if len(candidates) < k:
-            # A query always gets k answers, even if its buckets hold fewer.
-            candidates = np.union1d(candidates, np.flatnonzero(is_other)[:k])
         # Unlike a matrix product, this gives equal vectors exactly equal scores wherever they stand.
         scores = np.einsum("ij,j->i", self._vectors.take(candidates, axis=0), query)
         leaders = np.flatnonzero(scores >= (np.partition(scores, -k)[-k] if len(scores) > k else -np.inf))
@@ -116,6 +115,11 @@ def _distinct_queries(queries: DataFrame) -> DataFrame:
     return _usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
+def _exhaustive(longest: float, size: int) -> HashFamily:
+    """A family with one bucket, which holds every row."""
+    return HashFamily.draw(longest, size, tables=1, depth=0, width=1.0, probes=1)
+
+
 def tune_hashing(
     vectors: DataFrame, queries: DataFrame, k: int, recall: float = 0.96, tables: int = 32, max_queries: int = 200
 ) -> Tuning:
@@ -125,7 +129,7 @@ def tune_hashing(
     """
     vectors = _usable(vectors)
     size, longest = vectors.select(F.max(F.size("embedding")), F.max(_length())).first()
-    exhaustive = HashFamily.draw(longest or 1.0, size or 1, tables=1, depth=0, width=1.0, probes=1)
+    exhaustive = _exhaustive(longest or 1.0, size or 1)
     sample = least_hashes(_distinct_queries(queries), max_queries).drop("key").toArrow().sort_by("vec_id")
     truth = _search(vectors, vectors.sparkSession.createDataFrame(sample), k, exhaustive, BLOCK_BYTES)
     # At most k rows for each sampled query.
@@ -147,7 +151,14 @@ def nearest_neighbours(
     go to the smaller id, and a query is not answered with its own id. If there are at most ``k`` other rows, it gets
     them all. Rows with a null id, or whose vector is null, zero or has a null or non-finite component, take no part.
     A shorter vector is filled up with zeros. A repeated query id asks once, with its least vector; a repeated row of
-    ``vectors`` can be listed again.
+    ``vectors`` can be listed again. A query for which hashing finds fewer than ``k`` rows gets its exact best.
     """
-    tuning = tuning or tune_hashing(vectors, queries, k)
-    return _search(_usable(vectors), _distinct_queries(queries), k, tuning.family, block_bytes)
+    family = (tuning or tune_hashing(vectors, queries, k)).family
+    vectors, queries = _usable(vectors), _distinct_queries(queries)
+    found = materialize(_search(vectors, queries, k, family, block_bytes))
+    served = found.where(F.col("rank") == k).select("query_id")
+    isolated, isolated_count = materialize_counting(queries.join(served.toDF("vec_id"), "vec_id", "left_anti"))
+    if not isolated_count:
+        return found
+    exact = _search(vectors, isolated, k, _exhaustive(family.longest, len(family.projections) - 1), block_bytes)
+    return found.join(served, "query_id", "left_semi").unionByName(exact)

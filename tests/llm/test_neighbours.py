@@ -60,6 +60,20 @@ def test_recall_holds_for_queries_beyond_the_tuning_sample(spark, spread_of_leng
     assert recall(found.collect(), vectors, range(0, 3_000, 5), 10) >= 0.9
 
 
+def test_isolated_queries_get_their_true_neighbours_in_any_row_order(spark):
+    rng = np.random.default_rng(3)
+    clustered = np.repeat(rng.normal(size=(20, 32)), 20, axis=0) + rng.normal(size=(400, 32)) / 100
+    vectors = np.vstack([clustered, rng.normal(size=(5, 32))])
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    numbered = list(enumerate(vectors.tolist()))
+    rows, reversed_rows = (table(spark, VECTORS, given) for given in (numbered, numbered[::-1]))
+    tuning, asked = tune_hashing(rows, rows.where("vec_id < 400"), 5), rows.where("vec_id >= 380")
+    found, again = (nearest_neighbours(given, asked, 5, tuning).collect() for given in (rows, reversed_rows))
+    assert recall([row for row in found if row.query_id >= 400], vectors, range(400, 405), 5) == 1
+    assert recall(found, vectors, range(380, 405), 5) >= 0.9
+    assert sorted(found) == sorted(again)
+
+
 def test_a_crowd_of_equal_vectors_ties_to_the_least_ids(spark):
     vectors = np.random.default_rng(2).normal(size=(900, 8)) / 10
     vectors[::3] = 0.3
