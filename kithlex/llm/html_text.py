@@ -1,8 +1,10 @@
 """The visible text, title, meta tags and links of a page, in one pass that tolerates any markup."""
 
 import re
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import chain
 
 # Elements that begin a new line of text.
 _BLOCKS = frozenset(
@@ -27,6 +29,10 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 
+# The same markup in the beginning of a page, where an open quote may yet be closed by what follows.
+_OPEN_ATTRIBUTES = r"""((?:[^>=]++|=\s*+"[^"]*+"?|=\s*+'[^']*+'?|=)*+)>?"""
+_OPEN_MARKUP = re.compile(_MARKUP.pattern.replace(_ATTRIBUTES, _OPEN_ATTRIBUTES), _MARKUP.flags)
+
 # No code point has this many digits, and converting a number of thousands of digits is an error.
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
@@ -47,12 +53,38 @@ def _line(pieces: list[str]) -> str:
     return " ".join(unescape("".join(pieces)).split())
 
 
-def read_page(html: str) -> Page:
-    """Each block element gives a line, with its white space collapsed. Scripts, styles and comments give none."""
+def _sections(pieces: Iterable[str]) -> Iterator[str]:
+    """The same characters, cut only where markup begins, so that each section can be read on its own."""
+    held, size, searched = [], 0, 0
+    for piece in pieces:
+        # What could not be cut is searched again only once it has doubled, which keeps the time linear.
+        if size > 2 * searched:
+            html = "".join(held)
+            cut = max((markup.start() for markup in _OPEN_MARKUP.finditer(html)), default=0)
+            yield html[:cut]
+            held = [html[cut:]]
+            size = searched = len(html) - cut
+        held.append(piece)
+        size += len(piece)
+    html, held = "".join(held), []
+    yield html
+
+
+def _markup_and_text(section: str) -> Iterator[tuple]:
+    """The groups of each markup with the text after it. The text before the first comes without any."""
+    parts = [None] * 5 + _MARKUP.split(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", section))
+    return zip(*(parts[at::6] for at in range(6)))
+
+
+def read_page(html: str | Iterable[str]) -> Page:
+    """Each block element gives a line, with its white space collapsed. Scripts, styles and comments give none.
+
+    The page may come in pieces, cut anywhere.
+    """
     page = Page()
-    parts = _MARKUP.split(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
-    lines, line, anchor = [], [parts[0]], None
-    for hidden, hidden_attributes, content, tag, attributes, text in zip(*(parts[at::6] for at in range(1, 7))):
+    parts = chain.from_iterable(map(_markup_and_text, [html] if isinstance(html, str) else _sections(html)))
+    lines, line, anchor = [], [], None
+    for hidden, hidden_attributes, content, tag, attributes, text in parts:
         tag = (tag or hidden or "").lower()
         if anchor and tag in ("a", "/a"):
             link, pieces = anchor

@@ -74,10 +74,10 @@ def _examine(source: Record) -> tuple[dict, str | None]:
         if contradicts(declared, response.payload) and contradicts(declared, response.entity()):
             problems.append("the payload digest is wrong")
         if response.media_type in ("text/html", "application/xhtml+xml"):
-            page = read_page(response.text())
+            page = read_page(response.text_pieces())
             facts["HTML"], text = {"Title": page.title, "Metas": page.metas, "Links": page.links}, page.text
         elif response.media_type == "text/plain":
-            text = response.text()
+            text = "".join(response.text_pieces())
     except Unreadable as error:
         problems.append(str(error))
     return facts | {"Problems": problems}, text

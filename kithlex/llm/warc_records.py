@@ -7,13 +7,14 @@ import re
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain, pairwise
 from typing import BinaryIO
 
 # A blank line ends the headers of a record or a response, and the same four bytes follow every record.
 BLANK_LINE = b"\r\n\r\n"
 
-# A compressed payload that unpacks to more than this is refused.
-MAX_PAYLOAD_BYTES = 128 << 20
+# A payload is unpacked and decoded this much at a time.
+_PIECE_BYTES = 1 << 20
 
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
 _FOLD = re.compile(r"\r?\n[ \t]+")
@@ -128,16 +129,23 @@ def _unchunked(body: bytes) -> bytes:
     return body
 
 
-def _inflated(body: bytes) -> bytes:
+def _pieces(body: bytes) -> Iterator[bytes]:
+    return (body[start : start + _PIECE_BYTES] for start in range(0, len(body), _PIECE_BYTES))
+
+
+def _inflated(body: bytes) -> Iterator[bytes]:
     # The first setting reads gzip and zlib streams, the second a bare deflate stream.
     for window in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS):
+        inflater, has_begun = zlib.decompressobj(window), False
         try:
-            content = zlib.decompressobj(window).decompress(body, MAX_PAYLOAD_BYTES + 1)
+            for packed in _pieces(body):
+                while not inflater.eof and (piece := inflater.decompress(packed, _PIECE_BYTES)):
+                    packed, has_begun = inflater.unconsumed_tail, True
+                    yield piece
+            return
         except zlib.error:
-            continue
-        if len(content) > MAX_PAYLOAD_BYTES:
-            raise Unreadable(f"the payload unpacks to more than {MAX_PAYLOAD_BYTES} bytes")
-        return content
+            if has_begun:
+                break
     raise Unreadable("the compressed payload is damaged")
 
 
@@ -160,21 +168,40 @@ class Response:
         is_chunked = "chunked" in self.headers.get("Transfer-Encoding", "").lower()
         return _unchunked(self.payload) if is_chunked else self.payload
 
-    def text(self) -> str:
-        """The payload, decoded as its byte order mark, the headers or its own markup say, or else as UTF-8."""
-        content = self.entity()
+    def _content(self) -> Iterator[bytes]:
         coding = self.headers.get("Content-Encoding", "").lower()
         if coding in ("gzip", "x-gzip", "deflate"):
-            content = _inflated(content)
-        elif coding not in ("", "identity"):
+            return _inflated(self.entity())
+        if coding not in ("", "identity"):
             raise Unreadable(f"the content encoding {coding} is not supported")
-        if content.startswith((codecs.BOM_UTF8, codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)):
-            return content.decode("utf-8-sig" if content.startswith(codecs.BOM_UTF8) else "utf-16", "replace")
-        declarations = f"{self.headers.get('Content-Type', '')} {content[:_DECLARATION_BYTES].decode('latin-1')}"
-        for declared in _CHARSET.finditer(declarations):
+        return _pieces(self.entity())
+
+    def _charset(self, head: bytes) -> str:
+        if head.startswith((codecs.BOM_UTF8, codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)):
+            return "utf-8-sig" if head.startswith(codecs.BOM_UTF8) else "utf-16"
+        for declared in _CHARSET.finditer(f"{self.headers.get('Content-Type', '')} {head.decode('latin-1')}"):
             try:
-                # Some codecs let halves of surrogate pairs through, which no table can store.
-                return content.decode(declared[1], "replace").encode(errors="replace").decode()
+                name = codecs.lookup(declared[1]).name
+                # This fails for codecs that do not give text or cannot replace damaged bytes.
+                b"text".decode(name, "replace")
             except (LookupError, UnicodeError):
                 continue
-        return content.decode(errors="replace")
+            # Without a byte order mark, a decoder that works in pieces must be told the order.
+            is_unmarked = name in ("utf-16", "utf-32") and not head.startswith(codecs.BOM_UTF32_BE)
+            return f"{name}-le" if is_unmarked else name
+        return "utf-8"
+
+    def text_pieces(self) -> Iterator[str]:
+        """The payload, decoded as its byte order mark, the headers or its own markup say, or else as UTF-8."""
+        content, head = self._content(), b""
+        while len(head) < _DECLARATION_BYTES and (piece := next(content, b"")):
+            head += piece
+        charset = self._charset(head[:_DECLARATION_BYTES])
+        decoder = codecs.getincrementaldecoder(charset)("replace")
+        for piece, following in pairwise(chain([head], content, [None])):
+            try:
+                text = decoder.decode(piece, following is None)
+            except UnicodeError as error:
+                raise Unreadable(f"the payload is not valid {charset}") from error
+            # Some codecs let halves of surrogate pairs through, which no table can store.
+            yield text.encode(errors="replace").decode()

@@ -72,6 +72,30 @@ def test_payloads_are_decoded(http, body):
     assert Record.parse(derive(response(body, http))[1].record).block.decode() == "café"
 
 
+@pytest.mark.parametrize(("coding", "window"), [("gzip", 31), ("deflate", 15), ("deflate", -15)])
+def test_a_huge_compressed_page_is_converted_to_its_end(coding, window):
+    filler = b"<p>line<!--" + b"x" * (1 << 20) + b"-->"
+    page = b"<title>Long</title>" + filler * 129 + b"<p><a href=/end>last</a>"
+    rows = derive(response(zlib.compress(page, 1, window), f"Content-Type: text/html\r\nContent-Encoding: {coding}"))
+    assert [(row.warc_type, row.problem) for row in rows] == [("metadata", None), ("conversion", None)]
+    metadata, conversion = (Record.parse(row.record).block for row in rows)
+    links = [{"path": "A@/href", "url": "/end", "text": "last"}]
+    assert json.loads(metadata)["HTML"] == {"Title": "Long", "Metas": [], "Links": links}
+    assert conversion == b"Long\n" + b"line\n" * 129 + b"last"
+
+
+@pytest.mark.parametrize("charset", ["utf-8", "utf-16", "shift_jis"])
+@pytest.mark.parametrize("media_type", ["text/html", "text/plain"])
+def test_records_do_not_depend_on_where_a_payload_is_cut(monkeypatch, media_type, charset):
+    body = gzip.compress((f"{PAGE}日本語<img alt='> <p>' src=i.png>" * 20).encode(charset))
+    raw = response(body, f"Content-Type: {media_type}; charset={charset}\r\nContent-Encoding: gzip")
+    whole = derive(raw)
+    assert Record.parse(whole[1].record).block.decode().count("日本語") == 20
+    for size in (1, 7, 100):
+        monkeypatch.setattr("kithlex.llm.warc_records._PIECE_BYTES", size)
+        assert derive(raw) == whole
+
+
 @pytest.mark.parametrize(
     ("raw", "kinds", "problem"),
     [
