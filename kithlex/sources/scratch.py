@@ -8,7 +8,8 @@ Only the superseded states of a loop are removed at once.
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -18,6 +19,8 @@ from kithlex.sources.paths import SharedPath, literal
 
 Measured = tuple[DataFrame, dict[str, Any]]
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may do without the setting."""
@@ -48,6 +51,20 @@ def materialize(frame: DataFrame) -> DataFrame:
     return write_table(frame, scratch_path(frame.sparkSession, "table"))
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's shuffle files as it ends, for steps whose results are written down.
+
+    Otherwise they take up the executors' disks until the driver next collects its garbage.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Save the state of a loop. Quicker than :func:`materialize`, but the planner learns no size from it."""
     scratch_root(frame.sparkSession)
