@@ -8,15 +8,19 @@ from pyspark.sql import functions as F
 
 from kithlex.llm.chat import format_conversations
 from kithlex.llm.decontamination import drop_contaminated
+from kithlex.llm.infilling import UNITS, Infilling, fill_in_middle
 from kithlex.llm.language import fit_languages, identify_languages
 from kithlex.llm.neighbours import nearest_neighbours
 from kithlex.llm.packing import SEQUENCE_LENGTH, pack_documents
 from kithlex.llm.personal_data import fit_tagger, redact_personal_data
 from kithlex.llm.personal_examples import default_examples
 from kithlex.llm.quality import fit_quality, keep_good_quality
+from kithlex.llm.repeats import remove_repeats
 from kithlex.llm.secret_scan import find_secrets, fit_randomness, samples_from_corpus
 from kithlex.llm.simhash import drop_near_duplicates
+from kithlex.llm.suffix_trees import RepeatRule
 from kithlex.llm.warc import build_derivatives, read_warc, stream_warc, write_warc
+from kithlex.llm.whitening import fit_whitening, whiten
 
 Arguments = argparse.Namespace
 
@@ -77,6 +81,24 @@ def search_neighbours(spark: SparkSession, args: Arguments) -> None:
     nearest_neighbours(vectors, queries, args.k).write.parquet(args.output)
 
 
+def cut_repeats(spark: SparkSession, args: Arguments) -> None:
+    """Copy a table of documents without the passages that a document with a smaller id has too."""
+    rule = RepeatRule(args.words, anchor_words=max(args.words // 3, 1))
+    remove_repeats(spark.read.parquet(args.input), rule).write.parquet(args.output)
+
+
+def whiten_embeddings(spark: SparkSession, args: Arguments) -> None:
+    """Copy a table of vectors with their leading principal coordinates, each of variance one."""
+    vectors = spark.read.parquet(args.input)
+    whiten(vectors, fit_whitening(vectors, args.components)).write.parquet(args.output)
+
+
+def infill(spark: SparkSession, args: Arguments) -> None:
+    """Copy a table of documents with a version of each text whose middle is moved to the end."""
+    rule = Infilling(args.unit, args.rate, seed=args.seed)
+    fill_in_middle(spark.read.parquet(args.input), rule).write.parquet(args.output)
+
+
 # Each job with its options, beside the input and the output that all of them take.
 _JOBS = {
     derive_warc: {
@@ -98,6 +120,13 @@ _JOBS = {
         "--queries": {"required": True, "help": "a table of vec_id and embedding, like the input"},
         "-k": {"type": int, "default": 20, "help": "how many neighbours each query gets"},
     },
+    cut_repeats: {"--words": {"type": int, "default": RepeatRule.window_words, "help": "the shortest passage to cut"}},
+    whiten_embeddings: {"--components": {"type": int, "required": True, "help": "how many coordinates to keep"}},
+    infill: {
+        "--unit": {"choices": list(UNITS), "default": Infilling.unit, "help": "what the cuts fall between"},
+        "--rate": {"type": int, "default": Infilling.rate, "help": "the percentage of documents to transform"},
+        "--seed": {"type": int, "default": Infilling.seed, "help": "another seed gives other cuts"},
+    },
 }
 
 

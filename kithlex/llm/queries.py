@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kithlex.llm.arrays import span_list
 from kithlex.llm.decontamination import find_contamination
+from kithlex.llm.infilling import fill_in_middle, restored
 from kithlex.llm.language import fit_languages, identify_languages
 from kithlex.llm.neighbours import nearest_neighbours
 from kithlex.llm.packing import cut_into_pieces, pack_pieces
@@ -14,8 +15,10 @@ from kithlex.llm.personal_data import BY_PATTERN, find_personal_data, fit_tagger
 from kithlex.llm.personal_examples import default_examples
 from kithlex.llm.personal_patterns import PATTERN_KINDS
 from kithlex.llm.quality import ACCEPTED_FROM, QualityModel, fit_quality, score_quality
+from kithlex.llm.repeats import remove_repeats
 from kithlex.llm.secret_scan import PATTERNS, RANDOM, find_secrets, fit_randomness, samples_from_corpus
 from kithlex.llm.simhash import near_duplicate_groups
+from kithlex.llm.whitening import fit_whitening, identity_error, is_finite, whiten
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -128,3 +131,103 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_corpus_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(2, 4))
     model = fit_languages(documents.where(~F.col("held_out")))
     return identify_languages(documents.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's words, how many lie in 50 that a smaller id has too, and a digest of the others."""
+    shortened = remove_repeats(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\t-\r][ \t-\r]*| [ \t-\r]+", " "))
+    removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda total, span: total + span.end - span.start)
+    gaps = F.octet_length("kept") - F.octet_length(F.replace("kept", F.lit(" ")))
+    words = (F.col("n_removed") + F.when(F.col("kept") == "", 0).otherwise(gaps + 1)).alias("n_words")
+    measured = shortened.select("doc_id", kept.alias("kept"), removed.alias("n_removed"))
+    return measured.select("doc_id", words, "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+DEDUPLICATED_PASSAGES_SQL = r"""
+WITH texts AS (
+    SELECT row_number() OVER () AS row, doc_id, regexp_extract_all(coalesce(text, ''), '[^ \t-\r]+') AS words
+    FROM documents
+), placed AS (
+    SELECT row, doc_id, len(words) AS size, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
+), windows AS (
+    SELECT *, if(place + 49 <= size, md5(string_agg(word, ' ') OVER following), NULL) AS opened
+    FROM placed WINDOW following AS (PARTITION BY row ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)
+), judged AS (
+    SELECT *, coalesce(opened IS NOT NULL AND min(doc_id) OVER (PARTITION BY opened) < doc_id, false) AS repeated
+    FROM windows
+), kept AS (
+    SELECT row, count(*) AS size, string_agg(word, ' ' ORDER BY place) AS words
+    FROM (FROM judged QUALIFY NOT bool_or(repeated) OVER (PARTITION BY row ORDER BY place ROWS 49 PRECEDING))
+    GROUP BY row
+)
+SELECT doc_id, len(texts.words) AS n_words, n_words - coalesce(size, 0) AS n_removed,
+    sha256(coalesce(kept.words, '')) AS kept_sha256
+FROM texts LEFT JOIN kept USING (row)
+"""
+
+
+def _fixed_point(embeddings: DataFrame) -> DataFrame:
+    """``(vec_id, x)`` for the finite vectors, in steps of 1/1024 above 100,000. Missing entries stand for zero."""
+    finite = embeddings.where(is_finite("embedding"))
+    size = finite.select(F.zeroifnull(F.max(F.size("embedding")))).first()[0]
+    filled = F.concat("embedding", F.array_repeat(F.lit(0.0), size - F.size("embedding")))
+    steps = F.transform(filled, lambda entry: F.try_add(F.floor(1024 * entry), F.lit(100_000)))
+    return finite.select("vec_id", steps.alias("x")).where(is_finite("x"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every finite embedding's eight leading whitened coordinates, a row for each, from its fixed-point form ``x``.
+
+    ``deviation`` is the exact squared distance from the mean, times the square of the number ``n`` of vectors. It is
+    null if that exceeds 64 bits, as it does from some millions of vectors on.
+    """
+    vectors = _fixed_point(read_corpus_table(spark, data_dir, "embeddings"))
+    model = fit_whitening(vectors, 8, "x")
+    whitened = whiten(vectors, model, "x")
+    totals = sorted(vectors.select(F.posexplode("x")).groupBy("pos").agg(F.try_sum("col"), F.count("*")).collect())
+    count = F.lit(totals[0][2] if totals else 0).cast("bigint")
+    sums = F.lit([total for _, total, _ in totals]).cast("array<bigint>")
+    gaps = F.zip_with("x", sums, lambda x, total: F.try_subtract(F.try_multiply(count, x), total))
+    deviation = F.aggregate(gaps, count * 0, lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+    measured = whitened.withColumn("deviation", deviation)
+    return measured.select("vec_id", "deviation", F.posexplode("whitened").alias("axis", "whitened")).select(
+        "vec_id",
+        (F.col("axis") + 1).alias("component"),
+        count.alias("n"),
+        "deviation",
+        "whitened",
+        F.lit(model.explained.tolist()).cast("array<double>")[F.col("axis")].alias("explained"),
+        F.lit(identity_error(whitened)).alias("identity_error"),
+    )
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with a run of its lines moved to the end: the cuts, and digests of the result and its undoing."""
+    filled = fill_in_middle(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    texts = {"output": F.col("output"), "restored": restored(F.col("output"), F.col("form"))}
+    digests = (F.sha2(text, 256).alias(f"{name}_sha256") for name, text in texts.items())
+    return filled.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+INFILLED_DOCUMENTS_SQL = r"""
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole, regexp_extract_all(whole, '[^\n]*\n|[^\n]+') AS lines, len(lines) AS n,
+        [('0x' || substr(sha256(concat('7:', doc_id)), 8 * i + 1, 8))::BIGINT FOR i IN range(4)] AS h
+    FROM documents
+), cut AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS low, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+        coalesce(array_to_string(lines[1:low], ''), '') AS head,
+        coalesce(array_to_string(lines[low + 1:high], ''), '') AS middle,
+        coalesce(array_to_string(lines[high + 1:n], ''), '') AS tail,
+        CASE WHEN whole = '' OR regexp_matches(whole, '<[PSM]>') THEN 'plain'
+             WHEN h[4] % 100 < 50 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+)
+SELECT doc_id, n, form,
+    if(form = 'plain', NULL, length(head)) AS prefix_chars, if(form = 'plain', NULL, length(middle)) AS middle_chars,
+    sha256(CASE form WHEN 'psm' THEN '<P>' || head || '<S>' || tail || '<M>' || middle
+                     WHEN 'spm' THEN '<S>' || tail || '<P>' || head || '<M>' || middle ELSE whole END) AS output_sha256,
+    sha256(whole) AS restored_sha256
+FROM cut
+"""

@@ -2,8 +2,10 @@
 
 import hashlib
 import random
+from collections import Counter
 from collections.abc import Sequence
 
+import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,3 +50,13 @@ def plan(rows: DataFrame) -> str:
 
 def span_digest(spans: Sequence[tuple[str, int, int]]) -> str:
     return hashlib.sha256(",".join(f"{kind}:{start}:{end}" for kind, start, end in spans).encode()).hexdigest()
+
+
+def assert_same_as_sql(rows: DataFrame, statement: str, data_dir: str, tables: Sequence[str] = ("documents",)) -> None:
+    """Check that a DuckDB statement over some tables of a folder gives the same columns and rows, and some."""
+    with duckdb.connect() as database:
+        for name in tables:
+            database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        expected = database.sql(statement)
+        assert rows.columns == expected.columns
+        assert Counter(map(tuple, rows.collect())) == Counter(expected.fetchall()) != Counter()

@@ -59,3 +59,17 @@ def test_neighbours_are_searched_for_a_table_of_queries(spark, tmp_path):
     table(spark, vectors, [(9, [2.0, 1.0])]).write.parquet(f"{tmp_path}/queries")
     main(["search-neighbours", f"{tmp_path}/in", f"{tmp_path}/out", "--queries", f"{tmp_path}/queries", "-k", "2"])
     assert sorted(spark.read.parquet(f"{tmp_path}/out").collect()) == [(9, 1, 2, 7.0), (9, 2, 1, 2.0)]
+
+
+def test_repeats_are_cut_and_middles_moved(spark, tmp_path):
+    write_rows(tmp_path / "in", DOCUMENTS, [(1, "a b c d"), (2, "x a b c y")])
+    main(["cut-repeats", f"{tmp_path}/in", f"{tmp_path}/cut", "--words", "3"])
+    main(["infill", f"{tmp_path}/cut", f"{tmp_path}/out", "--unit", "word"])
+    found = spark.read.parquet(f"{tmp_path}/out")
+    assert by_id(found, "text") == {1: "a b c d", 2: "x y"} and by_id(found, "n") == {1: 4, 2: 2}
+
+
+def test_embeddings_are_whitened(spark, tmp_path):
+    table(spark, "embedding array<double>", [([1.0, 5.0],), ([7.0, 5.0],)]).write.parquet(f"{tmp_path}/in")
+    main(["whiten-embeddings", f"{tmp_path}/in", f"{tmp_path}/out", "--components", "2"])
+    assert sorted(row.whitened for row in spark.read.parquet(f"{tmp_path}/out").collect()) == [[-1.0], [1.0]]
