@@ -1,10 +1,12 @@
 """Hash tables over Gaussian (2-stable) projections, probed beyond a query's own buckets (Lv et al., 2007).
 
-Vectors are scaled by the longest of them and given one more coordinate that makes their length one. The nearest
-of these points to a unit query is then the vector with the largest inner product.
+Vectors are divided into bands of similar length (Yan et al., 2018). Each is scaled by the longest of its band and
+given one more coordinate that makes its length one. Within a band, the nearest of these points to a unit query is then
+the vector with the largest inner product. A few very long vectors have bands of their own and do not squeeze the rest.
 """
 
 import heapq
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cache
 
@@ -12,14 +14,25 @@ import numpy as np
 
 from kithlex.llm.characters import mix, unit_rows
 
+TABLE_BITS = 6
+
 # A slot of a projection is this many times as wide as the usual distance between a query and its neighbours.
 _WIDTH_IN_DISTANCES = 3.0
 
-# The numbers of projections per table that tuning tries. With none, one bucket holds everything.
-_DEPTHS = (24, 20, 16, 14, 12, 11, 10, 9, 8, 6, 4, 2, 0)
+# The numbers of projections per table that tuning tries.
+_DEPTHS = (2, 4, 6, 8, 10, 12, 14, 16, 20, 24, 32)
 
 # How many buckets of each table are weighed for a query. At most half as many are visited.
-_SETS_PER_TABLE = 128
+_SETS_PER_TABLE = 256
+
+# Visiting a bucket costs about as much as scoring this many rows.
+_ROWS_PER_PROBE = 8
+
+# Neighbouring bands are tuned together until they hold this many of the sampled queries' true neighbours.
+_NEIGHBOURS_PER_FAMILY = 400
+
+# A band of at most this many rows is a single bucket.
+_UNHASHED_ROWS = 64
 
 
 @cache
@@ -70,15 +83,23 @@ class HashFamily:
         projections = random.standard_normal((size + 1, *shape)) / width
         return cls(longest, projections, random.random(shape), random.integers(1 << 64, size=shape, dtype="u8"), probes)
 
+    @classmethod
+    def single_bucket(cls, longest: float, size: int) -> "HashFamily":
+        return cls.draw(longest, size, tables=1, depth=0, width=1.0, probes=1)
+
     def _locate(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each point's bucket in each table, and its position from 0 to 1 within each slot."""
         slots, within = np.divmod(np.tensordot(points, self.projections, 1) + self.shifts, 1)
-        keys = (slots.astype(np.int64).view(np.uint64) * self.multipliers).sum(axis=2)
-        return keys + np.arange(len(self.shifts), dtype=np.uint64), within
+        return (slots.astype(np.int64).view(np.uint64) * self.multipliers).sum(axis=2), within
+
+    def _keys(self, sums: np.ndarray, tables: np.ndarray) -> np.ndarray:
+        """Non-negative keys that differ from band to band, and whose low ``TABLE_BITS`` name the table."""
+        hashes = mix(sums, np.float64(self.longest).view(np.uint64))
+        return (hashes >> (TABLE_BITS + 1)).view(np.int64) << TABLE_BITS | tables
 
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """The key of each vector in each table."""
-        return mix(self._locate(lift(vectors, self.longest))[0])
+        return self._keys(self._locate(lift(vectors, self.longest))[0], np.arange(len(self.shifts)))
 
     def probe_order(self, queries: np.ndarray) -> np.ndarray:
         """The keys that each query visits, over all tables, from the likeliest to hold a neighbour on.
@@ -93,27 +114,118 @@ class HashFamily:
         costs = np.take_along_axis(distances, order, 2) ** 2 @ crossings.astype(float)
         reached = keys[:, :, None] + np.take_along_axis(steps, order, 2) @ crossings
         best_first = np.argsort(costs.reshape(len(queries), -1), axis=1)[:, : self.probes]
-        return mix(np.take_along_axis(reached.reshape(len(queries), -1), best_first, 1))
+        visited = np.take_along_axis(reached.reshape(len(queries), -1), best_first, 1)
+        return self._keys(visited, best_first // crossings.shape[1])
+
+
+def _turns_needed(family: HashFamily, order: np.ndarray, neighbours: Sequence[np.ndarray]) -> np.ndarray:
+    """For each true neighbour, after how many probes its query finds it; one more than all if it never does."""
+    needed = []
+    for keys, found in zip(order, neighbours):
+        by_key, buckets = np.argsort(keys), family.buckets(found)
+        turns = by_key[np.minimum(np.searchsorted(keys, buckets, sorter=by_key), len(keys) - 1)]
+        needed.append(np.where(keys[turns] == buckets, turns + 1, family.probes + 1).min(axis=1))
+    return np.concatenate(needed)
 
 
 def tune(
-    queries: np.ndarray, neighbours: list[np.ndarray], longest: float, tables: int, recall: float
+    queries: np.ndarray, neighbours: Sequence[np.ndarray], others: np.ndarray, rows: int, tables: int, recall: float
 ) -> tuple[HashFamily, float]:
-    """The family with the smallest buckets, and then the fewest probes, that finds enough of the true ``neighbours``.
+    """The cheapest family that finds enough of the queries' true ``neighbours``, and the share that it finds.
 
-    Also returns the share of them that it finds.
+    Its cost is that of its probes and of the candidates that they meet among so many ``rows`` like the ``others``.
+    No vector is longer than one.
     """
-    gaps = [lift(found, longest) - query for query, found in zip(lift_queries(queries), neighbours)]
+    gaps = [lift(found, 1.0) - query for query, found in zip(lift_queries(queries), neighbours)]
     width = _WIDTH_IN_DISTANCES * max(np.quantile(np.linalg.norm(np.vstack(gaps), axis=1), 0.9), 1e-6)
-    most = tables * _SETS_PER_TABLE // 2
+    best, least_cost = (HashFamily.single_bucket(1.0, queries.shape[1]), 1.0), np.inf
     for depth in _DEPTHS:
-        family = HashFamily.draw(longest, queries.shape[1], tables, depth, width, most)
-        needed = []
-        for keys, found in zip(family.probe_order(queries), neighbours):
-            order, buckets = np.argsort(keys), family.buckets(found)
-            turns = order[np.minimum(np.searchsorted(keys, buckets, sorter=order), len(keys) - 1)]
-            needed += np.where(keys[turns] == buckets, turns + 1, most + 1).min(axis=1).tolist()
+        family = HashFamily.draw(1.0, queries.shape[1], tables, depth, width, tables * _SETS_PER_TABLE // 2)
+        order = family.probe_order(queries)
+        needed = _turns_needed(family, order, neighbours)
         probes = int(np.quantile(needed, recall, method="higher"))
-        if probes <= most:
+        if probes > family.probes or probes * _ROWS_PER_PROBE > least_cost:
             break
-    return replace(family, probes=probes), float(np.mean(np.array(needed) <= probes))
+        held = np.sort(family.buckets(others), axis=None)
+        met = np.searchsorted(held, order[:, :probes], "right") - np.searchsorted(held, order[:, :probes])
+        if (cost := probes * _ROWS_PER_PROBE + met.sum() / len(queries) * rows / len(others)) < least_cost:
+            best, least_cost = (replace(family, probes=probes), float(np.mean(needed <= probes))), cost
+    return best
+
+
+def _band_numbers(vectors: np.ndarray, longest: np.ndarray) -> np.ndarray:
+    """The last band that is long enough for each vector, up to rounding, or else the first."""
+    return np.maximum(np.searchsorted(-longest, -np.linalg.norm(vectors, axis=1) * (1 - 1e-12), "right") - 1, 0)
+
+
+@dataclass(frozen=True)
+class Bands:
+    """The hash functions of all bands, from that of the longest vectors down."""
+
+    families: Sequence[HashFamily]
+    leading: int
+    """How many bands every query probes. The rest are probed only if they could improve on what those gave."""
+    recall: float
+    """The share of the sampled queries' true neighbours that is found."""
+
+    @property
+    def size(self) -> int:
+        return len(self.families[0].projections) - 1
+
+    @property
+    def tables(self) -> int:
+        return max(len(family.shifts) for family in self.families)
+
+    def buckets(self, vectors: np.ndarray) -> list[np.ndarray]:
+        """The keys of each vector: one for each table of its band."""
+        keys = [None] * len(vectors)
+        numbers = _band_numbers(vectors, np.array([family.longest for family in self.families]))
+        for band in np.unique(numbers):
+            rows = np.flatnonzero(numbers == band)
+            for row, own in zip(rows, self.families[band].buckets(vectors[rows])):
+                keys[row] = own
+        return keys
+
+    def probes(self, queries: np.ndarray, floors: np.ndarray, bands: slice) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a query's row and a key that it visits, in those ``bands`` that are long enough for its floor."""
+        rows, keys, lengths = [np.zeros(0, int)], [np.zeros(0, int)], np.linalg.norm(queries, axis=1)
+        for family in self.families[bands]:
+            if len(asking := np.flatnonzero(lengths * family.longest * (1 + 1e-9) >= floors)):
+                order = family.probe_order(queries[asking])
+                rows.append(np.repeat(asking, order.shape[1]))
+                keys.append(order.ravel())
+        return np.concatenate(rows), np.concatenate(keys)
+
+
+def tune_bands(
+    bands: Sequence[tuple[float, int]],
+    queries: np.ndarray,
+    neighbours: Sequence[np.ndarray],
+    others: np.ndarray,
+    tables: int,
+    recall: float,
+) -> Bands:
+    """:func:`tune` the ``(longest, rows)`` of all bands, which are in falling order of length."""
+    longest, sizes = map(np.array, zip(*bands))
+    families = [HashFamily.single_bucket(length, queries.shape[1]) for length in longest]
+    homes = [_band_numbers(found, longest) for found in neighbours]
+    counts = np.bincount(np.concatenate([np.zeros(0, int), *homes]), minlength=len(bands))
+    leading = int(np.searchsorted(np.cumsum(counts), 0.99 * counts.sum())) + 1
+
+    hashed = np.flatnonzero(sizes > _UNHASHED_ROWS)
+    pools, held, ahead = [], _NEIGHBOURS_PER_FAMILY, counts[hashed].sum()
+    for band in hashed if ahead else ():
+        if not pools or min(held, ahead) >= _NEIGHBOURS_PER_FAMILY:
+            pools.append([])
+            held = 0
+        pools[-1].append(band)
+        held, ahead = held + counts[band], ahead - counts[band]
+
+    others, missed = others / longest[_band_numbers(others, longest), None], 0.0
+    for pool in pools:
+        own = [(found / longest[home, None])[np.isin(home, pool)] for found, home in zip(neighbours, homes)]
+        family, share = tune(queries, own, others, sizes[pool].max(), tables, recall)
+        missed += (1 - share) * counts[pool].sum() / counts.sum()
+        for band in pool:
+            families[band] = replace(family, longest=longest[band])
+    return Bands(families, leading, 1 - missed)

@@ -1,34 +1,52 @@
 """Approximate search for the largest inner products, by multiprobe hashing and exact reranking.
 
-Vectors stay where they are. Each task indexes its own rows, a shard at a time, and answers a broadcast block of
-queries from them: it merges the candidates of all probed buckets and scores those exactly. Only each shard's best
-are shuffled. A crowd of equal vectors is thus spread over the shards like any other rows, and no bucket is capped.
-A query whose buckets hold too few rows over all shards is compared with every row in a second pass.
+Every vector is hashed once, in the few tables of its band of lengths. Buckets are dealt out to tiles, and one shuffle
+takes each vector to the tiles of its buckets and each query to those that it probes. A task holds the rows of one tile
+while its queries stream past, so a crowd of equal vectors or of equal queries only makes more work, and no bucket is
+capped. The best of all tiles are then merged.
+
+A second search serves the queries that are left in doubt: those whose k-th score a shorter band could still beat, and
+those with fewer than k candidates, which are compared with every row.
 """
 
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kithlex.llm.batches import Batches, broadcast_blocks, map_batches, regrouped
-from kithlex.llm.characters import HashIndex, ranges
-from kithlex.llm.multiprobe import HashFamily, tune
-from kithlex.llm.sampling import least_hashes
+from kithlex.llm.batches import Batches, arrow_schema, map_batches, regrouped
+from kithlex.llm.characters import mix
+from kithlex.llm.matrices import pack_rows, to_matrix, unpack_rows
+from kithlex.llm.multiprobe import TABLE_BITS, Bands, tune_bands
+from kithlex.llm.tiles import ANSWERS, Tile, Tiling
 from kithlex.operators.ranking import top_k
 from kithlex.operators.skew import spread
-from kithlex.sources.scratch import materialize, materialize_counting
+from kithlex.settings import SHUFFLE_PARTITIONS
+from kithlex.sources.scratch import materialize, materialize_counting, releasing_shuffles
 
-# The vectors of a shard, and those of a block of queries, take about this much memory.
+# The vectors of a tile take about this much memory.
 BLOCK_BYTES = 32 << 20
 
+# The longest vector of a band is at most this many times as long as its shortest.
+BAND_RATIO = 1.25
+
+# Beyond this many tiles in a table, the tiles grow instead. That bounds the list of crowded buckets.
+_MOST_TILES = 1 << 20
+
 # Vectors are hashed this many at a time.
-_SLICE_ROWS = 256
+_SLICE_ROWS = 512
+
+# The sizes of buckets are estimated from this many rows while tuning.
+_SAMPLED_ROWS = 2_048
+
+_HASHED = "vec_id bigint, vector binary, keys array<bigint>"
+_RESIDENTS = "tile bigint, key bigint, vec_id bigint, row bigint, vector binary"
+_VISITS = "tile bigint, vec_id bigint, vector binary, probes array<bigint>"
 
 
 def _length() -> Column:
@@ -41,109 +59,161 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return typed.where(F.col("vec_id").isNotNull() & _length().between(np.finfo(float).tiny, np.finfo(float).max))
 
 
-def _matrix(embeddings: pa.Array | pa.ChunkedArray, size: int) -> np.ndarray:
-    """Vectors as rows of ``size`` components. Missing ones are zero, and further ones would only meet zeros."""
-    lengths = pc.list_value_length(embeddings).to_numpy()
-    matrix = np.zeros((len(lengths), lengths.max(initial=size)))
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = pc.list_flatten(embeddings).to_numpy()
-    return matrix[:, :size]
-
-
-class _Shard:
-    """Some rows, indexed in all tables of a family."""
-
-    def __init__(self, rows: pa.Table, family: HashFamily) -> None:
-        self._family = family
-        self._ids = rows["vec_id"].to_numpy()
-        self._vectors = _matrix(rows["embedding"], len(family.projections) - 1)
-        starts = range(0, len(self._ids), _SLICE_ROWS)
-        keys = np.vstack([family.buckets(self._vectors[start : start + _SLICE_ROWS]) for start in starts])
-        order = np.argsort(keys, axis=None)
-        self._buckets = HashIndex(keys)
-        self._bounds = np.append(np.searchsorted(keys.ravel()[order], self._buckets.keys), keys.size)
-        self._members = order // keys.shape[1]
-
-    def _nearest(self, query_id: int, query: np.ndarray, probes: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        _, buckets = self._buckets.find(probes)
-        is_other = self._ids != query_id
-        is_found = np.zeros_like(is_other)
-        is_found[self._members[ranges(self._bounds[buckets], self._bounds[buckets + 1] - self._bounds[buckets])]] = True
-        candidates = np.flatnonzero(is_found & is_other)
-        # Unlike a matrix product, this gives equal vectors exactly equal scores wherever they stand.
-        scores = np.einsum("ij,j->i", self._vectors.take(candidates, axis=0), query)
-        leaders = np.flatnonzero(scores >= (np.partition(scores, -k)[-k] if len(scores) > k else -np.inf))
-        ids, scores = self._ids[candidates[leaders]], scores[leaders]
-        best = np.lexsort((ids, -scores))[:k]
-        return ids[best], scores[best]
-
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[pa.RecordBatch]:
-        for start in range(0, len(queries), _SLICE_ROWS):
-            own_ids, own = query_ids[start : start + _SLICE_ROWS], queries[start : start + _SLICE_ROWS]
-            ids, scores = zip(*(self._nearest(*query, k) for query in zip(own_ids, own, self._family.probe_order(own))))
-            asked_by = np.repeat(own_ids, list(map(len, ids)))
-            yield pa.record_batch({"query_id": asked_by, "vec_id": np.hstack(ids), "score": np.hstack(scores)})
-
-
-def _search(vectors: DataFrame, queries: DataFrame, k: int, family: HashFamily, block_bytes: int) -> DataFrame:
-    size = len(family.projections) - 1
-    row_bytes = 8 * (size + len(family.shifts))
-
-    def prepare(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        return block["vec_id"].to_numpy(), _matrix(block["embedding"], size)
-
-    def answers() -> Iterator[DataFrame]:
-        for block, save in broadcast_blocks(queries, F.lit(row_bytes), block_bytes, prepare):
-
-            def search_shards(batches: Batches, block=block) -> Batches:
-                for rows in regrouped(batches, max(block_bytes // row_bytes, 1)):
-                    yield from _Shard(rows, family).search(*block.value, k)
-
-            found = map_batches(spread(vectors), search_shards, "query_id bigint, vec_id bigint, score double")
-            yield save(top_k(found, ["query_id"], [F.desc("score"), "vec_id"], k))
-
-    return reduce(DataFrame.union, answers()).select("query_id", F.col("rank").cast("int"), "vec_id", "score")
+def _distinct_queries(queries: DataFrame) -> DataFrame:
+    return _usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
-@dataclass(frozen=True)
-class Tuning:
-    family: HashFamily
-    recall: float
-    """The share of the sampled queries' true neighbours that the family finds."""
+def _sample(vectors: DataFrame, count: int) -> pa.Table:
+    return vectors.orderBy(F.xxhash64("vec_id", "embedding")).limit(count).toArrow()
 
 
-def _distinct_queries(queries: DataFrame) -> DataFrame:
-    return _usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+def _true_neighbours(vectors: DataFrame, queries: pa.Table, k: int, size: int) -> list[np.ndarray]:
+    """The vectors of the ``k`` best rows for each of a few queries, by brute force."""
+    ids, asked = queries["vec_id"].to_numpy(), to_matrix(queries["embedding"], size)
 
+    def compare(batches: Batches) -> Batches:
+        for rows in regrouped(batches, BLOCK_BYTES // (8 * size) + 1):
+            numbers = np.arange(rows.num_rows)
+            tile = Tile(0 * numbers, rows["vec_id"].to_numpy(), numbers, to_matrix(rows["embedding"], size))
+            for found in tile.search(ids, asked, pa.nulls(len(ids), pa.list_(pa.int64())), k):
+                yield found.append_column("vector", pack_rows(to_matrix(rows["embedding"].take(found["row"]), size)))
 
-def _exhaustive(longest: float, size: int) -> HashFamily:
-    """A family with one bucket, which holds every row."""
-    return HashFamily.draw(longest, size, tables=1, depth=0, width=1.0, probes=1)
+    answers = map_batches(vectors, compare, f"{ANSWERS}, vector binary")
+    best = top_k(answers, ["query_id"], [F.desc("score"), "vec_id"], k).toArrow()
+    asked_by, found = best["query_id"].to_numpy(), unpack_rows(best["vector"], size)
+    return [found[asked_by == query_id] for query_id in ids]
 
 
 def tune_hashing(
-    vectors: DataFrame, queries: DataFrame, k: int, recall: float = 0.96, tables: int = 32, max_queries: int = 200
-) -> Tuning:
-    """Choose hash functions that reach ``recall`` for at most ``max_queries`` of the queries.
+    vectors: DataFrame, queries: DataFrame, k: int, recall: float = 0.96, tables: int = 4, max_queries: int = 200
+) -> Bands:
+    """Choose bands and hash functions that reach ``recall`` for at most ``max_queries`` of the queries.
 
-    The true neighbours of those are found by brute force among all ``vectors``.
+    The true neighbours of those are found by brute force among all ``vectors``. Each table moves all vectors once.
     """
+    if not (k > 0 and 0 < recall <= 1 and 0 < tables <= 1 << TABLE_BITS):
+        raise ValueError(f"invalid settings: k={k}, recall={recall}, tables={tables}")
     vectors = _usable(vectors)
-    size, longest = vectors.select(F.max(F.size("embedding")), F.max(_length())).first()
-    exhaustive = _exhaustive(longest or 1.0, size or 1)
-    sample = least_hashes(_distinct_queries(queries), max_queries).drop("key").toArrow().sort_by("vec_id")
-    truth = _search(vectors, vectors.sparkSession.createDataFrame(sample), k, exhaustive, BLOCK_BYTES)
-    # At most k rows for each sampled query.
-    pairs = vectors.join(F.broadcast(truth), "vec_id").groupBy("query_id", "vec_id")
-    found = pairs.agg(F.min("embedding").alias("embedding")).toArrow()
-    if not found.num_rows:
-        return Tuning(exhaustive, 1.0)
-    asked_by, embeddings = found["query_id"].to_numpy(), _matrix(found["embedding"], size)
-    neighbours = [embeddings[asked_by == query_id] for query_id in sample["vec_id"].to_pylist()]
-    return Tuning(*tune(_matrix(sample["embedding"], size), neighbours, longest, tables, recall))
+    size, longest = (value or 1 for value in vectors.select(F.max(F.size("embedding")), F.max(_length())).first())
+    band = F.floor((math.log(longest) + 1e-9 - F.log("length")) / math.log(BAND_RATIO))
+    # The range of doubles has room for a few thousand bands.
+    found = vectors.select(_length().alias("length")).groupBy(band).agg(F.max("length"), F.count("*")).collect()
+    bands = [row[1:] for row in sorted(found)] or [(1.0, 0)]
+    asked, others = _sample(_distinct_queries(queries), max_queries), _sample(vectors, _SAMPLED_ROWS)
+    neighbours = _true_neighbours(vectors, asked, k, size)
+    asked, others = (to_matrix(rows["embedding"], size) for rows in (asked, others))
+    return tune_bands(bands, asked, neighbours, others, tables, recall)
+
+
+def _runs(batches: Batches) -> Iterator[tuple[int, bool, pa.RecordBatch]]:
+    """Sorted rows in parts that are each of one tile and one side: the tile, whether they are queries, the rows."""
+    for batch in batches:
+        sides = 2 * batch["tile"].to_numpy() + batch["key"].is_null().to_numpy(zero_copy_only=False)
+        for begin, end in pairwise(np.flatnonzero(np.diff(sides, prepend=-1, append=-1))):
+            yield sides[begin] // 2, bool(sides[begin] % 2), batch[begin:end]
+
+
+class VectorIndex:
+    """All usable rows of a table of ``(vec_id, embedding)``, hashed and written down, for any number of searches."""
+
+    def __init__(self, vectors: DataFrame, bands: Bands, block_bytes: int = BLOCK_BYTES) -> None:
+        context, schema = vectors.sparkSession.sparkContext, arrow_schema(_HASHED)
+
+        def hash_rows(batches: Batches) -> Batches:
+            for rows in regrouped(batches, _SLICE_ROWS):
+                matrix = to_matrix(rows["embedding"], bands.size)
+                yield pa.record_batch([rows["vec_id"].to_numpy(), pack_rows(matrix), bands.buckets(matrix)], schema)
+
+        hashed = map_batches(_usable(vectors), hash_rows, _HASHED).withColumn("row", F.monotonically_increasing_id())
+        self._hashed, count = materialize_counting(hashed)
+        wanted = max(count * 8 * bands.size / block_bytes, context.defaultParallelism / bands.tables)
+        per_table = min(math.ceil(wanted), _MOST_TILES)
+        pieces = F.least(F.ceil(F.count("*") * (2 * per_table / max(count, 1))), F.lit(per_table)).alias("pieces")
+        buckets = self._hashed.select(F.explode("keys").alias("key")).groupBy("key").agg(pieces)
+        crowded = buckets.where("pieces > 1").toArrow().sort_by("key")
+        self._tiling = context.broadcast(Tiling(per_table, crowded["key"].to_numpy(), crowded["pieces"].to_numpy()))
+        self._bands, self._partitions = bands, min(per_table * bands.tables, SHUFFLE_PARTITIONS.of(vectors))
+
+    def search(self, queries: DataFrame, k: int) -> DataFrame:
+        """See :func:`nearest_neighbours`."""
+        queries, leading = _distinct_queries(queries), self._bands.leading
+        with releasing_shuffles(queries.sparkSession):
+            first = self._answers(queries.withColumn("floor", F.lit(-math.inf)), slice(leading), k)
+            found = materialize(_merged(first, k))
+        floors = found.where(F.col("rank") == k).select("query_id", "score").toDF("vec_id", "floor")
+        in_doubt = F.col("floor").isNull()
+        if shorter := self._bands.families[leading:]:
+            in_doubt |= F.col("floor") <= _length() * shorter[0].longest * (1 + 1e-9)
+        doubtful, doubts = materialize_counting(queries.join(floors, "vec_id", "left").where(in_doubt))
+        if doubts:
+            found = _merged(found.drop("rank").union(self._answers(doubtful, slice(leading, None), k)), k)
+        return found.select("query_id", "rank", "vec_id", "score")
+
+    def _residents(self) -> DataFrame:
+        """Each row in the tile of each of its buckets."""
+        tiling, schema = self._tiling, arrow_schema(_RESIDENTS)
+
+        def place(batches: Batches) -> Batches:
+            for batch in batches:
+                rows = batch.select(schema.names[2:]).take(pc.list_parent_indices(batch["keys"]))
+                keys, draws = batch["keys"].flatten().to_numpy(), mix(rows["row"].to_numpy().view(np.uint64))
+                tiles = tiling.value.tiles(keys, draws.view(np.int64) % tiling.value.pieces_of(keys))
+                yield pa.record_batch([tiles, keys, *rows.columns], schema)
+
+        return map_batches(self._hashed, place, _RESIDENTS)
+
+    def _visits(self, queries: DataFrame, chosen: slice) -> DataFrame:
+        """Each query at each tile that it probes. One with a null ``floor`` visits all buckets of the first table."""
+        tiling, bands, schema = self._tiling, self._bands, arrow_schema(_VISITS)
+
+        def route(batches: Batches) -> Batches:
+            for rows in regrouped(batches, _SLICE_ROWS):
+                ids, matrix = rows["vec_id"].to_numpy(), to_matrix(rows["embedding"], bands.size)
+                packed, floors = pack_rows(matrix), rows["floor"].to_numpy()
+                routes = [tiling.value.route(*bands.probes(matrix, floors, chosen))]
+                table = np.arange(tiling.value.per_table)
+                routes += [(0 * table + row, table, pa.nulls(len(table))) for row in np.flatnonzero(np.isnan(floors))]
+                for askers, tiles, probes in routes:
+                    for at in range(0, len(askers), 16 * _SLICE_ROWS):
+                        part = slice(at, at + 16 * _SLICE_ROWS)
+                        own = askers[part]
+                        yield pa.record_batch([tiles[part], ids[own], packed.take(own), probes[part]], schema)
+
+        return map_batches(spread(queries), route, _VISITS)
+
+    def _answers(self, queries: DataFrame, chosen: slice, k: int) -> DataFrame:
+        """The ``k`` best rows of every tile that each query visits in the ``chosen`` bands."""
+        size = self._bands.size
+
+        def answer(batches: Batches) -> Batches:
+            current, held, tile = None, [], None
+            for number, are_queries, rows in _runs(batches):
+                if number != current:
+                    current, held, tile = number, [], None
+                if not are_queries:
+                    held.append(rows)
+                elif held:
+                    tile = tile or _tile(pa.Table.from_batches(held), size)
+                    asked = unpack_rows(rows["vector"], size)
+                    yield from tile.search(rows["vec_id"].to_numpy(), asked, rows["probes"], k)
+
+        rows = self._residents().unionByName(self._visits(queries, chosen), allowMissingColumns=True)
+        dealt = rows.repartitionById(self._partitions, F.col("tile").cast("int"))
+        return map_batches(dealt.sortWithinPartitions("tile", F.asc_nulls_last("key")), answer, ANSWERS)
+
+
+def _tile(rows: pa.Table, size: int) -> Tile:
+    return Tile(*(rows[name].to_numpy() for name in ("key", "vec_id", "row")), unpack_rows(rows["vector"], size))
+
+
+def _merged(answers: DataFrame, k: int) -> DataFrame:
+    """Each query's ``k`` best rows with their ``rank``. A row that several tables found has the same score in each."""
+    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id", "row")
+    return answers.withColumn("rank", F.dense_rank().over(nearest_first)).where(F.col("rank") <= k).distinct()
 
 
 def nearest_neighbours(
-    vectors: DataFrame, queries: DataFrame, k: int, tuning: Tuning | None = None, block_bytes: int = BLOCK_BYTES
+    vectors: DataFrame, queries: DataFrame, k: int, bands: Bands | None = None, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` largest inner products found for each query.
 
@@ -151,14 +221,7 @@ def nearest_neighbours(
     go to the smaller id, and a query is not answered with its own id. If there are at most ``k`` other rows, it gets
     them all. Rows with a null id, or whose vector is null, zero or has a null or non-finite component, take no part.
     A shorter vector is filled up with zeros. A repeated query id asks once, with its least vector; a repeated row of
-    ``vectors`` can be listed again. A query for which hashing finds fewer than ``k`` rows gets its exact best.
+    ``vectors`` can be listed again. A query for which hashing finds fewer than ``k`` rows gets its exact best. If
+    either table is empty, so is the result.
     """
-    family = (tuning or tune_hashing(vectors, queries, k)).family
-    vectors, queries = _usable(vectors), _distinct_queries(queries)
-    found = materialize(_search(vectors, queries, k, family, block_bytes))
-    served = found.where(F.col("rank") == k).select("query_id")
-    isolated, isolated_count = materialize_counting(queries.join(served.toDF("vec_id"), "vec_id", "left_anti"))
-    if not isolated_count:
-        return found
-    exact = _search(vectors, isolated, k, _exhaustive(family.longest, len(family.projections) - 1), block_bytes)
-    return found.join(served, "query_id", "left_semi").unionByName(exact)
+    return VectorIndex(vectors, bands or tune_hashing(vectors, queries, k), block_bytes).search(queries, k)

@@ -6,10 +6,11 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from kithlex.llm import queries
 from kithlex.llm.multiprobe import perturbations, tune
-from kithlex.llm.neighbours import nearest_neighbours, tune_hashing
+from kithlex.llm.neighbours import VectorIndex, nearest_neighbours, tune_hashing
 from tests.building import read_rows
 from tests.llm.corpus import table, with_clashes
 
@@ -44,7 +45,8 @@ def test_clustered_vectors_need_few_candidates():
     vectors = np.repeat(rng.normal(size=(200, 32)), 20, axis=0) + rng.normal(size=(4_000, 32)) / 8
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     asked = vectors[::40]
-    family, reached = tune(asked, [vectors[np.argsort(-vectors @ query)[1:11]] for query in asked], 1.0, 16, 0.95)
+    neighbours = [vectors[np.argsort(-vectors @ query)[1:11]] for query in asked]
+    family, reached = tune(asked, neighbours, vectors, 100 * len(vectors), 16, 0.95)
     buckets = family.buckets(vectors)
     share = np.mean([np.isin(buckets, probes).any(axis=1).mean() for probes in family.probe_order(asked[:20])])
     assert reached >= 0.95 and family.probes > 16 and share < 0.02
@@ -60,6 +62,54 @@ def test_recall_holds_for_queries_beyond_the_tuning_sample(spark, spread_of_leng
     assert recall(found.collect(), vectors, range(0, 3_000, 5), 10) >= 0.9
 
 
+def test_one_long_vector_barely_changes_the_share_of_rows_reranked(spark):
+    rng = np.random.default_rng(4)
+    vectors = np.repeat(rng.normal(size=(150, 32)), 40, axis=0) + rng.normal(size=(6_000, 32)) / 8
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    shares = []
+    for factor in (1, 10):
+        vectors[1] *= factor
+        rows = table(spark, VECTORS, list(enumerate(vectors.tolist())))
+        bands = tune_hashing(rows, rows.where("vec_id % 20 = 0"), 20)
+        keys = np.concatenate(bands.buckets(vectors))
+        askers, probes = bands.probes(vectors[7::100], np.full(60, -np.inf), slice(None))
+        shares.append(np.mean([np.isin(keys, probes[askers == n]).sum() for n in range(60)]) / len(vectors))
+    assert max(shares) < 0.1 and shares[1] < 1.5 * shares[0]
+    found = nearest_neighbours(rows, rows.where("vec_id % 20 = 7"), 20, bands, block_bytes=100_000)
+    assert recall(found.collect(), vectors, range(7, 6_000, 20), 20) >= 0.9
+
+
+def test_short_bands_are_searched_for_the_queries_that_need_them(spark):
+    rng = np.random.default_rng(5)
+    vectors = np.vstack([rng.normal(size=(60, 4)) + [30, 0, 0, 0], rng.normal(size=(60, 4))])
+    rows = table(spark, VECTORS, list(enumerate(vectors.tolist())))
+    bands = tune_hashing(rows, rows.where("vec_id < 60"), 5)
+    assert bands.leading < len(bands.families)
+    assert recall(nearest_neighbours(rows, rows, 5, bands).collect(), vectors, range(120), 5) == 1
+
+
+def test_a_crowded_bucket_is_shared_among_tiles_and_no_query_reaches_the_driver(spark, monkeypatch):
+    vectors = np.random.default_rng(6).normal(size=(3_000, 8))
+    vectors[::3] = 2.0
+    rows = table(spark, VECTORS, list(enumerate(vectors.tolist())))
+    index = VectorIndex(rows, tune_hashing(rows, rows, 3), block_bytes=100 * 8 * 8)
+    assert index._residents().groupBy("tile").count().agg(F.max("count")).first()[0] < 400
+    with monkeypatch.context() as patch:
+        for action in ("collect", "toArrow", "toPandas"):
+            patch.setattr(type(rows), action, None)
+        found = index.search(rows, 3)
+    assert [row.vec_id for row in found.where("query_id = 6").orderBy("rank").collect()] == [0, 3, 9]
+    assert found.count() == 3 * len(vectors)
+
+
+def test_a_repeated_row_is_listed_again_but_only_as_often_as_it_is_there(spark):
+    vectors = np.random.default_rng(7).normal(size=(400, 8))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    rows = table(spark, VECTORS, [*enumerate(vectors.tolist()), *[(-1, vectors[0].tolist())] * 2])
+    found = nearest_neighbours(rows, rows.where("vec_id >= 0"), 4).where("query_id = 0").orderBy("rank")
+    assert [row.vec_id == -1 for row in found.collect()] == [True, True, False, False]
+
+
 def test_isolated_queries_get_their_true_neighbours_in_any_row_order(spark):
     rng = np.random.default_rng(3)
     clustered = np.repeat(rng.normal(size=(20, 32)), 20, axis=0) + rng.normal(size=(400, 32)) / 100
