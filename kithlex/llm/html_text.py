@@ -1,10 +1,17 @@
-"""The visible text, title, meta tags and links of a page, in one pass that tolerates any markup."""
+"""The visible text, title, meta tags and links of a page, in one pass that tolerates any markup.
 
+A page is read in sections of about the size of its pieces. Only a tag, the title, and a link with all that it encloses
+are held whole, however long they are.
+"""
+
+import json
 import re
-from collections.abc import Iterable, Iterator
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from html import unescape
-from itertools import chain
+
+from kithlex.llm.spool import Spool
 
 # Elements that begin a new line of text.
 _BLOCKS = frozenset(
@@ -36,34 +43,108 @@ _OPEN_MARKUP = re.compile(_MARKUP.pattern.replace(_ATTRIBUTES, _OPEN_ATTRIBUTES)
 # No code point has this many digits, and converting a number of thousands of digits is an error.
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
+# What may yet become a character reference or a closing tag, if a piece ends with it.
+_OPEN_REFERENCE = re.compile(r"&(?:#[xX]?[0-9a-fA-F]*|[^\t\n\f <&#;]{0,32})")
+_OPEN_CLOSING_TAG = re.compile(r"<(?:/[a-z]{0,8}\s*)?", re.IGNORECASE)
+
+# White space is collapsed this many characters at a time, since that makes an object of every word.
+_COLLAPSED_CHARS = 1 << 18
+
+# Links are written down whenever this many are complete.
+_HELD_LINKS = 256
+
 
 @dataclass
 class Page:
-    text: str = ""
     title: str | None = None
-    metas: list[dict[str, str]] = field(default_factory=list)
-    links: list[dict[str, str]] = field(default_factory=list)
+    body: Spool = field(default_factory=Spool)
+    """The lines of text, without the title."""
+    metas: Spool = field(default_factory=Spool)
+    links: Spool = field(default_factory=Spool)
+    """Like ``metas``, JSON objects with commas between them."""
+
+    def text(self) -> Iterator[bytes]:
+        """The title and the other lines, as pieces of UTF-8."""
+        if self.title:
+            yield self.title.encode() + (b"\n" if self.body else b"")
+        yield from self.body
+
+    def outline(self) -> Iterator[bytes]:
+        """The title, the meta tags and the links, as the pieces of a JSON object."""
+        yield f'{{"Title": {json.dumps(self.title, ensure_ascii=False)}, "Metas": ['.encode()
+        yield from self.metas
+        yield b'], "Links": ['
+        yield from self.links
+        yield b"]}"
+
+
+class _Lines:
+    """Writes text that comes in runs, with one space between words and one line feed between lines that have any."""
+
+    def __init__(self, write: Callable[[str], None]) -> None:
+        self._write, self._gap, self._has_begun = write, "", False
+
+    def add(self, text: str) -> None:
+        for start in range(0, len(text), _COLLAPSED_CHARS):
+            part = text[start : start + _COLLAPSED_CHARS]
+            if part[0].isspace():
+                self._gap = self._gap or " "
+            if words := " ".join(part.split()):
+                self._write(self._gap + words if self._has_begun else words)
+                self._gap, self._has_begun = " " if part[-1].isspace() else "", True
+
+    def end_line(self) -> None:
+        self._gap = "\n"
 
 
 def _attributes(source: str) -> dict[str, str]:
     return {name.lower(): unescape("".join(forms)) for name, *forms in _ATTRIBUTE.findall(source)}
 
 
-def _line(pieces: list[str]) -> str:
-    return " ".join(unescape("".join(pieces)).split())
+def _line(runs: list[str]) -> str:
+    parts: list[str] = []
+    _Lines(parts.append).add("".join(runs))
+    return "".join(parts)
+
+
+def _add_objects(spool: Spool, objects: list[dict[str, str]]) -> None:
+    if objects:
+        spool.write((", " if spool else "") + json.dumps(objects, ensure_ascii=False)[1:-1])
+
+
+def _open_end(html: str, begin: int, opening: str, pattern: re.Pattern) -> int:
+    """Where the end of ``html`` starts that matches ``pattern`` from its last ``opening`` on; else its length."""
+    start = html.rfind(opening, begin)
+    return start if start >= 0 and pattern.fullmatch(html, start) else len(html)
+
+
+def _settled(html: str) -> tuple[str, str]:
+    """The part of a page's beginning that reads the same whatever follows, and what must be kept of the rest.
+
+    Of an unfinished comment, script, style or template that is only its start, and what could begin its end.
+    """
+    (last,) = deque(_OPEN_MARKUP.finditer(html), 1) or [None]
+    if not last or last.end() < len(html):
+        begin = last.end() if last else 0
+        cut = min(_open_end(html, begin, "&", _OPEN_REFERENCE), _open_end(html, begin, "<", _OPEN_CLOSING_TAG))
+        return html[:cut], html[cut:]
+    if html.startswith("<!--", last.start()) and len(html) - last.start() > 7:
+        return html[: last.start()], f"<!--{html[-3:]}"
+    if last.start(3) < last.end(3) == len(html) and last[1].lower() != "title":
+        ending = html[_open_end(html, last.start(3), "<", _OPEN_CLOSING_TAG) :]
+        return html[: last.start()], html[last.start() : last.start(3)] + ending
+    return html[: last.start()], html[last.start() :]
 
 
 def _sections(pieces: Iterable[str]) -> Iterator[str]:
-    """The same characters, cut only where markup begins, so that each section can be read on its own."""
+    """The page in parts that can each be read on their own."""
     held, size, searched = [], 0, 0
     for piece in pieces:
         # What could not be cut is searched again only once it has doubled, which keeps the time linear.
         if size > 2 * searched:
-            html = "".join(held)
-            cut = max((markup.start() for markup in _OPEN_MARKUP.finditer(html)), default=0)
-            yield html[:cut]
-            held = [html[cut:]]
-            size = searched = len(html) - cut
+            section, rest = _settled("".join(held))
+            held, size, searched = [rest], len(rest), len(rest)
+            yield section
         held.append(piece)
         size += len(piece)
     html, held = "".join(held), []
@@ -82,29 +163,36 @@ def read_page(html: str | Iterable[str]) -> Page:
     The page may come in pieces, cut anywhere.
     """
     page = Page()
-    parts = chain.from_iterable(map(_markup_and_text, [html] if isinstance(html, str) else _sections(html)))
-    lines, line, anchor = [], [], None
-    for hidden, hidden_attributes, content, tag, attributes, text in parts:
-        tag = (tag or hidden or "").lower()
-        if anchor and tag in ("a", "/a"):
-            link, pieces = anchor
-            link["text"], anchor = _line(pieces), None
-        if tag in _LINK_ATTRIBUTES:
-            name = _LINK_ATTRIBUTES[tag]
-            if (url := _attributes(attributes or hidden_attributes or "").get(name)) is not None:
-                page.links.append({"path": f"{tag.upper()}@/{name}", "url": url})
-                anchor = (page.links[-1], []) if tag == "a" else anchor
-        elif tag == "meta":
-            page.metas.append(_attributes(attributes))
-        elif tag == "title" and page.title is None:
-            page.title = _line([content or ""])
-        if (element := tag.lstrip("/")) in _BLOCKS:
-            lines.append(_line(line))
-            line = []
-        elif element in _CELLS:
-            line.append(" ")
-        line.append(text)
-        if anchor:
-            anchor[1].append(text)
-    page.text = "\n".join(filter(None, [page.title, *lines, _line(line)]))
+    lines, links, anchor = _Lines(page.body.write), [], None
+    for section in [html] if isinstance(html, str) else _sections(html):
+        runs, metas = [], []
+        for hidden, hidden_attributes, content, tag, attributes, text in _markup_and_text(section):
+            tag, text = (tag or hidden or "").lower(), unescape(text)
+            if anchor and tag in ("a", "/a"):
+                link, enclosed = anchor
+                link["text"], anchor = _line(enclosed), None
+            if tag in _LINK_ATTRIBUTES:
+                name = _LINK_ATTRIBUTES[tag]
+                if (url := _attributes(attributes or hidden_attributes or "").get(name)) is not None:
+                    if not anchor and len(links) >= _HELD_LINKS:
+                        _add_objects(page.links, links)
+                        links = []
+                    links.append({"path": f"{tag.upper()}@/{name}", "url": url})
+                    anchor = (links[-1], []) if tag == "a" else anchor
+            elif tag == "meta":
+                metas.append(_attributes(attributes))
+            elif tag == "title" and page.title is None:
+                page.title = _line([unescape(content or "")])
+            if (element := tag.lstrip("/")) in _BLOCKS:
+                lines.add("".join(runs))
+                lines.end_line()
+                runs = []
+            elif element in _CELLS:
+                runs.append(" ")
+            runs.append(text)
+            if anchor and text:
+                anchor[1].append(text)
+        lines.add("".join(runs))
+        _add_objects(page.metas, metas)
+    _add_objects(page.links, links)
     return page

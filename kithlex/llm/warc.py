@@ -2,6 +2,9 @@
 
 Records travel as a binary column ``record``. Nothing here shuffles, and the ids of derived records follow from
 their sources, so a task that runs again writes the same bytes.
+
+A payload is unpacked and converted piece by piece, so a task needs a few times the size of its source record and of one
+derived record, whatever the payload unpacks to. A block too large for one record goes on in continuation records.
 """
 
 import gzip
@@ -9,8 +12,8 @@ import io
 import json
 import uuid
 import zlib
-from collections.abc import Callable, Iterator, Sequence
-from itertools import groupby
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain, groupby
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -21,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from kithlex.llm.batches import Batches, arrow_schema, byte_chunks, map_batches, rows_to_batch
 from kithlex.llm.html_text import read_page
+from kithlex.llm.spool import Spool, segments
 from kithlex.llm.warc_records import (
     BLANK_LINE,
     Headers,
@@ -36,7 +40,10 @@ from kithlex.sources.paths import SharedPath, literal
 from kithlex.sources.shipping import ship_library
 from kithlex.sources.text import unescaped
 
-METADATA, CONVERSION = "metadata", "conversion"
+METADATA, CONVERSION, CONTINUATION = "metadata", "conversion", "continuation"
+
+# The most that one derived record holds of a block.
+SEGMENT_BYTES = 128 << 20
 
 _CONTENT_TYPES = {METADATA: "application/json", CONVERSION: "text/plain; charset=utf-8"}
 _BATCH_BYTES = 4 << 20
@@ -54,6 +61,8 @@ class Derived(NamedTuple):
     target_uri: str | None = None
     source_payload_digest: str | None = None
     block_digest: str | None = None
+    segment_origin: str | None = None
+    """For a continuation, the id of the record that it continues."""
     problem: str | None = None
     record: bytes | None = None
 
@@ -61,9 +70,9 @@ class Derived(NamedTuple):
 _DERIVED = ", ".join(f"{name} {'binary' if name == 'record' else 'string'}" for name in Derived._fields)
 
 
-def _examine(source: Record) -> tuple[dict, str | None]:
-    """What the metadata record says of a response, and its text if it has any."""
-    headers, text = source.headers, None
+def _examine(source: Record) -> tuple[dict, dict[str, Iterable[bytes]]]:
+    """What is known of a response, and the pieces of each kind of block that it gives."""
+    headers, outline, blocks = source.headers, (), {}
     problems = ["the block digest is wrong"] if contradicts(headers.get("WARC-Block-Digest"), source.block) else []
     facts = {"WARC-Headers": headers.fields, "Block-Digest": headers.get("WARC-Block-Digest") or digest(source.block)}
     try:
@@ -75,31 +84,55 @@ def _examine(source: Record) -> tuple[dict, str | None]:
             problems.append("the payload digest is wrong")
         if response.media_type in ("text/html", "application/xhtml+xml"):
             page = read_page(response.text_pieces())
-            facts["HTML"], text = {"Title": page.title, "Metas": page.metas, "Links": page.links}, page.text
+            outline, blocks[CONVERSION] = chain([b', "HTML": '], page.outline()), page.text()
         elif response.media_type == "text/plain":
-            text = "".join(response.text_pieces())
+            blocks[CONVERSION] = Spool(response.text_pieces())
     except Unreadable as error:
         problems.append(str(error))
-    return facts | {"Problems": problems}, text
+    facts["Problems"] = problems
+    return facts, {METADATA: chain([json.dumps(facts, ensure_ascii=False).encode()[:-1]], outline, [b"}"]), **blocks}
+
+
+def _record_id(name: str) -> str:
+    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, name)}>"
+
+
+def _segmented(fields: dict[str, str | None], pieces: Iterable[bytes], size: int) -> Iterator[Record]:
+    """The record with these fields and this block, and its continuations if the block has more than ``size`` bytes."""
+    origin, total = fields["WARC-Record-ID"], 0
+    for number, (block, is_last) in enumerate(segments(pieces, size), 1):
+        total += len(block)
+        if number > 1:
+            fields = {
+                "WARC-Type": CONTINUATION,
+                "WARC-Record-ID": _record_id(f"{origin} {number}"),
+                **{name: fields[name] for name in ("WARC-Date", "WARC-Target-URI")},
+                "WARC-Segment-Origin-ID": origin,
+                "WARC-Segment-Total-Length": str(total) if is_last else None,
+            }
+        own = {
+            "WARC-Segment-Number": None if is_last and number == 1 else str(number),
+            "WARC-Block-Digest": digest(block),
+            "Content-Length": str(len(block)),
+        }
+        yield Record(Headers((fields | own).items()), block)
 
 
-def derive(raw: bytes) -> list[Derived]:
+def derive(raw: bytes, segment_bytes: int = SEGMENT_BYTES) -> Iterator[Derived]:
     """The records that one raw record gives rise to; see :func:`build_derivatives`."""
     try:
         source = Record.parse(raw)
     except Unreadable as error:
-        return [Derived(problem=str(error))]
+        yield Derived(problem=str(error))
+        return
     if source.headers.get("WARC-Type", "").lower() != "response":
-        return []
+        return
     source_id, uri, date = map(source.headers.get, ("WARC-Record-ID", "WARC-Target-URI", "WARC-Date"))
-    facts, text = _examine(source)
-    blocks = {METADATA: json.dumps(facts, ensure_ascii=False)} | ({} if text is None else {CONVERSION: text})
-    origin = f"{source_id} {uri} {date} {facts['Block-Digest']}"
-    ids = {kind: f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{kind} {origin}')}>" for kind in blocks}
+    facts, blocks = _examine(source)
+    ids = {kind: _record_id(f"{kind} {source_id} {uri} {date} {facts['Block-Digest']}") for kind in blocks}
     payload_digest, problem = facts.get("Payload-Digest"), "; ".join(facts["Problems"]) or None
-
-    def derived(kind: str, block: bytes) -> Derived:
-        sibling, block_digest = ids.get(CONVERSION if kind == METADATA else METADATA), digest(block)
+    for kind, pieces in blocks.items():
+        sibling = ids.get(CONVERSION if kind == METADATA else METADATA)
         fields = {
             "WARC-Type": kind,
             "WARC-Record-ID": ids[kind],
@@ -109,17 +142,28 @@ def derive(raw: bytes) -> list[Derived]:
             "WARC-Concurrent-To": sibling if kind == METADATA else None,
             "WARC-Source-Block-Digest": facts["Block-Digest"],
             "WARC-Source-Payload-Digest": payload_digest,
-            "WARC-Block-Digest": block_digest,
             "Content-Type": _CONTENT_TYPES[kind],
-            "Content-Length": str(len(block)),
         }
-        record = Record(Headers(fields.items()), block).to_bytes()
-        return Derived(kind, ids[kind], source_id, sibling, uri, payload_digest, block_digest, problem, record)
-
-    return [derived(kind, block.encode()) for kind, block in blocks.items()]
-
-
-def build_derivatives(records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+        for record in _segmented(fields, pieces, segment_bytes):
+            identity = map(record.headers.get, ("WARC-Type", "WARC-Record-ID"))
+            segment = map(record.headers.get, ("WARC-Block-Digest", "WARC-Segment-Origin-ID"))
+            yield Derived(*identity, source_id, sibling, uri, payload_digest, *segment, problem, record.to_bytes())
+
+
+def _in_batches(found: Iterable[tuple[int, Derived]]) -> Iterator[tuple[list[int], list[Derived]]]:
+    """Derived rows and the positions of their sources, about ``_BATCH_BYTES`` at a time."""
+    sources, rows, size = [], [], 0
+    for source, row in found:
+        sources.append(source)
+        rows.append(row)
+        if (size := size + len(row.record or b"")) >= _BATCH_BYTES:
+            yield sources, rows
+            sources, rows, size = [], [], 0
+    if rows:
+        yield sources, rows
+
+
+def build_derivatives(records: DataFrame, carry: Sequence[str] = (), segment_bytes: int = SEGMENT_BYTES) -> DataFrame:
     """A ``metadata`` record for every response, and a ``conversion`` record for those that are HTML or plain text.
 
     Both refer to the response and keep its URI, date and digests. The metadata is JSON with all WARC and HTTP
@@ -128,19 +172,19 @@ def build_derivatives(records: DataFrame, carry: Sequence[str] = ()) -> DataFram
 
     Records of other types give nothing. A null or unreadable record gives one row with only a ``problem``. A wrong
     digest or an undecodable payload is named in the ``problem`` of whatever can still be derived. A repeated
-    record gives the same rows again.
+    record gives the same rows again, and an empty table gives none. A block of more than ``segment_bytes`` is
+    divided among numbered segments, all but the first being ``continuation`` records; nothing is left out.
     """
     carried = [name for name in carry if name.lower() not in Derived._fields]
     schema = arrow_schema(_DERIVED)
 
     def convert(batches: Batches) -> Batches:
         for batch in batches:
-            positions = iter(range(batch.num_rows))
-            for chunk in byte_chunks(batch["record"], _BATCH_BYTES):
-                if found := [(position, row) for raw, position in zip(chunk, positions) for row in derive(raw)]:
-                    sources, rows = zip(*found)
-                    kept = [batch[name].take(sources) for name in carried]
-                    yield pa.record_batch(kept + rows_to_batch(rows, schema).columns, names=carried + schema.names)
+            raws = chain.from_iterable(byte_chunks(batch["record"], _BATCH_BYTES))
+            found = ((position, row) for position, raw in enumerate(raws) for row in derive(raw, segment_bytes))
+            for sources, rows in _in_batches(found):
+                kept = [batch[name].take(sources) for name in carried]
+                yield pa.record_batch(kept + rows_to_batch(rows, schema).columns, names=carried + schema.names)
 
     returned = StructType([*records.select(*carried).schema, *StructType.fromDDL(_DERIVED)])
     return map_batches(spread(records.select(*carried, "record")), convert, returned)

@@ -5,14 +5,18 @@ import gzip
 import hashlib
 import json
 import random
+import tracemalloc
 import zlib
 from html.parser import HTMLParser
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from kithlex.llm import html_text, warc
 from kithlex.llm.cli import main
 from kithlex.llm.html_text import read_page
-from kithlex.llm.warc import build_derivatives, derive, read_warc, stream_warc, write_warc
+from kithlex.llm.warc import build_derivatives, read_warc, stream_warc, write_warc
 from kithlex.llm.warc_records import Record
 from kithlex.sources.paths import literal
 from tests.building import read_rows, write_files
@@ -21,6 +25,12 @@ from tests.llm.corpus import table, with_clashes
 PAGE = """<!DOCTYPE html><title>Tea &amp; cake</title><meta name=author content="A>B"><script src=s.js>"</p>"</script>
 <!-- <p>hidden --><h1>Caf&eacute;</h1><p>One <b>tw</b>o<br>1 < 2 <a HREF='/x?a=1&amp;b=2'>the <i>link</i></a>"""
 
+ZIPPED_HTML = "Content-Type: text/html\r\nContent-Encoding: gzip"
+
+
+def derive(raw: bytes) -> list[warc.Derived]:
+    return list(warc.derive(raw))
+
 
 def sha1(content: bytes) -> str:
     return f"sha1:{base64.b32encode(hashlib.sha1(content).digest()).decode()}"
@@ -124,30 +134,126 @@ def test_damage_is_reported_instead_of_raised(raw, kinds, problem):
 
 @pytest.mark.parametrize("markup", ["<", "<a ", "<a b='", "<!--", "<script>", "<a href=x>", "&#9", "9", "<p =", "<i>"])
 def test_unclosed_markup_takes_linear_time(markup):
-    assert read_page(f"start &#{markup * 100_000}").text.startswith("start")
+    assert b"".join(read_page(f"start &#{markup * 100_000}").text()).startswith(b"start")
+
+
+class PlainPage(HTMLParser):
+    """The text and the outline of a well-formed page, by the standard parser."""
+
+    def __init__(self, html):
+        super().__init__()
+        self.lines, self.title, self.metas, self.links, self.anchor, self.within = [""], None, [], [], None, None
+        self.feed(html)
+        self.close()
+
+    def handle_starttag(self, tag, attrs):
+        self.handle_endtag(tag)
+        self.within, values = tag, {name: value or "" for name, value in attrs}
+        if (name := html_text._LINK_ATTRIBUTES.get(tag)) in values:
+            self.links.append({"path": f"{tag.upper()}@/{name}", "url": values[name]})
+            self.anchor = (self.links[-1], []) if tag == "a" else self.anchor
+        self.metas += [values] * (tag == "meta")
+
+    def handle_endtag(self, tag):
+        self.within = None
+        self.lines += [""] * (tag in html_text._BLOCKS)
+        self.lines[-1] += " " * (tag in ("td", "th"))
+        if tag == "a" and self.anchor:
+            self.anchor[0]["text"], self.anchor = " ".join("".join(self.anchor[1]).split()), None
+
+    def handle_data(self, data):
+        if self.within == "title":
+            self.title = " ".join(data.split())
+        elif self.within not in ("script", "style"):
+            self.lines[-1] += data
+            if self.anchor:
+                self.anchor[1].append(data)
+
+
+def test_the_records_of_the_sample_pages_are_those_of_a_standard_parser(spark, medium_dir):
+    pages = {page_id: html for page_id, _, html in read_rows(medium_dir, "pages")} | {-1: PAGE}
+    raws = [(page_id, response(html.encode(), number=page_id)) for page_id, html in pages.items()]
+    found = build_derivatives(table(spark, "page_id bigint, record binary", raws), ["page_id"]).collect()
+    kinds = [(page_id, kind) for page_id in sorted(pages) for kind in ("conversion", "metadata")]
+    assert sorted(row[:2] for row in found) == kinds and len({row.record_id for row in found}) == len(found)
+    for row in found:
+        head, _, block = bytes(row.record).partition(b"\r\n\r\n")
+        fields, html = dict(line.split(": ") for line in head.decode().split("\r\n")[1:]), pages[row.page_id]
+        assert fields["WARC-Refers-To"] == f"<urn:test:{row.page_id}>" and fields["Content-Length"] == str(len(block))
+        assert (fields["WARC-Block-Digest"], fields["WARC-Source-Payload-Digest"]) == (sha1(block), sha1(html.encode()))
+        page = PlainPage(html)
+        if row.warc_type == "metadata":
+            assert json.loads(block)["HTML"] == {"Title": page.title, "Metas": page.metas, "Links": page.links}
+        else:
+            lines = (" ".join(line.split()) for line in [page.title or "", *page.lines])
+            assert block.decode() == "\n".join(filter(None, lines))
+
+
+MARKUP = [*"<>&;'\"=-# \nx", "amp", "&#x4", "1", "<!--", "-->", "<script>", "</script", "<title>", "</title>"]
+MARKUP += ["<p>", "<td>", "<a href=", "<img src=i>", "</a>"]
+
+
+@settings(max_examples=1_500, deadline=None, database=None)
+@given(st.lists(st.sampled_from(MARKUP), max_size=25), st.integers(1, 9))
+def test_any_markup_reads_the_same_in_pieces(fragments, size):
+    html = "".join(fragments)
+    whole = read_page(html)
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("html_text._COLLAPSED_CHARS", "html_text._HELD_LINKS", "spool._OPEN_CHARS"):
+            patch.setattr(f"kithlex.llm.{name}", size // 3 + 1)
+        cut = read_page(html[at : at + size] for at in range(0, len(html), size))
+    assert b"".join([*cut.text(), *cut.outline()]) == b"".join([*whole.text(), *whole.outline()])
+
+
+def peak_memory_and_text_size(raw: bytes, segment_bytes: int) -> tuple[int, int]:
+    tracemalloc.start()
+    try:
+        rows = (row for row in warc.derive(raw, segment_bytes) if row.warc_type != "metadata")
+        size = sum(len(row.record) - row.record.index(b"\r\n\r\n") - 4 for row in rows)
+        return tracemalloc.get_traced_memory()[1], size
+    finally:
+        tracemalloc.stop()
 
 
-def test_sample_pages_have_the_text_that_a_standard_parser_sees(medium_dir):
-    class Visible(HTMLParser):
-        seen = ""
+@pytest.mark.parametrize(
+    ("opening", "filler", "closing", "text_size"),
+    [
+        (b"", b"longer ", b"", 28_000_003),
+        (b"", b" \n\t" * 3, b"", 3),
+        (b"<!--", b"<p>a b - ", b"-->", 3),
+        (b"<script>", b"a </b> < ", b"</script>", 3),
+    ],
+)
+def test_memory_follows_the_segment_and_not_the_payload(opening, filler, closing, text_size):
+    raw = response(gzip.compress(opening + filler * 4_000_000 + closing + b"end", 1), ZIPPED_HTML)
+    peak, size = peak_memory_and_text_size(raw, 1 << 20)
+    assert size == text_size and peak < 16 << 20
 
-        def handle_data(self, data):
-            self.seen += "" if self.cdata_elem in ("script", "style") else data
 
-    for _, _, html in read_rows(medium_dir, "pages"):
-        parser = Visible()
-        parser.feed(html)
-        parser.close()
-        assert "".join(read_page(html).text.split()) == "".join(parser.seen.split())
+@pytest.mark.parametrize("segment_bytes", [5, 38, 39, 300])
+def test_blocks_that_exceed_a_record_go_on_in_continuations(spark, segment_bytes):
+    raw = response(PAGE.encode())
+    found = build_derivatives(table(spark, "record binary", [(raw,)]), segment_bytes=segment_bytes).collect()
+    assert len({row.record_id for row in found}) == len(found) and {row.refers_to for row in found} == {"<urn:test:1>"}
+    for whole in derive(raw):
+        block = Record.parse(whole.record).block
+        parts = [Record.parse(row.record) for row in found if whole.record_id in (row.record_id, row.segment_origin)]
+        assert b"".join(part.block for part in parts) == block and len(parts) == -(-len(block) // segment_bytes)
+        assert all(part.headers.get("WARC-Block-Digest") == sha1(part.block) for part in parts)
+        names = ("WARC-Type", "WARC-Segment-Number", "WARC-Segment-Total-Length")
+        expected = [(whole.warc_type, "1" if len(parts) > 1 else None, None)]
+        expected += [("continuation", str(n), None) for n in range(2, len(parts))]
+        expected += [("continuation", str(len(parts)), str(len(block)))] * (len(parts) > 1)
+        assert [tuple(map(part.headers.get, names)) for part in parts] == expected
 
 
 def test_rows_keep_their_carried_columns(spark):
     rows = [(1, response(b"a")), (1, response(b"a")), (2, None), (3, response(b"", kind="request")), (None, b"")]
-    given = with_clashes(table(spark, "n bigint, record binary", rows)).selectExpr("*", "0 AS problem")
-    found = build_derivatives(given, carry=["n", "problem"]).orderBy("n", "warc_type").collect()
+    records = with_clashes(table(spark, "n bigint, record binary", rows)).selectExpr("*", "0 AS problem")
+    found = build_derivatives(records, carry=["n", "problem"]).orderBy("n", "warc_type").collect()
     kinds = [(None, None), *[(1, "conversion")] * 2, *[(1, "metadata")] * 2, (2, None)]
     assert [(row.n, row.warc_type) for row in found] == kinds and found[1] == found[2]
-    assert build_derivatives(given.limit(0)).count() == 0
+    assert build_derivatives(records.limit(0)).count() == 0
 
 
 def test_archives_are_read_and_written(spark, tmp_path):
