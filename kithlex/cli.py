@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from kithlex.jobs import adjacency, erasure, recommendations, stored_counts, stored_graph, word_counts
 from kithlex.operators.friends.recommend import DEFAULT_K
 from kithlex.plans.catalog import REPORTS
+from kithlex.sources.id_index import write_index
 from kithlex.sources.tables import read_files, read_table, stream_files
 from kithlex.sources.text import read_lines, read_numbered_lines
 from kithlex.streaming import friends, words
@@ -72,12 +73,18 @@ def scan_text_lines(spark: SparkSession, args: Arguments) -> None:
 @_command("input", "output", "-k", "--strict")
 def recommend_friends(spark: SparkSession, args: Arguments) -> None:
     """From adjacency text, write each user's non-friends with the most mutual friends."""
-    run = recommendations.recommend_from_text(spark, args.input, args.output, args.k, args.strict)
+    run = recommendations.recommend_from_text(spark, args.input, args.output, args.k, args.strict, indexed=True)
     print(f"{run.rejected_lines} malformed lines were quarantined", file=sys.stderr)
     if run.replaced_path:
         print(f"the earlier output is kept at {run.replaced_path}", file=sys.stderr)
 
 
+@_command("results")
+def index_results(spark: SparkSession, args: Arguments) -> None:
+    """Index recommendation files that were written elsewhere or changed, so that a lookup opens few of them."""
+    write_index(spark, args.results)
+
+
 @_command("results", "user_ids")
 def lookup_users(spark: SparkSession, args: Arguments) -> None:
     """Print the lines of the given users from recommendation files."""

@@ -46,4 +46,4 @@ def export_confirmed(lists: DataFrame, output_path: str) -> DataFrame:
     require_new(lists.sparkSession, output_path)
     confirmed = confirmed_lists(lists).withColumn("friends", join_ids(F.col("friends")))
     write_tab_records(confirmed, "user_id", "friends", output_path)
-    return read_id_lists(lists.sparkSession, output_path, "friends")
+    return read_id_lists(lists.sparkSession, [output_path], "friends")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from kithlex.jobs.adjacency import validate
 from kithlex.operators.friends.lists import MALFORMED, accepted_lists
 from kithlex.operators.friends.recommend import DEFAULT_K, recommend
+from kithlex.sources.id_index import files_holding, write_index
 from kithlex.sources.results import read_id_lists, replace_output, require_apart, write_tab_records
 from kithlex.sources.scratch import checkpoint
 from kithlex.sources.text import number_lines, read_placed_lines
@@ -35,12 +36,14 @@ def write_recommended(lists: DataFrame, path: str, k: int = DEFAULT_K) -> None:
     write_tab_records(checkpoint(recommend(lists, k)), "user_id", "recommendations", path)
 
 
-def _publish(lists: DataFrame, numbered: DataFrame, rejected: int, output_path: str, k: int) -> Run:
+def _publish(lists: DataFrame, numbered: DataFrame, rejected: int, output_path: str, k: int, indexed: bool) -> Run:
     """Write the recommendations for ``lists``, and the malformed ones among the parsed lines ``numbered``."""
     malformed = numbered.where(F.col("status") == MALFORMED).select("file_name", "line_no", "line", "reason")
 
     def write(path: str) -> None:
         write_recommended(lists, path, k)
+        if indexed:
+            write_index(lists.sparkSession, path)
         (malformed if rejected else malformed.limit(0)).write.parquet(f"{path}/{QUARANTINE}/lines")
 
     replaced = replace_output(lists.sparkSession, output_path, write)
@@ -49,14 +52,17 @@ def _publish(lists: DataFrame, numbered: DataFrame, rejected: int, output_path:
     return Run(read_recommendations(lists.sparkSession, output_path), report, rejected, replaced)
 
 
-def recommend_from_lines(lines: DataFrame, output_path: str, k: int = DEFAULT_K, strict: bool = False) -> Run:
+def recommend_from_lines(
+    lines: DataFrame, output_path: str, k: int = DEFAULT_K, strict: bool = False, indexed: bool = False
+) -> Run:
     """From ``(file_name, line_no, line)`` rows, write each user's ``k`` best non-friends as ``user<TAB>ids``.
 
     The lines are in user order and replace any earlier output. Malformed input goes, with its file, line number and
-    reason, to the table ``<output>/_quarantine/lines``, or fails the job in strict mode.
+    reason, to the table ``<output>/_quarantine/lines``, or fails the job in strict mode. If ``indexed``, the output
+    appears together with the index by which :func:`look_up` skips most of it.
     """
     parsed, rejected = validate(lines, strict)
-    return _publish(accepted_lists(parsed), parsed, rejected, output_path, k)
+    return _publish(accepted_lists(parsed), parsed, rejected, output_path, k, indexed)
 
 
 def recommend_from_text(
@@ -66,6 +72,7 @@ def recommend_from_text(
     k: int = DEFAULT_K,
     strict: bool = False,
     unreadable: DataFrame | None = None,
+    indexed: bool = False,
 ) -> Run:
     """:func:`recommend_from_lines` for a text file, folder or glob.
 
@@ -77,14 +84,18 @@ def recommend_from_text(
     if unreadable is not None:
         lines = lines.unionByName(unreadable.select("file_name", "line_no"), allowMissingColumns=True)
     parsed, rejected = validate(lines, strict)
-    return _publish(accepted_lists(parsed), number_lines(parsed), rejected, output_path, k)
+    return _publish(accepted_lists(parsed), number_lines(parsed), rejected, output_path, k, indexed)
 
 
 def read_recommendations(spark: SparkSession, result_path: str) -> DataFrame:
     """``(user_id, recommendations)`` from result files; an empty list is the empty string."""
-    return read_id_lists(spark, result_path, "recommendations")
+    return read_id_lists(spark, [result_path], "recommendations")
 
 
 def look_up(spark: SparkSession, result_path: str, user_ids: Sequence[int]) -> DataFrame:
-    """Pick the rows of the given users out of result files, matching whole ids."""
-    return read_recommendations(spark, result_path).where(F.col("user_id").isin(*user_ids))
+    """Pick the rows of the given users out of result files, matching whole ids.
+
+    Of indexed results only the files that can hold one of the users are opened; others are read whole.
+    """
+    files = files_holding(spark, result_path, user_ids)
+    return read_id_lists(spark, files, "recommendations").where(F.col("user_id").isin(*user_ids))

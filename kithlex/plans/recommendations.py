@@ -20,9 +20,10 @@ from kithlex.sources.text import read_lines
 SPOT_CHECK_USERS = (924, 8941, 8942, 9019, 9020, 9021, 9022, 9990, 9992, 9993)
 
 
-def _run_on_text(spark: SparkSession, data_dir: str, output_path: str) -> Run:
+def _run_on_text(spark: SparkSession, data_dir: str, output_path: str, indexed: bool = False) -> Run:
     lines = read_table(spark, data_dir, "adjacency_text")
-    return recommend_from_text(spark, export_lines(lines), output_path, unreadable=lines.where(F.col("line").isNull()))
+    unreadable = lines.where(F.col("line").isNull())
+    return recommend_from_text(spark, export_lines(lines), output_path, unreadable=unreadable, indexed=indexed)
 
 
 def _suggested_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,9 +41,9 @@ RECOMMEND_FRIENDS_SQL = f"WITH {TEXT_LISTS}, {candidate_views('text_lists')} {SE
 
 
 def lookup_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spot-check users' rows, picked out of the files of a full run over the adjacency text."""
+    """The spot-check users' rows, picked out of the indexed files of a full run over the adjacency text."""
     results = scratch_path(spark, "recommendations")
-    _run_on_text(spark, data_dir, results)
+    _run_on_text(spark, data_dir, results, indexed=True)
     return look_up(spark, results, SPOT_CHECK_USERS)
 
 

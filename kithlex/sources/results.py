@@ -1,6 +1,6 @@
 """The text files in which jobs leave frequency tables and per-user id lists."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,10 +25,10 @@ def read_counts(spark: SparkSession, path: str) -> DataFrame:
     return read_lines(spark, literal(path)).select(*parse_count(F.col("line")))
 
 
-def read_id_lists(spark: SparkSession, path: str, value: str) -> DataFrame:
-    """``user_id`` and the comma-joined ids, named ``value``, from a folder of ``user<TAB>ids`` files."""
+def read_id_lists(spark: SparkSession, paths: Sequence[str], value: str) -> DataFrame:
+    """``user_id`` and the comma-joined ids, named ``value``, from ``user<TAB>ids`` files or folders of them."""
     user, ids = (F.split_part("line", F.lit("\t"), F.lit(field)) for field in (1, 2))
-    return read_lines(spark, literal(path)).select(parse_id(user).alias("user_id"), ids.alias(value))
+    return read_lines(spark, *map(literal, paths)).select(parse_id(user).alias("user_id"), ids.alias(value))
 
 
 def require_new(spark: SparkSession, path: str) -> None:

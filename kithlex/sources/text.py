@@ -35,9 +35,9 @@ def unescaped(uri: Column | str) -> Column:
     return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``(file_path, line)`` for every line of a file, folder or glob."""
-    return _scan(spark, [path], unescaped(_FILE_URI).alias("file_path"))
+def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
+    """``(file_path, line)`` for every line of some files, folders or globs."""
+    return _scan(spark, list(paths), unescaped(_FILE_URI).alias("file_path"))
 
 
 def read_placed_lines(spark: SparkSession, path: str) -> DataFrame:
