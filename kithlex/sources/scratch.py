@@ -72,6 +72,8 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def _measuring(save: Callable[[DataFrame], DataFrame], frame: DataFrame, aggregates: dict[str, Column]) -> Measured:
+    if not aggregates:
+        return save(frame), {}
     observation = Observation()
     saved = save(frame.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
     return saved, observation.get
@@ -99,6 +101,16 @@ def checkpoint_counting(frame: DataFrame) -> tuple[DataFrame, int]:
     return state, measures["rows"]
 
 
+def _checkpoint_folder(state: DataFrame) -> str:
+    return state._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+
+
+def discard(*states: DataFrame) -> None:
+    """Remove the files of some results of :func:`checkpoint` that will not be read again."""
+    for state in states:
+        SharedPath(state.sparkSession, _checkpoint_folder(state)).remove()
+
+
 class LoopStates:
     """Saves the successive states of a loop, and removes the files of each once the next is safe.
 
@@ -110,8 +122,8 @@ class LoopStates:
 
     def checkpoint(self, frame: DataFrame, **aggregates: Column) -> Measured:
         """Save a state as :func:`checkpoint_measuring` does."""
-        state, found = checkpoint_measuring(frame, **aggregates) if aggregates else (checkpoint(frame), {})
-        self._supersede(frame.sparkSession, state._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+        state, found = checkpoint_measuring(frame, **aggregates)
+        self._supersede(frame.sparkSession, _checkpoint_folder(state))
         return state, found
 
     def materialize(self, frame: DataFrame, **aggregates: Column) -> Measured:

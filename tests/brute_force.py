@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from itertools import permutations
 
 import numpy as np
@@ -96,6 +97,35 @@ def betweenness(graph: Graph) -> dict[int, float]:
     return dict(zip(graph, through.sum(axis=0) / (len(graph) * (len(graph) - 1)), strict=True))
 
 
+def sparse_betweenness(graph: Graph) -> dict[int, float]:
+    """The same, in single precision, for a graph too large for a matrix: 64 searches at a time along the edges."""
+    users = sorted(graph, key=lambda user: -len(graph[user]))
+    index = {user: number for number, user in enumerate(users)}
+    lists = [[index[friend] for friend in graph[user]] for user in users]
+    nth_friends = [np.array([friends[n] for friends in lists if len(friends) > n]) for n in range(len(lists[0]))]
+
+    def from_friends(values: np.ndarray) -> np.ndarray:
+        sums = np.zeros_like(values)
+        for friends in nth_friends:
+            sums[: len(friends)] += values.take(friends, axis=0)
+        return sums
+
+    def credit(first_source: int) -> np.ndarray:
+        levels = [np.eye(len(users), 64, -first_source, np.float32)]
+        is_unseen = levels[0] == 0
+        while (level := from_friends(levels[-1]) * is_unseen).any():
+            is_unseen &= level == 0
+            levels.append(level)
+        through = np.zeros_like(level)
+        for outer, inner in zip(levels[:1:-1], levels[-2:0:-1]):
+            through += inner * from_friends((outer > 0) * (1 + through) / np.maximum(outer, 1))
+        return through.sum(axis=1, dtype=float)
+
+    with ThreadPoolExecutor(8) as pool:
+        totals = sum(pool.map(credit, range(0, len(users), 64)))
+    return dict(zip(users, totals / (len(users) * (len(users) - 1)), strict=True))
+
+
 def core_numbers(graph: Graph) -> dict[int, int]:
     cores, remaining, k = {}, set(graph), 0
     while remaining:

@@ -222,6 +222,6 @@ def test_betweenness_is_exact_along_tails_without_searching_them(spark, monkeypa
     lists = [(user, [friend]) for walk in walks for user, friend in pairwise(walk)] + [(900, [])]
     depths, credits = [], bridges._credits
     monkeypatch.setattr(bridges, "_credits", lambda send, levels: depths.append(len(levels)) or credits(send, levels))
-    found = bridges.estimate_betweenness(Network.of(frame(spark, "friend_lists", lists)), max_error=1e-3)
+    found = bridges.estimate_betweenness(Network.of(frame(spark, "friend_lists", lists)), bridges.Accuracy(1e-3))
     assert dict(found.collect()) == pytest.approx(brute_force.betweenness(brute_force.friendships(lists)))
     assert max(depths) <= 6
