@@ -9,25 +9,34 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithlex.operators.ranking import number_rows
-from kithlex.operators.skew import frequent_keys, salted_join, spread
-from kithlex.sources.scratch import materialize, materialize_counting
+from kithlex.operators.skew import frequent_keys, partitions_for, salted_join
+from kithlex.sources.scratch import materialize_counting, materialize_measuring
 
 
 def _patterns(words: DataFrame) -> DataFrame:
     """A row for each pattern of each word, with the hashes of what stands ``before`` and ``after`` the hole.
 
+    The hashes roll along the word, so the time is linear in its length. Each is the exclusive or of a hash for every
+    character and its distance from that end of the word, which an edit at the hole does not change.
+
     Deleting any character of a run of equal ones gives the same word, so only the first is marked ``deletes``.
     """
-    word, start, width = F.col("word"), F.shiftright("hole", 1), F.col("hole") % 2
-    starts_run = (start == 0) | (F.substr(word, start, F.lit(1)) != F.substr(word, start + 1, F.lit(1)))
-    return words.withColumn("hole", F.explode(F.sequence(F.lit(0), 2 * F.length(word)))).select(
-        "number",
-        "word_count",
-        F.xxhash64(F.left(word, start)).alias("before"),
-        F.xxhash64(F.substr(word, start + width + 1)).alias("after"),
-        (width == 1).alias("fills"),
-        ((width == 1) & starts_run).alias("deletes"),
-    )
+    character, place, size = F.col("character"), F.col("place"), F.col("size")
+    # A null after the last character stands for the hole at the end.
+    spelled = F.posexplode(F.array_append(F.split("word", ""), None)).alias("place", "character")
+    characters = words.withColumn("size", F.length("word")).select("number", "word_count", "size", spelled)
+    hashes = {"head": F.xxhash64(character, place), "tail": F.xxhash64(character, size - place)}
+    along = Window.partitionBy("number").orderBy("place")
+    so_far, whole = (along.rowsBetween(Window.unboundedPreceding, end) for end in (0, Window.unboundedFollowing))
+    rolled = {
+        "before": F.bit_xor("head").over(so_far).bitwiseXOR(F.col("head")),
+        "beyond": F.bit_xor("tail").over(so_far).bitwiseXOR(F.bit_xor("tail").over(whole)),
+        "starts_run": ~F.lag(character).over(along).eqNullSafe(character),
+    }
+    in_front = [F.col("beyond").bitwiseXOR(F.col("tail")), F.lit(False), F.lit(False)]
+    holes = F.stack(F.lit(2), *in_front, "beyond", F.lit(True), "starts_run").alias("after", "fills", "deletes")
+    patterns = characters.withColumns(hashes).withColumns(rolled).select("*", holes).where("NOT fills OR place < size")
+    return patterns.select("number", "word_count", "before", "after", "fills", "deletes")
 
 
 def suggest_spellings(counts: DataFrame) -> DataFrame:
@@ -36,7 +45,8 @@ def suggest_spellings(counts: DataFrame) -> DataFrame:
     A word's alternatives are the strictly more frequent words one edit of a code point away. The suggestion is the
     most frequent of them, and then the least by UTF-8 bytes. Words without an alternative get no row.
     """
-    words = materialize(number_rows(counts, [], [F.desc("word_count"), "word"], "number"))
+    numbered = number_rows(counts, [], [F.desc("word_count"), "word"], "number")
+    words, measures = materialize_measuring(numbered, characters=F.zeroifnull(F.sum(F.length("word"))))
     better = Window.partitionBy("before", "after").orderBy(F.desc("word_count"))
     better = better.rangeBetween(Window.unboundedPreceding, -1)
 
@@ -47,7 +57,7 @@ def suggest_spellings(counts: DataFrame) -> DataFrame:
     shortened = F.when(deletes, better_where(~fills)).otherwise(0)
     alternatives = F.when(fills, better_where(fills) + shortened).otherwise(better_where(deletes))
     found, size = materialize_counting(
-        _patterns(spread(words))
+        _patterns(words.repartition(partitions_for(words, measures["characters"]), "number"))
         .select("number", alternatives.alias("alternatives"), F.min("number").over(better).alias("best"))
         .dropna(subset="best")
         .groupBy("number")
