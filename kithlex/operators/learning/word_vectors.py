@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from kithlex.functions.vectors import random_vector, sum_vectors, unit_length, vector_bytes
 from kithlex.operators.graph.network import ROW_BYTES, routing
-from kithlex.operators.learning.neighbours import best_matches
+from kithlex.operators.learning.neighbours import RECALL, best_matches
 from kithlex.operators.ranking import top_k
 from kithlex.operators.skew import HotKeys, materialize_sizes, salted_join
 from kithlex.operators.words.association import co_occurrences
 from kithlex.operators.words.counts import count_words
-from kithlex.sources.scratch import LoopStates, materialize_counting, materialize_measuring
+from kithlex.sources.scratch import LoopStates, materialize, materialize_measuring
 
 
 def _association_matrix(lines: DataFrame, words: DataFrame) -> tuple[DataFrame, HotKeys | None]:
@@ -68,13 +68,16 @@ def embed_words(lines: DataFrame, min_count: int = 10, size: int = 32, steps: in
     return words.join(vectors.select("user_id", unit_length("vector")).toDF("word", "embedding"), "word")
 
 
-def with_nearest_words(embedded: DataFrame, k: int = 10) -> DataFrame:
-    """Add ``neighbours``: the ``k`` closest words found by cosine, the closest first, joined by spaces."""
-    embedded, word_count = materialize_counting(embedded)
+def with_nearest_words(embedded: DataFrame, k: int = 10, recall: float = RECALL) -> DataFrame:
+    """Add ``neighbours``: the ``k`` closest words found by cosine, the closest first, joined by spaces.
+
+    The search finds about the share ``recall`` of the closest, and with 1 exactly those.
+    """
+    embedded = materialize(embedded)
     points = embedded.select("word", "embedding", F.lit(k), F.lit(True)).toDF("id", "vector", "wanted", "offered")
     in_order = F.sort_array(F.collect_list(F.struct("rank", "match_id"))).getField("match_id")
     nearest = (
-        top_k(best_matches(points, word_count), ["id"], [F.desc("score"), "match_id"], k)
+        top_k(best_matches(points, k, recall), ["id"], [F.desc("score"), "match_id"], k)
         .groupBy(F.col("id").alias("word"))
         .agg(F.array_join(in_order, " ").alias("neighbours"))
     )

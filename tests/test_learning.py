@@ -9,6 +9,7 @@ import pytest
 
 from kithlex.operators.graph.network import Network
 from kithlex.operators.learning import acceptance
+from kithlex.operators.learning.cells import Layout
 from kithlex.operators.learning.files import cluster_by_word_use, learn_topics
 from kithlex.operators.learning.neighbours import best_matches
 from kithlex.operators.learning.users import embed_users, recommend_by_factors, seated_ratings
@@ -33,9 +34,9 @@ def searched_factors():
 
 
 def record_searches(patch, searched):
-    def recording_search(points, point_count, **options):
+    def recording_search(points, **options):
         searched.append(points)
-        return best_matches(points, point_count, **options)
+        return best_matches(points, **options)
 
     patch.setattr("kithlex.operators.learning.users.best_matches", recording_search)
 
@@ -154,7 +155,7 @@ def test_a_long_vector_is_found_from_any_direction(spark):
     vectors = np.random.default_rng(0).normal(size=(300, 8))
     vectors[0] *= 1e6
     points = spark.createDataFrame([(n, vector.tolist(), 1, True) for n, vector in enumerate(vectors)], POINTS)
-    matches = best_matches(points, len(vectors))
+    matches = best_matches(points, k=1)
     finders = {number for number, match, _ in matches.collect() if match == 0}
     assert finders >= set(np.flatnonzero(vectors @ vectors[0] > 0)) - {0}
 
@@ -165,7 +166,7 @@ def test_cell_search_finds_most_nearest_vectors_beside_a_crowd_of_copies(spark):
     vectors = np.vstack([vectors, np.ones((400, 16))])
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     points = spark.createDataFrame([(n, vector.tolist(), 1, True) for n, vector in enumerate(vectors)], POINTS)
-    found = dict(best_matches(points, len(vectors), tile_size=64).groupBy("id").max("score").collect())
+    found = dict(best_matches(points, k=1, layout=Layout(tile_size=64)).groupBy("id").max("score").collect())
     nearest = np.sort(vectors @ vectors.T, axis=1)[:, -2]
     assert np.mean([found.get(number) == pytest.approx(score) for number, score in enumerate(nearest)]) >= 0.95
 
