@@ -12,6 +12,7 @@ from kithlex.operators.graph.network import ROW_BYTES, STEPS_PER_CHECKPOINT, Net
 from kithlex.operators.ranking import ascending_pairs
 from kithlex.operators.skew import frequent_keys, salted_join
 from kithlex.sources.scratch import LoopStates, materialize
+from kithlex.sources.store import TableStore
 
 _ENDS = ["from_id", "to_id"]
 
@@ -73,15 +74,20 @@ def _turn(junction: str, follower: str) -> Column:
     return F.array(F.struct(F.col(junction).alias("end_id"), F.col(follower).alias("last_id")))
 
 
-def _widened(network: Network, links: DataFrame, labels: DataFrame) -> DataFrame:
+def _widened(network: Network, store: TableStore, labels: DataFrame) -> DataFrame:
     """The labels after each search has followed the links of the users at its ``radius``.
 
     A label has the least ``hops`` known from ``source_id`` to ``user_id``, the number of such ``chains``, and the
     least of them when read ``outward`` from the source and ``inward`` towards it. Within the radius it is exact.
+
+    The links and the ``followed`` labels are stored in buckets by user. Only the buckets at the edge of the searches
+    are read, and of the followed labels only those come back whose user some search has reached or is waiting at.
     """
-    is_next = F.col("hops") == F.col("radius")
-    offers = salted_join(links.withColumnRenamed("hops", "length"), labels.where(is_next), "user_id", network.hubs)
-    offers = offers.select(
+    waiting = labels.where(F.col("hops") > F.col("radius")).drop("radius")
+    due = labels.where(F.col("hops") == F.col("radius")).withColumn("followed", F.lit(True))
+    frontier = store.append("followed", due.select("user_id", *waiting.drop("user_id").columns))
+    links = store.read("links", near=frontier).withColumnRenamed("hops", "length")
+    offers = salted_join(links, frontier, "user_id", network.hubs).select(
         "source_id",
         F.col("friend_id").alias("user_id"),
         (F.col("hops") + F.col("length")).alias("hops"),
@@ -90,10 +96,10 @@ def _widened(network: Network, links: DataFrame, labels: DataFrame) -> DataFrame
         F.concat(_turn("friend_id", "last_id"), "inward").alias("inward"),
         F.lit(False).alias("followed"),
     )
-    known = labels.withColumn("followed", F.col("followed") | is_next).drop("radius")
+    ahead = offers.unionByName(waiting)
     merged = {"chains": F.sum, "outward": F.min, "inward": F.min, "followed": F.bool_or}
     return (
-        offers.unionByName(known)
+        ahead.unionByName(store.look_up("followed", ahead))
         .groupBy("source_id", "user_id", "hops")
         .agg(*(merge(name).alias(name) for name, merge in merged.items()))
         .groupBy("source_id", "user_id")
@@ -138,7 +144,8 @@ def shortest_chains(network: Network, users: DataFrame) -> DataFrame:
     ``path_ids`` is the least of the shortest chains, id by id. The searches from both ends meet in the
     middle, so each goes half the distance and most of the graph is never visited.
     """
-    chains = Chains.of(network, users)
+    chains, store = Chains.of(network, users), TableStore.in_scratch(users.sparkSession)
+    store.append("links", chains.links)
     pairs = materialize(ascending_pairs(users, "user_id").select("low.user_id", "high.user_id").toDF(*_ENDS))
     zero, no_route = F.lit(0).cast("bigint"), F.slice(_turn("user_id", "user_id"), 1, 0)
     start = {"hops": zero, "chains": zero + 1, "outward": no_route, "inward": no_route, "followed": F.lit(False)}
@@ -146,7 +153,7 @@ def shortest_chains(network: Network, users: DataFrame) -> DataFrame:
     label_states, pair_states, is_open = LoopStates(), LoopStates(), F.col("shortest").isNull()
     progress = pairs.withColumn("shortest", F.lit(None))
     while True:
-        labels, found = label_states.materialize(_widened(network, chains.links, labels), rows=F.count("*"))
+        labels, found = label_states.materialize(_widened(network, store, labels), rows=F.count("*"))
         wide = frequent_keys(labels, "source_id", found["rows"])
         radii = materialize(labels.where(~F.col("followed")).groupBy("source_id").agg(F.min("hops").alias("radius")))
         # A search with nothing left to follow has covered its component without meeting the other.

@@ -15,6 +15,7 @@ from kithlex.operators.graph.components import connected_groups
 from kithlex.operators.graph.network import Network
 from kithlex.operators.skew import HotKeys, salted_join, with_group_size
 from kithlex.sources.scratch import LoopStates, materialize, materialize_counting
+from kithlex.sources.store import TableStore
 
 
 def _pointed(network: Network) -> DataFrame:
@@ -69,16 +70,12 @@ def rate_ties(network: Network) -> DataFrame:
     return _in_id_order(rated)
 
 
-def _broken_triangles(pointed: DataFrame, is_weak: Column, hubs: HotKeys | None) -> DataFrame:
-    """The triangles with a weak side. All their sides touch an end of it, so no other friendship is looked at."""
-    ends = pointed.where(is_weak).select(F.explode(F.array(*EDGE)), F.lit(True)).distinct()
-    near = pointed
-    for end in EDGE:
-        near = salted_join(near, ends.toDF(end, f"{end}_is_near"), end, hubs, "left")
+def _broken_triangles(near: DataFrame, is_weak: Column, hubs: HotKeys | None) -> DataFrame:
+    """The triangles with a weak side. All their sides touch an end of it, so ``near`` need hold no others."""
     lists = F.struct(
         F.collect_list("friend_id").alias("all"), F.collect_list(F.when(~is_weak, F.col("friend_id"))).alias("strong")
     )
-    onward = near.where("user_id_is_near OR friend_id_is_near").groupBy("user_id").agg(lists).toDF("first", "onward")
+    onward = near.groupBy("user_id").agg(lists).toDF("first", "onward")
     wedges = onward.withColumn("second", F.explode("onward.all"))
     thirds, unharmed = (F.array_intersect(f"onward.{kind}", f"further.{kind}") for kind in ("all", "strong"))
     holds = F.array_contains("onward.strong", F.col("second"))
@@ -86,22 +83,31 @@ def _broken_triangles(pointed: DataFrame, is_weak: Column, hubs: HotKeys | None)
     return salted_join(wedges, onward.toDF("second", "further"), "second", hubs).select("first", "second", broken)
 
 
+def _at_both_ends(pointed: DataFrame) -> DataFrame:
+    """Each row twice, with one of its two users as ``end_id``."""
+    return pointed.select(F.explode(F.array(*EDGE)).alias("end_id"), "*")
+
+
 def truss(network: Network, min_common: int = 2) -> DataFrame:
     """The largest set of friendships in which each lies in ``min_common`` triangles of the set.
 
-    Triangles are counted once. Each pass then drops the weak friendships and takes off the triangles they break.
+    Triangles are counted once, and the counts are stored in buckets by user. A pass reads the buckets of the users
+    whose friendships have just become weak, drops those, and writes only the counts of the triangles they break.
     """
     if min_common < 1:
         raise ValueError(f"min_common must be positive, not {min_common}")
-    is_weak, states = F.col("common_friends") < min_common, LoopStates()
-    kept = _sides(_triangles(_pointed(network), network.hubs))
+    is_weak, key = F.col("common_friends") < min_common, ["end_id", *EDGE]
+    store, states = TableStore.in_scratch(network.edges.sparkSession), LoopStates()
+    counted, dropped = _sides(_triangles(_pointed(network), network.hubs)), None
     while True:
-        kept, found = states.materialize(kept, weak=F.count_if(is_weak))
-        if not found["weak"]:
-            return _in_id_order(kept)
-        losses = _sides(_broken_triangles(kept, is_weak, network.hubs)).toDF(*EDGE, "lost")
-        remaining = (F.col("common_friends") - F.zeroifnull("lost")).alias("common_friends")
-        kept = kept.where(~is_weak).join(losses, EDGE, "left").select(*EDGE, remaining)
+        weak = store.upsert("counts", _at_both_ends(counted), key, dropped).where(is_weak)
+        if weak.isEmpty():
+            return _in_id_order(store.read("counts").where("end_id = user_id").drop("end_id"))
+        near, _ = states.materialize(store.look_up("counts", weak).drop("end_id").distinct())
+        losses = _sides(_broken_triangles(near, is_weak, network.hubs)).toDF(*EDGE, "lost")
+        remaining = (F.col("common_friends") - F.col("lost")).alias("common_friends")
+        counted = near.where(~is_weak).join(losses, EDGE).select(*EDGE, remaining)
+        dropped = _at_both_ends(near.where(is_weak).select(*EDGE))
 
 
 def friend_circles(network: Network) -> DataFrame:
