@@ -3,31 +3,45 @@
 Tokens are the columns of ``features``, whose entries name rows of the model's weights. A chain is a run of tokens.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
 from kithlex.llm.characters import ranges
 
+# A longer chain is decoded in blocks of this many tokens, side by side.
+BLOCK_TOKENS = 128
+
 
 class Chains:
     """Chains from the longest to the shortest, laid out step by step, so that each step is one array operation."""
 
     def __init__(self, starts: np.ndarray, lengths: np.ndarray) -> None:
-        self.starts = starts
-        widths = np.cumsum(np.bincount(lengths)[:0:-1])[::-1]
-        steps = np.repeat(np.arange(len(widths)), widths)
-        self.tokens = starts[np.argsort(-lengths, kind="stable")][ranges(np.zeros_like(widths), widths)] + steps
+        self.starts, self.lengths = starts, lengths
+        self._widths = np.cumsum(np.bincount(lengths)[:0:-1])[::-1]
+
+    @cached_property
+    def tokens(self) -> np.ndarray:
         """The first token of every chain, then the second of those that have one, and so on."""
-        bounds = [0, *np.cumsum(widths).tolist()]
-        self.links = [
-            (slice(before, before + end - start), slice(start, end))
-            for before, start, end in zip(bounds, bounds[1:], bounds[2:])
-        ]
+        longest_first = self.starts[np.argsort(-self.lengths, kind="stable")]
+        steps = np.repeat(np.arange(len(self._widths)), self._widths)
+        return longest_first[ranges(np.zeros_like(self._widths), self._widths)] + steps
+
+    @cached_property
+    def links(self) -> list[tuple[slice, slice]]:
         """For each step but the first, the places in ``tokens`` that it continues, and its own."""
-        self.is_last = np.ones(len(self.tokens), bool)
-        for before, _ in self.links:
-            self.is_last[before] = False
+        bounds = [0, *np.cumsum(self._widths).tolist()]
+        steps = zip(bounds, bounds[1:], bounds[2:])
+        return [(slice(before, before + end - start), slice(start, end)) for before, start, end in steps]
+
+    def in_blocks(self, size: int) -> tuple["Chains", np.ndarray]:
+        """The same tokens in chains of at most ``size``, and the starts of those that continue another."""
+        counts = -(-self.lengths // size)
+        skipped = ranges(np.zeros_like(counts), counts) * size
+        starts = np.repeat(self.starts, counts) + skipped
+        return Chains(starts, np.minimum(np.repeat(self.lengths, counts) - skipped, size)), starts[skipped > 0]
 
 
 @dataclass(frozen=True)
@@ -44,18 +58,78 @@ class ChainModel:
         return scores
 
 
+class Trellis:
+    """Viterbi decoding, whose number of array operations does not grow with the length of a chain.
+
+    The blocks of a long chain are first decoded as if each stood alone. Then the true scores are carried across every
+    cut and onward until they change nothing. Products in the max-plus algebra soon forget where they began (Maleki,
+    Musuvathi and Mytkowicz, 2014), so that is usually after a few tokens. The way back is mended in the same manner.
+    The result is always that of decoding each chain from end to end.
+    """
+
+    def __init__(self, emissions: np.ndarray, transitions: np.ndarray, chains: Chains) -> None:
+        self._transitions = transitions
+        self._blocks, self._cuts = chains.in_blocks(BLOCK_TOKENS)
+        tokens = self._blocks.tokens
+        self._places = np.zeros(len(emissions), np.intp)
+        self._places[tokens] = np.arange(len(tokens))
+        self._continues = np.zeros(len(emissions) + 1, bool)
+        self._continues[tokens], self._continues[chains.starts] = True, False
+        self._best = best = np.ascontiguousarray(emissions[tokens].T)
+        for before, step in self._blocks.links:
+            best[:, step] += self._arriving(best[:, before])
+
+        def rescore(at: np.ndarray) -> np.ndarray:
+            guessed = best[:, self._places[at]]
+            best[:, self._places[at]] = scores = self.onward(at - 1) + emissions[at].T
+            return (scores != guessed).any(axis=0)
+
+        self._mend(self._cuts, 1, rescore)
+
+    def onward(self, tokens: np.ndarray) -> np.ndarray:
+        """What the best labelling up to each token adds to each label (row) of a token after it."""
+        return self._arriving(self._best[:, self._places[tokens]])
+
+    def labels(self) -> np.ndarray:
+        """The labels with the highest total score in each chain. Tokens outside all chains get label 0."""
+        chosen = self._best.argmax(axis=0)
+        for before, step in reversed(self._blocks.links):
+            chosen[before] = self._leading_to(before, chosen[step])
+
+        def rechoose(at: np.ndarray) -> np.ndarray:
+            guessed = chosen[before := self._places[at - 1]]
+            chosen[before] = self._leading_to(before, chosen[self._places[at]])
+            return chosen[before] != guessed
+
+        self._mend(self._cuts[::-1], -1, rechoose)
+        labels = np.zeros(len(self._places), np.intp)
+        labels[self._blocks.tokens] = chosen
+        return labels
+
+    def _arriving(self, scores: np.ndarray) -> np.ndarray:
+        """Scores are taken relative to the best, so they keep their precision along a chain of any length."""
+        return ((scores - scores.max(axis=0))[:, None] + self._transitions[:, :, None]).max(axis=0)
+
+    def _leading_to(self, places: slice | np.ndarray, labels: np.ndarray) -> np.ndarray:
+        return (self._best[:, places] + self._transitions[:, labels]).argmax(axis=0)
+
+    def _mend(self, fronts: np.ndarray, direction: int, redo: Callable[[np.ndarray], np.ndarray]) -> None:
+        """Redo the step into each of some tokens, and move on from those where ``redo`` reports a change."""
+
+        def advance(at: np.ndarray, steps: int) -> np.ndarray:
+            while len(at) and steps:
+                at, steps = at[redo(at)] + direction, steps - 1
+                at = at[self._continues[at]]
+            return at
+
+        # Fronts that outlast a block would go over each other's work again and again, so they finish in turn.
+        for front in advance(fronts, BLOCK_TOKENS):
+            advance(np.array([front]), len(self._places))
+
+
 def viterbi(emissions: np.ndarray, transitions: np.ndarray, chains: Chains) -> np.ndarray:
-    """The labels with the highest total score in each chain. Tokens outside all chains get label 0."""
-    best = np.ascontiguousarray(emissions[chains.tokens].T)
-    for before, step in chains.links:
-        best[:, step] += (best[:, None, before] + transitions[:, :, None]).max(axis=0)
-    chosen = np.zeros(len(chains.tokens), np.intp)
-    chosen[chains.is_last] = best[:, chains.is_last].argmax(axis=0)
-    for before, step in reversed(chains.links):
-        chosen[before] = (best[:, before] + transitions[:, chosen[step]]).argmax(axis=0)
-    labels = np.zeros(len(emissions), np.intp)
-    labels[chains.tokens] = chosen
-    return labels
+    """See :meth:`Trellis.labels`."""
+    return Trellis(emissions, transitions, chains).labels()
 
 
 def _normalized(rows: np.ndarray) -> np.ndarray:

@@ -4,9 +4,11 @@ Patterns find what has a fixed form. A conditional random field over word shapes
 street addresses, birth dates, identity numbers, and numbers that are written in other ways.
 """
 
+from bisect import bisect_right
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -28,7 +30,7 @@ from kithlex.llm.characters import (
     runs,
     shape_table,
 )
-from kithlex.llm.crf import ChainModel, Chains, fit_chains, viterbi
+from kithlex.llm.crf import ChainModel, Chains, Trellis, fit_chains, viterbi
 from kithlex.llm.personal_patterns import PATTERN_KINDS, could_be, pattern_spans
 from kithlex.llm.sampling import least_hashes
 from kithlex.llm.sections import sections_in_context, set_long_aside
@@ -36,6 +38,7 @@ from kithlex.operators.skew import spread
 
 Span = tuple[str, int, int, str]
 BY_PATTERN, BY_MODEL = "pattern", "model"
+_LABELLED_SPANS = "array<struct<kind: string, start: int, end: int>>"
 
 # One of these between two letters or digits does not end a token.
 _CONNECTORS = ".-_@:/'+"
@@ -44,7 +47,7 @@ _CONNECTORS = ".-_@:/'+"
 _WINDOWS = {"shape": (-1, 0, 1), "makeup": (-2, -1, 0, 1, 2), "cue": (-4, -3, -2, -1, 0, 1, 2, 3)}
 _REACH = 4
 
-# Words that stand near personal data, a line for each role. All other words are known by their shape alone.
+# Words that stand near or in personal data, a string for each role. All others are known by their shape alone.
 _CUES = (
     "mr mrs ms mx dr prof mme mlle sra srta",
     "dear herr herrn frau monsieur madame señor señora m'appelle llamo",
@@ -55,6 +58,14 @@ _CUES = (
     "born birth dob geboren geburtsdatum naissance nacimiento nacido nacida",
     "phone telephone tel mobile fax call telefon téléphone teléfono appelez",
     "ssn passport iban dni reisepass passeport pasaporte",
+    "ask contact email meet met phoned ring tell thank thanked told",
+    "author customer employee applicant patient tenant signed",
+    "adam alice andrew anna barbara daniel david elizabeth emily emma george helen james jennifer john joseph karen "
+    "laura linda lisa mary matthew michael patricia paul peter richard robert sarah steven susan thomas william "
+    "andreas hans jürgen katrin klaus monika petra sabine stefan ursula wolfgang "
+    "camille claire françois isabelle jacques marie michel nathalie philippe pierre sophie "
+    "antonio carlos carmen diego francisco isabel javier josé juan lucía luis manuel maria maría miguel "
+    "ahmed aisha fatima ivan mohammed olga priya rahul yuki",
     "january february march april may june july august september october november december",
 )
 
@@ -127,6 +138,19 @@ class Tokens:
         return np.stack(rows), first
 
 
+class _Decoded(NamedTuple):
+    """The labelling of the tokens that start in one section of a text."""
+
+    tagged: np.ndarray
+    """The starts, ends and labels of those that lie in a span."""
+    first_label: int | None
+    """Null if the first token begins a line."""
+    onward: np.ndarray
+    """See :meth:`Trellis.onward`."""
+    suits: np.ndarray
+    """Whether the labelling is still the best if a token with each label follows."""
+
+
 @dataclass(frozen=True)
 class Tagger:
     """A trained field. Label 0 is outside all spans; 2k + 1 begins one of the k-th kind and 2k + 2 continues it."""
@@ -139,31 +163,63 @@ class Tagger:
     def tag(self, texts: Sequence[str]) -> list[list[tuple[str, int, int]]]:
         """The ``(kind, start, end)`` of each text's likeliest labelling.
 
-        A very long text is decoded in overlapping sections, each giving the spans that start in it. Lines are
-        independent chains, so that can matter only in a line that is longer than the overlap.
+        A very long text is decoded section by section, with the scores carried across each cut. A token's features are
+        taken from within a margin around its section, which only a token or a gap of thousands of characters exceeds.
         """
         short, long = set_long_aside(texts)
-        spans = self._decode(short)
+        tokens = Tokens(short)
+        labels = viterbi(self._emissions(tokens), self.model.transitions, tokens.chains)[tokens.slots]
+        spans, offsets = [[] for _ in texts], tokens.characters.offsets.tolist()
+        for kind, start, end in self._spans(*np.stack([tokens.starts, tokens.ends, labels])[:, labels > 0]):
+            row = bisect_right(offsets, start) - 1
+            spans[row].append((kind, start - offsets[row], end - offsets[row]))
         for row, text in long.items():
-            for own, offset, excerpt in sections_in_context(text):
-                placed = ((kind, offset + start, offset + end) for kind, start, end in self._decode([excerpt])[0])
-                spans[row] += [(kind, start, end) for kind, start, end in placed if start in own]
+            spans[row] = self._tag_in_sections(text)
         return spans
 
-    def _decode(self, texts: Sequence[str]) -> list[list[tuple[str, int, int]]]:
-        tokens = Tokens(texts)
+    def _emissions(self, tokens: Tokens) -> np.ndarray:
         emissions = self.model.emissions(tokens.features(self.known)[0])
         emissions[:, 1::2] -= self.caution
         emissions[tokens.chains.starts, 2::2] = -np.inf
-        labels = viterbi(emissions, self.model.transitions, tokens.chains)[tokens.slots]
-        tagged = np.flatnonzero(labels)
-        begins = labels[tagged] % 2 == 1
-        firsts, lasts = tagged[begins], tagged[np.roll(begins, -1)]
-        spans: list[list[tuple[str, int, int]]] = [[] for _ in texts]
-        for row, first, last in zip(tokens.characters.owners(tokens.starts[firsts]), firsts, lasts):
-            start, end = np.array([tokens.starts[first], tokens.ends[last]]) - tokens.characters.offsets[row]
-            spans[row].append((self.kinds[labels[first] // 2], int(start), int(end)))
-        return spans
+        return emissions
+
+    def _spans(self, starts: np.ndarray, ends: np.ndarray, labels: np.ndarray) -> list[tuple[str, int, int]]:
+        """Join the tokens that lie in spans."""
+        begins = labels % 2 == 1
+        kinds = [self.kinds[label // 2] for label in labels[begins]]
+        return list(zip(kinds, starts[begins].tolist(), ends[np.roll(begins, -1)].tolist()))
+
+    def _tag_in_sections(self, text: str) -> list[tuple[str, int, int]]:
+        """On the way back a section is decoded again only if its last label does not suit the one that follows."""
+        decoded, entering = [], None
+        for section in sections_in_context(text):
+            if own := self._decode_section(*section, entering, None):
+                decoded.append((section, entering, own))
+                entering = own.onward
+        tagged, following = [np.zeros((3, 0), np.intp)], None
+        for section, entering, own in reversed(decoded):
+            if following is not None and not own.suits[following]:
+                own = self._decode_section(*section, entering, following)
+            tagged.append(own.tagged)
+            following = own.first_label
+        return self._spans(*np.hstack(tagged[::-1]))
+
+    def _decode_section(
+        self, positions: range, offset: int, excerpt: str, entering: np.ndarray | None, following: int | None
+    ) -> _Decoded | None:
+        """``entering`` comes from the token before the section, and ``following`` is the label of the one after it."""
+        tokens, transitions = Tokens([excerpt]), self.model.transitions
+        own = slice(*np.searchsorted(tokens.starts + offset, [positions.start, positions.stop]))
+        if not len(slots := tokens.slots[own]):
+            return None
+        emissions, continues = self._emissions(tokens), entering is not None and slots[0] not in tokens.chains.starts
+        emissions[slots[0]] += entering if continues else 0
+        emissions[slots[-1]] += 0 if following is None else transitions[:, following]
+        firsts = np.flatnonzero(np.diff(slots, prepend=-2) > 1)
+        trellis = Trellis(emissions, transitions, Chains(slots[firsts], np.diff(firsts, append=len(slots))))
+        labels, onward = trellis.labels()[slots], trellis.onward(slots[-1:])[:, 0]
+        tagged = np.stack([tokens.starts[own] + offset, tokens.ends[own] + offset, labels])[:, labels > 0]
+        return _Decoded(tagged, labels[0] if continues else None, onward, transitions[labels[-1]] == onward)
 
     def find(self, texts: Sequence[str]) -> list[list[Span]]:
         """The spans of the patterns, and those of the field that cover anything more and could be what they seem."""
@@ -221,7 +277,8 @@ def find_personal_data(documents: DataFrame, tagger: Tagger, output: str = "span
     """Add, or replace, the column ``output``: the ``(kind, start, end, found_by)`` in each row's whole ``text``.
 
     Positions are code points and ends are exclusive. Spans are sorted by kind, those of the patterns first, and
-    then by position; they may overlap. A null or empty text has none. Rows are independent and never shuffled.
+    then by position; they may overlap. A null or empty text has none. Rows are independent and never shuffled,
+    so a repeated row gives the same spans again and an empty table stays empty.
     """
     shared = documents.sparkSession.sparkContext.broadcast(tagger)
     returns = "array<struct<kind: string, start: int, end: int, found_by: string>>"
@@ -229,6 +286,21 @@ def find_personal_data(documents: DataFrame, tagger: Tagger, output: str = "span
     return spread(documents).withColumn(output, find("text"))
 
 
+def evaluate_tagger(labelled: DataFrame, tagger: Tagger) -> DataFrame:
+    """``(kind, labelled, found, precision, recall)`` of the field alone, on rows like those of :func:`fit_tagger`.
+
+    A span is right only if its kind, start and end all are. A share of nothing is null.
+    """
+    tag = text_function(labelled.sparkSession, tagger.tag, _LABELLED_SPANS, _CHUNK_BYTES)
+    truth = F.array_compact(F.coalesce(F.col("spans").cast(_LABELLED_SPANS), F.array()))
+    both = labelled.select(truth.alias("truth"), tag("text").alias("tagged"))
+    spans = both.withColumn("span", F.explode(F.array_union("truth", "tagged")))
+    is_true, is_found = (F.array_contains(side, F.col("span")) for side in both.columns)
+    labels, finds, hits = map(F.count_if, (is_true, is_found, is_true & is_found))
+    shares = F.try_divide(hits, finds).alias("precision"), F.try_divide(hits, labels).alias("recall")
+    return spans.groupBy("span.kind").agg(labels.alias("labelled"), finds.alias("found"), *shares)
+
+
 def redact(text: str, spans: Sequence[Span]) -> str:
     """Replace each run of overlapping spans with the kind of its first, such as ``[EMAIL]``."""
     pieces, position = [], 0

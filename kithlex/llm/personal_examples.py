@@ -92,6 +92,20 @@ Me llamo {name Carmen Ibáñez} y vivo aquí.
 hola, me llamo {name Diego Salas}.
 el señor {name Mateo Ruiz} y la señora {name Vidal} llegaron tarde
 La señora {name Inés Molina} habló con el señor {name Pardo}.
+You can call {name Rosalind Achebe} on {phone 312-555-0148}.
+please contact {name Tobias Wren} at {phone 646-555-0130}, or leave a note
+Ask {name Ines Kowalczyk} about the keys.
+we met {name Farid Mansour} and thanked {name Greta Olsen}.
+Customer: {name Noor Haddad}
+The tenant, {name Piet Janssen}, moved out.
+signed by {name Colm Brady} in ink
+Author: {name Lena Marchetti}
+{name David Okoro} runs the night shift.
+{name Sarah Lindgren}, who was there, saw nothing.
+It was sent to {name Michael Brandt} and {name Emma Rossi} last week.
+the prize went to {name Juan Herrera}.
+Gestern hat {name Klaus Richter} den Vertrag gelesen.
+le dossier de {name Sophie Lambert} est complet
 He lives at {address 42 Alder Street} with his sister.
 send it to {address 1180 North Harbor Street} by Friday
 Address: {address 7 Millbrook Road}
@@ -142,6 +156,9 @@ Buy Cheap Best Top New Hot Free Fast Easy Big Deals Now Here Today Online Sale S
 The capital is Lisbon and the largest lake is Lake Alqueva.
 They flew from New York to Buenos Aires on Monday with Northern Air.
 as it says in The Long Winter, it is Only Natural that the snow stays
+Contact Us Today or call Customer Service. Ask the author. Tell them we met in North Wales.
+Thank You. The patient was calm, and the customer is always right. Meet the team.
+Anna smiled. Then Peter and Maria went home, as Paul had said.
 The name of the game is patience. Her name was never given. My name is not on the list.
 Dear reader, the street was quiet and the road was dear to him.
 Call it what you like. The phone rang. Mail arrives at noon. The address is unknown.
@@ -178,6 +195,39 @@ set mode=fast7 and id=ZX81QW77RT55PL00 for model A320 or part BX-2041
 follow @example on the 3rd of May, at 9:15 p.m., e.g. with a well-known don't-care
 """
 
+# Forms that are personal data wherever they stand, and look-alikes that never are. Each is also put into several of the
+# sentences below, so that the field learns the form and not the words that happen to surround it above.
+_STANDALONE = (
+    "{phone 415-555-0172}",
+    "{phone 1-888-555-0109}",
+    "{phone (503) 555-0166}",
+    "{phone 212.555.0153}",
+    "{id_number 000-55-1234}",
+    "{id_number DE00987654320000333344}",
+    "{card 4000 1111 2222 3339}",
+    "{email zoë.adler@example.org}",
+    "Dr. {name Moreau}",
+    "Mr. {name Owen Pryce}",
+    "DOB {birth_date 1983-04-26}",
+    "born {birth_date 17/11/1969}",
+    "dated 2021-08-30",
+    "120-135",
+    "10.2.117",
+    "Open Harbor",
+)
+_SURROUNDINGS = (
+    "_",
+    "It is _.",
+    "_ was in the file.",
+    "They noted _, then left.",
+    "Ask Human Resources at _.",
+    "see below (_) for more",
+    'value="_";',
+    "Is it _? Try: _!",
+    "Nothing else. ask for _",
+    "seen: {ip 192.0.2.7}; _; _",
+)
+
 
 def parse_marked(line: str) -> tuple[str, list[tuple[str, int, int]]]:
     """The plain text of a marked line, and its ``(kind, start, end)`` spans."""
@@ -189,8 +239,13 @@ def parse_marked(line: str) -> tuple[str, list[tuple[str, int, int]]]:
     return text, spans
 
 
+def labelled_sentences() -> list[tuple[str, list[tuple[str, int, int]]]]:
+    """The :func:`parse_marked` form of all examples."""
+    varied = (sentence.replace("_", form) for form in _STANDALONE for sentence in _SURROUNDINGS)
+    return [parse_marked(line) for line in (*_MARKED.splitlines(), *varied)]
+
+
 def default_examples(spark: SparkSession) -> DataFrame:
     """``(text, spans)`` in English, German, French and Spanish."""
     schema = arrow_schema("text string, spans array<struct<kind: string, start: int, end: int>>")
-    batch = rows_to_batch([parse_marked(line) for line in _MARKED.splitlines()], schema)
-    return spark.createDataFrame(pa.Table.from_batches([batch]))
+    return spark.createDataFrame(pa.Table.from_batches([rows_to_batch(labelled_sentences(), schema)]))

@@ -48,7 +48,7 @@ _NUMBERS = (("ip", _IP, _is_address), ("card", _CARD, _is_card), ("phone", _PHON
 def could_be(kind: str, text: str) -> bool:
     """False for a card number or an IPv4 address whose digits rule it out, which its shape does not show."""
     if kind == "card":
-        return _passes_luhn(text)
+        return 12 <= len(_DIGIT.findall(text)) <= 19 and _passes_luhn(text)
     return kind != "ip" or not _IP.fullmatch(text) or _is_address(text)
 
 

@@ -1,6 +1,7 @@
 """Personal data. All people, addresses and numbers here are made up for the tests."""
 
 import re
+from dataclasses import replace
 from itertools import product
 
 import numpy as np
@@ -8,9 +9,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from kithlex.llm import queries
-from kithlex.llm.crf import Chains, expectations, viterbi
-from kithlex.llm.personal_data import find_personal_data, fit_tagger, redact_personal_data
+from kithlex.llm import crf, queries, sections
+from kithlex.llm.crf import ChainModel, Chains, expectations, viterbi
+from kithlex.llm.personal_data import evaluate_tagger, find_personal_data, fit_tagger, redact_personal_data
 from kithlex.llm.personal_examples import default_examples, parse_marked
 from kithlex.llm.personal_patterns import pattern_spans
 from tests.building import read_rows
@@ -34,6 +35,19 @@ it listed {id_number 000-31-4159} by mistake
 She was born on {birth_date 30/06/1981} abroad.
 we refunded {card 4000 2222 7777 1116} yesterday
 puis {card 5100999900001234} encore
+Please call {name Maria Gonzalez} at {phone 415-555-0199}.
+According to {name Robert Ferreira}, the roof leaks.
+I spoke with {name Jennifer Walsh} yesterday.
+Would you tell {name Anselm Dubois} that we are late?
+{name Thomas Becker} hat das Paket abgeholt.
+The winner was {name Zoltan Imre}, by a wide margin.
+Her number ({phone 773-555-0104}) has changed.
+records: {id_number 000-27-1828}; {phone 310.555.0127}
+Forward it to {email søren.k@example.dk}, please.
+Patient: {name Gwen Talbot}, DOB {birth_date 1970-09-12}
+He rents {address 77 Birch Road} for the summer.
+We drove through South Dakota and New Mexico in 2019.
+Call Of The Wild was on pages 210-233.
 Green Valley Farm Shop opens at 9 on Sundays.
 The report of 2022-10-04 counts 1,204 cases in 17 towns.
 Version 4.18.2 is out. Read The Release Notes first.
@@ -95,6 +109,56 @@ def test_decoding_and_marginals_agree_with_trying_every_labelling():
     assert np.allclose(found_marginals, marginals[chains.tokens]) and np.allclose(found_pairs, pairs)
 
 
+def plain_viterbi(emissions, transitions):
+    scores, pointers = emissions[0], []
+    for own in emissions[1:]:
+        pointers.append((scores[:, None] + transitions).argmax(axis=0))
+        scores = (scores[:, None] + transitions).max(axis=0) + own
+    path = [scores.argmax()]
+    for pointer in reversed(pointers):
+        path.append(pointer[path[-1]])
+    return path[::-1]
+
+
+@pytest.mark.parametrize("block", [1, 4, 128])
+@pytest.mark.parametrize("stickiness", [0, 6, 1_000])
+def test_blocks_give_the_labels_of_plain_viterbi_however_long_the_past_matters(monkeypatch, block, stickiness):
+    monkeypatch.setattr(crf, "BLOCK_TOKENS", block)
+    rng = np.random.default_rng(block)
+    starts, lengths = np.array([0, 700, 828, 830]), np.array([700, 128, 1, 370])
+    emissions, transitions = rng.normal(size=(1_200, 4)), rng.normal(size=(4, 4)) / 9 + stickiness * np.eye(4)
+    found = viterbi(emissions, transitions, Chains(starts, lengths))
+    for chain in map(slice, starts, starts + lengths):
+        assert found[chain].tolist() == plain_viterbi(emissions[chain], transitions)
+
+
+def test_one_long_line_takes_no_more_steps_than_a_short_one(tagger, monkeypatch):
+    steps, arriving = [], crf.Trellis._arriving
+    monkeypatch.setattr(crf.Trellis, "_arriving", lambda trellis, scores: steps.append(1) or arriving(trellis, scores))
+    assert [kind for kind, _, _ in tagger.tag([f"{prose(0, 50_000)} ask Dr. Lind"])[0]] == ["name"]
+    assert len(steps) < 2 * crf.BLOCK_TOKENS
+
+
+def test_scores_are_carried_across_the_sections_of_a_line(tagger, monkeypatch):
+    # In this field a label is so hard to leave that the far end of a line decides how it begins.
+    rng, is_allowed = np.random.default_rng(1), tagger.model.transitions > -1_000
+    transitions = np.where(is_allowed, 25 * np.diag(np.arange(len(is_allowed)) % 2 == 0) - 25.0, -1e4)
+    sticky = replace(tagger, model=ChainModel(rng.normal(size=tagger.model.weights.shape) / 3, transitions))
+    text = " ".join(rng.choice(["word", "Word", "12", ",", "\n"], 3_000, p=[0.3, 0.3, 0.2, 0.198, 0.002]))
+    whole = sticky.tag([text])
+    monkeypatch.setattr(sections, "SECTION_CHARS", 90)
+    monkeypatch.setattr(sections, "MARGIN_CHARS", 40)
+    assert sticky.tag([text]) == whole and max(end - start for _, start, end in whole[0]) > 500
+
+
+def test_precision_and_recall_by_kind(spark, tagger):
+    held_out = table(spark, LABELLED, [*map(parse_marked, HELD_OUT), (None, None)])
+    found = {row.kind: row for row in evaluate_tagger(held_out, tagger).collect()}
+    assert sum(row.labelled for row in found.values()) == "".join(HELD_OUT).count("{")
+    assert all(found[kind].precision >= 0.9 and found[kind].recall >= 0.85 for kind in ("name", "phone", "address"))
+    assert tagger.tag(["Please call Maria Gonzalez at 415-555-0199."]) == [[("name", 12, 26), ("phone", 30, 42)]]
+
+
 def test_held_out_sentences_are_tagged(tagger):
     texts, spans = zip(*map(parse_marked, HELD_OUT))
     found = tagger.tag(texts)
@@ -105,6 +169,7 @@ def test_held_out_sentences_are_tagged(tagger):
 def test_numbers_that_only_look_right_are_left_alone(tagger):
     texts = ["paid 4000000000000003 today", "from 300.51.100.23 today", "paid 4000000000000002 10.0.0.7 today"]
     assert tagger.find(texts) == [[], [], [("ip", 22, 30, "pattern"), ("card", 5, 21, "model")]]
+    assert tagger.find(["Edingan.lek " * 40]) == [[]]
 
 
 def test_a_text_is_tagged_alike_in_any_batch(tagger):
