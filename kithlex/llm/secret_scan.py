@@ -6,6 +6,7 @@ better than the second.
 """
 
 import json
+import logging
 import math
 import re
 import string
@@ -20,6 +21,8 @@ from kithlex.llm.arrays import let, prefix_sums
 from kithlex.llm.sampling import least_hashes
 from kithlex.operators.skew import partitions_for, spread
 
+_log = logging.getLogger(__name__)
+
 # A value assigned to a telling name, a cloud access key id, and a long hexadecimal string.
 PATTERNS = {
     "assign": r"""(?i)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
@@ -35,6 +38,22 @@ ALPHABET = string.ascii_letters + string.digits + "+/_-"
 _STATES = len(ALPHABET) + 1
 _TOKEN_CHARACTER = f"[{re.escape(ALPHABET)}]"
 
+# Words that identifiers are commonly made of, whatever the language of the text around them.
+_COMMON_WORDS = """
+    abstract access account action adapter add address amount application argument array async attribute author backup
+    base batch begin binary block body buffer build button cache callback change channel check child class clear click
+    client close code column command config connection content context controller convert copy count create current
+    customer data default delete description device directory display document download element empty enable end engine
+    entry environment error event exception execute export factory field file filter find first format frame function
+    get global group handler header height helper host image import index initial input insert instance interface item
+    job key label last layout length level library limit line link list load local lock logger manager map maximum
+    memory message method minimum model module name network next node number object offset open option order output page
+    parameter parent parse password path payment pool position print process product property provider public query
+    queue read record register remove render report request resource response result return row schema search security
+    select send server service session set size source start state status storage stream string system table target task
+    template test text thread time token total type update user valid value version view width window worker write
+""".split()
+
 
 def _transitions(token: Column) -> Column:
     """For each character of a token, the number of the step from the state before it to its own."""
@@ -61,7 +80,7 @@ def fit_randomness(samples: DataFrame, smoothing: float = 0.02) -> RandomnessMod
 
     Counts start at one, and each model gives the share ``smoothing`` of its belief evenly to all characters, so
     that no single odd step condemns a token. Only the counts, at most 2 x 67 x 67, are collected. Without
-    samples of both classes the models are equal and nothing is found.
+    samples of both classes the models are equal and find nothing, which is logged as a warning.
     """
     pieces = F.explode(F.regexp_extract_all("token", F.lit(f"{_TOKEN_CHARACTER}+"), 0)).alias("token")
     tokens = samples.dropna(subset="is_random").select("is_random", pieces)
@@ -71,6 +90,7 @@ def fit_randomness(samples: DataFrame, smoothing: float = 0.02) -> RandomnessMod
         counts[is_random, step] = count
         leaving[is_random, step // _STATES] += count
     if not (leaving[True, 0] and leaving[False, 0]):
+        _log.warning("the samples lack random strings or identifiers, so only the patterns will find secrets")
         return RandomnessModel([0.0] * _STATES**2)
 
     def chance(is_random: bool, step: int) -> float:
@@ -84,15 +104,19 @@ def _one_of(seed: Column, *choices: Column) -> Column:
     return F.elt(F.pmod(seed, F.lit(len(choices))).cast("int") + 1, *choices)
 
 
-def samples_from_corpus(documents: DataFrame, max_documents: int = 300) -> DataFrame:
+def samples_from_corpus(documents: DataFrame, max_documents: int = 300, built_in: int = 4_000) -> DataFrame:
     """Labelled ``(token, is_random)`` samples for a corpus that has none, from at most ``max_documents`` texts.
 
     Runs of up to three plain words, joined in the usual naming styles, are the identifiers. Their digests, in the
-    encodings that keys usually have, are the random strings.
+    encodings that keys usually have, are the random strings. As many runs of common programming words as ``built_in``
+    are added, so a corpus that is empty or in another script still gives a working model.
     """
     texts = least_hashes(documents.select("text").dropna(), max_documents)
     phrase = F.explode(F.regexp_extract_all("text", F.lit(r"\b[A-Za-z][a-z]+(?: [a-z]+){0,2}\b"), 0))
-    phrases = texts.select(phrase.alias("phrase")).distinct().repartition(partitions_for(texts, max_documents))
+    draws = (F.pmod(F.hash("id", F.lit(place)), F.lit(len(_COMMON_WORDS))) for place in range(3))
+    common = F.concat_ws(" ", *(F.split(F.lit(" ".join(_COMMON_WORDS)), " ")[draw] for draw in draws))
+    phrases = texts.select(phrase.alias("phrase")).union(documents.sparkSession.range(built_in).select(common))
+    phrases = phrases.distinct().repartition(partitions_for(texts, max_documents))
     words, seed = F.lower("phrase"), F.xxhash64("phrase")
     capitalized = F.replace(F.initcap(words), F.lit(" "))
     identifier = _one_of(
@@ -153,5 +177,9 @@ def secret_spans(text: Column, model: RandomnessModel, shortest_token: int = 16,
 
 
 def find_secrets(documents: DataFrame, model: RandomnessModel, output: str = "spans") -> DataFrame:
-    """Add, or replace, the column ``output`` with the :func:`secret_spans` of each row's whole ``text``."""
+    """Add, or replace, the column ``output`` with the :func:`secret_spans` of each row's whole ``text``.
+
+    Rows are independent and never shuffled, so a repeated row gives the same spans again and an empty table stays
+    empty. Other columns are kept.
+    """
     return spread(documents).withColumn(output, secret_spans(F.col("text"), model))
