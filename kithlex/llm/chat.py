@@ -11,16 +11,18 @@ and texts a backslash is doubled and another is put between ``<`` and ``|``, so
 
 import hashlib
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithlex.llm.arrays import prefix_sums
 from kithlex.llm.batches import Batches, arrow_schema, map_batches, rows_to_batch
+from kithlex.sources.scratch import materialize
 
 # A delta extends the text of its turn. A message, an edit and a regeneration start it afresh with their own text.
 MESSAGE, DELTA, EDIT, REGENERATE, DELETE = KINDS = ("message", "delta", "edit", "regenerate", "delete")
@@ -36,8 +38,16 @@ _AUDIT = (
 )
 
 
-def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
-    """The final ``(conv_id, part, turn, role, text)`` of every message that was not deleted.
+def in_parts(rows: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """Add, or replace, the ``part`` of each row's ``turn``, and bring each part of a conversation together.
+
+    Later steps that keep ``conv_id`` and ``part`` need no further shuffle, up to the rendered text.
+    """
+    return rows.withColumn("part", F.expr(f"turn div {turns_per_part}")).repartition("conv_id", "part")
+
+
+def fold_events(events: DataFrame) -> DataFrame:
+    """The final ``(conv_id, part, turn, role, text)`` of every message that stands, from a log :func:`in_parts`.
 
     Only the last event that is not a delta, and the deltas after it, make up a text. The role is the last one
     given. Null roles and texts are empty; a null ``conv_id``, ``turn`` or ``seq`` is a value that sorts first.
@@ -49,10 +59,8 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
     order = F.struct("seq", is_delta.alias("is_delta"), "kind", "text", "role")
     later = Window.partitionBy(*message).orderBy(order.desc()).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        events.select("conv_id", "seq", "turn", "kind", "role", "text")
+        events.select(*message, "seq", "kind", "role", "text")
         .where(F.col("kind").isin(*KINDS))
-        .withColumn("part", F.expr(f"turn div {turns_per_part}"))
-        .repartition("conv_id", "part")
         .distinct()
         .withColumn("stands", F.count_if(~is_delta).over(later) == 0)
         .groupBy(*message)
@@ -104,8 +112,8 @@ def render(messages: DataFrame, trained_role: str = "assistant") -> DataFrame:
 
 
 def format_conversations(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
-    """Fold a log and render it. A conversation in which no message stands gives no row."""
-    return render(fold_events(events, turns_per_part))
+    """Fold and render a log. A conversation where no message stands gives no row, nor does an empty log."""
+    return render(fold_events(in_parts(events, turns_per_part)))
 
 
 def _audit_conversation(parts: Iterable[dict]) -> tuple[int, str, int, str, int]:
@@ -123,20 +131,36 @@ def _audit_conversation(parts: Iterable[dict]) -> tuple[int, str, int, str, int]
     return turn_count, turns.hexdigest(), trained_chars, trained.hexdigest(), formatted_chars
 
 
-def audit_formatted(parts: DataFrame) -> DataFrame:
+def audit_formatted(parts: DataFrame, log: DataFrame | None = None) -> DataFrame:
     """Read rendered conversations back as a trainer would, to compare them with their source.
 
     Gives, for each ``conv_id``, ``n_turns``; ``turns_sha256`` over each turn's role and text, both followed by a
     line feed; ``loss_chars`` and ``loss_sha256`` of the unescaped text under the mask; and ``formatted_chars``.
-    A digest cannot be split, so the parts of a conversation stream through one task, which holds one at a time.
+
+    A conversation of one part is read where it lies. A digest cannot be split, so the parts of any other are shuffled
+    to one task, which holds one at a time. Which is which follows from the ``conv_id`` and ``part`` of the ``log``,
+    if that is given, and else from a second reading of ``parts``.
     """
+    is_whole = ((F.min("part") == F.max("part")) & (F.count("part") == F.count("*"))).alias("is_whole")
+    first_parts = (parts if log is None else log).groupBy("conv_id").agg(F.min("part").alias("part"), is_whole)
+    content = F.struct("part", F.make_valid_utf8("formatted").alias("formatted"), "loss_spans").alias("content")
+    marked = parts.join(first_parts, ["conv_id", "part"], "left").select("conv_id", content, "is_whole").fillna(False)
     schema = arrow_schema(_AUDIT)
 
-    def audit(batches: Batches) -> Iterator[pa.RecordBatch]:
+    def audit(batches: Batches) -> Batches:
         rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
-        audits = ((conv_id, *_audit_conversation(own)) for conv_id, own in groupby(rows, itemgetter("conv_id")))
+        conversations = groupby(rows, itemgetter("conv_id"))
+        audits = ((conv_id, *_audit_conversation(map(itemgetter("content"), own))) for conv_id, own in conversations)
         while done := list(islice(audits, 4_096)):
             yield rows_to_batch(done, schema)
 
-    columns = parts.select("conv_id", "part", F.make_valid_utf8("formatted").alias("formatted"), "loss_spans")
-    return map_batches(columns.repartition("conv_id").sortWithinPartitions("conv_id", "part"), audit, _AUDIT)
+    def audit_or_pass_on(batches: Batches) -> Batches:
+        for batch in batches:
+            audited = pa.Table.from_batches(audit(iter([batch.filter(batch["is_whole"])])), schema)
+            others = pa.table(batch).filter(~pc.field("is_whole")).drop_columns("is_whole")
+            yield from pa.concat_tables([audited, others], promote_options="default").to_batches()
+
+    first = materialize(map_batches(marked, audit_or_pass_on, f"{_AUDIT}, content {dict(marked.dtypes)['content']}"))
+    divided = first.where("content IS NOT NULL").select("conv_id", "content").repartition("conv_id")
+    second = map_batches(divided.sortWithinPartitions("conv_id", "content.part"), audit, _AUDIT)
+    return first.where("content IS NULL").drop("content").union(second)

@@ -3,7 +3,7 @@
 import hashlib
 import random
 
-from kithlex.llm.chat import audit_formatted, fold_events, format_conversations
+from kithlex.llm.chat import audit_formatted, fold_events, format_conversations, in_parts
 from tests.llm.corpus import plan, table, with_clashes
 
 EVENTS = "conv_id bigint, seq bigint, turn bigint, kind string, role string, text string"
@@ -76,7 +76,7 @@ def test_nulls_ties_and_unknown_kinds(spark):
         (1, 6, 0, "typing", "other", "x"),
         (2, 0, 0, None, "user", "x"),
     ]
-    folded = fold_events(table(spark, EVENTS, events)).orderBy("conv_id").select("conv_id", "turn", "role", "text")
+    folded = fold_events(in_parts(table(spark, EVENTS, events))).orderBy("conv_id").drop("part")
     assert folded.collect() == [(None, None, "", ""), (1, 0, "user", "abc")]
     assert audit_formatted(format_conversations(table(spark, EVENTS, events))).count() == 2
 
