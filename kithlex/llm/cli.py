@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from kithlex.llm.chat import format_conversations
-from kithlex.llm.decontamination import drop_contaminated
+from kithlex.llm.decontamination import drop_contaminated, unspecific_items
 from kithlex.llm.infilling import UNITS, Infilling, fill_in_middle
 from kithlex.llm.language import fit_languages, identify_languages
 from kithlex.llm.neighbours import nearest_neighbours
@@ -54,8 +54,10 @@ def deduplicate(spark: SparkSession, args: Arguments) -> None:
 
 
 def decontaminate(spark: SparkSession, args: Arguments) -> None:
-    """Copy a table of documents without those that contain a benchmark item."""
-    drop_contaminated(spark.read.parquet(args.input), spark.read.parquet(args.benchmark)).write.parquet(args.output)
+    """Copy a table of documents without those that contain a benchmark item, and list the items too short to tell."""
+    benchmark = spark.read.parquet(args.benchmark)
+    drop_contaminated(spark.read.parquet(args.input), benchmark).write.parquet(args.output)
+    unspecific_items(benchmark).write.parquet(f"{args.output}/_unspecific/items")
 
 
 def scan_secrets(spark: SparkSession, args: Arguments) -> None:

@@ -8,14 +8,17 @@ random permutation, the least of an item's ``q`` shingles is among ``s`` that th
 the document it lies. Each partition uses as many permutations as this bound needs to make a miss less likely
 than ``miss_chance``. Candidates are then verified on the words themselves.
 
-Words are runs of letters and digits after case folding, so case, punctuation and layout hide nothing.
+Words are runs of letters and digits after case folding, so case, punctuation and layout hide nothing. In scripts
+that put no spaces between words every character is a word, so there the shingles are of characters.
 """
 
+import logging
 import math
+import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +30,28 @@ from kithlex.llm.characters import DIGIT, Characters, HashIndex, hash_slices, mi
 from kithlex.llm.sections import sections, set_long_aside
 from kithlex.operators.skew import spread
 
+_log = logging.getLogger(__name__)
+
 Match = tuple[int | None, int, float]
 _MATCHES = "array<struct<item_id: bigint, shared_shingles: int, containment: double>>"
 
 # What an item adds to the index beside its text: about forty signature entries.
 _ITEM_BYTES = 1_000
 
+# The first and last code points of Thai and Lao, Myanmar, Khmer, the kana and the Han characters.
+UNSPACED_SCRIPTS = (
+    (0x0E00, 0x0EFF),
+    (0x1000, 0x109F),
+    (0x1780, 0x17FF),
+    (0x3005, 0x30FF),
+    (0x3400, 0x9FFF),
+    (0xF900, 0xFAFF),
+    (0xFF66, 0xFF9F),
+    (0x20000, 0x3FFFF),
+)
+UNSPACED_RANGES = "".join(f"{chr(first)}-{chr(last)}" for first, last in UNSPACED_SCRIPTS)
+_BETWEEN_WORDS = re.compile(rf"[\s{UNSPACED_RANGES}]")
+
 
 @dataclass(frozen=True)
 class Containment:
@@ -40,11 +59,13 @@ class Containment:
 
     threshold: float = 0.8
     shingle_words: int = 5
+    min_words: int = 5
+    """A shorter item turns up by chance and proves no leak. A character of an unspaced script counts as half a word."""
     miss_chance: float = 1e-9
     index_bytes: int = 64 << 20
 
     def __post_init__(self) -> None:
-        if not (0 < self.threshold <= 1 and 0 < self.miss_chance < 1 and self.shingle_words > 0):
+        if not (0 < self.threshold <= 1 and 0 < self.miss_chance < 1 and min(self.shingle_words, self.min_words) > 0):
             raise ValueError(f"invalid settings: {self}")
 
     def permutations(self, item_size: int, window: int) -> int:
@@ -53,17 +74,33 @@ class Containment:
         return 1 if hit >= 1 else math.ceil(math.log(self.miss_chance) / math.log1p(-hit))
 
 
+@cache
+def _unspaced_table() -> np.ndarray:
+    table = np.zeros(0x110000, bool)
+    for first, last in UNSPACED_SCRIPTS:
+        table[first : last + 1] = True
+    return table
+
+
 class Words:
     """The words of some texts."""
 
     def __init__(self, texts: Sequence[str]) -> None:
         self._texts = [text.casefold() for text in texts]
         self._characters = Characters.of(self._texts)
-        self._starts, self._ends = runs(self._characters.kinds >= DIGIT)
+        in_word, is_unspaced = self._characters.kinds >= DIGIT, _unspaced_table().take(self._characters.codes)
+        starts, ends = runs(in_word & ~is_unspaced)
+        self._singles = np.flatnonzero(in_word & is_unspaced)
+        places = np.searchsorted(starts, self._singles)
+        self._starts, self._ends = np.insert(starts, places, self._singles), np.insert(ends, places, self._singles + 1)
         self._bounds = np.searchsorted(self._starts, self._characters.offsets)
         self._hashes = hash_slices(self._characters.codes, self._starts, self._ends)
         self.counts = np.diff(self._bounds)
 
+    def lengths(self) -> np.ndarray:
+        """The number of words of each text, in which a character of an unspaced script counts as half."""
+        return self.counts - np.diff(np.searchsorted(self._singles, self._characters.offsets)) / 2
+
     def of(self, row: int, skip: int = 0) -> list[str]:
         """The words of one text, without the first ``skip``."""
         own, offset = slice(self._bounds[row] + skip, self._bounds[row + 1]), self._characters.offsets[row]
@@ -85,7 +122,7 @@ def shingles(words: Sequence[str], width: int) -> Iterator[tuple[str, ...]]:
 def _overlapping_sections(text: str, overlap: int) -> Iterator[Words]:
     """The words of each section, led by the last ``overlap`` words before it."""
     carried: list[str] = []
-    for section in sections(text):
+    for section in sections(text, _BETWEEN_WORDS):
         yield (words := Words([" ".join([*carried, section])]))
         carried = words.of(0, skip=max(words.counts[0] - overlap, 0))
 
@@ -129,9 +166,10 @@ class BenchmarkIndex:
         self._rule = rule
         self._ids = items["item_id"].to_pylist()
         self._phrases: list[str] = []
-        sized = defaultdict(dict)
+        sized, unspecific = defaultdict(dict), 0
         for words in map(Words, text_chunks(items["text"])):
-            widths = np.minimum(words.counts, rule.shingle_words)
+            widths = np.where(words.lengths() >= rule.min_words, np.minimum(words.counts, rule.shingle_words), 0)
+            unspecific += np.count_nonzero(widths == 0)
             for width in set(widths.tolist()) - {0}:
                 hashes, counts = words.shingle_hashes(width)
                 by_item = np.split(hashes, np.cumsum(counts)[:-1])
@@ -139,6 +177,8 @@ class BenchmarkIndex:
                     distinct = np.unique(by_item[row])
                     sized[width, 1 << (len(distinct).bit_length() - 1)][len(self._phrases) + row] = distinct
             self._phrases += [" ".join(words.of(row)) for row in range(len(widths))]
+        if unspecific:
+            _log.warning("%d benchmark items are too short to search for; unspecific_items() lists them", unspecific)
         self._partitions = defaultdict(list)
         for (width, window), members in sized.items():
             self._partitions[width].append(SizePartition(window, members, rule))
@@ -193,12 +233,20 @@ def _searches(benchmark: DataFrame, rule: Containment) -> Iterator[tuple[Column,
         yield search("text"), save
 
 
+def unspecific_items(benchmark: DataFrame, rule: Containment = Containment()) -> DataFrame:
+    """``(item_id, text, words)`` for the distinct items with fewer than ``rule.min_words``, null texts included."""
+    length = text_function(benchmark.sparkSession, lambda texts: Words(texts).lengths(), "double")
+    items = benchmark.select("item_id", "text").distinct()
+    return items.withColumn("words", length("text")).where(F.col("words") < rule.min_words)
+
+
 def find_contamination(documents: DataFrame, benchmark: DataFrame, rule: Containment = Containment()) -> DataFrame:
     """``(doc_id, item_id, shared_shingles, containment)`` for each item of ``benchmark`` that a document contains.
 
     Documents are ``(doc_id, text)`` and items ``(item_id, text)``; other columns are ignored and null ids are
-    carried along. A text that is null or has no word matches nothing. An item with fewer words than a shingle
-    matches where it stands whole. Repeated items count once, and a repeated document is reported again.
+    carried along. A text that is null or has no word matches nothing. The :func:`unspecific_items` are not
+    searched for, and their number is logged; any other with fewer words than a shingle matches where it stands whole.
+    Repeated items count once, and a repeated document is reported again. If either table is empty, so is the result.
 
     Documents are never shuffled. They are read once for every ``rule.index_bytes`` of the benchmark's index.
     """
@@ -208,7 +256,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, rule: Contain
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rule: Containment = Containment()) -> DataFrame:
-    """The rows in whose ``text`` :func:`find_contamination` finds nothing, unchanged."""
+    """The rows in whose ``text`` :func:`find_contamination` finds nothing, unchanged; all, without any item."""
     documents = spread(documents)
     for matches, save in _searches(benchmark, rule):
         documents = save(documents.where(F.size(matches) == 0))

@@ -27,22 +27,28 @@ _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 
 def cut_into_pieces(
-    documents: DataFrame, capacity: int = SEQUENCE_LENGTH, tokenizer_path: str | None = None, separator_id: int = 0
+    documents: DataFrame,
+    capacity: int = SEQUENCE_LENGTH,
+    tokenizer_path: str | None = None,
+    separator_id: int = 0,
+    special_as_text: bool = False,
 ) -> DataFrame:
     """Tokenize ``(doc_id, text)`` rows into ``(doc_id, piece, start, length, ids)``; other columns are ignored.
 
     A document is its ids and then ``separator_id``, so a null or empty text is one token. Only a document longer
     than ``capacity`` is cut: its first piece takes the remainder and all others are full. ``start`` counts the
     document's ids before the piece. Null ids are carried along, and a repeated row gives its pieces again.
+    An empty table gives none. The string of a special token gives that token, unless ``special_as_text``.
 
-    The tokenizer file is broadcast, so executors need no access to it.
+    The tokenizer file is broadcast, so executors need no access to it. A plain byte-level tokenizer takes a very
+    long text in sections, cut before white space that follows ASCII; any other takes it at once.
     """
     definition = Path(tokenizer_path or default_tokenizer_path()).read_text(encoding="utf-8")
     shared = documents.sparkSession.sparkContext.broadcast(definition)
     separator, schema = pack_ids([separator_id]), arrow_schema(_PIECES)
 
     def cut(batches: Batches) -> Batches:
-        encode = text_encoder(shared.value)
+        encode = text_encoder(shared.value, special_as_text)
         for batch in batches:
             doc_ids = iter(batch["doc_id"].to_pylist())
             for texts in text_chunks(batch["text"], _CHUNK_BYTES):
@@ -82,7 +88,7 @@ def pack_pieces(
     The pieces of a sequence follow each other without gaps from offset 0. Rows are dealt in turn to shards of
     equal size, whatever they hold, so each shard sees the same mix of lengths. A task packs a shard by bin
     completion, within ``steps_per_piece`` of search. Which of two equally long pieces goes where depends on
-    the order of the rows.
+    the order of the rows. Only the lengths go to those tasks; the other columns join their places afterwards.
     """
     pieces = pieces.drop("sequence_id", "offset")
     row, shard = unused_name(pieces, "row"), unused_name(pieces, "shard")
@@ -96,17 +102,17 @@ def pack_pieces(
         rows = rows.sort_by(row)
         numbers, offsets = place(rows["length"].to_numpy(), capacity, steps_per_piece)
         sequence_ids = numbers * shards + rows[shard][0].as_py()
-        placed = rows.drop_columns([row, shard]).append_column("sequence_id", pa.array(sequence_ids, pa.int64()))
-        return placed.append_column("offset", pa.array(offsets, pa.int64()))
+        return pa.table({row: rows[row], "sequence_id": sequence_ids, "offset": offsets})
 
     ship_library(pieces.sparkSession)
-    placed_schema = numbered.drop(row).schema.add("sequence_id", "long").add("offset", "long")
-    return (
-        numbered.withColumn(shard, F.pmod(turn, F.lit(shards)).cast("int"))
+    places = (
+        numbered.select(row, "length", F.pmod(turn, F.lit(shards)).cast("int").alias(shard))
         .repartitionById(min(shards, SHUFFLE_PARTITIONS.of(pieces)), shard)
         .groupBy(shard)
-        .applyInArrow(pack_shard, placed_schema)
+        .applyInArrow(pack_shard, f"`{row}` bigint, sequence_id bigint, offset bigint")
     )
+    # A hash join lets the wide rows stream past without being sorted.
+    return numbered.join(places.hint("shuffle_hash"), row).drop(row)
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

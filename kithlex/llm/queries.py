@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithlex.llm.arrays import span_list
-from kithlex.llm.decontamination import find_contamination
+from kithlex.llm.decontamination import UNSPACED_RANGES, find_contamination
 from kithlex.llm.infilling import fill_in_middle, restored
 from kithlex.llm.language import fit_languages, identify_languages
 from kithlex.llm.neighbours import nearest_neighbours
@@ -55,15 +55,18 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_contamination(*(read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark")))
 
 
-BENCHMARK_CONTAMINATION_SQL = r"""
+BENCHMARK_CONTAMINATION_SQL = rf"""
 WITH texts AS (
     SELECT 'document' AS side, doc_id AS id, text FROM documents
     UNION ALL SELECT 'item', item_id, text FROM benchmark
 ), words AS (
-    SELECT side, id, regexp_extract_all(replace(lower(text), 'ß', 'ss'), '[\p{L}\p{Nd}]+') AS w FROM texts
+    SELECT side, id, regexp_extract_all(
+        regexp_replace(replace(lower(text), 'ß', 'ss'), '[{UNSPACED_RANGES}]', ' \0 ', 'g'), '[\p{{L}}\p{{Nd}}]+') AS w
+    FROM texts
 ), shingles AS (
     SELECT DISTINCT side, id, unnest([array_to_string(w[i:i + 4], ' ') FOR i IN range(1, len(w) - 3)]) AS shingle
     FROM words
+    WHERE side = 'document' OR len(w) - len([x FOR x IN w IF regexp_matches(x, '[{UNSPACED_RANGES}]')]) / 2 >= 5
 ), items AS (
     SELECT id AS item_id, shingle, count(*) OVER (PARTITION BY id) AS size FROM shingles WHERE side = 'item'
 )
@@ -110,14 +113,10 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(found, F.filter("spans", lambda span: span.kind != RANDOM), list(PATTERNS))
 
 
-def packing_manifest(documents: DataFrame) -> DataFrame:
-    """Where each piece of each document goes in sequences of 2,048 tokens, with a checksum in place of its ids."""
-    return pack_pieces(cut_into_pieces(documents).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
-
-
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The :func:`packing_manifest` of all documents."""
-    return packing_manifest(read_corpus_table(spark, data_dir, "documents"))
+    """Where each piece of each document goes in sequences of 2,048 tokens, with a checksum in place of its ids."""
+    pieces = cut_into_pieces(read_corpus_table(spark, data_dir, "documents"))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,10 +23,10 @@ def set_long_aside(texts: Sequence[str]) -> tuple[list[str], dict[int, str]]:
     return ["" if row in long else text for row, text in enumerate(texts)], long
 
 
-def sections(text: str) -> Iterator[str]:
-    """Consecutive parts that make up a text. Each cut comes before ASCII white space, so no word is divided."""
+def sections(text: str, boundary: re.Pattern = _WHITE_SPACE) -> Iterator[str]:
+    """Consecutive parts that make up a text. Each cut comes before a ``boundary``, so no word is divided."""
     start = 0
-    while cut := _WHITE_SPACE.search(text, start + SECTION_CHARS):
+    while cut := boundary.search(text, start + SECTION_CHARS):
         yield text[start : cut.start()]
         start = cut.start()
     yield text[start:]

@@ -2,8 +2,9 @@
 
 import codecs
 import os
+import re
 import struct
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import cache, lru_cache, partial
 from operator import attrgetter
 
@@ -14,12 +15,17 @@ from tokenizers import Tokenizer
 from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
+from kithlex.llm.sections import sections, set_long_aside
+
 ID_BYTES = 4
 
 # How many words a worker remembers, and how many bytes each may have.
 _CACHED_WORDS = 400_000
 _CACHED_BYTES = 64
 
+# On its own, a text shorter than this is tokenized faster than the remembered words are looked up.
+_DIRECT_CHARS = 20_000
+
 # The Latin, Greek and Cyrillic letters, on which all current Unicode tables agree. They take one or two bytes.
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
 
@@ -27,6 +33,9 @@ _LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
 _DIVIDER = b"\xff"
 _WORDS_PER_CALL = 32
 
+# The byte-level splitting always cuts before white space that follows a visible character.
+_SAFE_CUT = re.compile(r"(?<=[!-~])[ \n]")
+
 
 def default_tokenizer_path() -> str:
     """The byte-level vocabulary of 50,257 ids in the folder that ``TOKENIZER_DIR`` names."""
@@ -86,23 +95,44 @@ class WordEncoder:
     def __init__(self, tokenizer: Tokenizer) -> None:
         self._tokenizer = tokenizer
         self._divider_id = tokenizer.token_to_id(_byte_alphabet()[ord(_DIVIDER)])
+        added = {} if tokenizer.encode_special_tokens else tokenizer.get_added_tokens_decoder()
+        self._special_ids = {token.content: pack_ids([number]) for number, token in added.items()}
+        longest_first = sorted(self._special_ids, key=len, reverse=True)
+        self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self.words = self._ids = pa.array([], pa.binary())
 
     @staticmethod
     def suits(tokenizer: Tokenizer) -> bool:
         """Whether nothing but the standard byte-level splitting and plain merges happen to a text."""
         splitter, model, divider = tokenizer.pre_tokenizer, tokenizer.model, _byte_alphabet()[ord(_DIVIDER)]
+        added = tokenizer.get_added_tokens_decoder().values()
         return (
             tokenizer.normalizer is None
             and isinstance(splitter, ByteLevel)
             and (splitter.use_regex, splitter.add_prefix_space) == (True, False)
             and isinstance(model, BPE)
             and not (model.ignore_merges or model.continuing_subword_prefix or model.end_of_word_suffix)
-            and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
+            and all(token.special and not (token.lstrip or token.rstrip or token.single_word) for token in added)
             and [token for token in tokenizer.get_vocab() if divider in token] == [divider]
         )
 
     def encode(self, texts: list[str]) -> list[bytes]:
+        """Texts that are very long or hold a special token are taken part by part, and all others together."""
+        short, apart = set_long_aside(texts)
+        apart |= {row: text for row, text in enumerate(short) if any(token in text for token in self._special_ids)}
+        ids = self._encode_together(["" if row in apart else text for row, text in enumerate(short)])
+        return [b"".join(self._encode_parts(apart[row])) if row in apart else own for row, own in enumerate(ids)]
+
+    def _encode_parts(self, text: str) -> Iterator[bytes]:
+        for part in self._special.split(text):
+            if part in self._special_ids:
+                yield self._special_ids[part]
+            elif len(part) < _DIRECT_CHARS:
+                yield from _encode_whole(self._tokenizer, [part])
+            else:
+                yield from (self._encode_together([section])[0] for section in sections(part, _SAFE_CUT))
+
+    def _encode_together(self, texts: list[str]) -> list[bytes]:
         encoded = [text.encode() for text in texts]
         content, text_starts = b"".join(encoded), np.cumsum([0, *map(len, encoded)])
         is_start = _word_starts(content)
@@ -136,13 +166,14 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=1)
-def text_encoder(definition: str) -> Callable[[list[str]], list[bytes]]:
+def text_encoder(definition: str, special_as_text: bool = False) -> Callable[[list[str]], list[bytes]]:
     """A function from whole texts to their ids, for the content of a tokenizer file.
 
-    It adds no special tokens, and their strings in a text are ordinary text.
+    It adds no special tokens. The string of one in a text gives its id, as the tokenizer itself has it, unless
+    ``special_as_text`` makes it ordinary text, so that no document can forge such a token.
     """
     tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = special_as_text
     tokenizer.no_truncation()
     tokenizer.no_padding()
     return WordEncoder(tokenizer).encode if WordEncoder.suits(tokenizer) else partial(_encode_whole, tokenizer)

@@ -2,20 +2,29 @@
 
 import random
 import re
+import unicodedata
 
-import duckdb
 import pytest
 
 from kithlex.llm import queries
-from kithlex.llm.decontamination import Containment, drop_contaminated, find_contamination
-from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, table, with_clashes
+from kithlex.llm.decontamination import Containment, drop_contaminated, find_contamination, unspecific_items
+from tests.building import write_rows
+from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, assert_same_as_sql, documents, prose, table, with_clashes
 
 ITEMS = "item_id bigint, text string"
 
+# Made-up questions in Chinese, Japanese and Thai.
+UNSPACED = ["下列哪一项是光合作用的主要产物", "2つのサイコロを投げたときDNAの確率は", "เมืองหลวงของประเทศนี้ชื่ออะไร"]
 
-def brute_force(texts, items, threshold):
+
+def is_unspaced(character):
+    return unicodedata.name(character, "").startswith(("CJK", "HIRAGANA", "KATAKANA", "THAI"))
+
+
+def brute_force(texts, items, rule):
     def words(text):
-        return re.findall(r"[^\W_]+", (text or "").casefold())
+        apart = {ord(character): f" {character} " for character in set(text or "") if is_unspaced(character)}
+        return re.findall(r"[^\W_]+", (text or "").translate(apart).casefold())
 
     def shingles(sequence, width):
         return {tuple(sequence[at : at + width]) for at in range(len(sequence) - width + 1)}
@@ -23,14 +32,17 @@ def brute_force(texts, items, threshold):
     present = [{width: shingles(words(text), width) for width in range(1, 6)} for text in texts]
     found = []
     for item_id, item in set(items):
-        if width := min(5, len(words(item))):
+        if sum(0.5 if is_unspaced(word[0]) else 1 for word in words(item)) >= rule.min_words:
+            width = min(5, len(words(item)))
             wanted = shingles(words(item), width)
             shared = [len(wanted & own[width]) for own in present]
             found += [(n, item_id, count, count / len(wanted)) for n, count in enumerate(shared)]
-    return sorted(match for match in found if match[3] >= threshold)
+    return sorted(match for match in found if match[3] >= rule.threshold)
 
 
-@pytest.mark.parametrize("rule", [Containment(), Containment(threshold=0.4), Containment(index_bytes=12_000)])
+@pytest.mark.parametrize(
+    "rule", [Containment(), Containment(threshold=0.4, min_words=1), Containment(min_words=1, index_bytes=12_000)]
+)
 def test_every_contained_item_is_found_and_no_other(spark, rule):
     rng = random.Random(0)
     items = [(n, prose(1_000 + n, size)) for n, size in enumerate([2, 4, 5, 6, 9, 12, 19, 20, 37, 70, 400] * 2)]
@@ -46,7 +58,7 @@ def test_every_contained_item_is_found_and_no_other(spark, rule):
     texts.append(f"{prose(7, 60_000)} {items[4][1]}")
     items += [items[5], (50, None), (51, " ?! ")]
     found = find_contamination(with_clashes(documents(spark, texts)), with_clashes(table(spark, ITEMS, items)), rule)
-    expected = brute_force(texts, items, rule.threshold)
+    expected = brute_force(texts, items, rule)
     assert sorted(map(tuple, found.collect())) == expected
     assert any(match[3] < 1 for match in expected)
 
@@ -71,9 +83,26 @@ def test_empty_tables(spark):
     assert drop_contaminated(documents(spark, ["a b"]), table(spark, ITEMS, [])).count() == 1
 
 
-def test_the_report_matches_its_sql(spark, medium_dir):
-    with duckdb.connect() as database:
-        for name in ("documents", "benchmark"):
-            database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{medium_dir}/{name}.parquet'")
-        expected = sorted(database.execute(queries.BENCHMARK_CONTAMINATION_SQL).fetchall())
-    assert expected and sorted(map(tuple, queries.benchmark_contamination(spark, medium_dir).collect())) == expected
+def test_items_in_unspaced_scripts_are_found_within_longer_sentences(spark):
+    items = [*enumerate(UNSPACED), (3, "光合作用的主要产物")]
+    texts = [f"老师昨天问我们{item}请大家回答。" for item in UNSPACED]
+    texts += [f"他说{UNSPACED[0][:-2]}吗", "植物通过光合作用的主要产物生长", "的是" * 300_000 + UNSPACED[0]]
+    found = sorted(map(tuple, find_contamination(documents(spark, texts), table(spark, ITEMS, items)).collect()))
+    assert found == brute_force(texts, items, Containment())
+    assert [match[:2] for match in found] == [(0, 0), (1, 1), (2, 2), (3, 0), (5, 0)]
+
+
+def test_unspecific_items_are_reported_and_drop_no_document(spark, medium_dir, caplog):
+    short = [(0, "A.", 1.0), (1, "None of the above", 4.0), (2, "主要产物是水", 3.0), (3, None, 0.0)]
+    items = table(spark, ITEMS, [*(item[:2] for item in short * 2), (4, prose(0, 5))])
+    sample = queries.read_corpus_table(spark, medium_dir, "documents")
+    assert drop_contaminated(sample, items).count() == sample.count() and "3 benchmark items" in caplog.text
+    assert sorted(unspecific_items(items).collect()) == short
+
+
+def test_the_report_matches_its_sql(spark, medium_dir, tmp_path):
+    write_rows(tmp_path / "benchmark.parquet", ITEMS, list(enumerate([*UNSPACED, "A.", "光合作用的主要"])))
+    write_rows(tmp_path / "documents.parquet", DOCUMENTS, [(0, f"A. 问{'和'.join(UNSPACED)}")])
+    for data_dir in (medium_dir, str(tmp_path)):
+        report = queries.benchmark_contamination(spark, data_dir)
+        assert_same_as_sql(report, queries.BENCHMARK_CONTAMINATION_SQL, data_dir, ["documents", "benchmark"])

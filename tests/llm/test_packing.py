@@ -1,6 +1,7 @@
 """Tokenizing, cutting and packing."""
 
 import random
+import tracemalloc
 import zlib
 from collections import defaultdict
 from functools import cache
@@ -13,11 +14,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from kithlex.llm import queries, tokens
+from kithlex.llm import queries, sections, tokens
 from kithlex.llm.bin_completion import best_fit_decreasing, fewest_bins, pack
 from kithlex.llm.packing import cut_into_pieces, pack_documents, pack_pieces
 from kithlex.llm.tokens import default_tokenizer_path, pack_ids, text_encoder
-from tests.building import read_rows
+from tests.building import read_rows, write_rows
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, table, with_clashes
 
 
@@ -28,9 +29,7 @@ def definition(name: str = "byte_bpe_50k.json") -> str:
 
 @cache
 def plain_tokenizer(name: str = "byte_bpe_50k.json") -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition(name))
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(str(Path(default_tokenizer_path()).with_name(name)))
 
 
 def plain_ids(text: str | None) -> list[int]:
@@ -68,6 +67,35 @@ def test_the_word_cache_stays_bounded(monkeypatch):
         assert encoder.encode([text]) == [pack_ids(plain_ids(text))] and len(encoder.words) == 50
 
 
+def test_the_string_of_a_special_token_can_be_made_ordinary_text():
+    escaping = Tokenizer.from_str(definition())
+    escaping.encode_special_tokens = True
+    text = "a <|endoftext|> b"
+    assert text_encoder(definition())([text]) == [pack_ids([64, 220, 50256, 275])]
+    assert text_encoder(definition(), special_as_text=True)([text]) == [pack_ids(escaping.encode(text).ids)]
+
+
+def test_the_report_gives_special_tokens_the_ids_that_the_tokenizer_does(spark, tmp_path):
+    texts = [form.replace("#", "<|endoftext|>") for form in ("#a", "a # b", "a\n#", "a ## b", f"{prose(0, 9_000)} #")]
+    write_rows(tmp_path / "documents.parquet", DOCUMENTS, list(enumerate(texts)))
+    pieces = queries.packed_pieces(spark, str(tmp_path)).collect()
+    ids = [[*plain_ids(text), 0] for text in texts]
+    assert sum(piece.length for piece in pieces) == sum(map(len, ids)) and all(50256 in own for own in ids)
+    assert all(row.ids_crc32 == zlib.crc32(pack_ids(ids[row.doc_id][row.start :][: row.length])) for row in pieces)
+
+
+def test_a_very_long_text_is_tokenized_in_sections(monkeypatch):
+    text, encoder = f"{prose(5, 150)} \n\n" * 1_000, tokens.WordEncoder(plain_tokenizer())
+    monkeypatch.setattr(sections, "SECTION_CHARS", 10_000)
+    encoder.encode(["first"])
+    tracemalloc.start()
+    try:
+        found, peak = encoder.encode([text]), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == [pack_ids(plain_ids(text))] and peak < 2.5 * len(found[0])
+
+
 def test_other_tokenizers_see_whole_texts():
     expected = plain_tokenizer("word_bpe_49k.json").encode("Two  Words", add_special_tokens=False).ids
     assert text_encoder(definition("word_bpe_49k.json"))(["Two  Words"]) == [pack_ids(expected)]

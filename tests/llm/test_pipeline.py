@@ -1,10 +1,14 @@
 """The stages together. The planted texts and addresses are made up for the tests."""
 
+import numpy as np
+
 import corpus_pipeline
+from kithlex.llm.packing import assemble_sequences
 from kithlex.llm.queries import SCHEMAS, read_corpus_table
 from kithlex.sources.scratch import materialize
 from tests.building import read_rows
-from tests.llm.corpus import ODD_TEXTS, table, with_clashes
+from tests.llm.corpus import ODD_TEXTS, documents, prose, table, with_clashes
+from tests.llm.test_packing import plain_tokenizer
 
 
 def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, medium_dir):
@@ -34,6 +38,20 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, medi
     assert {row.doc_id for row in packed.collect()} == {*range(20), 104}
 
 
+def test_the_sequences_decode_to_the_redacted_texts_of_a_table_without_lengths(spark, small_dir):
+    texts = [f"{prose(seed, words)} ann@example.com" for seed, words in enumerate([20, 300, 3_000, 40])]
+    docs = documents(spark, texts)
+    assert corpus_pipeline.filter_quality(spark, docs, small_dir).columns == docs.columns
+    for _, stage in corpus_pipeline.STAGES[1:]:
+        docs = materialize(stage(spark, docs, small_dir))
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(docs).collect()}
+    ids = [[] for _ in texts]
+    for piece in docs.orderBy("piece").collect():
+        ids[piece.doc_id] += sequences[piece.sequence_id][piece.offset : piece.offset + piece.length]
+    redacted = [text.replace("ann@example.com", "[EMAIL]") for text in texts]
+    assert [plain_tokenizer().decode(own[:-1]) for own in ids] == redacted
+
+
 def test_every_stage_takes_odd_rows_and_empty_tables(spark, small_dir):
     rows = [(n or None, text, None, None, None) for n, text in enumerate(ODD_TEXTS)] * 2
     odd, empty = (with_clashes(table(spark, SCHEMAS["documents"], given)) for given in (rows, []))
