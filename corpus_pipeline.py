@@ -2,7 +2,7 @@
 
 Each stage is a function of the session, the documents that the stage before it kept, and the folder of tables.
 All but the last return the columns of their input. The operators' docstrings say what becomes of nulls, empty
-texts and repeated rows.
+texts and repeated rows. Every stage turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from kithlex.llm.batches import unused_name
 from kithlex.llm.decontamination import drop_contaminated
+from kithlex.llm.packing import cut_into_pieces, pack_pieces
 from kithlex.llm.personal_data import fit_tagger, redact_personal_data
 from kithlex.llm.personal_examples import default_examples
 from kithlex.llm.quality import keep_good_quality
-from kithlex.llm.queries import labelled_quality_model, packing_manifest, read_corpus_table
+from kithlex.llm.queries import labelled_quality_model, read_corpus_table
 from kithlex.llm.simhash import drop_near_duplicates
 from kithlex.sources.scratch import materialize
 
@@ -29,20 +30,25 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that contain no benchmark item. Null and empty texts stay."""
+    """Keep the documents that contain no benchmark item of five words or more. Null and empty texts stay."""
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def redact_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give documents placeholders for their personal data, and ``n_chars`` to match. The rest is unchanged."""
+    """Give documents placeholders for their personal data, and any ``n_chars`` to match. The rest is unchanged."""
     before, length = unused_name(docs, "before"), F.length("text").cast("bigint")
     redacted = redact_personal_data(docs.withColumn(before, length), fit_tagger(default_examples(spark)))
-    return redacted.withColumn("n_chars", F.coalesce(F.nullif(length, before), "n_chars")).drop(before)
+    if "n_chars" in docs.columns:
+        redacted = redacted.withColumn("n_chars", F.coalesce(F.nullif(length, before), "n_chars"))
+    return redacted.drop(before)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document its place in a sequence of 2,048 tokens. A null text is one separator."""
-    return packing_manifest(docs)
+    """Each piece of each document, with its token ``ids`` and its place in a sequence of 2,048 tokens.
+
+    A null text is one separator. :func:`kithlex.llm.packing.assemble_sequences` makes a row of each sequence.
+    """
+    return pack_pieces(cut_into_pieces(docs)).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
