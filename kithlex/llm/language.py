@@ -221,6 +221,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add, or replace, the columns ``lang_pred`` and ``score``, its probability, from the whole ``text``.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model saw no labels.
+    Rows are independent and never shuffled, so a repeated row gets the same result again and an empty table stays
+    empty. A very long text is counted in sections, but a run without ASCII white space is held whole.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     predict = text_function(

@@ -131,7 +131,9 @@ def score_quality(documents: DataFrame, model: QualityModel, output: str = "scor
     """Add, or replace, the column ``output``: the similarity-weighted share of good neighbours of ``text``.
 
     Every text is compared with every example, without a shuffle. A null or blank text scores 0. A text that is
-    like no example gets the share of good ones among all examples, or 0.5 if there are none.
+    like no example gets the share of good ones among all examples, or 0.5 if there are none. Of equally similar
+    examples the good ones are taken first. A repeated row gets the same score again, and an empty table stays empty.
+    A very long text is counted in sections, but a run without ASCII white space is held whole.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     score = text_function(documents.sparkSession, lambda texts: shared.value.score(texts), "double")
@@ -139,6 +141,6 @@ def score_quality(documents: DataFrame, model: QualityModel, output: str = "scor
 
 
 def keep_good_quality(documents: DataFrame, model: QualityModel, threshold: float = ACCEPTED_FROM) -> DataFrame:
-    """The rows whose score is at least ``threshold``, unchanged."""
+    """The rows whose score is at least ``threshold``, unchanged; see :func:`score_quality`."""
     score = unused_name(documents, "score")
     return score_quality(documents, model, score).where(F.col(score) >= threshold).drop(score)

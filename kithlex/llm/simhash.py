@@ -163,6 +163,7 @@ def near_duplicate_groups(
     ``component_id`` is the least ``doc_id`` reachable over links of at most ``max_distance`` bits, and is null only
     if all those ids are. ``is_first`` marks the row with that id; if there are several, those with the least
     fingerprint. Null and blank texts have the fingerprint zero and link like any other. Other columns are ignored.
+    An empty table gives no rows. A very long text is read in sections, but a single word is held whole.
     """
     value = _fingerprint_column(documents.sparkSession, shingle_words).alias("fingerprint")
     rows = materialize(spread(documents.select("doc_id", "text")).select("doc_id", value))
@@ -191,7 +192,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One unchanged row for each of the :func:`near_duplicate_groups`: the one with the least ``doc_id``.
 
-    Null ids come last. If an id is repeated, the least of the rows that share it and a fingerprint stays.
+    Null ids come last. If an id is repeated, the least of the rows that share it and a fingerprint stays. An empty
+    table stays empty.
     """
     groups = materialize(near_duplicate_groups(documents, max_distance, shingle_words))
     # Wrapped in a struct, a null id equals itself.

@@ -1,5 +1,7 @@
 """Language identification. The languages are invented for the tests and only borrow real codes."""
 
+from itertools import combinations
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -42,6 +44,38 @@ def test_close_relatives_are_told_apart(spark, model):
     assert [found[n] for n in range(50)] == [lang for lang in SYLLABLES for _ in range(10)]
 
 
+def plain_prediction(text, model):
+    """Letter by letter and duel by duel."""
+
+    def winner(tournament):
+        chances = {rival: [] for rival in tournament.rivals}
+        for (first, second), weights in zip(combinations(tournament.rivals, 2), tournament.weights.T):
+            margin = max(-1.0, min(1.0, weights @ np.sqrt(counts / counts.sum())))
+            chances[first].append((1 + margin) / 2)
+            chances[second].append((1 - margin) / 2)
+        records = {rival: (sum(chance > 0.5 for chance in own), min(own, default=1)) for rival, own in chances.items()}
+        return (best := max(records, key=records.get)), records[best][1]
+
+    counts, codes = np.zeros(4_096), [0, *(ord(c.lower()[0]) * c.isalpha() for c in text or ""), 0]
+    for before, letter, after in zip(codes, codes[1:], codes[2:]):
+        state = 0
+        for code in (letter, after, before) if letter else ():
+            state = (state ^ state >> 15 ^ code) * 0x9E3779B1 % 2**32
+            counts[state >> 20] += 1
+    if not counts.any():
+        return "und", 0.0
+    family, family_chance = winner(model.families)
+    language, chance = winner(model.languages[model.families.rivals.index(family)])
+    return language, pytest.approx(family_chance * chance, abs=1e-5)
+
+
+def test_predictions_are_those_of_a_plain_version(spark, model):
+    pairs = enumerate(combinations(SYLLABLES.values(), 2))
+    texts = [f"{prose(n, words, first)} {prose(n, 4, second)}" for n, (first, second) in pairs for words in (0, 3, 9)]
+    found = identify_languages(documents(spark, texts := [*texts, *texts[:2], *ODD_TEXTS]), model).orderBy("doc_id")
+    assert [row[2:] for row in found.collect()] == [plain_prediction(text, model) for text in texts]
+
+
 def test_the_whole_text_decides(model):
     assert model.predict([f"{prose(1, 500, SYLLABLES['es'])} {prose(2, 40_000, SYLLABLES['ru'])}"])[0][0] == "ru"
 

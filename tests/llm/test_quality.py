@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kithlex.llm import queries
-from kithlex.llm.characters import unit_rows
+from kithlex.llm.characters import hash_slices, mix, unit_rows
 from kithlex.llm.quality import QualityModel, fit_quality, keep_good_quality, leading_directions, score_quality
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, plan, prose, table, with_clashes
 
@@ -38,6 +38,41 @@ def test_blocked_search_finds_the_exact_neighbours():
     assert np.array_equal(np.take_along_axis(votes, np.argsort(cosines), 1), labels[best])
 
 
+def plain_vector(text, model):
+    """A text in the latent space, word by word. Only the two hash functions are the library's."""
+
+    def shape(character):
+        letter = "X" if character.isupper() else "x"
+        return ord(letter if character.isalpha() else "0" if character.isdigit() else character)
+
+    halves, words = np.zeros((2, 1_024)), text.split()
+    for word, before in zip(words, [None, *words]):
+        halves[0, hash_slices(np.array([*map(ord, word)]), [0], [len(word)])[0] % 1_024] += 1
+        edges = map(shape, (word[0], word[-2:][0], word[-1]))
+        halves[1, mix(np.array([word == before], np.uint64), *edges)[0] % 1_024] += 1
+    weighted = np.sqrt(halves) * model.rarity.reshape(2, -1)
+    latent = np.concatenate([half / np.linalg.norm(half) for half in weighted]) @ model.directions
+    return latent / np.linalg.norm(latent)
+
+
+def test_scores_are_the_weighted_votes_of_a_plain_version(spark):
+    texts = [f"{prose(seed, 30)} la la 42 {junk(seed, seed % 9)}" for seed in range(60)]
+    labels = np.random.default_rng(0).integers(2, size=40)
+    model = fit_quality(documents(spark, texts), table(spark, LABELS, list(enumerate(labels))), dimensions=12)
+    vectors, expected = np.array([plain_vector(text, model) for text in texts]), {}
+    for doc_id, cosines in enumerate(vectors @ vectors[:40].T):
+        nearest = np.argsort(cosines)[-7:]
+        expected[doc_id] = np.average(labels[nearest], weights=cosines[nearest])
+    assert by_id(score_quality(documents(spark, texts), model), "score") == pytest.approx(expected, abs=1e-5)
+    assert len({round(score, 4) for score in expected.values()}) > 40
+
+
+@pytest.mark.parametrize("labels", [[0, 0, 1], [1, 0, 0]])
+def test_of_equally_similar_examples_the_good_one_is_taken(labels):
+    same = np.ones((3, 1), np.float32)
+    assert QualityModel(None, None, same, np.array(labels, np.int32), 1).nearest(same[:1])[1] == [[1]]
+
+
 def test_the_latent_space_is_that_of_the_leading_singular_vectors():
     rng = np.random.default_rng(2)
     matrix = (rng.standard_normal((200, 60)) * 0.7 ** np.arange(60)).astype(np.float32)
