@@ -1,20 +1,52 @@
 """Columns of vectors as NumPy matrices."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 Values = pa.Array | pa.ChunkedArray
 
 
+def is_finite(vector: Column | str) -> Column:
+    """Whether an array of doubles is there and all of its entries are finite. Unlike a lambda, this is compiled."""
+    # A search for an absent value gives null if the array holds a null.
+    above, below, undefined = (F.array_contains(vector, value) for value in (math.inf, -math.inf, math.nan))
+    return (above | below | undefined).eqNullSafe(False)
+
+
 def to_matrix(vectors: Values, size: int) -> np.ndarray:
-    """Arrays of numbers as rows of ``size`` components. Missing ones are zero, and further ones are left out."""
+    """Arrays as rows of ``size`` doubles. Null entries are NaN, missing ones zero, and further ones are left out."""
     lengths = pc.list_value_length(vectors).fill_null(0).to_numpy()
+    entries = pc.list_flatten(vectors).to_numpy(zero_copy_only=False).astype(float, copy=False)
+    if (lengths == size).all():
+        return entries.reshape(len(lengths), size)
     matrix = np.zeros((len(lengths), lengths.max(initial=size)))
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy(zero_copy_only=False)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = entries
     return matrix[:, :size]
 
 
+def longest_size(vectors: Values) -> int:
+    """The most entries that any of some arrays has, but at least one."""
+    return pc.max(pc.list_value_length(vectors)).as_py() or 1
+
+
+def finite_rows(vectors: Values, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`to_matrix` of the arrays that are there and wholly finite, and which those are."""
+    matrix = to_matrix(vectors, max(longest_size(vectors), size))
+    is_usable = np.isfinite(matrix).all(axis=1) & vectors.is_valid().to_numpy(zero_copy_only=False)
+    return matrix[is_usable, :size], is_usable
+
+
+def joined_bytes(values: Values) -> pa.Buffer:
+    """Some binary values, one after the other."""
+    values = pa.chunked_array(values).combine_chunks().cast(pa.binary())
+    return pc.binary_join(pa.ListArray.from_arrays([0, len(values)], values), b"")[0].as_buffer()
+
+
 def to_lists(matrix: np.ndarray) -> pa.Array:
     """The rows of a matrix as arrays."""
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
@@ -33,8 +65,5 @@ def unpack_rows(packed: Values, size: int) -> np.ndarray:
     is_narrow = pc.binary_length(packed).to_numpy() == 4 * size
     matrix = np.empty((len(packed), size))
     for rows, element in ((is_narrow, "<f4"), (~is_narrow, "<f8")):
-        if count := np.count_nonzero(rows):
-            values = pa.chunked_array(packed.filter(rows)).combine_chunks()
-            joined = pc.binary_join(pa.ListArray.from_arrays([0, count], values), pa.scalar(b"", values.type))[0]
-            matrix[rows] = np.frombuffer(joined.as_buffer(), element).reshape(count, size)
+        matrix[rows] = np.frombuffer(joined_bytes(packed.filter(rows)), element).reshape(-1, size)
     return matrix

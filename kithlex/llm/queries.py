@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kithlex.llm.arrays import span_list
 from kithlex.llm.decontamination import UNSPACED_RANGES, find_contamination
+from kithlex.llm.fixed_point import FixedPoint
 from kithlex.llm.infilling import fill_in_middle, restored
 from kithlex.llm.language import fit_languages, identify_languages
 from kithlex.llm.neighbours import nearest_neighbours
@@ -18,7 +19,8 @@ from kithlex.llm.quality import ACCEPTED_FROM, QualityModel, fit_quality, score_
 from kithlex.llm.repeats import remove_repeats
 from kithlex.llm.secret_scan import PATTERNS, RANDOM, find_secrets, fit_randomness, samples_from_corpus
 from kithlex.llm.simhash import near_duplicate_groups
-from kithlex.llm.whitening import fit_whitening, identity_error, is_finite, whiten
+from kithlex.llm.whitening import fit_whitening, identity_error, whiten
+from kithlex.sources.scratch import materialize
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -166,34 +168,19 @@ FROM texts LEFT JOIN kept USING (row)
 """
 
 
-def _fixed_point(embeddings: DataFrame) -> DataFrame:
-    """``(vec_id, x)`` for the finite vectors, in steps of 1/1024 above 100,000. Missing entries stand for zero."""
-    finite = embeddings.where(is_finite("embedding"))
-    size = finite.select(F.zeroifnull(F.max(F.size("embedding")))).first()[0]
-    filled = F.concat("embedding", F.array_repeat(F.lit(0.0), size - F.size("embedding")))
-    steps = F.transform(filled, lambda entry: F.try_add(F.floor(1024 * entry), F.lit(100_000)))
-    return finite.select("vec_id", steps.alias("x")).where(is_finite("x"))
-
-
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every finite embedding's eight leading whitened coordinates, a row for each, from its fixed-point form ``x``.
+    """Every finite embedding's eight leading whitened coordinates, a row for each, from its fixed-point form.
 
-    ``deviation`` is the exact squared distance from the mean, times the square of the number ``n`` of vectors. It is
-    null if that exceeds 64 bits, as it does from some millions of vectors on.
+    That has steps of 1/1024 above 100,000. ``deviation`` is its exact squared distance from the mean, times the square
+    of the number ``n`` of vectors; it is null if that exceeds 64 bits, as it does from some millions of vectors on.
     """
-    vectors = _fixed_point(read_corpus_table(spark, data_dir, "embeddings"))
-    model = fit_whitening(vectors, 8, "x")
-    whitened = whiten(vectors, model, "x")
-    totals = sorted(vectors.select(F.posexplode("x")).groupBy("pos").agg(F.try_sum("col"), F.count("*")).collect())
-    count = F.lit(totals[0][2] if totals else 0).cast("bigint")
-    sums = F.lit([total for _, total, _ in totals]).cast("array<bigint>")
-    gaps = F.zip_with("x", sums, lambda x, total: F.try_subtract(F.try_multiply(count, x), total))
-    deviation = F.aggregate(gaps, count * 0, lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
-    measured = whitened.withColumn("deviation", deviation)
-    return measured.select("vec_id", "deviation", F.posexplode("whitened").alias("axis", "whitened")).select(
+    fixed = FixedPoint(read_corpus_table(spark, data_dir, "embeddings"), steps=1_024, origin=100_000)
+    model = fit_whitening(fixed.rows, 8, "x")
+    whitened = materialize(whiten(fixed.rows, model, "x").select("vec_id", fixed.deviation(), "whitened"))
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("axis", "whitened")).select(
         "vec_id",
         (F.col("axis") + 1).alias("component"),
-        count.alias("n"),
+        F.lit(fixed.count).cast("bigint").alias("n"),
         "deviation",
         "whitened",
         F.lit(model.explained.tolist()).cast("array<double>")[F.col("axis")].alias("explained"),

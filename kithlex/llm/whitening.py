@@ -5,39 +5,70 @@ and the driver hold only the dimensions times the width of the block, however ma
 with Chebyshev filters decides what the passes multiply; see :mod:`kithlex.llm.chebyshev`.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithlex.llm.batches import Batches, map_batches
+from kithlex.llm.batches import Batches, arrow_schema, map_batches
 from kithlex.llm.chebyshev import leading_eigenpairs
-from kithlex.llm.matrices import pack_rows, to_lists, to_matrix, unpack_rows
-from kithlex.sources.scratch import materialize
+from kithlex.llm.matrices import finite_rows, joined_bytes, longest_size, to_lists
+from kithlex.sources.scratch import materialize_measuring
 from kithlex.sources.shipping import ship_library
 
 # A variance below this share of the largest is rounding noise, which whitening would blow up.
 _LEAST_VARIANCE = 1e-12
 
+# Rows are multiplied about this many entries at a time, which stay in the processor's cache.
+_SLICE_ENTRIES = 1 << 14
 
-def is_finite(vector: Column | str) -> Column:
-    """Whether a vector is there and all of its entries are finite numbers."""
-    return F.forall(vector, lambda entry: F.abs(entry) < float("inf")).eqNullSafe(True)
+# Between passes, vectors lie as bytes in blocks of about this many entries, which Spark moves far faster than arrays.
+_BLOCK_ENTRIES = 128
+_BLOCKS = "rows int, size int, entry_bytes int, entries binary"
+
+
+def _in_blocks(vectors: DataFrame) -> DataFrame:
+    """The finite vectors of a table of one column, in single precision where that loses nothing."""
+    schema = arrow_schema(_BLOCKS)
+
+    def pack(batches: Batches) -> Batches:
+        for batch in batches:
+            matrix, _ = finite_rows(batch[0], size := longest_size(batch[0]))
+            with np.errstate(over="ignore"):
+                matrix = narrow if np.array_equal(narrow := matrix.astype("<f4"), matrix) else matrix
+            bounds = np.append(np.arange(0, len(matrix), -(-_BLOCK_ENTRIES // size)), len(matrix)).astype(np.int32)
+            buffers = [None, pa.py_buffer(bounds * size * matrix.itemsize), pa.py_buffer(matrix.tobytes())]
+            rows, entries = np.diff(bounds), pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+            form = (np.full_like(rows, value) for value in (size, matrix.itemsize))
+            yield pa.record_batch([rows, *form, entries], schema)
+
+    return map_batches(vectors, pack, _BLOCKS)
+
+
+def _matrices(batches: Batches, full_size: int) -> Iterator[np.ndarray]:
+    """The vectors in some blocks, a slice at a time."""
+    step = max(_SLICE_ENTRIES // full_size, 256)
+    for batch in batches:
+        forms = 16 * batch["size"].to_numpy() + batch["entry_bytes"].to_numpy()
+        for size, entry_bytes in zip(*np.divmod(np.unique(forms), 16)):
+            entries = joined_bytes(batch["entries"].filter(forms == 16 * size + entry_bytes))
+            matrix = np.frombuffer(entries, f"<f{entry_bytes}").reshape(-1, size)
+            for part in (matrix[at : at + step].astype(float) for at in range(0, len(matrix), step)):
+                yield part if size == full_size else np.pad(part, [(0, 0), (0, full_size - size)])
 
 
 class Covariance:
     """The covariance, with divisor n, of the finite vectors in a column. They are written once, for many passes."""
 
     def __init__(self, rows: DataFrame, column: str) -> None:
-        vectors = rows.select(F.col(column).cast("array<double>").alias("vector")).where(is_finite("vector"))
-        self.count, size = vectors.select(F.count("*"), F.zeroifnull(F.max(F.size("vector")))).first()
-        ship_library(rows.sparkSession)
-        pack = F.arrow_udf(lambda batch: pack_rows(to_matrix(batch, size)), "binary")
-        self.size, self._packed = size, materialize(vectors.select(pack("vector").alias("vector")))
-        self.mean = self._average(lambda matrix: matrix.sum(axis=0), (size,))
+        self._blocks, found = materialize_measuring(
+            _in_blocks(rows.select(column)), count=F.sum("rows"), size=F.max("size")
+        )
+        self.count, self.size = found["count"] or 0, found["size"] or 1
+        self.mean = self._average(lambda matrix: matrix.sum(axis=0), (self.size,))
 
     def times(self, block: np.ndarray) -> np.ndarray:
         """The product with a matrix, in one pass. Rows are centred first, so a large mean costs no digits."""
@@ -58,10 +89,10 @@ class Covariance:
         size = self.size
 
         def add_up(batches: Batches) -> Batches:
-            sums = sum((total_of(unpack_rows(batch["vector"], size)) for batch in batches), np.zeros(shape))
+            sums = sum(map(total_of, _matrices(batches, size)), np.zeros(shape))
             yield pa.record_batch({"cell": np.arange(sums.size), "value": sums.ravel()})
 
-        cells = map_batches(self._packed, add_up, "cell bigint, value double").groupBy("cell").sum("value")
+        cells = map_batches(self._blocks, add_up, "cell bigint, value double").groupBy("cell").sum("value")
         return cells.toArrow().sort_by("cell")[1].to_numpy().reshape(shape) / max(self.count, 1)
 
 
@@ -107,13 +138,16 @@ def whiten(embeddings: DataFrame, model: Whitening, column: str = "embedding", o
     """
     ship_library(embeddings.sparkSession)
     mean, projection = model.mean, model.components / np.sqrt(model.variances)
-    project = F.arrow_udf(lambda batch: to_lists((to_matrix(batch, len(mean)) - mean) @ projection), "array<double>")
-    vector = F.col(column).cast("array<double>")
-    return embeddings.withColumn(output, F.when(is_finite(vector), project(F.when(is_finite(vector), vector))))
+
+    def project(vectors: pa.Array) -> pa.Array:
+        matrix, is_usable = finite_rows(vectors, len(mean))
+        return to_lists((matrix - mean) @ projection).take(pa.array(np.cumsum(is_usable) - 1, mask=~is_usable))
+
+    return embeddings.withColumn(output, F.arrow_udf(project, "array<double>")(column))
 
 
 def identity_error(whitened: DataFrame, column: str = "whitened") -> float:
     """The largest absolute entry of the vectors' covariance minus the identity, measured on all rows; 0 without any."""
-    covariance = Covariance(whitened, column)
+    covariance = Covariance(whitened.where(F.size(column) > 0), column)
     identity = np.eye(covariance.size)
-    return float(np.abs(covariance.times(identity) - identity).max(initial=0.0))
+    return float(np.abs(covariance.times(identity) - identity).max()) if covariance.count else 0.0

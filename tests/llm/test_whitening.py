@@ -110,7 +110,12 @@ def test_the_report_matches_numpy(spark, medium_dir):
 
 @pytest.mark.parametrize(
     "vectors, expected",
-    [([], []), ([[1.0], [0.0, 0.0], None, [math.nan], [1e300]], [(0, 1, 2, 1 << 20, 1.0), (1, 1, 2, 1 << 20, -1.0)])],
+    [
+        ([], []),
+        ([[1.0], [0.0, 0.0], None, [math.nan], [1.0, None], [1e300]], [(0, 1, 2, 2**20, 1.0), (1, 1, 2, 2**20, -1.0)]),
+        ([[2.0**21], []], [(0, 1, 2, 2**62, 1.0), (1, 1, 2, 2**62, -1.0)]),
+        ([[2.0**22], [0.0]], [(0, 1, 2, None, 1.0), (1, 1, 2, None, -1.0)]),
+    ],
 )
 def test_the_report_takes_odd_rows_and_an_empty_table(spark, tmp_path, vectors, expected):
     table(spark, VECTORS, list(enumerate(vectors))).write.parquet(f"{tmp_path}/embeddings.parquet")
