@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from kithlex.llm.batches import Batches, arrow_schema, map_batches, regrouped
 from kithlex.llm.characters import mix
-from kithlex.llm.matrices import pack_rows, to_matrix, unpack_rows
+from kithlex.llm.matrices import is_finite, longest_size, pack_rows, to_matrix, unpack_rows
 from kithlex.llm.multiprobe import TABLE_BITS, Bands, tune_bands
 from kithlex.llm.tiles import ANSWERS, Tile, Tiling
 from kithlex.operators.ranking import top_k
@@ -54,9 +54,10 @@ def _length() -> Column:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    """The rows with an id whose vector has a finite length above zero. A null or NaN component fails the test."""
+    """The rows with an id whose vector is finite and has a length whose square is a positive double."""
     typed = vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>"))
-    return typed.where(F.col("vec_id").isNotNull() & _length().between(np.finfo(float).tiny, np.finfo(float).max))
+    largest = F.greatest(F.array_max("embedding"), -F.array_min("embedding"))
+    return typed.where(F.col("vec_id").isNotNull() & is_finite("embedding") & (F.abs(F.log10(largest)) < 150))
 
 
 def _distinct_queries(queries: DataFrame) -> DataFrame:
@@ -67,6 +68,20 @@ def _sample(vectors: DataFrame, count: int) -> pa.Table:
     return vectors.orderBy(F.xxhash64("vec_id", "embedding")).limit(count).toArrow()
 
 
+def _measure_bands(vectors: DataFrame) -> tuple[list[tuple[float, int]], int]:
+    """The longest length and the rows of each band from the longest down, and the most components of any vector."""
+
+    def measure(batches: Batches) -> Batches:
+        for batch in batches:
+            lengths = np.linalg.norm(to_matrix(batch["embedding"], longest_size(batch["embedding"])), axis=1)
+            yield pa.record_batch({"length": lengths, "size": pc.list_value_length(batch["embedding"])})
+
+    # Length one, which is common, lies in the middle of a band. The range of doubles has room for a few thousand.
+    bands = map_batches(vectors, measure, "length double, size int").groupBy(F.rint(F.log(BAND_RATIO, "length")))
+    found = sorted(bands.agg(F.max("length"), F.count("*"), F.max("size")).collect(), reverse=True) or [(0, 1.0, 0, 1)]
+    return [(longest, rows) for _, longest, rows, _ in found], max(size for *_, size in found)
+
+
 def _true_neighbours(vectors: DataFrame, queries: pa.Table, k: int, size: int) -> list[np.ndarray]:
     """The vectors of the ``k`` best rows for each of a few queries, by brute force."""
     ids, asked = queries["vec_id"].to_numpy(), to_matrix(queries["embedding"], size)
@@ -94,11 +109,7 @@ def tune_hashing(
     if not (k > 0 and 0 < recall <= 1 and 0 < tables <= 1 << TABLE_BITS):
         raise ValueError(f"invalid settings: k={k}, recall={recall}, tables={tables}")
     vectors = _usable(vectors)
-    size, longest = (value or 1 for value in vectors.select(F.max(F.size("embedding")), F.max(_length())).first())
-    band = F.floor((math.log(longest) + 1e-9 - F.log("length")) / math.log(BAND_RATIO))
-    # The range of doubles has room for a few thousand bands.
-    found = vectors.select(_length().alias("length")).groupBy(band).agg(F.max("length"), F.count("*")).collect()
-    bands = [row[1:] for row in sorted(found)] or [(1.0, 0)]
+    bands, size = _measure_bands(vectors)
     asked, others = _sample(_distinct_queries(queries), max_queries), _sample(vectors, _SAMPLED_ROWS)
     neighbours = _true_neighbours(vectors, asked, k, size)
     asked, others = (to_matrix(rows["embedding"], size) for rows in (asked, others))
