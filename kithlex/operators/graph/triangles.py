@@ -101,9 +101,10 @@ def truss(network: Network, min_common: int = 2) -> DataFrame:
     counted, dropped = _sides(_triangles(_pointed(network), network.hubs)), None
     while True:
         weak = store.upsert("counts", _at_both_ends(counted), key, dropped).where(is_weak)
-        if weak.isEmpty():
+        touching = store.look_up("counts", weak).drop("end_id").distinct()
+        near, found = states.materialize(touching, rows=F.count("*"))
+        if not found["rows"]:
             return _in_id_order(store.read("counts").where("end_id = user_id").drop("end_id"))
-        near, _ = states.materialize(store.look_up("counts", weak).drop("end_id").distinct())
         losses = _sides(_broken_triangles(near, is_weak, network.hubs)).toDF(*EDGE, "lost")
         remaining = (F.col("common_friends") - F.col("lost")).alias("common_friends")
         counted = near.where(~is_weak).join(losses, EDGE).select(*EDGE, remaining)
