@@ -43,20 +43,12 @@ def all_candidates(lists: DataFrame, users: DataFrame | None = None, flagged: Da
     return count_mutual_friends(lists, users, flagged).where(~F.col("already_listed")).drop("already_listed")
 
 
-def shared_lists(pairs: DataFrame, pair_count: int, lists: DataFrame) -> DataFrame:
-    """Each row of ``pairs`` once for every distinct list that holds its ``user_id`` and ``candidate_id``.
+def lists_holding_both(pairs: DataFrame, pair_count: int, memberships: DataFrame) -> DataFrame:
+    """Each row of ``pairs`` with one row ``(list_id, member_id, ...)`` of every list that holds both of its users.
 
-    Adds the list's owner ``via_id``, its ``list_size`` and its number of ``copies``. Only the lists of a
-    pair's less listed user are searched for the other, so a popular user costs no more than their partner.
-    ``pairs`` is read several times.
+    Only the lists of a pair's less listed user are searched for the other, so a popular user costs no more than
+    their partner. Both tables are read several times.
     """
-    distinct_lists = as_sets(lists).where(F.size("friends") > 1).groupBy("user_id", "friends").count()
-    # The ids need only be distinct: one task writes all rows of a list, and later steps read what it wrote.
-    memberships = materialize(
-        distinct_lists.toDF("via_id", "friends", "copies")
-        .withColumns({"list_id": F.monotonically_increasing_id(), "list_size": F.size("friends")})
-        .select("list_id", "via_id", "list_size", "copies", F.explode("friends").alias("member_id"))
-    )
     popularity, popular = materialize_sizes(memberships.groupBy("member_id").count(), "member_id", "count")
 
     sized = pairs
@@ -73,8 +65,22 @@ def shared_lists(pairs: DataFrame, pair_count: int, lists: DataFrame) -> DataFra
     much_searched = frequent_keys(searches, "member_id", pair_count)
     visited = salted_join(spread(searches), memberships, "member_id", much_searched, hot_right=popular)
     holding = memberships.select("list_id", F.col("member_id").alias("sought_id"))
-    found = visited.join(holding, holding.columns, "left_semi")
-    return found.select(*pairs.columns, "via_id", "list_size", "copies")
+    return visited.join(holding, holding.columns, "left_semi")
+
+
+def shared_lists(pairs: DataFrame, pair_count: int, lists: DataFrame) -> DataFrame:
+    """Each row of ``pairs`` once for every distinct list that holds its ``user_id`` and ``candidate_id``.
+
+    Adds the list's owner ``via_id``, its ``list_size`` and its number of ``copies``. ``pairs`` is read several times.
+    """
+    distinct_lists = as_sets(lists).where(F.size("friends") > 1).groupBy("user_id", "friends").count()
+    # The ids need only be distinct: one task writes all rows of a list, and later steps read what it wrote.
+    memberships = materialize(
+        distinct_lists.toDF("via_id", "friends", "copies")
+        .withColumns({"list_id": F.monotonically_increasing_id(), "list_size": F.size("friends")})
+        .select("list_id", "via_id", "list_size", "copies", F.explode("friends").alias("member_id"))
+    )
+    return lists_holding_both(pairs, pair_count, memberships).select(*pairs.columns, "via_id", "list_size", "copies")
 
 
 def pairs_by_list(pairs: DataFrame, lists: DataFrame) -> DataFrame:
