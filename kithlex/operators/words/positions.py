@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from kithlex.functions.records import join_ids
 from kithlex.functions.tokens import WORD, whitespace_words
 from kithlex.operators.skew import materialize_sizes, salted_join
+from kithlex.operators.words.counts import count_words
 from kithlex.settings import BLOCK_ROWS
 from kithlex.sources.scratch import materialize
 
@@ -30,6 +31,12 @@ def _worded_lines(lines: DataFrame) -> DataFrame:
     return distinct.select("*", _block_of(lines)).where(" AND ".join(f"{key} IS NOT NULL" for key in _BLOCK))
 
 
+def count_by_file(lines: DataFrame) -> DataFrame:
+    """``(corpus, file_name, word, word_count)``. The task that drops a block's repeated rows also adds it up."""
+    blocks = lines.select(*FILE, "line_no", "line", _block_of(lines)).repartition(*_BLOCK)
+    return count_words(blocks.distinct(), FILE)
+
+
 def word_positions(lines: DataFrame) -> DataFrame:
     """Every word occurrence with its position in the line (``word_no``) and file (``file_word_no``)."""
     sized = _worded_lines(lines).withColumn("size", F.regexp_count("line", F.lit(WORD)))
