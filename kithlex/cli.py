@@ -6,7 +6,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from kithlex.jobs import adjacency, erasure, recommendations, stored_counts, stored_graph, word_counts
+from kithlex.jobs import adjacency, erasure, recommendations, search, stored_counts, stored_graph, word_counts
+from kithlex.operators.friends.history import features_as_of
+from kithlex.operators.friends.matching import introduce
 from kithlex.operators.friends.recommend import DEFAULT_K
 from kithlex.plans.catalog import REPORTS
 from kithlex.sources.id_index import write_index
@@ -24,6 +26,7 @@ _OPTIONS = {
     "--every": {"help": "keep running with this trigger interval, such as '1 minute'; by default, catch up and end"},
     "--recommendations": {"action": "store_true", "help": "keep recommendations current as well"},
     "user_ids": {"type": int, "nargs": "+"},
+    "terms": {"nargs": "+"},
     "report": {"choices": sorted(REPORTS), "metavar": "report"},
 }
 
@@ -70,6 +73,19 @@ def scan_text_lines(spark: SparkSession, args: Arguments) -> None:
     read_lines(spark, args.input).write.parquet(args.output)
 
 
+@_command("lines", "store", "batch")
+def index_files(spark: SparkSession, args: Arguments) -> None:
+    """Add the files in a table of lines to a search index as a named batch, replacing those it has."""
+    search.index_files(read_files(spark, args.lines, "text_lines"), args.store, args.batch)
+
+
+@_command("store", "output", "terms")
+def search_files(spark: SparkSession, args: Arguments) -> None:
+    """Write the indexed files that hold any of the words, ranked by relevance."""
+    terms = spark.createDataFrame([(term,) for term in args.terms], "word string")
+    search.search(terms, args.store).write.parquet(args.output)
+
+
 @_command("input", "output", "-k", "--strict")
 def recommend_friends(spark: SparkSession, args: Arguments) -> None:
     """From adjacency text, write each user's non-friends with the most mutual friends."""
@@ -92,6 +108,19 @@ def lookup_users(spark: SparkSession, args: Arguments) -> None:
         print(f"{user_id}\t{ids}")
 
 
+@_command("lists", "output", "-k")
+def match_introductions(spark: SparkSession, args: Arguments) -> None:
+    """Pair users for introductions that both sides see, with a limit for each user."""
+    introduce(read_files(spark, args.lists, "friend_lists"), args.k).write.parquet(args.output)
+
+
+@_command("suggestions", "lists", "events", "output")
+def suggestion_features(spark: SparkSession, args: Arguments) -> None:
+    """Describe every shown suggestion by the friend graph as it stood at that moment."""
+    paths = {"suggestion_log": args.suggestions, "friend_lists": args.lists, "friend_events": args.events}
+    features_as_of(*(read_files(spark, path, name) for name, path in paths.items())).write.parquet(args.output)
+
+
 @_command("input", "output", "--strict")
 def load_adjacency(spark: SparkSession, args: Arguments) -> None:
     """Validate adjacency text and load it into a table of friend lists."""

@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 from kithlex.jobs.recommendations import Run, look_up, recommend_from_lines, recommend_from_text, write_recommended
 from kithlex.operators.friends import evaluation, mutual, recommend
 from kithlex.operators.friends.approximate import approximate_top_candidates
+from kithlex.operators.friends.history import features_as_of
+from kithlex.operators.friends.matching import introduce
 from kithlex.operators.friends.similarity import similar_owners
 from kithlex.operators.friends.stripes import PAIR
 from kithlex.plans.inputs import friend_lists
 from kithlex.plans.sql_views import CANDIDATES, ENTRIES, SERVED_LISTS, TEXT_LISTS, candidate_views
 from kithlex.sources.exports import export_lines
 from kithlex.sources.results import replace_output
-from kithlex.sources.scratch import scratch_path
+from kithlex.sources.scratch import scratch_path, write_table
 from kithlex.sources.tables import read_table, read_watched_users
 from kithlex.sources.text import read_lines
 
@@ -354,3 +356,42 @@ FROM (SELECT DISTINCT * FROM friend_events WHERE kind = 'add' AND user_id <> fri
 LEFT JOIN suggestion_log s ON s.user_id = a.user_id AND candidate_id = friend_id AND shown_at <= event_time
 GROUP BY event_id, a.user_id, friend_id, event_time
 """
+
+
+def suggestion_features_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every shown suggestion described by the graph of that moment, free of later friendships, as written."""
+    tables = (read_table(spark, data_dir, name) for name in ("suggestion_log", "friend_lists", "friend_events"))
+    return write_table(features_as_of(*tables), scratch_path(spark, "features"))
+
+
+SUGGESTION_FEATURES_AS_OF_SQL = f"""
+WITH {ENTRIES},
+steps(owner_id, friend_id, since, event_id, listed) AS (
+    SELECT user_id, friend_id, event_time, event_id, kind = 'add' FROM friend_events
+    WHERE friend_id IS NOT NULL AND kind IN ('add', 'remove')
+    UNION SELECT user_id, friend_id, '-infinity'::TIMESTAMPTZ, 0, true FROM entries
+),
+spells AS MATERIALIZED (
+    SELECT *, lead(since, 1, 'infinity') OVER (PARTITION BY owner_id, friend_id ORDER BY since, event_id) AS until
+    FROM steps QUALIFY listed
+)
+SELECT suggestion_id, user_id, candidate_id,
+       (SELECT count(*) FROM spells WHERE owner_id = user_id AND since < shown_at AND shown_at <= until)
+           AS friend_count,
+       (SELECT count(*) FROM spells WHERE friend_id = candidate_id AND since < shown_at AND shown_at <= until)
+           AS times_listed,
+       if(user_id = candidate_id, NULL, (
+           SELECT count(*) FROM spells a JOIN spells b USING (owner_id)
+           WHERE a.friend_id = user_id AND b.friend_id = candidate_id
+               AND greatest(a.since, b.since) < shown_at AND shown_at <= least(a.until, b.until)
+       )) AS mutual_count,
+       EXISTS (
+           FROM spells WHERE owner_id = user_id AND friend_id = candidate_id AND since < shown_at AND shown_at <= until
+       ) AS already_listed
+FROM suggestion_log
+"""
+
+
+def match_introductions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to ten introductions for every user that the other side is shown too, the strongest first, as written."""
+    return write_table(introduce(friend_lists(spark, data_dir)), scratch_path(spark, "introductions"))

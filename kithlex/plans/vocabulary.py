@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kithlex.jobs.search import index_files, search
 from kithlex.operators.words import association, sketches, spelling, statistics
 from kithlex.operators.words.counts import count_normalized_words, count_words
 from kithlex.plans.inputs import text_lines
 from kithlex.plans.sql_views import CORPUS_COUNTS, COUNTS, WORDS, WORDS_OF_LINE
 from kithlex.sources.scratch import scratch_path, write_table
-from kithlex.sources.tables import read_word_list
+from kithlex.sources.tables import read_table, read_word_list
 
 
 def order_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,3 +200,28 @@ SELECT a.word, a.word_count, first(b.word ORDER BY b.word_count DESC, b.word) AS
 FROM edits JOIN counts a USING (word) JOIN counts b ON b.word = other AND b.word_count > a.word_count
 GROUP BY a.word, a.word_count
 """
+
+
+def search_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that hold a watched word, ranked by BM25 from a stored index of all files' word counts."""
+    index = scratch_path(spark, "index")
+    index_files(read_table(spark, data_dir, "text_lines"), index)
+    return search(read_word_list(spark, data_dir, "watch"), index)
+
+
+SEARCH_FILES_SQL = f"""
+WITH words AS (SELECT corpus, file_name, unnest({WORDS_OF_LINE}) AS word FROM (SELECT DISTINCT * FROM text_lines)),
+files AS (
+    SELECT corpus, file_name, count(*) AS size, count(*) OVER () AS file_count, avg(count(*)) OVER () AS mean_size
+    FROM words GROUP BY corpus, file_name
+),
+matches AS (
+    SELECT corpus, file_name, count(*) AS n, count(*) OVER (PARTITION BY word) AS holders
+    FROM words SEMI JOIN (FROM word_lists WHERE list_name = 'watch') USING (word) GROUP BY corpus, file_name, word
+)
+SELECT corpus, file_name, count(*) AS matched_terms,
+       sum(ln(1 + (file_count - holders + 0.5) / (holders + 0.5))
+           * 2.2 * n / (n + 1.2 * (0.25 + 0.75 * size / mean_size))) AS score,
+       row_number() OVER (ORDER BY round(score, 9) DESC, corpus, file_name) AS rank
+FROM matches JOIN files USING (corpus, file_name) GROUP BY corpus, file_name
+"""

@@ -223,6 +223,17 @@ class PlainFriends:
             last = (earlier[-1][1], (time - earlier[-1][0]) // timedelta(seconds=1)) if earlier else (None, None)
             yield event_id, *pair, *last, len(earlier)
 
+    def suggestion_features_as_of(self):
+        for suggestion_id, user, other, shown, _ in self._log:
+            edges = set(self._edges)
+            for time, _, owner, friend, kind in self._events:
+                if time < shown:
+                    (edges.add if kind == "add" else edges.discard)((owner, friend))
+            of_user, of_other = ({owner for owner, friend in edges if friend == end} for end in (user, other))
+            mutual = len(of_user & of_other) if user != other else None
+            friend_count = sum(owner == user for owner, _ in edges)
+            yield suggestion_id, user, other, friend_count, len(of_other), mutual, (user, other) in edges
+
     def stream_recommend_friends(self):
         served = {owner for owner, _ in self._edges}.union(*(ids for _, ids in self._lists if len(ids) > 1))
         return [(user, joined(self._top[user])) for user in served]

@@ -43,6 +43,19 @@ def one_edit_apart(a, b):
     return any(long[:at] + long[at + 1 :] == short for at in range(len(long)))
 
 
+def bm25_ranking(counts_by_file, terms):
+    files = {file: counts for file, counts in counts_by_file.items() if counts}
+    mean, weights = sum(counts.total() for counts in files.values()) / len(files), defaultdict(list)
+    for term in terms:
+        holders = [file for file in files if term in files[file]]
+        rarity = log(1 + (len(files) - len(holders) + 0.5) / (len(holders) + 0.5))
+        for file in holders:
+            count, length = files[file][term], files[file].total()
+            weights[file].append(rarity * 2.2 * count / (count + 1.2 * (0.25 + 0.75 * length / mean)))
+    scores = {file: round(sum(own), 9) for file, own in weights.items()}
+    return [(*file, len(weights[file]), sum(weights[file]), rank) for file, rank in ranked(scores, len(scores))]
+
+
 class PlainText:
     def __init__(self, data_dir):
         self._dir = data_dir
@@ -148,6 +161,10 @@ class PlainText:
             for word, rank in ranked({word: round(score, 9) for word, score in scores.items()}):
                 yield *file, word, counts[word], scores[word], rank
 
+    def search_files(self):
+        counts = {file: Counter(word for *_, word in reading) for file, reading in self._reading.items()}
+        return bm25_ranking(counts, self._listed("watch"))
+
     def corpus_similarity(self):
         for (first, a), (second, b) in combinations(sorted(self._by_corpus.items()), 2):
             cosine = sum(a[word] * b[word] for word in a) / hypot(*a.values()) / hypot(*b.values())

@@ -78,6 +78,9 @@ def empty_report(request, spark, tmp_path_factory):
         "approx_bridge_users": 0,
         "ego_circles": 0,
         "erase_users": 0,
+        "search_files": 0,
+        "suggestion_features_as_of": 0,
+        "match_introductions": 0,
     }.items(),
 )
 def test_report_on_empty_tables(empty_report, name, row_count):
