@@ -108,7 +108,9 @@ def leading_eigenpairs(product: Product, size: int, count: int, tolerance: float
     """
     random, count = np.random.default_rng(seed), min(count, size)
     multiply = _Passes(product, random.standard_normal((size, 1)))
-    basis = _orthonormal(random.standard_normal((size, count + max(count // 2, _SPARE_VECTORS))))
+    width = count + max(count // 2, _SPARE_VECTORS)
+    # Rotating a block that spans the space would only add rounding errors.
+    basis = _orthonormal(random.standard_normal((size, width))) if width < size else np.eye(size)
     for filters in count_from(1):
         values, basis, images, residuals = _rayleigh_ritz(basis, multiply(basis))
         allowed = np.maximum(tolerance * np.sqrt(np.abs(values[:count])) * abs(values[0]) ** 0.5, _ROUNDING * values[0])
