@@ -108,6 +108,13 @@ def lookup_users(spark: SparkSession, args: Arguments) -> None:
         print(f"{user_id}\t{ids}")
 
 
+@_command("results", "users", "output")
+def lookup_table(spark: SparkSession, args: Arguments) -> None:
+    """Write the recommendations of a table of users, picked out of recommendation files."""
+    users = read_files(spark, args.users, "watched_users")
+    recommendations.look_up_table(users, args.results).write.parquet(args.output)
+
+
 @_command("lists", "output", "-k")
 def match_introductions(spark: SparkSession, args: Arguments) -> None:
     """Pair users for introductions that both sides see, with a limit for each user."""

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from kithlex.jobs.adjacency import validate
 from kithlex.operators.friends.lists import MALFORMED, accepted_lists
 from kithlex.operators.friends.recommend import DEFAULT_K, recommend
-from kithlex.sources.id_index import files_holding, write_index
-from kithlex.sources.results import read_id_lists, replace_output, require_apart, write_tab_records
-from kithlex.sources.scratch import checkpoint
+from kithlex.sources.id_index import files_holding, files_holding_table, write_index
+from kithlex.sources.results import current_output, read_id_lists, replace_output, require_apart, write_tab_records
+from kithlex.sources.scratch import checkpoint, materialize
 from kithlex.sources.text import number_lines, read_placed_lines
 
 QUARANTINE = "_quarantine"
@@ -89,7 +89,7 @@ def recommend_from_text(
 
 def read_recommendations(spark: SparkSession, result_path: str) -> DataFrame:
     """``(user_id, recommendations)`` from result files; an empty list is the empty string."""
-    return read_id_lists(spark, [result_path], "recommendations")
+    return read_id_lists(spark, [str(current_output(spark, result_path))], "recommendations")
 
 
 def look_up(spark: SparkSession, result_path: str, user_ids: Sequence[int]) -> DataFrame:
@@ -99,3 +99,13 @@ def look_up(spark: SparkSession, result_path: str, user_ids: Sequence[int]) -> D
     """
     files = files_holding(spark, result_path, user_ids)
     return read_id_lists(spark, files, "recommendations").where(F.col("user_id").isin(*user_ids))
+
+
+def look_up_table(users: DataFrame, result_path: str) -> DataFrame:
+    """:func:`look_up` for the ``user_id`` of a table of any size, such as the recipients of a mailing.
+
+    Null and unknown ids find nothing, a repeated id finds its row once, and other columns are ignored.
+    """
+    wanted = materialize(users.select(F.col("user_id").cast("bigint")).dropna().distinct())
+    found = read_id_lists(users.sparkSession, files_holding_table(wanted, result_path), "recommendations")
+    return found.join(wanted, "user_id", "left_semi")

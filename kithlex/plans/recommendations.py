@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithlex.jobs.recommendations import Run, look_up, recommend_from_lines, recommend_from_text, write_recommended
+from kithlex.jobs.recommendations import (
+    Run,
+    look_up,
+    look_up_table,
+    recommend_from_lines,
+    recommend_from_text,
+    write_recommended,
+)
 from kithlex.operators.friends import evaluation, mutual, recommend
 from kithlex.operators.friends.approximate import approximate_top_candidates
 from kithlex.operators.friends.history import features_as_of
@@ -52,6 +59,16 @@ def lookup_users(spark: SparkSession, data_dir: str) -> DataFrame:
 LOOKUP_USERS_SQL = f"FROM ({RECOMMEND_FRIENDS_SQL}) WHERE user_id IN {SPOT_CHECK_USERS}"
 
 
+def lookup_watched_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of a table of users, the watched ones, picked out of the indexed files of a full run."""
+    results = scratch_path(spark, "recommendations")
+    _run_on_text(spark, data_dir, results, indexed=True)
+    return look_up_table(read_table(spark, data_dir, "watched_users"), results)
+
+
+LOOKUP_WATCHED_USERS_SQL = f"FROM ({RECOMMEND_FRIENDS_SQL}) WHERE user_id IN (SELECT user_id FROM watched_users)"
+
+
 def recommendation_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For a run of the recommender, how many lines of each input file it used, skipped or rejected, and why."""
     lines = read_table(spark, data_dir, "adjacency_text")

@@ -5,14 +5,15 @@ reason to skip a file that it knows by name and size. One that was added or chan
 and unsorted files merely have wide ranges. Names are relative, so the folder can be moved or copied.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithlex.functions.records import parse_id
+from kithlex.operators.ranking import running_totals
 from kithlex.sources.paths import SharedPath, literal
-from kithlex.sources.results import replace_output
+from kithlex.sources.results import current_output, replace_output
 from kithlex.sources.text import unescaped
 
 INDEX = "_index/files"
@@ -29,21 +30,45 @@ def _identity(folder: SharedPath) -> list[Column]:
 
 def write_index(spark: SparkSession, path: str) -> None:
     """Index the files of a folder in one pass, whatever wrote them. This takes the place of any earlier index."""
-    folder = SharedPath(spark, path)
+    folder = current_output(spark, path)
     lines = spark.read.text(literal(str(folder)), recursiveFileLookup=True)
     users = lines.select(*_identity(folder), parse_id(F.substring_index("value", "\t", 1)).alias("user_id"))
     ranges = users.groupBy(*_FILE).agg(F.min("user_id").alias("least_id"), F.max("user_id").alias("greatest_id"))
     replace_output(spark, str(folder / INDEX), ranges.write.parquet)
 
 
-def files_holding(spark: SparkSession, path: str, user_ids: Sequence[int]) -> list[str]:
-    """The files of a folder that can hold any of the users, found without opening one; or ``path``, if not indexed."""
-    folder = SharedPath(spark, path)
-    if not (folder / INDEX).exists():
-        return [path]
-    ranges = spark.read.schema(_SCHEMA).parquet(literal(str(folder / INDEX)))
+def _files_besides(spark: SparkSession, path: str, needless: Callable[[DataFrame], DataFrame]) -> list[str]:
+    """The files of a folder, less those that ``needless`` picks from its index; or the folder, if it has none."""
+    folder = current_output(spark, path)
+    index = current_output(spark, str(folder / INDEX))
+    if not index.exists():
+        return [str(folder)]
+    ranges = spark.read.schema(_SCHEMA).parquet(literal(str(index)))
     listing = spark.read.load(literal(str(folder)), "binaryFile", recursiveFileLookup=True).select(*_identity(folder))
+    return sorted(str(folder / row.file_name) for row in listing.join(needless(ranges), _FILE, "left_anti").collect())
+
+
+def files_holding(spark: SparkSession, path: str, user_ids: Sequence[int]) -> list[str]:
+    """The files of a folder that can hold any of the users, found without opening one; or itself, if not indexed."""
     wanted = F.lit(list(user_ids)).cast("array<bigint>")
     in_range = F.exists(wanted, lambda user: user.between(F.col("least_id"), F.col("greatest_id")))
-    needless = ranges.where(~in_range.eqNullSafe(True))
-    return sorted(str(folder / row.file_name) for row in listing.join(needless, _FILE, "left_anti").collect())
+    return _files_besides(spark, path, lambda ranges: ranges.where(~in_range.eqNullSafe(True)))
+
+
+def _ranges_without(ranges: DataFrame, users: DataFrame) -> DataFrame:
+    """The files in whose range no ``user_id`` lies.
+
+    The ends of all ranges are sorted in among the users. A range is empty if as many users precede its end as its
+    start, so no user is ever compared with each file, however the ranges overlap.
+    """
+    start, user, end = F.lit(0), F.lit(1), F.lit(2)
+    ends = ranges.select(*_FILE, F.stack(F.lit(2), "least_id", start, "greatest_id", end).alias("user_id", "kind"))
+    points = ends.unionByName(users.select("user_id", user.alias("kind")), allowMissingColumns=True)
+    swept = running_totals(points, [], ["user_id", "kind", *_FILE], passed=(F.col("kind") == user).cast("bigint"))
+    inside = (F.max("passed") - F.min("passed")).alias("inside")
+    return swept.where(F.col("kind") != user).groupBy(*_FILE).agg(inside).where(F.col("inside") == 0)
+
+
+def files_holding_table(users: DataFrame, path: str) -> list[str]:
+    """:func:`files_holding` for a table of any size with a non-null ``user_id``. Only file names reach the driver."""
+    return _files_besides(users.sparkSession, path, lambda ranges: _ranges_without(ranges, users))

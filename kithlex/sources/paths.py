@@ -36,10 +36,18 @@ class SharedPath:
     def name(self) -> str:
         return self._text.rsplit("/", 1)[1]
 
-    def hidden_sibling(self, label: str) -> SharedPath:
-        """An unused path beside this one that readers of the parent folder skip."""
+    def hidden_sibling(self, label: str, mark: str | None = None) -> SharedPath:
+        """A path beside this one that readers of the parent folder skip. Without a ``mark`` it is an unused one."""
+        return SharedPath(self._spark, self._sibling_stem(label) + (mark or uuid.uuid4().hex))
+
+    def sibling_marks(self, label: str) -> set[str]:
+        """The marks of the hidden siblings with this label that exist."""
+        stem = self._sibling_stem(label)
+        return {str(found).removeprefix(stem) for found in SharedPath(self._spark, f"{literal(stem)}*").matches()}
+
+    def _sibling_stem(self, label: str) -> str:
         parent = self._text.rsplit("/", 1)[0]
-        return SharedPath(self._spark, f"{parent}/_{self.name}.{label}-{uuid.uuid4().hex}")
+        return f"{parent}/_{self.name}.{label}-"
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)

@@ -1,5 +1,6 @@
 """The text files in which jobs leave frequency tables and per-user id lists."""
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,8 @@ from kithlex.functions.records import parse_count, parse_id, tab_record, tuple_r
 from kithlex.sources.paths import SharedPath, literal
 from kithlex.sources.text import read_lines, write_lines
 
+_STAGING, _REPLACED = "staging", "replaced"
+
 
 def write_tab_records(rows: DataFrame, key: str, value: str, path: str) -> None:
     """Write ``key<TAB>value`` lines to a new folder; its files in name order are sorted by ``key``."""
@@ -45,16 +48,34 @@ def require_apart(spark: SparkSession, input_path: str, output_path: str) -> Non
             raise ValueError(f"the output {output} overlaps the input {source}")
 
 
+def _stranded(target: SharedPath) -> SharedPath | None:
+    """The new output of a run that stopped between moving the old one aside and moving its own into place.
+
+    The old output gets the mark of the new one only once that is whole, so a draft never has such a partner.
+    """
+    marks = set() if target.exists() else target.sibling_marks(_STAGING) & target.sibling_marks(_REPLACED)
+    return target.hidden_sibling(_STAGING, min(marks)) if marks else None
+
+
+def current_output(spark: SparkSession, path: str) -> SharedPath:
+    """Where the latest whole result of :func:`replace_output` lies, even if its run was cut off. Nothing is moved."""
+    target = SharedPath(spark, path)
+    return _stranded(target) or target
+
+
 def replace_output(spark: SparkSession, path: str, write: Callable[[str], None]) -> str | None:
     """Have ``write`` fill a new folder, which takes the place of ``path`` once that has succeeded.
 
     Earlier output stays readable until then. It is never deleted, but kept beside the new output under
-    the hidden name ``_<name>.replaced-<id>``, which is returned.
+    the hidden name ``_<name>.replaced-<id>``, which is returned. If a run stops in the middle of the exchange,
+    :func:`current_output` finds its result, and the next run first puts that in place. Runs must not overlap.
     """
-    target = SharedPath(spark, path)
-    staging = target.hidden_sibling("staging")
+    target, mark = SharedPath(spark, path), uuid.uuid4().hex
+    if stranded := _stranded(target):
+        stranded.rename(target)
+    staging = target.hidden_sibling(_STAGING, mark)
     write(str(staging))
-    kept = target.hidden_sibling("replaced") if target.exists() else None
+    kept = target.hidden_sibling(_REPLACED, mark) if target.exists() else None
     if kept:
         target.rename(kept)
     staging.rename(target)

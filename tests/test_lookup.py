@@ -1,14 +1,15 @@
 """Looking users up in result files, with and without an index. The results are made up for the tests."""
 
 import gzip
+import random
 from pathlib import Path
 
 import pytest
 
 from kithlex.cli import main
-from kithlex.jobs.recommendations import look_up, read_recommendations
+from kithlex.jobs.recommendations import look_up, look_up_table, read_recommendations
 from kithlex.sources.id_index import files_holding, write_index
-from tests.building import LARGEST_ID, MARK, configured, write_files
+from tests.building import LARGEST_ID, MARK, configured, frame, write_files, write_rows
 from tests.comparing import rows
 
 FILES = {
@@ -22,7 +23,12 @@ FILES = {
 
 
 def opened(found):
-    return sorted(Path(file).name for file in found.inputFiles())
+    """The result files that a lookup reads, apart from its Parquet table of wanted users."""
+    return sorted(Path(file).name for file in found.inputFiles() if not file.endswith(".parquet"))
+
+
+def look_up_as_table(spark, results, users):
+    return look_up_table(frame(spark, "watched_users", [(user,) for user in [None, *users, *users]]), results)
 
 
 @pytest.fixture
@@ -42,8 +48,9 @@ def results(spark, tmp_path):
         ([], []),
     ],
 )
-def test_only_files_that_can_hold_the_users_are_opened(spark, results, users, files):
-    found = look_up(spark, results, users)
+@pytest.mark.parametrize("find", [look_up, look_up_as_table])
+def test_only_files_that_can_hold_the_users_are_opened(spark, results, find, users, files):
+    found = find(spark, results, users)
     assert opened(found) == files
     assert rows(found) == [row for row in rows(read_recommendations(spark, results)) if row[0] in users]
 
@@ -75,3 +82,23 @@ def test_the_recommender_publishes_an_index_that_names_one_file_for_a_user(spark
     assert len(list(tmp_path.glob("out/part-*"))) == 8
     assert [len(files_holding(spark, f"{tmp_path}/out", [user])) for user in (-200, 9, 10, 201, 202)] == [1, 1, 1, 1, 0]
     assert rows(look_up(spark, f"{tmp_path}/out", [10])) == [(10, "9")]
+
+
+def test_a_table_of_users_opens_exactly_the_ranges_it_meets_however_they_overlap(spark, tmp_path):
+    rng = random.Random(0)
+    starts = rng.choices(range(-300, 300), k=30)
+    held = {f"part-{n}": sorted({start, start + rng.choice([0, 1, 9, 80])}) for n, start in enumerate(starts)}
+    folder = write_files(tmp_path, {name: "".join(f"{user}\t1\n" for user in ids) for name, ids in held.items()})
+    write_index(spark, folder)
+    users = [*rng.sample(range(-300, 300), 20), *(ids[-1] for ids in list(held.values())[:4]), *starts[4:8]]
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        found = look_up_as_table(spark, folder, users)
+    met = sorted(name for name, ids in held.items() if any(ids[0] <= user <= ids[-1] for user in users))
+    assert opened(found) == met and len(met) < len(held)
+    assert sorted(found.collect()) == sorted((user, "1") for ids in held.values() for user in ids if user in users)
+
+
+def test_a_table_of_users_is_looked_up_without_an_index_too(spark, tmp_path):
+    write_rows(tmp_path / "users.parquet", "watched_users", [(-3,), (500,), (500,), (7,), (None,)])
+    main(["lookup-table", write_files(tmp_path / "results", FILES), f"{tmp_path}/users.parquet", f"{tmp_path}/out"])
+    assert rows(spark.read.parquet(f"{tmp_path}/out")) == [(-3, ""), (500, "1")]
