@@ -1,5 +1,6 @@
 """Two-sided introductions against their laws, checked on all pairs. The graphs are made up for the tests."""
 
+import random
 from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from itertools import permutations
@@ -7,6 +8,8 @@ from itertools import permutations
 import pytest
 
 from kithlex.cli import main
+from kithlex.operators.friends import crowds
+from kithlex.operators.friends.crowds import Crowds
 from kithlex.operators.friends.matching import introduce, match_users
 from kithlex.plans.recommendations import match_introductions
 from tests.building import frame, odd_lists, read_rows, write_rows
@@ -58,6 +61,46 @@ def test_a_popular_user_goes_to_their_strongest_partner(spark, tmp_path):
     assert rows(spark.read.parquet(f"{tmp_path}/out")) == expected
 
 
+def crowded_lists():
+    """Odd short lists and three long ones that overlap. One is repeated, and their owners are members too."""
+    rng = random.Random(0)
+    repeated = (3, [3, None, *rng.sample(range(40), 28)])
+    return [*odd_lists(4, users=24), repeated, repeated, (7, list(range(15, 70))), (44, [45, 46]), (60, [61])]
+
+
+@pytest.mark.parametrize("max_crowds, levels", [(12, [3, 2, 1]), (1, [1])])
+def test_masks_give_the_eligible_counts_of_all_pairs(spark, everything_is_big, monkeypatch, max_crowds, levels):
+    monkeypatch.setattr(crowds, "MAX_CROWDS", max_crowds)
+    lists = crowded_lists()
+    found = Crowds.of(frame(spark, "friend_lists", lists), crowd_size=20)
+    counts = found.eligible_counts().groupBy("user_id").sum("count").collect()
+    expected = {user: len(own) for user, own in strengths_of(lists).items() if own}
+    assert {user: count for user, count in counts if count} == expected and found.levels() == levels
+
+
+def test_overlapping_crowds_keep_the_laws_in_any_row_order(spark):
+    lists = crowded_lists()
+    with ThreadPoolExecutor() as pool:
+        tables = [frame(spark, "friend_lists", own) for own in (lists, lists[::-1])]
+        first, second = pool.map(lambda table: rows(introduce(table, 2, crowd_size=20)), tables)
+    assert_lawful(first, lists, 2)
+    assert first == second
+
+
+def test_a_list_of_ten_billion_pairs_is_matched_without_listing_them(spark):
+    size = 100_001
+    lists = [(-1, list(range(size))), (-2, [5, 70_000]), (8, [9])]
+    found = introduce(frame(spark, "friend_lists", lists), 1).where("user_id >= 0").toArrow().to_pydict()
+    partners = {user: int(other) for user, other in zip(found["user_id"], found["introductions"]) if other}
+    assert len(partners) == size - 1 and all(partners[other] == user != other for user, other in partners.items())
+    assert partners[5] == 70_000 and partners.get(8) != 9
+    assert Counter(found["eligible_count"]) == {size - 1: size - 2, size - 2: 2}
+
+
+def test_repeated_entries_make_no_crowd(spark):
+    assert Crowds.of(frame(spark, "friend_lists", [(1, [2, 3, None] * 10), (2, None)]), crowd_size=20) is None
+
+
 def test_there_must_be_a_place_for_each_user(spark):
     with pytest.raises(ValueError, match="positive"):
         match_users(frame(spark, "friend_lists", []), 0)
