@@ -16,9 +16,9 @@ from kithlex.operators.friends.hubs import LONGEST_SIGNATURE, LOOKUP_COST
 from kithlex.operators.friends.lists import as_sets
 from kithlex.operators.friends.recommend import DEFAULT_K, top_candidates
 from kithlex.operators.friends.stripes import PAIR, Workload, busiest_users, marking_stripes, stripe, tally
-from kithlex.operators.ranking import top_k
-from kithlex.operators.skew import partitions_for, salted_join, spread, with_group_size
-from kithlex.sources.scratch import materialize
+from kithlex.operators.ranking import number_rows, top_k
+from kithlex.operators.skew import frequent_keys, partitions_for, salted_join, spread, with_group_size
+from kithlex.sources.scratch import materialize, materialize_counting
 
 # How many members of long lists are also served exactly, and how many standard errors are taken off their result.
 _AUDITED_USERS = 200
@@ -32,22 +32,23 @@ def _pairing_work(sets: DataFrame, block_size: int) -> tuple[float, float]:
 
 
 def _in_blocks(seats: DataFrame, block_size: int) -> DataFrame:
-    """``(friends, stars)``: a block of a long list, and those members of the list who have no signature."""
+    """``(list_id, are_stars, friends)``: even blocks of each long list, its members without a signature apart.
+
+    Members are numbered over ranges of equal size, so no task gathers more of a list than a block.
+    """
     own = F.col("list_id")
     # Each list reads the signatures from its own place on, so different lists bring different users together.
     onward = F.concat(F.filter("signature", lambda n: n > own), F.filter("signature", lambda n: n < own))
-    member = F.struct(F.slice(onward, 1, 8), F.xxhash64("user_id", own), "user_id")
-    is_star, size = F.col("signature").isNull(), F.size("friends")
-    step = F.greatest(F.ceil(F.try_divide(size, F.ceil(size / block_size))), F.lit(1)).cast("int")
+    side = F.struct(own, F.col("signature").isNull().alias("are_stars")).alias("side")
+    order = {"next": F.slice(onward, 1, 8), "lot": F.xxhash64("user_id", own)}
+    ordered = seats.withColumns(order).select(side, *order, "user_id")
+    placed = materialize(number_rows(ordered, ["side"], [*order, "user_id"], "place").drop(*order))
+    step = F.ceil(F.col("size") / F.ceil(F.col("size") / block_size))
     return (
-        seats.groupBy(own)
-        .agg(
-            F.sort_array(F.collect_list(F.when(~is_star, member)))["user_id"].alias("friends"),
-            F.collect_list(F.when(is_star, F.col("user_id"))).alias("stars"),
-        )
-        .where(size > 0)
-        .withColumn("start", F.explode(F.sequence(F.lit(1), size, step)))
-        .select(F.slice("friends", "start", step).alias("friends"), "stars")
+        with_group_size(placed, "side", "size")
+        .groupBy("side", F.floor((F.col("place") - 1) / step))
+        .agg(F.collect_list("user_id").alias("friends"))
+        .select("side.*", "friends")
     )
 
 
@@ -65,12 +66,16 @@ def _top_within_blocks(sets: DataFrame, k: int, block_size: int) -> tuple[DataFr
     signature = F.when(fits, F.sort_array(F.collect_list(F.when(fits, F.col("list_id"))))).alias("signature")
     members = materialize(sized.groupBy("user_id", "lists").agg(signature).drop("lists"))
     signed = members.withColumn("list_id", F.explode("signature"))
-    blocks = materialize(_in_blocks(signed.unionByName(sized.where(~fits), allowMissingColumns=True), block_size))
+    everyone = signed.unionByName(sized.where(~fits), allowMissingColumns=True)
+    all_blocks, block_count = materialize_counting(_in_blocks(everyone, block_size))
+    blocks = all_blocks.where(~F.col("are_stars"))
+    star_blocks = all_blocks.where(F.col("are_stars")).select("list_id", F.col("friends").alias("stars"))
+    beside_stars = salted_join(blocks, star_blocks, "list_id", frequent_keys(blocks, "list_id", block_count))
 
     paired = sets.where(~is_long).select("friends", F.lit(1).alias("copies")).union(blocks.select("friends", F.lit(0)))
     member = F.explode("friends").alias("member_id")
     met = spread(paired).select("*", member).select(*stripe("member_id", "friends", F.col("copies")))
-    stars = blocks.where(F.size("stars") > 0).select("*", member).select(*stripe("member_id", "stars", 1))
+    stars = beside_stars.select("*", member).select(*stripe("member_id", "stars", 1))
     workload = Workload.of(sets)
     hot, tasks = busiest_users(sets, workload), partitions_for(sets, workload.entries * block_size)
     totals = tally(met.union(stars).union(marking_stripes(sets, None)), hot, tasks=tasks).where(F.col("marks") == 0)
