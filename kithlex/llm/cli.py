@@ -20,10 +20,12 @@ from kithlex.llm.secret_scan import find_secrets, fit_randomness, samples_from_c
 from kithlex.llm.simhash import drop_near_duplicates
 from kithlex.llm.suffix_trees import RepeatRule
 from kithlex.llm.warc import build_derivatives, read_warc, stream_warc, write_warc
-from kithlex.llm.whitening import fit_whitening, whiten
+from kithlex.llm.whitening import Whitening, fit_whitening, whiten
 
 Arguments = argparse.Namespace
 
+WHITENING_MODEL = "_model/components"
+
 
 def derive_warc(spark: SparkSession, args: Arguments) -> None:
     """From WARC files, write WARC files of metadata records and of plain-text records."""
@@ -90,9 +92,17 @@ def cut_repeats(spark: SparkSession, args: Arguments) -> None:
 
 
 def whiten_embeddings(spark: SparkSession, args: Arguments) -> None:
-    """Copy a table of vectors with their leading principal coordinates, each of variance one."""
+    """Copy a table of vectors with their leading principal coordinates, each of variance one, and keep the model."""
     vectors = spark.read.parquet(args.input)
-    whiten(vectors, fit_whitening(vectors, args.components)).write.parquet(args.output)
+    model = fit_whitening(vectors, args.components)
+    whiten(vectors, model).write.parquet(args.output)
+    model.save(spark, f"{args.output}/{WHITENING_MODEL}")
+
+
+def whiten_more(spark: SparkSession, args: Arguments) -> None:
+    """Copy a table of later vectors or queries with their coordinates in the space of an earlier whitening."""
+    model = Whitening.load(spark, f"{args.like}/{WHITENING_MODEL}")
+    whiten(spark.read.parquet(args.input), model).write.parquet(args.output)
 
 
 def infill(spark: SparkSession, args: Arguments) -> None:
@@ -124,6 +134,7 @@ _JOBS = {
     },
     cut_repeats: {"--words": {"type": int, "default": RepeatRule.window_words, "help": "the shortest passage to cut"}},
     whiten_embeddings: {"--components": {"type": int, "required": True, "help": "how many coordinates to keep"}},
+    whiten_more: {"--like": {"required": True, "help": "the output of whiten-embeddings"}},
     infill: {
         "--unit": {"choices": list(UNITS), "default": Infilling.unit, "help": "what the cuts fall between"},
         "--rate": {"type": int, "default": Infilling.rate, "help": "the percentage of documents to transform"},

@@ -10,12 +10,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithlex.llm.batches import Batches, arrow_schema, map_batches
-from kithlex.llm.chebyshev import leading_eigenpairs
+from kithlex.llm.batches import Batches, arrow_schema, map_batches, rows_to_batch
+from kithlex.llm.chebyshev import Product, leading_eigenpairs
 from kithlex.llm.matrices import finite_rows, joined_bytes, longest_size, to_lists
+from kithlex.sources.paths import literal
 from kithlex.sources.scratch import materialize_measuring
 from kithlex.sources.shipping import ship_library
 
@@ -29,6 +30,8 @@ _SLICE_ENTRIES = 1 << 14
 _BLOCK_ENTRIES = 128
 _BLOCKS = "rows int, size int, entry_bytes int, entries binary"
 
+_MODEL = "component int, vector array<double>, variance double, explained double, residual double, passes int"
+
 
 def _in_blocks(vectors: DataFrame) -> DataFrame:
     """The finite vectors of a table of one column, in single precision where that loses nothing."""
@@ -108,6 +111,20 @@ class Whitening:
     """The largest error that any variance can have."""
     passes: int
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write a new table with a row for each component, numbered from 1, and the mean as component 0."""
+        parts = [(self.mean, None, None), *zip(self.components.T, self.variances, self.explained)]
+        rows = [(number, *part, self.residual, self.passes) for number, part in enumerate(parts)]
+        spark.createDataFrame(pa.table(rows_to_batch(rows, arrow_schema(_MODEL)))).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Whitening":
+        """Exactly the model that was saved, by which later vectors and queries get coordinates in the same space."""
+        first, *others = sorted(spark.read.schema(_MODEL).parquet(literal(path)).collect())
+        components = np.reshape([row.vector for row in others], (len(others), len(first.vector))).T
+        variances, explained = (np.array([row[name] for row in others]) for name in ("variance", "explained"))
+        return cls(np.array(first.vector), components, variances, explained, first.residual, first.passes)
+
 
 def fit_whitening(embeddings: DataFrame, components: int, column: str = "embedding") -> Whitening:
     """The mean and at most ``components`` leading principal components of all vectors, to double precision.
@@ -130,20 +147,34 @@ def fit_whitening(embeddings: DataFrame, components: int, column: str = "embeddi
     return Whitening(covariance.mean, axes * signs, variances, variances / trace, found.residuals.max(), found.passes)
 
 
+def _transformed(rows: DataFrame, column: str, output: str, size: int, transform: Product) -> DataFrame:
+    """Apply a function of matrices with ``size`` columns to the finite vectors. Any other vector gives null."""
+    ship_library(rows.sparkSession)
+
+    def over_batch(vectors: pa.Array) -> pa.Array:
+        matrix, is_usable = finite_rows(vectors, size)
+        return to_lists(transform(matrix)).take(pa.array(np.cumsum(is_usable) - 1, mask=~is_usable))
+
+    return rows.withColumn(output, F.arrow_udf(over_batch, "array<double>")(column))
+
+
 def whiten(embeddings: DataFrame, model: Whitening, column: str = "embedding", output: str = "whitened") -> DataFrame:
     """Add, or replace, the column ``output``: each vector's coordinates along the components, in standard deviations.
 
     It is null for a vector that is null or holds a null or non-finite entry. Missing entries are zero, and those
     beyond the model's are ignored. Rows are independent and never shuffled; an empty table stays empty.
     """
-    ship_library(embeddings.sparkSession)
     mean, projection = model.mean, model.components / np.sqrt(model.variances)
+    return _transformed(embeddings, column, output, len(mean), lambda matrix: (matrix - mean) @ projection)
 
-    def project(vectors: pa.Array) -> pa.Array:
-        matrix, is_usable = finite_rows(vectors, len(mean))
-        return to_lists((matrix - mean) @ projection).take(pa.array(np.cumsum(is_usable) - 1, mask=~is_usable))
 
-    return embeddings.withColumn(output, F.arrow_udf(project, "array<double>")(column))
+def unwhiten(whitened: DataFrame, model: Whitening, column: str = "whitened", output: str = "restored") -> DataFrame:
+    """Add, or replace, the column ``output``: the vector that some coordinates from :func:`whiten` stand for.
+
+    That is the original, less what it had outside the components. Odd rows are treated as they are there.
+    """
+    mean, axes = model.mean, (model.components * np.sqrt(model.variances)).T
+    return _transformed(whitened, column, output, len(axes), lambda matrix: matrix @ axes + mean)
 
 
 def identity_error(whitened: DataFrame, column: str = "whitened") -> float:

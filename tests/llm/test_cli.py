@@ -73,3 +73,6 @@ def test_embeddings_are_whitened(spark, tmp_path):
     table(spark, "embedding array<double>", [([1.0, 5.0],), ([7.0, 5.0],)]).write.parquet(f"{tmp_path}/in")
     main(["whiten-embeddings", f"{tmp_path}/in", f"{tmp_path}/out", "--components", "2"])
     assert sorted(row.whitened for row in spark.read.parquet(f"{tmp_path}/out").collect()) == [[-1.0], [1.0]]
+    table(spark, "embedding array<double>", [([10.0, 0.0],)]).write.parquet(f"{tmp_path}/later")
+    main(["whiten-more", f"{tmp_path}/later", f"{tmp_path}/more", "--like", f"{tmp_path}/out"])
+    assert spark.read.parquet(f"{tmp_path}/more").first().whitened == [2.0]

@@ -1,6 +1,7 @@
 """Subspace iteration and whitening against a dense eigendecomposition."""
 
 import math
+from dataclasses import astuple
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ from numpy.polynomial.chebyshev import chebval
 from kithlex.llm import queries
 from kithlex.llm.chebyshev import chebyshev_filter, leading_eigenpairs
 from kithlex.llm.matrices import pack_rows, unpack_rows
-from kithlex.llm.whitening import fit_whitening, identity_error, whiten
+from kithlex.llm.whitening import Whitening, fit_whitening, identity_error, unwhiten, whiten
 from tests.building import read_rows
 from tests.llm.corpus import table, with_clashes
 
@@ -93,6 +94,20 @@ def test_directions_without_variance_are_left_out(spark, vectors, expected):
     assert [row.whitened for row in whiten(rows, fit_whitening(rows, 8)).orderBy("vec_id").collect()] == expected
 
 
+@pytest.mark.parametrize("rank", [0, 3])
+def test_a_saved_model_is_unchanged_and_gives_the_vectors_back(spark, tmp_path, rank):
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(size=(50, rank)) @ rng.normal(size=(rank, 7)) + 5
+    rows = with_clashes(table(spark, VECTORS, list(enumerate([*vectors.tolist(), None, [math.nan]]))))
+    fitted = fit_whitening(rows, 5)
+    fitted.save(spark, f"{tmp_path}/the [model]")
+    loaded = Whitening.load(spark, f"{tmp_path}/the [model]")
+    assert all(map(np.array_equal, astuple(loaded), astuple(fitted))) and loaded.components.shape == (7, rank)
+    restored = [row.restored for row in unwhiten(whiten(rows, loaded), loaded).orderBy("vec_id").collect()]
+    np.testing.assert_allclose(restored[:50], vectors, atol=1e-12)
+    assert restored[50:] == [None, None]
+
+
 def test_the_report_matches_numpy(spark, medium_dir):
     embeddings = np.array([row[1] for row in sorted(read_rows(medium_dir, "embeddings"))])
     x, n = np.floor(1024 * embeddings).astype(np.int64) + 100_000, len(embeddings)
