@@ -5,6 +5,7 @@ and the driver hold only the dimensions times the width of the block, however ma
 with Chebyshev filters decides what the passes multiply; see :mod:`kithlex.llm.chebyshev`.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -30,6 +31,12 @@ _SLICE_ENTRIES = 1 << 14
 _BLOCK_ENTRIES = 128
 _BLOCKS = "rows int, size int, entry_bytes int, entries binary"
 
+# Starting a task costs as much as multiplying some megabytes, so a pass gives each about this many or more.
+_LEAST_TASK_BYTES = 16 << 20
+
+# The driver adds up the sums of all tasks if they are at most this many numbers. Beyond that a shuffle does.
+_COLLECTED_CELLS = 1 << 18
+
 _MODEL = "component int, vector array<double>, variance double, explained double, residual double, passes int"
 
 
@@ -67,9 +74,10 @@ class Covariance:
     """The covariance, with divisor n, of the finite vectors in a column. They are written once, for many passes."""
 
     def __init__(self, rows: DataFrame, column: str) -> None:
-        self._blocks, found = materialize_measuring(
-            _in_blocks(rows.select(column)), count=F.sum("rows"), size=F.max("size")
-        )
+        measures = {"count": F.sum("rows"), "size": F.max("size"), "bytes": F.sum(F.length("entries"))}
+        blocks, found = materialize_measuring(_in_blocks(rows.select(column)), **measures)
+        self._most_tasks = (found["bytes"] or 0) // _LEAST_TASK_BYTES + 1
+        self._blocks = blocks.coalesce(self._most_tasks)
         self.count, self.size = found["count"] or 0, found["size"] or 1
         self.mean = self._average(lambda matrix: matrix.sum(axis=0), (self.size,))
 
@@ -88,15 +96,18 @@ class Covariance:
         return float(self._average(lambda matrix: np.square(matrix - mean).sum(axis=0), mean.shape).sum())
 
     def _average(self, total_of: Callable[[np.ndarray], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
-        """The sum of ``total_of`` over all batches, for each row. Tasks add up their own, and Spark adds those."""
+        """The sum of ``total_of`` over all batches, for each row. Each task adds up its own first."""
         size = self.size
 
         def add_up(batches: Batches) -> Batches:
             sums = sum(map(total_of, _matrices(batches, size)), np.zeros(shape))
             yield pa.record_batch({"cell": np.arange(sums.size), "value": sums.ravel()})
 
-        cells = map_batches(self._blocks, add_up, "cell bigint, value double").groupBy("cell").sum("value")
-        return cells.toArrow().sort_by("cell")[1].to_numpy().reshape(shape) / max(self.count, 1)
+        cells = map_batches(self._blocks, add_up, "cell bigint, value double")
+        if self._most_tasks * math.prod(shape) > _COLLECTED_CELLS:
+            cells = cells.groupBy("cell").sum("value")
+        numbers, values = (column.to_numpy() for column in cells.toArrow().columns)
+        return np.bincount(numbers, values, math.prod(shape)).reshape(shape) / max(self.count, 1)
 
 
 @dataclass(frozen=True)

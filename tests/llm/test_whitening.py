@@ -7,10 +7,10 @@ import numpy as np
 import pytest
 from numpy.polynomial.chebyshev import chebval
 
-from kithlex.llm import queries
+from kithlex.llm import queries, whitening
 from kithlex.llm.chebyshev import chebyshev_filter, leading_eigenpairs
 from kithlex.llm.matrices import pack_rows, unpack_rows
-from kithlex.llm.whitening import Whitening, fit_whitening, identity_error, unwhiten, whiten
+from kithlex.llm.whitening import Covariance, Whitening, fit_whitening, identity_error, unwhiten, whiten
 from tests.building import read_rows
 from tests.llm.corpus import table, with_clashes
 
@@ -61,6 +61,15 @@ def test_packed_rows_lose_nothing():
     assert np.array_equal(unpack_rows(pack_rows(matrix)[1:], 2), matrix[1:])
 
 
+@pytest.mark.parametrize("collected_cells", [0, 1 << 18])
+def test_the_sums_of_many_tasks_are_added_by_a_shuffle_or_by_the_driver(spark, monkeypatch, collected_cells):
+    monkeypatch.setattr(whitening, "_LEAST_TASK_BYTES", 2_000)
+    monkeypatch.setattr(whitening, "_COLLECTED_CELLS", collected_cells)
+    vectors = np.random.default_rng(3).normal(size=(200, 6))
+    covariance = Covariance(table(spark, VECTORS, list(enumerate(vectors.tolist()))).repartition(8), "embedding")
+    np.testing.assert_allclose(covariance.times(np.eye(6)), np.cov(vectors.T, bias=True), atol=1e-14)
+
+
 def test_whitening_matches_numpy_despite_a_huge_mean_and_odd_rows(spark):
     rng = np.random.default_rng(0)
     vectors = rng.normal(size=(300, 40)) * 0.7 ** np.arange(40) @ rotated(np.ones(40)) + 1e6
