@@ -1,8 +1,12 @@
 """A sparse index over a folder of ``user<TAB>ids`` files: the least and the greatest user of each file.
 
 The files of a job are sorted by user, so an id lies within the range of one file at most. The index is only ever a
-reason to skip a file that it knows by name and size. One that was added or changed its size since is always read,
-and unsorted files merely have wide ranges. Names are relative, so the folder can be moved or copied.
+reason to skip a file that it knows. One that was added or changed since is always read, and unsorted files merely have
+wide ranges.
+
+Spark never gives the same name to two files, so its files are known by their relative name and size, and their folder
+can be moved or copied. Any other, such as ``part-r-00000``, may have been written again at the same size, and is known
+by the time of its last change as well.
 """
 
 from collections.abc import Callable, Sequence
@@ -18,14 +22,18 @@ from kithlex.sources.text import unescaped
 
 INDEX = "_index/files"
 
-_FILE = ["file_name", "file_size"]
-_SCHEMA = "file_name string, file_size bigint, least_id bigint, greatest_id bigint"
+_FILE = ["file_name", "file_size", "file_version"]
+_SCHEMA = "file_name string, file_size bigint, file_version bigint, least_id bigint, greatest_id bigint"
+
+_SPARK_FILE_NAME = r"\Apart-[0-9]+-[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}"
 
 
 def _identity(folder: SharedPath) -> list[Column]:
-    """The name below ``folder`` and the size of the file that a scanned row comes from."""
+    """The name below ``folder``, the size and the version of the file that a scanned row comes from."""
     name = F.substr(unescaped("_metadata.file_path"), F.lit(len(str(folder / "x"))))
-    return [name.alias("file_name"), F.col("_metadata.file_size").alias("file_size")]
+    is_written_once = F.col("_metadata.file_name").rlike(_SPARK_FILE_NAME)
+    version = F.when(is_written_once, 0).otherwise(F.unix_micros("_metadata.file_modification_time"))
+    return [name.alias("file_name"), F.col("_metadata.file_size").alias("file_size"), version.alias("file_version")]
 
 
 def write_index(spark: SparkSession, path: str) -> None:

@@ -1,7 +1,9 @@
 """Looking users up in result files, with and without an index. The results are made up for the tests."""
 
 import gzip
+import os
 import random
+import shutil
 from pathlib import Path
 
 import pytest
@@ -31,6 +33,12 @@ def look_up_as_table(spark, results, users):
     return look_up_table(frame(spark, "watched_users", [(user,) for user in [None, *users, *users]]), results)
 
 
+def rewrite(file, content, seconds_later):
+    time = file.stat().st_mtime_ns + seconds_later * 10**9
+    file.write_bytes(content)
+    os.utime(file, ns=(time, time))
+
+
 @pytest.fixture
 def results(spark, tmp_path):
     folder = write_files(tmp_path / "the [results]", FILES)
@@ -56,11 +64,17 @@ def test_only_files_that_can_hold_the_users_are_opened(spark, results, find, use
 
 
 def test_other_files_are_not_even_opened_to_be_listed(spark, results):
-    # Deliberately damaged, at the same size, so that opening the file would fail.
-    Path(results, "part-2.gz").write_bytes(b"x" * len(FILES["part-2.gz"]))
+    # Deliberately damaged, at the same size and time, so that opening the file would fail.
+    rewrite(Path(results, "part-2.gz"), b"x" * len(FILES["part-2.gz"]), seconds_later=0)
     assert rows(look_up(spark, results, [10])) == [(10, "7")]
 
 
+@pytest.mark.parametrize("find", [look_up, look_up_as_table])
+def test_a_file_written_again_at_the_same_size_is_read(spark, results, find):
+    rewrite(Path(results, "part-1"), FILES["part-1"].replace("100", "700").encode(), seconds_later=1)
+    assert rows(find(spark, results, [700])) == [(700, "8")]
+
+
 def test_results_without_an_index_are_read_whole(spark, tmp_path):
     folder = write_files(tmp_path, FILES)
     assert rows(look_up(spark, folder, [-3, 500, 7])) == [(-3, ""), (500, "1")]
@@ -82,6 +96,8 @@ def test_the_recommender_publishes_an_index_that_names_one_file_for_a_user(spark
     assert len(list(tmp_path.glob("out/part-*"))) == 8
     assert [len(files_holding(spark, f"{tmp_path}/out", [user])) for user in (-200, 9, 10, 201, 202)] == [1, 1, 1, 1, 0]
     assert rows(look_up(spark, f"{tmp_path}/out", [10])) == [(10, "9")]
+    copy = shutil.copytree(f"{tmp_path}/out", f"{tmp_path}/copy", copy_function=shutil.copyfile)
+    assert len(files_holding(spark, copy, [10])) == 1
 
 
 def test_a_table_of_users_opens_exactly_the_ranges_it_meets_however_they_overlap(spark, tmp_path):
