@@ -79,6 +79,18 @@ def index_files(spark: SparkSession, args: Arguments) -> None:
     search.index_files(read_files(spark, args.lines, "text_lines"), args.store, args.batch)
 
 
+@_command("files", "store", "batch")
+def unindex_files(spark: SparkSession, args: Arguments) -> None:
+    """Take a table of corpus and file names out of a search index, as a named batch."""
+    search.remove_files(spark.read.parquet(args.files), args.store, args.batch)
+
+
+@_command("store", "batch")
+def compact_index(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite a search index without the counts of replaced and removed files, as a named batch."""
+    search.compact_index(spark, args.store, args.batch)
+
+
 @_command("store", "output", "terms")
 def search_files(spark: SparkSession, args: Arguments) -> None:
     """Write the indexed files that hold any of the words, ranked by relevance."""

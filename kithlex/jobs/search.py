@@ -1,13 +1,14 @@
 """A stored index of each file's word counts, and searches that read nothing but the index.
 
 The table ``counts`` lies in buckets by word, so a search opens only the buckets of its terms. The table ``files`` has
-each file's length and the batch that last brought it. Only the counts of that batch hold, so replacing a file needs no
-search for its earlier words.
+each file's length and the batch that last brought it. Only the counts of that batch hold, so replacing or removing a
+file needs no search for its earlier words. Searches skip those until the index is compacted.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kithlex.operators.skew import frequent_keys, salted_join
 from kithlex.operators.words.positions import FILE, count_by_file
 from kithlex.operators.words.relevance import rank_by_bm25
 from kithlex.sources.store import FIRST_BATCH, TableStore
@@ -28,6 +29,29 @@ def index_files(lines: DataFrame, path: str, batch: str = FIRST_BATCH) -> None:
     store.commit(batch)
 
 
+def remove_files(files: DataFrame, path: str, batch: str) -> None:
+    """Take the ``(corpus, file_name)`` of a table out of all later results and out of the statistics that rank them.
+
+    Unknown, null and repeated names do no harm. A later batch may bring a file back.
+    """
+    store = TableStore(files.sparkSession, path)
+    if store.has_batch(batch):
+        return
+    store.upsert("files", store.read("files").limit(0), FILE[::-1], cleared=files.select(*FILE).dropna().distinct())
+    store.commit(batch)
+
+
+def compact_index(spark: SparkSession, path: str, batch: str) -> None:
+    """Write the counts that still hold as one segment, so that a search again opens a single bucket for each term."""
+    store = TableStore(spark, path)
+    if store.has_batch(batch):
+        return
+    counts, key = store.read("counts"), [*FILE[::-1], "batch"]
+    holding = salted_join(counts, store.read("files"), key, frequent_keys(counts, "file_name"), "left_semi")
+    store.replace("counts", holding.select(*counts.columns))
+    store.commit(batch)
+
+
 def search(terms: DataFrame, path: str) -> DataFrame:
     """The indexed files that hold any ``word`` of ``terms`` exactly, ranked by BM25. Nulls and repeats are ignored."""
     store = TableStore(terms.sparkSession, path)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameReader
 from kithlex.cli import main
 from kithlex.jobs.search import index_files, search
 from kithlex.settings import BUCKET_ROWS
+from kithlex.sources.store import TableStore
 from tests.building import configured, frame, write_rows
 from tests.comparing import assert_has_rows
 from tests.plain_text import bm25_ranking, words
@@ -31,6 +32,23 @@ def test_later_batches_add_replace_and_empty_files(spark, tmp_path):
     assert_has_rows(spark.read.parquet(f"{tmp_path}/out"), ranking(first | second, {"oak", "ash"}))
 
 
+def test_removed_files_leave_the_ranking_and_compacting_drops_their_counts(spark, tmp_path, everything_is_big):
+    index, terms = f"{tmp_path}/index", frame(spark, "word string", [("oak",), ("ash",)])
+    first = {"kept": "oak elm a b c d e f", "gone": "oak oak ash", "back": "oak fir"}
+    index_files(frame(spark, "text_lines", lines_of(first)), index, "first")
+    names = [("c", "gone"), ("c", "gone"), ("c", "back"), ("other", "kept"), ("c", None)]
+    write_rows(tmp_path / "names", "corpus string, file_name string", names)
+    main(["unindex-files", f"{tmp_path}/names", index, "removal"])
+    index_files(frame(spark, "text_lines", lines_of({"back": "ash"})), index, "second")
+    main(["unindex-files", f"{tmp_path}/names", index, "removal"])
+    expected = ranking({"kept": first["kept"], "back": "ash"}, {"oak", "ash"})
+    assert_has_rows(search(terms, index), expected)
+
+    main(["compact-index", index, "compaction"])
+    assert_has_rows(search(terms, index), expected)
+    assert [TableStore(spark, index, batch).read("counts").count() for batch in ("second", "compaction")] == [13, 9]
+
+
 def test_a_search_opens_only_the_buckets_of_its_terms(spark, tmp_path, monkeypatch):
     texts = {f"file{n}": " ".join(f"w{word}" for word in range(n, 300, n)) for n in range(1, 9)}
     with configured(spark, {BUCKET_ROWS.key: 60}):
