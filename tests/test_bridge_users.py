@@ -14,6 +14,7 @@ from kithlex.operators.graph.network import Network
 from kithlex.plans.graph import approx_bridge_users
 from tests import brute_force
 from tests.building import frame, odd_lists, write_rows
+from tests.measuring import shuffles_left
 
 
 def share_held(estimates, exact, count):
@@ -60,3 +61,20 @@ def test_sampling_goes_on_until_it_has_met_a_small_island_of_bridges(spark):
 @pytest.mark.parametrize("lists", [[], [(1, None)]])
 def test_a_graph_without_friendships_needs_no_source(spark, lists):
     assert estimate_betweenness(Network.of(frame(spark, "friend_lists", lists))).collect() == [(1, 0.0)] * len(lists)
+
+
+def test_a_graph_with_many_links_is_searched_in_narrow_waves_that_leave_no_messages(spark, monkeypatch):
+    rng, waves, levels = random.Random(0), [], betweenness._levels
+    lists = [(user, rng.sample(range(64), 12)) for user in range(64)]
+
+    def counting_levels(send, sources):
+        waves.append(sources.count())
+        return levels(send, sources)
+
+    monkeypatch.setattr(betweenness, "_levels", counting_levels)
+    monkeypatch.setattr(betweenness, "_WAVE_MESSAGES", 1_000)
+    network = Network.of(frame(spark, "friend_lists", lists))
+    with shuffles_left(spark) as sizes:
+        estimates = dict(estimate_betweenness(network).collect())
+    assert estimates == pytest.approx(brute_force.betweenness(brute_force.friendships(lists)))
+    assert waves == [32, 32] and len(sizes) <= len(waves)
