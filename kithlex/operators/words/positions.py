@@ -11,14 +11,17 @@ from pyspark.sql import functions as F
 
 from kithlex.functions.records import join_ids
 from kithlex.functions.tokens import WORD, whitespace_words
-from kithlex.operators.skew import materialize_sizes, salted_join
+from kithlex.operators.skew import common_key_join, materialize_sizes, tasks_for
 from kithlex.operators.words.counts import count_words
 from kithlex.settings import BLOCK_ROWS
-from kithlex.sources.scratch import materialize
+from kithlex.sources.scratch import materialize, materialize_counting, materialize_measuring
 
 FILE = ["corpus", "file_name"]
 _BLOCK = [*FILE, "block"]
 
+# About how much text makes one word, for sizing tasks.
+_WORD_BYTES = 6
+
 
 def _block_of(lines: DataFrame) -> Column:
     return F.expr(f"line_no div {BLOCK_ROWS.of(lines)}").alias("block")
@@ -31,6 +34,28 @@ def _worded_lines(lines: DataFrame) -> DataFrame:
     return distinct.select("*", _block_of(lines)).where(" AND ".join(f"{key} IS NOT NULL" for key in _BLOCK))
 
 
+def _in_blocks(lines: DataFrame) -> DataFrame:
+    """The lines that hold a word, those of each ``block`` together, in as many tasks as their words need.
+
+    A file with few enough lines is one block, and is marked as a ``whole_file``.
+    """
+    is_long = F.col("rows") > BLOCK_ROWS.of(lines)
+    files, found = materialize_measuring(
+        lines.groupBy(*FILE).agg(F.count("*").alias("rows"), F.sum(F.octet_length("line")).alias("bytes")),
+        bytes=F.zeroifnull(F.sum("bytes")),
+    )
+    is_whole = F.col("rows").isNull()
+    return (
+        lines.where(F.col("line").rlike(WORD))
+        .select(*FILE, "line_no", "line")
+        .dropna()
+        .join(F.broadcast(files.where(is_long)), FILE, "left")
+        .withColumns({"block": F.when(is_whole, 0).otherwise(_block_of(lines)), "whole_file": is_whole})
+        .drop("rows", "bytes")
+        .repartition(tasks_for(lines, found["bytes"] / _WORD_BYTES), *_BLOCK)
+    )
+
+
 def count_by_file(lines: DataFrame) -> DataFrame:
     """``(corpus, file_name, word, word_count)``. The task that drops a block's repeated rows also adds it up."""
     blocks = lines.select(*FILE, "line_no", "line", _block_of(lines)).repartition(*_BLOCK)
@@ -165,15 +190,14 @@ def postings(lines: DataFrame) -> DataFrame:
     A row has the word's ``word_count`` and ``line_nos`` in that block and its overall ``file_count``. Most
     blocks are a ``whole_file``, and their rows need no putting together.
     """
-    is_only_block = F.count("*").over(Window.partitionBy(*FILE)) == 1
-    blocks = lines.select(*FILE, _block_of(lines)).distinct().withColumn("whole_file", is_only_block)
-    entries = materialize(
-        _worded_lines(lines)
-        .repartition(*_BLOCK)
-        .join(blocks, _BLOCK)
+    # Spark sorts the groups of a collecting aggregate, which is far quicker if a hash leads the key. This one also
+    # keeps the rows of a word together, so that they compress well.
+    leading_hash = F.shiftleft(F.xxhash64("word"), 32).bitwiseOR(F.shiftrightunsigned(F.xxhash64(*_BLOCK), 32))
+    entries, entry_count = materialize_counting(
+        _in_blocks(lines)
+        .distinct()
         .select(*_BLOCK, "whole_file", "line_no", F.explode(whitespace_words(F.col("line"))).alias("word"))
-        # Spark sorts the groups of a collecting aggregate, which is far quicker if a hash leads the key.
-        .groupBy(F.xxhash64("word", *_BLOCK).alias("hash"), "word", *_BLOCK, "whole_file")
+        .groupBy(leading_hash.alias("hash"), "word", *_BLOCK, "whole_file")
         .agg(F.count("*").alias("word_count"), F.sort_array(F.collect_set("line_no")).alias("line_nos"))
         .drop("hash")
     )
@@ -182,7 +206,8 @@ def postings(lines: DataFrame) -> DataFrame:
     per_file = entries.groupBy("word", long_file).count()
     per_word = per_file.groupBy("word").agg(F.sum(files).alias("file_count"), F.sum("count").alias("rows"))
     file_counts, hot = materialize_sizes(per_word, "word", "rows")
-    return salted_join(entries, file_counts.drop("rows"), "word", hot).orderBy("word", *_BLOCK)
+    index, order = common_key_join(entries, file_counts, "word", "rows", hot).drop("rows"), ["word", *_BLOCK]
+    return index.repartitionByRange(tasks_for(lines, entry_count), *order).sortWithinPartitions(*order)
 
 
 def postings_by_file(index: DataFrame) -> DataFrame:
