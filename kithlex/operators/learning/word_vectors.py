@@ -13,23 +13,34 @@ from kithlex.functions.vectors import random_vector, sum_vectors, unit_length, v
 from kithlex.operators.graph.network import ROW_BYTES, routing
 from kithlex.operators.learning.neighbours import RECALL, best_matches
 from kithlex.operators.ranking import top_k
-from kithlex.operators.skew import HotKeys, materialize_sizes, salted_join
+from kithlex.operators.skew import HotKeys, common_key_join, materialize_sizes
 from kithlex.operators.words.association import co_occurrences
 from kithlex.operators.words.counts import count_words
 from kithlex.sources.scratch import LoopStates, materialize, materialize_measuring
 
 
-def _association_matrix(lines: DataFrame, words: DataFrame) -> tuple[DataFrame, HotKeys | None]:
-    """``(word, related_word, weight)`` among ``words``, and the words with very many partners."""
-    pairs, found = materialize_measuring(co_occurrences(lines), total=F.sum("pair_count"))
-    per_word = pairs.groupBy("word").agg(F.sum("pair_count").alias("mass"), F.count("*").alias("partners"))
+def _association_matrix(lines: DataFrame, words: DataFrame) -> tuple[DataFrame, HotKeys | None, int]:
+    """``(word, related_word, weight)`` among ``words``, the words with very many partners, and a bound on the rows.
+
+    The matrix is symmetric, so only one half is saved and joined.
+    """
+    ends = ["word", "related_word"]
+    pairs, found = materialize_measuring(
+        co_occurrences(lines).where(F.col("word") < F.col("related_word")),
+        total=2 * F.sum("pair_count"),
+        rows=2 * F.count("*"),
+    )
+    mentions = pairs.select(F.explode(F.array(*ends)).alias("word"), "pair_count")
+    per_word = mentions.groupBy("word").agg(F.sum("pair_count").alias("mass"), F.count("*").alias("partners"))
     masses, hot = materialize_sizes(per_word.join(words, "word", "left_semi"), "word", "partners")
-    for end in ("word", "related_word"):
-        pairs = salted_join(pairs, masses.drop("partners").toDF(end, f"{end}_mass"), end, hot)
+    for end in ends:
+        named = masses.toDF(end, f"{end}_mass", "partners")
+        pairs = common_key_join(pairs, named, end, "partners", hot).drop("partners")
     pmi = F.ln(F.col("pair_count") / F.col("word_mass") / F.col("related_word_mass") * F.lit(found["total"]))
     # A pair seen once or twice has a high score by luck, so rare pairs are discounted.
     weight = pmi * F.col("pair_count") / (F.col("pair_count") + 2)
-    return pairs.where(pmi > 0).select("word", "related_word", weight.alias("weight")), hot
+    half = pairs.where(pmi > 0).select(*ends, weight.alias("weight"))
+    return half.select(F.stack(F.lit(2), *ends, *reversed(ends)).alias(*ends), "weight"), hot, found["rows"]
 
 
 def _orthonormal(vectors: DataFrame, size: int) -> DataFrame:
@@ -56,12 +67,12 @@ def embed_words(lines: DataFrame, min_count: int = 10, size: int = 32, steps: in
         words=F.count("*"),
         word_bytes=F.zeroifnull(F.sum(F.octet_length("word"))),
     )
-    matrix, hot = _association_matrix(lines, words)
+    matrix, hot, link_count = _association_matrix(lines, words)
     # Every word is its own faint neighbour, so one without partners still keeps a vector.
     links = matrix.union(words.select("word", "word", F.lit(1e-3))).toDF("user_id", "friend_id", "weight")
     vectors = words.select("word", random_vector(F.col("word"), size)).toDF("user_id", "vector")
-    states = LoopStates()
-    with routing(links, hot, found["word_bytes"] + found["words"] * (ROW_BYTES + vector_bytes(size))) as send:
+    states, state_bytes = LoopStates(), found["word_bytes"] + found["words"] * (ROW_BYTES + vector_bytes(size))
+    with routing(links, hot, state_bytes, link_count) as send:
         for step in range(steps):
             basis = _orthonormal(vectors, size) if step else vectors
             vectors, _ = states.checkpoint(send(basis).groupBy("user_id").agg(sum_vectors("vector", size, "weight")))

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from kithlex.operators import skew
+from kithlex.operators.learning.word_vectors import embed_words
 from kithlex.operators.words import positions
 from kithlex.settings import BLOCK_ROWS, TASK_ROWS
 from tests.building import configured, frame
@@ -53,3 +54,12 @@ def test_the_entries_of_the_index_are_shuffled_once(spark, lines):
         index = positions.postings(frame(spark, "text_lines", lines))
         entry_count = len(index.collect())
     assert sum(size > 15 * entry_count for size in sizes) == 1
+
+
+def test_word_pairs_are_shuffled_only_to_be_counted_and_placed(spark, lines):
+    texts = [line.split() for *_, line in lines]
+    pairs = {frozenset(pair) for words in texts for gap in (1, 2) for pair in zip(words, words[gap:])}
+    with shuffles_left(spark) as sizes, configured(spark, {TASK_ROWS.key: TASK_ROWS.default}):
+        embedded = embed_words(frame(spark, "text_lines", lines), min_count=1, size=2, steps=1)
+    assert embedded.count() == len({word for words in texts for word in words})
+    assert sum(size > 10 * len(pairs) for size in sizes) <= 2
