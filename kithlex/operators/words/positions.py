@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from kithlex.functions.records import join_ids
 from kithlex.functions.tokens import WORD, whitespace_words
-from kithlex.operators.skew import common_key_join, materialize_sizes, tasks_for
+from kithlex.operators.skew import common_key_join, hot_keys, materialize_sizes, tasks_for
 from kithlex.operators.words.counts import count_words
-from kithlex.settings import BLOCK_ROWS
+from kithlex.settings import BLOCK_ROWS, HOT_KEY_ROWS
 from kithlex.sources.scratch import materialize, materialize_counting, materialize_measuring
 
 FILE = ["corpus", "file_name"]
@@ -22,6 +22,9 @@ _BLOCK = [*FILE, "block"]
 # About how much text makes one word, for sizing tasks.
 _WORD_BYTES = 6
 
+# One phrase in this many is looked at to find the openings that are too common for one task.
+_PHRASES_PER_PROBE = 128
+
 
 def _block_of(lines: DataFrame) -> Column:
     return F.expr(f"line_no div {BLOCK_ROWS.of(lines)}").alias("block")
@@ -106,8 +109,8 @@ def with_margins(lines: DataFrame, width: int) -> DataFrame:
     words = F.col("words")
     by_line = Window.partitionBy(*_BLOCK).orderBy("line_no")
     in_block = materialize(
-        _worded_lines(lines)
-        .repartition(*_BLOCK)
+        _in_blocks(lines)
+        .distinct()
         .withColumn("words", whitespace_words(F.col("line")))
         .withColumns({"head": F.slice(words, 1, width), "tail": _last(words, width)})
         .withColumns({"before": _nearby("tail", behind, by_line), "after": _nearby("head", ahead, by_line)})
@@ -147,20 +150,47 @@ def with_margins(lines: DataFrame, width: int) -> DataFrame:
 
 
 def count_ngrams(lines: DataFrame, sizes: Sequence[int] = (2, 3)) -> DataFrame:
-    """``(ngram, gram_size, ngram_count)`` for phrases that may cross line ends but never files."""
+    """``(ngram, gram_size, ngram_count)`` for phrases that may cross line ends but never files.
+
+    The phrases that start at one word travel as one row, to the task of the ``opening`` that they share, and there are
+    as many tasks as the text needs. Those with a very common opening are added up where they stand instead.
+    """
     if min(sizes) < 2:
         raise ValueError("a phrase has at least two words")
+    shortest, longest = min(sizes), max(sizes)
     start, size = F.col("start"), F.col("gram_size")
-    return (
-        with_margins(lines, max(sizes) - 1)
-        .select(F.concat("words", "after").alias("run"), F.size("words").alias("own_words"))
-        .select("run", F.explode(F.sequence(F.lit(1), "own_words")).alias("start"))
-        .select("*", F.explode(F.lit(sorted(set(sizes)))).alias("gram_size"))
-        .where(start + size - 1 <= F.size("run"))
-        .groupBy(F.array_join(F.slice("run", start, size), " ").alias("ngram"), "gram_size")
-        .agg(F.count("*").alias("ngram_count"))
-        .withColumn("gram_size", size.cast("bigint"))
+    starts = (
+        with_margins(lines, longest - 1)
+        .select(*FILE, "line_no", F.concat("words", "after").alias("run"), F.size("words").alias("own_words"))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), "own_words")))
+        .where(start + shortest - 1 <= F.size("run"))
     )
+    opening = F.array_join(F.slice("run", start, shortest), " ").alias("opening")
+    further = {f"word_{place + 1}": F.get("run", start + place - 1) for place in range(shortest, longest)}
+    phrases = starts.select(opening, *(word.alias(name) for name, word in further.items()))
+
+    def counted(rows: DataFrame) -> DataFrame:
+        ngram, by_size = F.col("opening"), {shortest: F.col("opening")}
+        for length, name in enumerate(further, shortest + 1):
+            by_size[length] = ngram = F.concat(ngram, F.lit(" "), name)
+        choices = (F.struct(by_size[n].alias("ngram"), F.lit(n).alias("gram_size")) for n in sorted(set(sizes)))
+        return (
+            rows.select("opening", F.inline(F.array(*choices)))
+            .dropna()
+            .groupBy("opening", "ngram", size)
+            .agg(F.count("*").alias("ngram_count"))
+            .select("ngram", size.cast("bigint"), "ngram_count")
+        )
+
+    word_total = lines.select(F.zeroifnull(F.sum(F.octet_length("line")))).first()[0] / _WORD_BYTES
+    tasks, hot = tasks_for(lines, word_total * len(set(sizes))), None
+    if word_total > HOT_KEY_ROWS.of(lines):
+        probes = starts.where(F.xxhash64(*FILE, "line_no", start) % _PHRASES_PER_PROBE == 0).groupBy(opening)
+        hot = hot_keys(probes.agg((F.count("*") * _PHRASES_PER_PROBE).alias("rows")), "opening", "rows")
+    if not hot:
+        return counted(phrases.repartition(tasks, "opening"))
+    labelled, is_common = hot.attach(phrases, "opening", "salts"), F.col("salts").isNotNull()
+    return counted(labelled.where(~is_common).repartition(tasks, "opening")).union(counted(labelled.where(is_common)))
 
 
 def concordance(lines: DataFrame, keywords: DataFrame, width: int = 5) -> DataFrame:

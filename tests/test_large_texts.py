@@ -4,11 +4,12 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from kithlex.operators import skew
 from kithlex.operators.learning.word_vectors import embed_words
 from kithlex.operators.words import positions
-from kithlex.settings import BLOCK_ROWS, TASK_ROWS
+from kithlex.settings import BLOCK_ROWS, HOT_KEY_ROWS, TASK_ROWS
 from tests.building import configured, frame
 from tests.comparing import assert_has_rows
 from tests.measuring import shuffles_left
@@ -63,3 +64,21 @@ def test_word_pairs_are_shuffled_only_to_be_counted_and_placed(spark, lines):
         embedded = embed_words(frame(spark, "text_lines", lines), min_count=1, size=2, steps=1)
     assert embedded.count() == len({word for words in texts for word in words})
     assert sum(size > 10 * len(pairs) for size in sizes) <= 2
+
+
+def most_rows_in_a_task(result):
+    return max(Counter(task for task, *_ in result.select(F.spark_partition_id(), "*").collect()).values())
+
+
+@pytest.mark.parametrize("sizes, hot_rows", [((2, 3), 500_000), ((2, 3), 250), ((5, 3), 250), ((2,), 250)])
+def test_phrases_are_counted_in_as_many_tasks_as_the_text_needs(spark, lines, sizes, hot_rows):
+    files = defaultdict(list)
+    for _, name, _, line in lines:
+        files[name] += line.split()
+    expected = Counter(
+        (" ".join(words[i : i + n]), n) for words in files.values() for n in sizes for i in range(len(words) - n + 1)
+    )
+    with configured(spark, {HOT_KEY_ROWS.key: hot_rows}):
+        counts = positions.count_ngrams(frame(spark, "text_lines", lines + lines[::7]), sizes)
+    assert_has_rows(counts, [(*phrase, count) for phrase, count in expected.items()])
+    assert most_rows_in_a_task(counts) < len(expected) / 9
