@@ -8,12 +8,14 @@ changes are settled, and they leave the loop with their edges.
 
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithlex.operators.friends.lists import EDGE
+from kithlex.operators.graph.blocks import Arrays, Gather, stepping, sums_by
 from kithlex.operators.graph.chains import Chains
-from kithlex.operators.graph.network import ROW_BYTES, STEPS_PER_CHECKPOINT, Network, Send, routing
+from kithlex.operators.graph.network import STEPS_PER_CHECKPOINT, Network, Send
 from kithlex.operators.skew import HotKeys, frequent_keys, salted_join
 from kithlex.sources.scratch import LoopStates, materialize
 
@@ -32,6 +34,23 @@ def _lowered(send: Send, estimates: DataFrame, floor: int) -> DataFrame:
     )
 
 
+def _lowered_in_blocks(gather: Gather, estimates: DataFrame, floor: int) -> DataFrame:
+    """The same step as :func:`_lowered`."""
+
+    def lower(own: Arrays, heard: Arrays) -> Arrays:
+        users, values, _ = sums = sums_by(heard, ["core_number"], "friends")
+        order = np.argsort((users.astype(np.int64) << 32) - values)
+        users, values, friends = (column[order] for column in sums)
+        so_far = friends.cumsum()
+        at_least = so_far - (so_far - friends)[np.searchsorted(users, users)]
+        lowered = np.full_like(own["core_number"], floor)
+        np.maximum.at(lowered, users, np.minimum(values, at_least))
+        return {"core_number": lowered, "before": own["core_number"]}
+
+    estimates = estimates.select("user_id", "core_number")
+    return gather(estimates, ["core_number"], lower, "core_number bigint, before bigint")
+
+
 def _narrowed(links: DataFrame, estimates: DataFrame, floor: int, ceiling: int, hubs: HotKeys | None) -> DataFrame:
     """The links among the users in a band. Friends above it always count, so they join a user's link to themself."""
     estimate = F.col("core_number")
@@ -42,7 +61,7 @@ def _narrowed(links: DataFrame, estimates: DataFrame, floor: int, ceiling: int,
     return heard.groupBy(sender, "friend_id").agg(F.sum("friends").alias("friends"))
 
 
-def _settle(edges: DataFrame, user_count: int, hubs: HotKeys | None) -> DataFrame:
+def _settle(edges: DataFrame, edge_count: int, user_count: int, hubs: HotKeys | None) -> DataFrame:
     """``(user_id, core_number)`` for the ends of ``edges``, of which there are at most ``user_count``."""
     estimates = materialize(edges.groupBy("user_id").agg(F.count("*").alias("core_number")))
     links = edges.withColumn("friends", F.lit(1)).union(estimates.select("user_id", "user_id", F.lit(0)))
@@ -51,10 +70,10 @@ def _settle(edges: DataFrame, user_count: int, hubs: HotKeys | None) -> DataFram
     band = {"floor": F.min(F.when(fell, estimate)), "ceiling": F.max(F.when(fell, F.col("before")))}
     states, link_states, settled, floor = LoopStates(), LoopStates(), [], 0
     while True:
-        with routing(links, hubs, user_count * ROW_BYTES) as send:
+        with stepping(links, edge_count, user_count, hubs, _lowered, _lowered_in_blocks) as lowered:
             while True:
                 for _ in range(STEPS_PER_CHECKPOINT):
-                    estimates = _lowered(send, estimates, floor)
+                    estimates = lowered(estimates, floor)
                 estimates, found = states.checkpoint(estimates, **band)
                 if found["floor"] is None:
                     return reduce(DataFrame.union, [estimates, *settled]).drop("before")
@@ -63,8 +82,9 @@ def _settle(edges: DataFrame, user_count: int, hubs: HotKeys | None) -> DataFram
                     break
         floor, user_count = found["floor"], unsettled
         settled.append(materialize(estimates.where(~in_band)))
-        links, _ = link_states.checkpoint(_narrowed(links, estimates, floor, found["ceiling"], hubs))
-        estimates = estimates.where(in_band)
+        narrowed = _narrowed(links, estimates, floor, found["ceiling"], hubs)
+        links, left = link_states.checkpoint(narrowed, rows=F.count("*"))
+        estimates, edge_count = estimates.where(in_band), left["rows"]
 
 
 def find_core_numbers(network: Network) -> DataFrame:
@@ -76,7 +96,7 @@ def find_core_numbers(network: Network) -> DataFrame:
     stand_in = F.least("first_id", "last_id")
     halves = chains.links.where(F.col("hops") > 1).select(F.stack(F.lit(2), "user_id", stand_in, stand_in, "user_id"))
     edges = chains.links.where(F.col("hops") == 1).select(*EDGE).union(halves)
-    cores = _settle(edges, network.user_count, network.hubs).toDF("stand_in", "core_number")
+    cores = _settle(edges, network.edge_count, network.user_count, network.hubs).toDF("stand_in", "core_number")
     stand_ins = chains.exits.groupBy("user_id").agg(F.min("last_id").alias("stand_in"))
     users = network.users.join(stand_ins, "user_id", "left").withColumn("stand_in", F.coalesce("stand_in", "user_id"))
     # Whoever is left has no friend, or two on a ring.

@@ -5,11 +5,13 @@ import random
 import numpy as np
 import pytest
 
+from kithlex.operators.graph import blocks, cores
 from kithlex.operators.graph.network import Network
 from kithlex.operators.learning.users import embed_users
+from kithlex.settings import HOT_KEY_ROWS
 from kithlex.sources.scratch import releasing_shuffles
 from tests import brute_force
-from tests.building import frame
+from tests.building import configured, frame, odd_lists
 from tests.measuring import shuffles_left
 
 
@@ -42,3 +44,18 @@ def test_overlapping_releases_restore_the_session(spark):
         first.__exit__(None, None, None)
         assert spark.conf.get(key) == "true"
     assert spark.conf.get(key) == before
+
+
+@pytest.fixture
+def in_blocks(spark, monkeypatch):
+    """Lists with more links than one task may take, but no hub. The test must pass values in blocks."""
+    uses, gathering = [], blocks.gathering
+    monkeypatch.setattr(blocks, "gathering", lambda *args: uses.append(args) or gathering(*args))
+    with configured(spark, {HOT_KEY_ROWS.key: 250}):
+        yield odd_lists(3, users=120) + random_lists(90, 2)
+    assert uses
+
+
+def test_core_numbers_in_blocks(spark, in_blocks):
+    found = cores.find_core_numbers(Network.of(frame(spark, "friend_lists", in_blocks)))
+    assert dict(found.drop("friend_count").collect()) == brute_force.core_numbers(brute_force.friendships(in_blocks))
