@@ -1,12 +1,14 @@
 """Scores from random walks along the links."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithlex.functions.vectors import one_hot, sum_vectors, vector_bytes
-from kithlex.operators.graph.network import Network, repeat
+from kithlex.operators.graph.blocks import Arrays, Gather, stepping
+from kithlex.operators.graph.network import Network, Send, repeat
 from kithlex.operators.ranking import number_rows, top_k
-from kithlex.operators.skew import salted_join
+from kithlex.operators.skew import either_hot, frequent_keys, salted_join
 from kithlex.sources.scratch import LoopStates, materialize_counting
 
 DAMPING = 0.85
@@ -15,6 +17,17 @@ DAMPING = 0.85
 _WALKS_PER_VECTOR = 16
 
 
+def _received(send: Send, scores: DataFrame) -> DataFrame:
+    return send(scores).groupBy("user_id").agg(F.sum(F.col("score") * F.col("share")).alias("received"))
+
+
+def _received_in_blocks(gather: Gather, scores: DataFrame) -> DataFrame:
+    def add_up(_: Arrays, heard: Arrays) -> Arrays:
+        return {"received": np.bincount(heard["receiver"], heard["score"] * heard["share"])}
+
+    return gather(scores, ["score"], add_up, "received double")
+
+
 def page_rank(network: Network, steps: int = 20, damping: float = DAMPING) -> DataFrame:
     """``(user_id, score)`` after ``steps`` power iterations from equal scores. The scores sum to 1.
 
@@ -22,13 +35,14 @@ def page_rank(network: Network, steps: int = 20, damping: float = DAMPING) -> Da
     minus what did travel, which is measured while each step is saved.
     """
     links = network.even_shares().union(network.loops().withColumn("share", F.lit(0.0)))
-    received = (damping * F.sum(F.col("score") * F.col("share"))).alias("received")
+    hubs = either_hot(network.hubs, frequent_keys(network.edges, "friend_id", network.edge_count))
     users, states = max(network.user_count, 1), LoopStates()
     scores = network.users.select("user_id", F.lit(1 / users).alias("score"))
-    with network.routing(links) as send:
+    with stepping(links, network.edge_count, users, hubs, _received, _received_in_blocks) as received:
         for _ in range(steps):
             arrived, found = states.checkpoint(
-                send(scores).groupBy("user_id").agg(received), total=F.zeroifnull(F.sum("received"))
+                received(scores).withColumn("received", damping * F.col("received")),
+                total=F.zeroifnull(F.sum("received")),
             )
             scores = arrived.select("user_id", (F.col("received") + (1 - found["total"]) / users).alias("score"))
     return scores

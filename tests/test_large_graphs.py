@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from kithlex.operators.graph import blocks, cores
+from kithlex.operators.graph import blocks, cores, walks
 from kithlex.operators.graph.network import Network
 from kithlex.operators.learning.users import embed_users
 from kithlex.settings import HOT_KEY_ROWS
@@ -59,3 +59,8 @@ def in_blocks(spark, monkeypatch):
 def test_core_numbers_in_blocks(spark, in_blocks):
     found = cores.find_core_numbers(Network.of(frame(spark, "friend_lists", in_blocks)))
     assert dict(found.drop("friend_count").collect()) == brute_force.core_numbers(brute_force.friendships(in_blocks))
+
+
+def test_page_rank_in_blocks(spark, in_blocks):
+    found = walks.page_rank(Network.of(frame(spark, "friend_lists", in_blocks), directed=True))
+    assert dict(found.collect()) == pytest.approx(brute_force.page_rank(brute_force.listed_by(in_blocks)), rel=1e-9)
