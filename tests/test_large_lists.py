@@ -5,7 +5,7 @@ import random
 import pytest
 
 from kithlex.operators.friends import recommend, stripes
-from kithlex.settings import HOT_KEY_ROWS
+from kithlex.settings import HOT_KEY_ROWS, LONG_LIST_SIZE, PROFILE_COST
 from tests import brute_force
 from tests.building import configured, frame, odd_lists
 from tests.comparing import rows
@@ -41,3 +41,27 @@ def test_users_too_many_to_broadcast_are_served_alike(spark, monkeypatch, hot_ro
     with configured(spark, {HOT_KEY_ROWS.key: hot_rows}):
         found = recommend.top_candidates(frame(spark, "friend_lists", lists), 3, users=users).collect()
     assert sorted(map(tuple, found)) == sorted(row for row in best(lists, 3) if row[0] in chosen)
+
+
+def test_members_are_handed_only_the_start_of_their_longest_list(spark, monkeypatch):
+    lists, handed = random_lists(1, 400, 1_000) + random_lists(1_000, 8, 1_000), []
+
+    def counting_tally(sent, *args, **options):
+        handed.append(sent.selectExpr("sum(size(friends))").first()[0])
+        return stripes.tally(sent, *args, **options)
+
+    monkeypatch.setattr(recommend, "tally", counting_tally)
+    with configured(spark, {LONG_LIST_SIZE.key: 100}):
+        found = recommend.top_candidates(frame(spark, "friend_lists", lists)).collect()
+    assert sorted(map(tuple, found)) == sorted(best(lists, 10))
+    assert sum(handed) < 400**2
+
+
+@pytest.mark.parametrize("rank", [recommend.top_candidates, recommend.top_by_adamic_adar, recommend.top_by_jaccard])
+def test_overlapping_and_repeated_long_lists_rank_as_short_ones_do(spark, rank):
+    lists = frame(spark, "friend_lists", odd_lists(2) + 2 * random_lists(3, 25, 90))
+    expected = sorted(map(tuple, rank(lists, 3).collect()))
+    with configured(spark, {LONG_LIST_SIZE.key: 12, PROFILE_COST.key: 10**6, HOT_KEY_ROWS.key: 150}):
+        found = sorted(map(tuple, rank(lists, 3).collect()))
+    assert [row[:3] for row in found] == [row[:3] for row in expected]
+    assert [row[3:] for row in found] == [pytest.approx(row[3:]) for row in expected]
