@@ -5,7 +5,7 @@ import random
 import pytest
 
 from kithlex.operators.friends import recommend, stripes
-from kithlex.settings import HOT_KEY_ROWS, LONG_LIST_SIZE, PROFILE_COST
+from kithlex.settings import HOT_KEY_ROWS, LONG_LIST_SIZE, PROFILE_COST, TASK_ROWS
 from tests import brute_force
 from tests.building import configured, frame, odd_lists
 from tests.comparing import rows
@@ -65,3 +65,11 @@ def test_overlapping_and_repeated_long_lists_rank_as_short_ones_do(spark, rank):
         found = sorted(map(tuple, rank(lists, 3).collect()))
     assert [row[:3] for row in found] == [row[:3] for row in expected]
     assert [row[3:] for row in found] == [pytest.approx(row[3:]) for row in expected]
+
+
+def test_many_pairs_are_counted_in_more_tasks_than_the_session_has_partitions(spark):
+    lists, cores = random_lists(100, 20, 500), spark.sparkContext.defaultParallelism
+    with configured(spark, {TASK_ROWS.key: 1_000 // cores, "spark.sql.shuffle.partitions": cores}):
+        ranked = recommend.top_candidates(frame(spark, "friend_lists", lists), 2)
+        found = rows(ranked.selectExpr("*", "spark_partition_id()"))
+    assert [row[:-1] for row in found] == sorted(best(lists, 2)) and len({row[-1] for row in found}) > cores
