@@ -73,3 +73,25 @@ def test_many_pairs_are_counted_in_more_tasks_than_the_session_has_partitions(sp
         ranked = recommend.top_candidates(frame(spark, "friend_lists", lists), 2)
         found = rows(ranked.selectExpr("*", "spark_partition_id()"))
     assert [row[:-1] for row in found] == sorted(best(lists, 2)) and len({row[-1] for row in found}) > cores
+
+
+@pytest.fixture
+def beside_a_long_list(spark, monkeypatch):
+    """Lists of which one is long. No count in the test may hand out as many ids as that one has pairs."""
+    handed = []
+
+    def counting_tally(sent, *args, **options):
+        handed.append(sent.selectExpr("sum(size(friends))").first()[0] or 0)
+        return stripes.tally(sent, *args, **options)
+
+    monkeypatch.setattr(recommend, "tally", counting_tally)
+    with configured(spark, {LONG_LIST_SIZE.key: 50}):
+        yield [(-1, list(range(200))), *random_lists(300, 8, 400)]
+    assert max(handed) < 200**2
+
+
+def test_fallback_suggestions_do_not_pair_up_a_long_list(spark, beside_a_long_list):
+    found = recommend.top_with_fallback(frame(spark, "friend_lists", beside_a_long_list), 3).collect()
+    shared = [(row.user_id, row.candidate_id, row.mutual_count, row.rank) for row in found if row.basis == "mutual"]
+    assert sorted(shared) == sorted(row for row in best(beside_a_long_list, 3) if row[0] < 300)
+    assert len(found) == 3 * len(beside_a_long_list)
