@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from kithlex.jobs import stored_graph
 from kithlex.operators.friends import recommend, stripes
 from kithlex.settings import HOT_KEY_ROWS, LONG_LIST_SIZE, PROFILE_COST, TASK_ROWS
 from tests import brute_force
@@ -95,3 +96,10 @@ def test_fallback_suggestions_do_not_pair_up_a_long_list(spark, beside_a_long_li
     shared = [(row.user_id, row.candidate_id, row.mutual_count, row.rank) for row in found if row.basis == "mutual"]
     assert sorted(shared) == sorted(row for row in best(beside_a_long_list, 3) if row[0] < 300)
     assert len(found) == 3 * len(beside_a_long_list)
+
+
+def test_stored_recommendations_do_not_pair_up_a_long_list(spark, tmp_path, beside_a_long_list):
+    stored_graph.create_graph(frame(spark, "friend_lists", beside_a_long_list), str(tmp_path), True)
+    stored = stored_graph.recommendation_changes(spark, str(tmp_path)).select("user_id", "new_recommendations")
+    found = {(user, int(id), rank) for user, ids in stored.collect() for rank, id in enumerate(ids.split(","), 1)}
+    assert found == {(user, id, rank) for user, id, _, rank in best(beside_a_long_list, 10)}
