@@ -19,6 +19,9 @@ from kithlex.operators.friends.stripes import (
 from kithlex.operators.skew import frequent_keys, materialize_sizes, salted_join, spread
 from kithlex.sources.scratch import materialize, materialize_counting
 
+# Up to this size it is cheaper to hand a list to all of its members than to search it for each of their best pairs.
+_HANDED_LIST_SIZE = 128
+
 
 def count_mutual_friends(
     lists: DataFrame, users: DataFrame | None = None, flagged: DataFrame | None = None
@@ -99,15 +102,32 @@ def candidates_among(pairs: DataFrame, lists: DataFrame) -> DataFrame:
     return shared.groupBy(*PAIR).agg(F.sum("copies").alias("mutual_count"))
 
 
-def explain_pairs(pairs: DataFrame, lists: DataFrame) -> DataFrame:
-    """Add ``mutual_count`` and ``via_ids``, the owners of the shared lists, to distinct pairs of users."""
-    pairs, pair_count = materialize_counting(pairs)
+def _shared_by_stripes(pairs: DataFrame, pair_count: int, lists: DataFrame) -> DataFrame:
+    """Each pair with no ``via_id``, and with each of its lists. All pairs of a user meet that user's lists together."""
+    sets, is_long = as_sets(lists), F.size("friends") > _HANDED_LIST_SIZE
+    short = spread(sets.where(~is_long)).toDF("via_id", "friends")
+    handed = short.select(F.explode("friends").alias("user_id"), "friends", "via_id", F.lit(1).alias("copies"))
+    searched = shared_lists(pairs, pair_count, sets.where(is_long)).unionByName(pairs, allowMissingColumns=True)
+    stripes = handed.union(searched.select("user_id", F.array("candidate_id"), "via_id", "copies"))
+    wanted = pairs.groupBy("user_id").agg(F.collect_list(F.struct(*pairs.drop("user_id").columns)).alias("pairs"))
     return (
-        shared_lists(pairs, pair_count, lists)
-        .unionByName(pairs, allowMissingColumns=True)
-        .groupBy(*pairs.columns)
-        .agg(
-            F.zeroifnull(F.sum("copies")).alias("mutual_count"),
-            join_ids(F.sort_array(F.collect_set("via_id"))).alias("via_ids"),
-        )
+        salted_join(stripes, wanted.hint("shuffle_hash"), "user_id", frequent_keys(entries(lists), "friend_id"))
+        .select(*stripes.columns, F.inline("pairs"))
+        .where(F.array_contains("friends", F.col("candidate_id")))
+    )
+
+
+def explain_pairs(pairs: DataFrame, lists: DataFrame, few_per_user: bool = False) -> DataFrame:
+    """Add ``mutual_count`` and ``via_ids``, the owners of the shared lists, to distinct pairs of users.
+
+    Where most users have some pairs, none has many and no id is null, ``few_per_user`` shuffles less.
+    """
+    pairs, pair_count = materialize_counting(pairs)
+    if few_per_user:
+        shared = _shared_by_stripes(pairs, pair_count, lists)
+    else:
+        shared = shared_lists(pairs, pair_count, lists).unionByName(pairs, allowMissingColumns=True)
+    return shared.groupBy(*pairs.columns).agg(
+        F.zeroifnull(F.sum("copies")).alias("mutual_count"),
+        join_ids(F.sort_array(F.collect_set("via_id"))).alias("via_ids"),
     )

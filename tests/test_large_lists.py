@@ -5,7 +5,7 @@ import random
 import pytest
 
 from kithlex.jobs import stored_graph
-from kithlex.operators.friends import recommend, stripes
+from kithlex.operators.friends import mutual, recommend, stripes
 from kithlex.settings import HOT_KEY_ROWS, LONG_LIST_SIZE, PROFILE_COST, TASK_ROWS
 from tests import brute_force
 from tests.building import configured, frame, odd_lists
@@ -103,3 +103,19 @@ def test_stored_recommendations_do_not_pair_up_a_long_list(spark, tmp_path, besi
     stored = stored_graph.recommendation_changes(spark, str(tmp_path)).select("user_id", "new_recommendations")
     found = {(user, int(id), rank) for user, ids in stored.collect() for rank, id in enumerate(ids.split(","), 1)}
     assert found == {(user, id, rank) for user, id, _, rank in best(beside_a_long_list, 10)}
+
+
+def test_only_long_lists_are_searched_to_explain_recommendations(spark, monkeypatch):
+    lists = random_lists(2, 150, 300) + random_lists(200, 6, 300) + random_lists(20, 6, 300)
+    searched, lists_holding_both = [], mutual.lists_holding_both
+
+    def recording(pairs, pair_count, memberships):
+        searched.append(memberships.count())
+        return lists_holding_both(pairs, pair_count, memberships)
+
+    def via_ids(*pair):
+        return ",".join(map(str, sorted({owner for owner, friends in lists if set(pair) <= set(friends)})))
+
+    monkeypatch.setattr(mutual, "lists_holding_both", recording)
+    found = rows(recommend.explained_candidates(frame(spark, "friend_lists", lists), 3))
+    assert found == sorted((*row, via_ids(*row[:2])) for row in best(lists, 3)) and searched == [300]
