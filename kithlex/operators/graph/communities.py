@@ -1,11 +1,13 @@
 """Groups of users with many friendships among them."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithlex.operators.friends.lists import EDGE
+from kithlex.operators.graph.blocks import Arrays, Gather, stepping, sums_by
 from kithlex.operators.graph.components import merge_groups, name_groups
-from kithlex.operators.graph.network import ROW_BYTES, Network, relabel, repeat, routing
+from kithlex.operators.graph.network import ROW_BYTES, Network, Send, relabel, repeat, routing
 from kithlex.operators.graph.triangles import rate_ties
 from kithlex.operators.skew import HotKeys, frequent_keys, salted_join, with_group_size
 from kithlex.sources.scratch import LoopStates, materialize, materialize_measuring
@@ -15,6 +17,29 @@ _RESTING_ONE_IN = 4
 _SWEEPS_PER_LEVEL = 4
 
 
+def _cheapest(users: np.ndarray, costs: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """For each user, numbered from 0, the smallest of the ids with their lowest cost."""
+    lowest, chosen = np.full(users.max() + 1, costs.max()), np.full(users.max() + 1, ids.max())
+    np.minimum.at(lowest, users, costs)
+    is_best = costs == lowest[users]
+    np.minimum.at(chosen, users[is_best], ids[is_best])
+    return chosen
+
+
+def _voted(send: Send, labels: DataFrame) -> DataFrame:
+    votes = F.sum("weight").alias("votes")
+    winner = F.min(F.struct(-F.col("votes"), "community_id")).getField("community_id").alias("community_id")
+    return send(labels).groupBy("user_id", "community_id").agg(votes).groupBy("user_id").agg(winner)
+
+
+def _voted_in_blocks(gather: Gather, labels: DataFrame) -> DataFrame:
+    def vote(_: Arrays, heard: Arrays) -> Arrays:
+        users, ids, votes = sums_by(heard, ["community_id"], "weight")
+        return {"community_id": _cheapest(users, -votes, ids)}
+
+    return gather(labels, ["community_id"], vote, "community_id bigint")
+
+
 def propagate_labels(network: Network, steps: int = 10) -> DataFrame:
     """``(user_id, community_id, community_size)`` after all users have ``steps`` times taken the top label.
 
@@ -24,14 +49,7 @@ def propagate_labels(network: Network, steps: int = 10) -> DataFrame:
     both_ways = F.stack(F.lit(2), "user_a", "user_b", "user_b", "user_a").alias(*EDGE)
     friendships = rate_ties(network).select(both_ways, (F.col("common_friends") + 1).alias("weight"))
     links = materialize(friendships.union(network.loops().withColumn("weight", F.lit(1))))
-    votes = F.sum("weight").alias("votes")
-    winner = F.min(F.struct(-F.col("votes"), "community_id")).getField("community_id").alias("community_id")
-
-    with network.routing(links) as send:
-
-        def vote(labels: DataFrame) -> DataFrame:
-            return send(labels).groupBy("user_id", "community_id").agg(votes).groupBy("user_id").agg(winner)
-
+    with stepping(links, network.edge_count, network.user_count, network.hubs, _voted, _voted_in_blocks) as vote:
         labels = repeat(vote, network.loops().toDF("user_id", "community_id"), steps)
     return with_group_size(labels, "community_id", "community_size").select(*labels.columns, "community_size")
 

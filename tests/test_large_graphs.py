@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from kithlex.operators.graph import blocks, cores, walks
+from kithlex.operators.graph import blocks, communities, cores, walks
 from kithlex.operators.graph.network import Network
 from kithlex.operators.learning.users import embed_users
 from kithlex.settings import HOT_KEY_ROWS
@@ -64,3 +64,8 @@ def test_core_numbers_in_blocks(spark, in_blocks):
 def test_page_rank_in_blocks(spark, in_blocks):
     found = walks.page_rank(Network.of(frame(spark, "friend_lists", in_blocks), directed=True))
     assert dict(found.collect()) == pytest.approx(brute_force.page_rank(brute_force.listed_by(in_blocks)), rel=1e-9)
+
+
+def test_labels_in_blocks(spark, in_blocks):
+    found = communities.propagate_labels(Network.of(frame(spark, "friend_lists", in_blocks))).drop("community_size")
+    assert dict(found.collect()) == brute_force.propagated_labels(brute_force.friendships(in_blocks))
