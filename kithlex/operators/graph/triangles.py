@@ -5,16 +5,17 @@ the number of friendships pointing away, so those lists are short even next to a
 found once by intersecting two of them.
 """
 
-from itertools import permutations
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithlex.operators.friends.lists import EDGE
 from kithlex.operators.graph.components import connected_groups
 from kithlex.operators.graph.network import Network
-from kithlex.operators.skew import HotKeys, salted_join, with_group_size
+from kithlex.operators.skew import HotKeys, frequent_keys, salted_join, tasks_for, with_group_size
 from kithlex.sources.scratch import LoopStates, materialize, materialize_counting
+from kithlex.sources.shipping import ship_library
 from kithlex.sources.store import TableStore
 
 
@@ -111,22 +112,65 @@ def truss(network: Network, min_common: int = 2) -> DataFrame:
         dropped = _at_both_ends(near.where(is_weak).select(*EDGE))
 
 
-def friend_circles(network: Network) -> DataFrame:
-    """``(user_id, friend_id, circle_id, circle_size, circle_count)``: the components among each user's friends.
+def _circles_in_task(ties: pa.Table) -> pa.Table:
+    """The circles of some users from all of their ties. Seats are numbered by user and friend."""
+    users, user_numbers = np.unique(ties["user_id"].to_numpy(), return_inverse=True)
+    friends, ends = np.unique([ties[name].to_numpy() for name in ("friend_id", "other_id")], return_inverse=True)
+    seats, ends = np.unique(user_numbers * len(friends) + ends.reshape(2, -1), return_inverse=True)
+    ends, firsts = ends.reshape(2, -1), np.arange(len(seats))
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(firsts, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(firsts, further := firsts[firsts]):
+            firsts = further
+        ends = firsts[ends]
+    owners, seated = np.divmod(seats, len(friends))
+    return pa.table(
+        {
+            "user_id": users[owners],
+            "friend_id": friends[seated],
+            "circle_id": friends[seated[firsts]],
+            "circle_size": np.bincount(firsts)[firsts],
+            "circle_count": np.bincount(owners[firsts == np.arange(len(seats))])[owners],
+        }
+    )
 
-    A triangle joins two friends of each of its corners. The circles of all users are found together, as the
-    components of one graph of ``(user, friend)`` seats, so those of a hub are not left to a single task.
-    """
 
-    def seat(user: str, friend: str) -> Column:
-        return F.struct(user, friend).cast("struct<user_id: bigint, friend_id: bigint>")
+def _circles_across_tasks(ties: DataFrame, hubs: HotKeys) -> DataFrame:
+    """The same as the components of one graph of ``(user, friend)`` seats, which no task holds whole."""
+
+    def seat(friend: str) -> Column:
+        return F.struct("user_id", friend).cast("struct<user_id: bigint, friend_id: bigint>")
 
-    corners = permutations(("first", "second", "third"))
-    ends = (seat(user, friend) for user, *friends in corners for friend in friends)
-    links = _triangles(_pointed(network), network.hubs).select(F.stack(F.lit(6), *ends).alias(*EDGE))
+    ends, is_link = [seat("friend_id"), seat("other_id")], F.col("friend_id") != F.col("other_id")
+    links = ties.where(is_link).select(F.stack(F.lit(2), *ends, *reversed(ends)).alias(*EDGE))
     groups = connected_groups(*materialize_counting(links)).select("user_id.*", "group_id")
-    seats = network.edges.join(groups, EDGE, "left").withColumn("group_id", F.coalesce("group_id", seat(*EDGE)))
+    seats = ties.where(~is_link).select(*EDGE).join(groups, EDGE, "left")
+    seats = seats.withColumn("group_id", F.coalesce("group_id", seat("friend_id")))
     named = with_group_size(materialize(seats), "group_id", "circle_size", F.min("friend_id").alias("circle_id"))
     circles = materialize(named.select(*EDGE, "circle_id", "circle_size"))
     counts = circles.groupBy("user_id").agg(F.count_if(F.col("friend_id") == F.col("circle_id")).alias("circle_count"))
-    return salted_join(circles, counts, "user_id", network.hubs)
+    return salted_join(circles, counts, "user_id", hubs)
+
+
+def friend_circles(network: Network) -> DataFrame:
+    """``(user_id, friend_id, circle_id, circle_size, circle_count)``: the components among each user's friends.
+
+    A triangle ties two friends of each of its corners, and every friend is tied to themself. The ties of a user meet
+    in one task, unless they are too many for it.
+    """
+    ship_library(network.edges.sparkSession)
+    triangles, triangle_count = materialize_counting(_triangles(_pointed(network), network.hubs))
+    corners = F.stack(F.lit(3), "first", "second", "third", "second", "first", "third", "third", "first", "second")
+    ties = network.edges.withColumn("other_id", F.col("friend_id")).union(triangles.select(corners))
+    tie_count = network.edge_count + 3 * triangle_count
+    tasks, hot = tasks_for(ties, tie_count), frequent_keys(ties, "user_id", tie_count)
+
+    def in_tasks(rows: DataFrame) -> DataFrame:
+        dealt = rows.withColumn("task", F.pmod(F.hash("user_id"), F.lit(tasks))).repartitionById(tasks, "task")
+        schema = ", ".join(f"{name} bigint" for name in (*EDGE, "circle_id", "circle_size", "circle_count"))
+        return dealt.groupBy("task").applyInArrow(_circles_in_task, schema)
+
+    if not hot:
+        return in_tasks(ties)
+    labelled, is_hot = hot.attach(ties, "user_id", "salts"), F.col("salts").isNotNull()
+    return in_tasks(labelled.where(~is_hot).drop("salts")).union(_circles_across_tasks(labelled.where(is_hot), hot))

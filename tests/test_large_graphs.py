@@ -1,11 +1,12 @@
 """The ways in which large graphs are handled, tried on small ones. The graphs are made up for the tests."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 
-from kithlex.operators.graph import blocks, communities, cores, walks
+from kithlex.operators.graph import blocks, communities, cores, triangles, walks
 from kithlex.operators.graph.network import Network
 from kithlex.operators.learning.users import embed_users
 from kithlex.settings import HOT_KEY_ROWS
@@ -69,3 +70,21 @@ def test_page_rank_in_blocks(spark, in_blocks):
 def test_labels_in_blocks(spark, in_blocks):
     found = communities.propagate_labels(Network.of(frame(spark, "friend_lists", in_blocks))).drop("community_size")
     assert dict(found.collect()) == brute_force.propagated_labels(brute_force.friendships(in_blocks))
+
+
+def test_only_the_circles_of_hubs_are_found_across_tasks(spark, monkeypatch):
+    lists, searched, connected_groups = [*random_lists(150, 3), (-1, list(range(150)))], [], triangles.connected_groups
+
+    def recording(links, count):
+        searched.extend(user for (user,) in links.select("user_id.user_id").distinct().collect())
+        return connected_groups(links, count)
+
+    monkeypatch.setattr(triangles, "connected_groups", recording)
+    graph, expected = brute_force.friendships(lists), []
+    for user, friends in graph.items():
+        circles = brute_force.components({friend: graph[friend] & friends for friend in friends})
+        sizes = Counter(circles.values())
+        expected += [(user, friend, circle, sizes[circle], len(sizes)) for friend, circle in circles.items()]
+    with configured(spark, {HOT_KEY_ROWS.key: 200}):
+        found = triangles.friend_circles(Network.of(frame(spark, "friend_lists", lists))).collect()
+    assert sorted(map(tuple, found)) == sorted(expected) and searched == [-1]
