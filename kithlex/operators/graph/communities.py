@@ -1,13 +1,13 @@
 """Groups of users with many friendships among them."""
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithlex.operators.friends.lists import EDGE
 from kithlex.operators.graph.blocks import Arrays, Gather, stepping, sums_by
 from kithlex.operators.graph.components import merge_groups, name_groups
-from kithlex.operators.graph.network import ROW_BYTES, Network, Send, relabel, repeat, routing
+from kithlex.operators.graph.network import Network, Send, relabel, repeat
 from kithlex.operators.graph.triangles import rate_ties
 from kithlex.operators.skew import HotKeys, frequent_keys, salted_join, with_group_size
 from kithlex.sources.scratch import LoopStates, materialize, materialize_measuring
@@ -54,32 +54,49 @@ def propagate_labels(network: Network, steps: int = 10) -> DataFrame:
     return with_group_size(labels, "community_id", "community_size").select(*labels.columns, "community_size")
 
 
-def _regroup(links: DataFrame, nodes: DataFrame, node_count: int, total_volume: int, hubs: HotKeys | None) -> DataFrame:
-    """``(user_id, group_id)`` after a few sweeps in which nodes move to the group that gains most by it.
-
-    A node's ``volume`` is the number of friendship ends in it, and every node has a link to itself.
-    """
+def _moved(send: Send, nodes: DataFrame, may_move: Column, total_volume: int) -> DataFrame:
+    """``(user_id, volume, group_id)`` after one sweep, from each node's ``group_id`` and ``group_volume``."""
     own, volume, is_home = F.col("user_id") == F.col("sender_id"), F.col("volume"), F.col("is_home")
     offer = [F.sum(F.when(own, 0).otherwise(F.col("weight"))).alias("pull"), F.bool_or(own).alias("is_home")]
     others_volume = F.col("group_volume") - F.when(is_home, volume).otherwise(0)
     loss = volume / total_volume * others_volume - F.col("pull")
     best_group = F.min(F.struct(loss, "group_id")).getField("group_id").alias("group_id")
+    offers = send(nodes).groupBy("user_id", "volume", "group_id", "group_volume").agg(*offer)
+    return offers.where(is_home | may_move).groupBy("user_id", "volume").agg(best_group)
+
+
+def _moved_in_blocks(gather: Gather, nodes: DataFrame, may_move: Column, total_volume: int) -> DataFrame:
+    group = ["group_id", "group_volume"]
+
+    def move(own: Arrays, heard: Arrays) -> Arrays:
+        volumes = np.zeros_like(own["group_volume"])
+        volumes[heard["receiver"]] = heard["volume"]
+        offers = heard | {"pull": np.where(heard["is_own"], 0, heard["weight"])}
+        users, ids, group_volumes, pulls, own_links = sums_by(offers, group, "pull", "is_own")
+        is_home, volume = own_links > 0, volumes[users]
+        losses = volume / total_volume * (group_volumes - is_home * volume) - pulls
+        losses[~(is_home | own["may_move"][users])] = np.inf
+        return {"volume": volumes, "group_id": _cheapest(users, losses, ids)}
 
+    return gather(nodes.withColumn("may_move", may_move), group, move, "volume bigint, group_id bigint")
+
+
+def _regroup(
+    links: DataFrame, link_count: int, nodes: DataFrame, node_count: int, total_volume: int, hubs: HotKeys | None
+) -> DataFrame:
+    """``(user_id, group_id)`` after a few sweeps in which nodes move to the group that gains most by it.
+
+    A node's ``volume`` is the number of friendship ends in it, and every node has a link to itself.
+    """
     states, state = LoopStates(), nodes.withColumn("group_id", F.col("user_id"))
     with_receiver_volume = salted_join(links, nodes.toDF("friend_id", "volume"), "friend_id", hubs)
-    with routing(with_receiver_volume, hubs, node_count * ROW_BYTES) as send:
+    with stepping(with_receiver_volume, link_count, node_count, hubs, _moved, _moved_in_blocks) as moved:
         for sweep in range(_SWEEPS_PER_LEVEL):
-            volumes = state.groupBy("group_id").agg(F.sum(volume).alias("group_volume"))
+            volumes = state.groupBy("group_id").agg(F.sum("volume").alias("group_volume"))
             crowded = frequent_keys(state, "group_id", node_count)
             may_move = F.xxhash64("user_id", F.lit(sweep), F.lit(node_count)) % _RESTING_ONE_IN != 0
-            state, _ = states.checkpoint(
-                send(salted_join(state.drop("volume"), volumes, "group_id", crowded))
-                .groupBy("user_id", "volume", "group_id", "group_volume")
-                .agg(*offer)
-                .where(is_home | may_move)
-                .groupBy("user_id", "volume")
-                .agg(best_group)
-            )
+            grouped = salted_join(state.drop("volume"), volumes, "group_id", crowded)
+            state, _ = states.checkpoint(moved(grouped, may_move, total_volume))
     return materialize(state.select("user_id", "group_id"))
 
 
@@ -94,9 +111,9 @@ def maximize_modularity(network: Network, min_gain: float = 0.01) -> DataFrame:
     nodes = network.users.where(F.col("friend_count") > 0).toDF("user_id", "volume")
     members = network.loops().toDF("user_id", "group_id")
     node_count, hubs, total = network.user_count, network.hubs, network.edge_count
-    modularity, gain = -1.0, min_gain
+    modularity, gain, link_count = -1.0, min_gain, total
     while total and gain >= min_gain:
-        groups = _regroup(links, nodes, node_count, total, hubs)
+        groups = _regroup(links, link_count, nodes, node_count, total, hubs)
         links, link_totals = materialize_measuring(
             relabel(links, groups, hubs).groupBy(*EDGE).agg(F.sum("weight").alias("weight")),
             rows=F.count("*"),
@@ -107,7 +124,8 @@ def maximize_modularity(network: Network, min_gain: float = 0.01) -> DataFrame:
             rows=F.count("*"),
             expected=F.sum(F.pow(F.col("volume") / total, 2)),
         )
-        node_count, hubs = node_totals["rows"], frequent_keys(links, "user_id", link_totals["rows"])
+        node_count, link_count = node_totals["rows"], link_totals["rows"]
+        hubs = frequent_keys(links, "user_id", link_count)
         gain = link_totals["inside"] - node_totals["expected"] - modularity
         if gain > 0:
             modularity += gain

@@ -88,3 +88,10 @@ def test_only_the_circles_of_hubs_are_found_across_tasks(spark, monkeypatch):
     with configured(spark, {HOT_KEY_ROWS.key: 200}):
         found = triangles.friend_circles(Network.of(frame(spark, "friend_lists", lists))).collect()
     assert sorted(map(tuple, found)) == sorted(expected) and searched == [-1]
+
+
+def test_modularity_in_blocks_finds_the_same_communities(spark, in_blocks):
+    network = Network.of(frame(spark, "friend_lists", in_blocks))
+    with configured(spark, {HOT_KEY_ROWS.key: HOT_KEY_ROWS.default}):
+        expected = sorted(communities.maximize_modularity(network).collect())
+    assert sorted(communities.maximize_modularity(network).collect()) == expected
