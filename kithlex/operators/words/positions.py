@@ -59,10 +59,15 @@ def _in_blocks(lines: DataFrame) -> DataFrame:
     )
 
 
-def count_by_file(lines: DataFrame) -> DataFrame:
-    """``(corpus, file_name, word, word_count)``. The task that drops a block's repeated rows also adds it up."""
-    blocks = lines.select(*FILE, "line_no", "line", _block_of(lines)).repartition(*_BLOCK)
-    return count_words(blocks.distinct(), FILE)
+def count_by_file(lines: DataFrame, count_repeats: bool = False) -> DataFrame:
+    """``(corpus, file_name, word, word_count)``. Repeated rows count once, or again with ``count_repeats``.
+
+    One task adds up each block, and only the counts of files with several blocks are shuffled.
+    """
+    blocks = _in_blocks(lines)
+    counts = count_words(blocks if count_repeats else blocks.distinct(), [*_BLOCK, "whole_file"])
+    long_files = counts.where(~F.col("whole_file")).groupBy(*FILE, "word").agg(F.sum("word_count").alias("word_count"))
+    return counts.where("whole_file").select(*long_files.columns).union(long_files)
 
 
 def word_positions(lines: DataFrame) -> DataFrame:

@@ -82,3 +82,10 @@ def test_phrases_are_counted_in_as_many_tasks_as_the_text_needs(spark, lines, si
         counts = positions.count_ngrams(frame(spark, "text_lines", lines + lines[::7]), sizes)
     assert_has_rows(counts, [(*phrase, count) for phrase, count in expected.items()])
     assert most_rows_in_a_task(counts) < len(expected) / 9
+
+
+def test_the_word_counts_of_short_files_stay_in_the_small_tasks_that_made_them(spark, lines):
+    expected = counts_by_file(lines)
+    counts = positions.count_by_file(frame(spark, "text_lines", lines + lines[::7]))
+    assert_has_rows(counts, [(*key, count) for key, count in expected.items()])
+    assert most_rows_in_a_task(counts) < len(expected) / 8
