@@ -70,6 +70,12 @@ def count_by_file(lines: DataFrame, count_repeats: bool = False) -> DataFrame:
     return counts.where("whole_file").select(*long_files.columns).union(long_files)
 
 
+def with_file_count(counts: DataFrame) -> DataFrame:
+    """Give the saved rows of :func:`count_by_file` the ``file_count`` of their word."""
+    sizes, hot = materialize_sizes(counts.groupBy("word").agg(F.count("*").alias("file_count")), "word", "file_count")
+    return common_key_join(counts, sizes, "word", "file_count", hot)
+
+
 def word_positions(lines: DataFrame) -> DataFrame:
     """Every word occurrence with its position in the line (``word_no``) and file (``file_word_no``)."""
     sized = _worded_lines(lines).withColumn("size", F.regexp_count("line", F.lit(WORD)))

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithlex.operators.ranking import ascending_pairs, number_rows, running_totals, top_k
-from kithlex.operators.skew import with_group_size
+from kithlex.operators.skew import read_in_tasks, tasks_for
 from kithlex.operators.words.counts import count_words
-from kithlex.operators.words.positions import FILE
+from kithlex.operators.words.positions import FILE, count_by_file, with_file_count
 from kithlex.settings import BLOCK_ROWS, SHUFFLE_PARTITIONS
-from kithlex.sources.scratch import materialize, materialize_measuring
+from kithlex.sources.scratch import materialize, materialize_counting, materialize_measuring
 
 
 def index_vocabulary(counts: DataFrame) -> DataFrame:
@@ -79,10 +79,11 @@ def profile_corpora(lines: DataFrame) -> DataFrame:
 
 def keywords_by_file(lines: DataFrame, k: int = 10) -> DataFrame:
     """Each file's ``k`` words with the highest TF-IDF ``score``, ranked."""
-    counts = materialize(count_words(lines, FILE))
+    counts, count_rows = materialize_counting(count_by_file(lines, count_repeats=True))
     file_total = counts.select(*FILE).distinct().count()
     score = F.col("word_count") * F.ln(F.lit(file_total) / F.col("file_count"))
-    scored = with_group_size(counts, "word", "file_count").select(
+    # The task that reads a count also sorts it, to cut each file to its best words.
+    scored = with_file_count(read_in_tasks(counts, tasks_for(counts, count_rows))).select(
         *FILE, "word", "word_count", score.alias("score"), F.round(score, 9).alias("rounded")
     )
     return top_k(scored, FILE, [F.desc("rounded"), "word"], k).drop("rounded")

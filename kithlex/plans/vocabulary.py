@@ -130,7 +130,7 @@ WHERE word <> related_word GROUP BY word, related_word QUALIFY rank <= 10
 
 def file_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten words that most distinguish each file, by TF-IDF."""
-    return statistics.keywords_by_file(text_lines(spark, data_dir))
+    return statistics.keywords_by_file(read_table(spark, data_dir, "text_lines"))
 
 
 FILE_KEYWORDS_SQL = f"""

@@ -1,5 +1,6 @@
 """The ways in which large texts are handled, tried on small ones. The texts are made up for the tests."""
 
+import math
 import random
 from collections import Counter, defaultdict
 
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 
 from kithlex.operators import skew
 from kithlex.operators.learning.word_vectors import embed_words
-from kithlex.operators.words import positions
+from kithlex.operators.words import positions, statistics
 from kithlex.settings import BLOCK_ROWS, HOT_KEY_ROWS, TASK_ROWS
+from kithlex.sources.scratch import write_table
 from tests.building import configured, frame
 from tests.comparing import assert_has_rows
 from tests.measuring import shuffles_left
@@ -89,3 +91,22 @@ def test_the_word_counts_of_short_files_stay_in_the_small_tasks_that_made_them(s
     counts = positions.count_by_file(frame(spark, "text_lines", lines + lines[::7]))
     assert_has_rows(counts, [(*key, count) for key, count in expected.items()])
     assert most_rows_in_a_task(counts) < len(expected) / 8
+
+
+def test_keywords_are_found_without_shuffling_the_counts(spark, lines):
+    counts, scores = counts_by_file(lines + lines[::7]), defaultdict(list)
+    holders = Counter(word for _, _, word in counts)
+    for (_, name, word), count in counts.items():
+        scores[name].append((-round(count * math.log(101 / holders[word]), 9), word))
+    with shuffles_left(spark) as sizes, configured(spark, {TASK_ROWS.key: TASK_ROWS.default}):
+        keywords = statistics.keywords_by_file(frame(spark, "text_lines", lines + lines[::7]), 1)
+        found = {row.file_name: row.word for row in keywords.collect()}
+    assert found == {name: min(scored)[1] for name, scored in scores.items()}
+    assert max(sizes) < 10 * len(counts)
+
+
+def test_a_saved_table_can_be_read_in_more_tasks_than_there_are_cores(spark, tmp_path):
+    tasks = 3 * spark.sparkContext.defaultParallelism
+    table = write_table(spark.range(0, 10 * tasks, numPartitions=tasks), f"{tmp_path}/odd [name] 100%")
+    split = skew.read_in_tasks(table, tasks)
+    assert sorted(split.collect()) == sorted(table.collect()) and most_rows_in_a_task(split) <= 20
