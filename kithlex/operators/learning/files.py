@@ -12,14 +12,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithlex.operators.ranking import top_k
-from kithlex.operators.skew import frequent_keys, partitions_for, salted_join, with_group_size
-from kithlex.operators.words.counts import count_words
-from kithlex.operators.words.positions import FILE
+from kithlex.operators.skew import frequent_keys, partitions_for, read_in_tasks, salted_join, tasks_for
+from kithlex.operators.words.positions import FILE, count_by_file, with_file_count
+from kithlex.settings import TASK_ROWS
 from kithlex.sources.scratch import materialize, materialize_counting, scratch_path
 
 # A word that is in only a few files says little about which files belong together. This many halve its weight.
 _FEW_FILES = 4
 
+# The cells of a vector are smaller than rows, so a task takes this many for each row that it could hold.
+_CELLS_PER_ROW = 8
+
 
 @dataclass(frozen=True)
 class _BagsOfWords:
@@ -32,7 +35,8 @@ class _BagsOfWords:
     def of(cls, lines: DataFrame, slots: int) -> "_BagsOfWords":
         """Hash the words to ``slots``, and number those that are taken."""
         slot = F.pmod(F.hash("word"), F.lit(slots))
-        counts, count_rows = materialize_counting(count_words(lines, FILE).withColumn("slot", slot))
+        counts, count_rows = materialize_counting(count_by_file(lines, count_repeats=True))
+        counts = counts.withColumn("slot", slot)
         taken = counts.select("slot").distinct().select(F.posexplode(F.sort_array(F.collect_list("slot"))))
         terms, term_count = materialize_counting(taken.toDF("term", "slot").withColumn("term", F.col("term") + 1))
         return cls(counts.join(F.broadcast(terms), "slot").drop("slot"), count_rows, term_count)
@@ -46,7 +50,8 @@ class _BagsOfWords:
         which Spark ML stores them and read back as its type, so they never pass through Python. Weights are
         added as decimals, so equal files get equal vectors in whatever order their words come.
         """
-        file_count, uses = self.counts.select(*FILE).distinct().count(), F.col("uses")
+        file_count, most_words = self.counts.groupBy(*FILE).count().select(F.count("*"), F.max("count")).first()
+        uses, task_rows = F.col("file_count"), TASK_ROWS.of(self.counts)
         weight = amount * F.ln((file_count + 1) / uses) * uses / (uses + _FEW_FILES)
         cell = F.struct("term", "weight")
         features = F.struct(
@@ -55,21 +60,25 @@ class _BagsOfWords:
             F.array_prepend("cells.term", 0).alias("indices"),
             F.array_prepend(F.col("cells.weight").cast("array<double>"), 1e-6).alias("values"),
         )
+        counts = with_file_count(self.counts).drop("word")
+        if (most_words or 0) <= task_rows:
+            # No file is too much for a task, so one shuffle serves both sums.
+            counts = counts.repartition(tasks_for(counts, self.count_rows), *FILE)
+        tasks = self.count_rows // (_CELLS_PER_ROW * task_rows)
         files = (
-            with_group_size(self.counts, "word", "uses")
-            .groupBy(*FILE, "term")
+            counts.groupBy(*FILE, "term")
             .agg(F.sum("word_count").alias("word_count"), F.sum(weight.cast("decimal(28, 9)")).alias("weight"))
             .groupBy(*FILE)
             .agg(F.sum("word_count").alias("word_total"), F.sort_array(F.collect_list(cell)).alias("cells"))
             .select(*FILE, "word_total", features.alias("features"))
             # Placing rows by content keeps the names of the files from steering the random choices.
-            .repartition(partitions_for(self.counts, self.count_rows), "features")
+            .repartition(max(partitions_for(counts, self.count_rows), tasks), "features")
             .sortWithinPartitions(F.xxhash64("features"))
         )
         path = scratch_path(files.sparkSession, "vectors")
         files.write.parquet(path)
         schema = files.drop("features").schema.add("features", VectorUDT())
-        return files.sparkSession.read.schema(schema).parquet(path)
+        return read_in_tasks(files.sparkSession.read.schema(schema).parquet(path), tasks)
 
 
 def cluster_by_word_use(

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kithlex.operators import skew
+from kithlex.operators.learning.files import cluster_by_word_use
 from kithlex.operators.learning.word_vectors import embed_words
 from kithlex.operators.words import positions, statistics
 from kithlex.settings import BLOCK_ROWS, HOT_KEY_ROWS, TASK_ROWS
@@ -110,3 +111,12 @@ def test_a_saved_table_can_be_read_in_more_tasks_than_there_are_cores(spark, tmp
     table = write_table(spark.range(0, 10 * tasks, numPartitions=tasks), f"{tmp_path}/odd [name] 100%")
     split = skew.read_in_tasks(table, tasks)
     assert sorted(split.collect()) == sorted(table.collect()) and most_rows_in_a_task(split) <= 20
+
+
+def test_the_vectors_of_many_files_are_clustered_in_more_tasks_than_there_are_cores(spark, lines):
+    cores = spark.sparkContext.defaultParallelism
+    with configured(spark, {TASK_ROWS.key: len(counts_by_file(lines)) // (16 * cores)}):
+        clustered = cluster_by_word_use(frame(spark, "text_lines", lines + lines[:1]), clusters=2, iterations=1)
+    found = clustered.select(F.spark_partition_id(), "word_total").collect()
+    assert sorted(total for _, total in found) == [300] * 100 + [1_530]
+    assert len({task for task, _ in found}) > cores
