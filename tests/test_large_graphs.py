@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from kithlex.operators.graph import blocks, communities, cores, triangles, walks
+from kithlex.operators.graph import blocks, communities, cores, reach, triangles, walks
 from kithlex.operators.graph.network import Network
 from kithlex.operators.learning.users import embed_users
 from kithlex.settings import HOT_KEY_ROWS
@@ -95,3 +95,10 @@ def test_modularity_in_blocks_finds_the_same_communities(spark, in_blocks):
     with configured(spark, {HOT_KEY_ROWS.key: HOT_KEY_ROWS.default}):
         expected = sorted(communities.maximize_modularity(network).collect())
     assert sorted(communities.maximize_modularity(network).collect()) == expected
+
+
+def test_the_distance_profile_leaves_no_sketches_in_shuffle_files(spark):
+    network = Network.of(frame(spark, "friend_lists", random_lists(2_000, 4)))
+    with shuffles_left(spark) as sizes:
+        profile = reach.distance_profile(network, max_hops=4).collect()
+    assert len(profile) == 4 and sum(sizes) < network.user_count << reach.SKETCH_BITS
