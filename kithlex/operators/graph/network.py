@@ -52,6 +52,8 @@ class Network:
     edge_count: int
     hubs: HotKeys | None
     """The users with too many edges for one task."""
+    is_symmetric: bool = False
+    """Whether each edge is known to be there in both directions."""
 
     @classmethod
     def of(cls, lists: DataFrame, directed: bool = False) -> "Network":
@@ -69,7 +71,7 @@ class Network:
             any_hub=F.bool_or(F.col("friend_count") > HOT_KEY_ROWS.of(lists)),
         )
         hubs = hot_keys(users, "user_id", "friend_count") if found["any_hub"] else None
-        return cls(edges, users, found["users"], found["edges"], hubs)
+        return cls(edges, users, found["users"], found["edges"], hubs, not directed)
 
     def loops(self) -> DataFrame:
         """``(user_id, friend_id)`` from every user to themself, by which a value stays where it is."""

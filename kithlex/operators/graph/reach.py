@@ -7,6 +7,7 @@ A hub hands on one sketch of fixed size instead of its whole list.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kithlex.operators.graph import registers
 from kithlex.operators.graph.network import Network
 from kithlex.operators.skew import salted_join
 from kithlex.sources.scratch import LoopStates
@@ -34,13 +35,12 @@ def two_hop_reach(network: Network, bits: int = SKETCH_BITS + 1) -> DataFrame:
     return estimates.select("user_id", "friend_count", F.greatest(others, "friend_count").alias("reach_estimate"))
 
 
-def distance_profile(network: Network, max_hops: int = 8, bits: int = SKETCH_BITS) -> DataFrame:
-    """``(hops, pair_estimate, user_count)``: the ordered pairs of users at most that many hops apart."""
+def _pairs_within(network: Network, max_hops: int, bits: int) -> list[int]:
+    """:func:`registers.pairs_within` with a row for each sketch, for any graph."""
     links = network.edges.union(network.loops())
-    every_pair = network.user_count * (network.user_count - 1)
-    states, sketches, pairs = LoopStates(), _circles(links, bits), [network.edge_count]
+    states, sketches, pairs = LoopStates(), _circles(links, bits), []
     with network.routing(links, 1 << bits) as send:
-        while len(pairs) < max_hops:
+        for _ in range(1, max_hops):
             sketches, found = states.checkpoint(
                 send(sketches.select("user_id", "sketch"))
                 .groupBy("user_id")
@@ -48,7 +48,16 @@ def distance_profile(network: Network, max_hops: int = 8, bits: int = SKETCH_BIT
                 .withColumn("others", F.hll_sketch_estimate("sketch") - 1),
                 pairs=F.zeroifnull(F.sum("others")),
             )
-            pairs.append(max(pairs[-1], min(found["pairs"], every_pair)))
+            pairs.append(found["pairs"])
+    return pairs
+
+
+def distance_profile(network: Network, max_hops: int = 8, bits: int = SKETCH_BITS) -> DataFrame:
+    """``(hops, pair_estimate, user_count)``: the ordered pairs of users at most that many hops apart."""
+    every_pair, pairs = network.user_count * (network.user_count - 1), [network.edge_count]
+    pairs_within = registers.pairs_within if registers.suits_blocks(network) else _pairs_within
+    for estimate in pairs_within(network, max_hops, bits):
+        pairs.append(max(pairs[-1], min(estimate, every_pair)))
     hops = network.users.sparkSession.range(1, max_hops + 1, numPartitions=1).toDF("hops")
     return hops.withColumns(
         {

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from contextlib import nullcontext
 
 import numpy as np
 import pytest
@@ -102,3 +103,18 @@ def test_the_distance_profile_leaves_no_sketches_in_shuffle_files(spark):
     with shuffles_left(spark) as sizes:
         profile = reach.distance_profile(network, max_hops=4).collect()
     assert len(profile) == 4 and sum(sizes) < network.user_count << reach.SKETCH_BITS
+
+
+def test_sketches_in_blocks_give_the_same_profile_for_far_fewer_bytes(spark, monkeypatch):
+    for module in ("network", "registers"):
+        monkeypatch.setattr(f"kithlex.operators.graph.{module}.releasing_shuffles", nullcontext)
+    lists = [*random_lists(2_000, 4), (-1, list(range(1_200))), (2**40, [])]
+    network = Network.of(frame(spark, "friend_lists", lists))
+    with shuffles_left(spark) as by_rows:
+        expected = sorted(reach.distance_profile(network, max_hops=4).collect())
+    with configured(spark, {HOT_KEY_ROWS.key: 1_000}):
+        network = Network.of(frame(spark, "friend_lists", lists))
+        with shuffles_left(spark) as in_blocks:
+            found = sorted(map(tuple, reach.distance_profile(network, max_hops=4).collect()))
+    assert network.hubs and found == [(hops, pytest.approx(pairs, rel=0.02), users) for hops, pairs, users in expected]
+    assert sum(in_blocks) < sum(by_rows) / 2
