@@ -8,12 +8,14 @@ from itertools import permutations
 import pytest
 
 from kithlex.cli import main
-from kithlex.operators.friends import crowds
+from kithlex.operators.friends import crowds, matching, stripes
 from kithlex.operators.friends.crowds import Crowds
 from kithlex.operators.friends.matching import introduce, match_users
 from kithlex.plans.recommendations import match_introductions
-from tests.building import frame, odd_lists, read_rows, write_rows
+from kithlex.settings import HOT_KEY_ROWS
+from tests.building import configured, frame, odd_lists, read_rows, write_rows
 from tests.comparing import rows
+from tests.measuring import shuffles_left
 
 
 def strengths_of(lists):
@@ -97,6 +99,46 @@ def test_a_list_of_ten_billion_pairs_is_matched_without_listing_them(spark):
     assert Counter(found["eligible_count"]) == {size - 1: size - 2, size - 2: 2}
 
 
+def greedy_pairs(spark, lists, k):
+    """The pairs taken by going through all of them in their order."""
+    pairs = [(a, b, strength) for a, own in strengths_of(lists).items() for b, strength in own.items() if a < b]
+    ordered = frame(spark, "a bigint, b bigint, strength bigint", pairs).selectExpr("-strength", "hash(a, b)", "a", "b")
+    filled, made = Counter(), []
+    for negated, _, a, b in sorted(ordered.collect()):
+        if max(filled[a], filled[b]) < k:
+            filled.update([a, b])
+            made += [(a, b, -negated), (b, a, -negated)]
+    return sorted(made)
+
+
+def test_blocks_reach_the_greedy_matching_without_shuffling_shortlists_again(spark):
+    rng = random.Random(1)
+    lists = [(owner, [0, *rng.sample(range(-500, 1_000), 8)]) for owner in range(1_500)]
+    with shuffles_left(spark) as sizes, configured(spark, {HOT_KEY_ROWS.key: 40_000}):
+        found = rows(match_users(frame(spark, "friend_lists", lists)))
+    assert found == greedy_pairs(spark, lists, 10)
+    assert sum(sizes) < 3_000_000
+
+
+def test_a_small_overlap_of_crowds_needs_no_further_count_of_all_pairs(spark, monkeypatch):
+    lists = [(-1, list(range(30))), (-2, list(range(27, 57))), *((-3, [n, n + 1]) for n in range(100, 300, 2))]
+    counted = []
+
+    def recording(paired, sets, barred):
+        counted.append(sets.count())
+        return stripes.unlisted_pairs(paired, sets, barred)
+
+    for module in (crowds, matching):
+        monkeypatch.setattr(module, "unlisted_pairs", recording)
+    assert_lawful(rows(introduce(frame(spark, "friend_lists", lists), 1, crowd_size=20)), lists, 1)
+    assert sum(counted) == 100
+
+
+@pytest.mark.parametrize("lists", [[], [(1, [2]), (3, None)]])
+def test_lists_without_pairs_introduce_nobody(spark, lists):
+    assert_lawful(rows(introduce(frame(spark, "friend_lists", lists))), lists, 10)
+
+
 def test_repeated_entries_make_no_crowd(spark):
     assert Crowds.of(frame(spark, "friend_lists", [(1, [2, 3, None] * 10), (2, None)]), crowd_size=20) is None
 
