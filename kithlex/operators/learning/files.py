@@ -11,10 +11,11 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kithlex.operators.learning.topics import fit_topics
 from kithlex.operators.ranking import top_k
 from kithlex.operators.skew import frequent_keys, partitions_for, read_in_tasks, salted_join, tasks_for
 from kithlex.operators.words.positions import FILE, count_by_file, with_file_count
-from kithlex.settings import TASK_ROWS
+from kithlex.settings import HOT_KEY_ROWS, TASK_ROWS
 from kithlex.sources.scratch import materialize, materialize_counting, scratch_path
 
 # A word that is in only a few files says little about which files belong together. This many halve its weight.
@@ -120,9 +121,17 @@ def learn_topics(
         empty = {"topic_id": F.lit(0).cast("bigint"), "topic_share": F.lit(0.0), "topic_words": F.lit("")}
         return files.select(*FILE).withColumns(empty)
 
-    model = LDA(k=topics, maxIter=iterations, subsamplingRate=1.0, learningOffset=1.0, seed=seed).fit(files)
-    mixes = materialize(model.transform(files).select(*FILE, vector_to_array("topicDistribution").alias("mix")))
-    described = _leading_words(bags, model.describeTopics(leading + 1), mixes, leading)
+    learner = LDA(k=topics, maxIter=iterations, subsamplingRate=1.0, learningOffset=1.0, seed=seed)
+    # Working on many files at once does not pay while one task could hold them all.
+    if bags.count_rows <= HOT_KEY_ROWS.of(files):
+        model = learner.fit(files)
+        mixes = materialize(model.transform(files).select(*FILE, vector_to_array("topicDistribution").alias("mix")))
+        leading_terms = model.describeTopics(leading + 1)
+    else:
+        weights, mixes = fit_topics(files, learner)
+        heaviest = (-weights).argsort(axis=1, kind="stable")[:, : leading + 1].tolist()
+        leading_terms = files.sparkSession.createDataFrame(enumerate(heaviest), "topic int, termIndices array<int>")
+    described = _leading_words(bags, leading_terms, mixes, leading)
     return (
         mixes.select(*FILE, F.posexplode("mix").alias("topic_id", "topic_share"))
         .join(F.broadcast(described), "topic_id", "left")
