@@ -119,3 +119,25 @@ def test_only_long_lists_are_searched_to_explain_recommendations(spark, monkeypa
     monkeypatch.setattr(mutual, "lists_holding_both", recording)
     found = rows(recommend.explained_candidates(frame(spark, "friend_lists", lists), 3))
     assert found == sorted((*row, via_ids(*row[:2])) for row in best(lists, 3)) and searched == [300]
+
+
+@pytest.mark.parametrize("broadcast_ids", [0, 1_000])
+def test_packed_stripes_rank_like_brute_force(spark, monkeypatch, broadcast_ids):
+    monkeypatch.setattr(stripes, "BROADCAST_IDS", broadcast_ids)
+    lists = [*odd_lists(2), (3, [-(2**63), 2**63 - 1, 0])]
+    chosen = [*range(0, 60, 2), -(2**63), 2**63 - 1, None]
+    users = frame(spark, "user_id bigint", [(user,) for user in chosen])
+    withheld = frame(spark, "user_id bigint, candidate_id bigint", [(None, 1), (-(2**63), None)])
+    with configured(spark, {HOT_KEY_ROWS.key: 200}):
+        found = recommend.top_candidates(frame(spark, "friend_lists", lists), 3, users=users, withheld=withheld)
+        assert sorted(map(tuple, found.collect())) == sorted(row for row in best(lists, 3) if row[0] in chosen)
+
+
+def test_fallback_suggestions_shuffle_few_bytes_for_each_pair(spark):
+    lists = random_lists(2_000, 40, 3_000) + [(-1, [5]), (-2, None)]
+    table = frame(spark, "friend_lists", lists)
+    expected = rows(recommend.top_with_fallback(table, 3))
+    with shuffles_left(spark) as sizes, configured(spark, {HOT_KEY_ROWS.key: 50_000}):
+        found = rows(recommend.top_with_fallback(table, 3))
+    assert found == expected and len(found) == 3 * len(lists)
+    assert sum(sizes) < 2_000 * 40**2
